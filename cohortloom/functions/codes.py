@@ -53,6 +53,15 @@ def is_recorded(column: str, cancer_type: str) -> str:
     return f"(NOT {one_of(column, [BIRTH_CODE, diagnosis_code(cancer_type)])})"
 
 
+def raw_code(medcodeid: str) -> str:
+    return f"concat('{OBSERVATION_PREFIX}', {medcodeid})"
+
+
+def medcodeid_of(column: str) -> str:
+    """The medical code in a raw code, exactly as it was recorded."""
+    return f"substr({column}, {len(OBSERVATION_PREFIX) + 1})"
+
+
 def event_code(kind: str, term: str, source_code: str) -> str:
     return f"concat({kind}, '//', {term}, '//', {source_code})"
 

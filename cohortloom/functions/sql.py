@@ -6,7 +6,7 @@ call of its own. Over the plans of a whole study that is a difference of seconds
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,25 @@ def any_of(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"
 
 
+def as_rows(rows: Iterable[Mapping[str, str]]) -> str:
+    """A generator of one row per mapping of column names to expressions.
+
+    Over a single row of totals it gives a report whose rows are all there, even those that count nothing.
+    """
+    structs = (", ".join(f"{expression} AS {name}" for name, expression in row.items()) for row in rows)
+    return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
+
+
+def sum_where(amount: str, condition: str = "true") -> str:
+    """The sum of `amount` over the rows that meet the condition; 0 if there are none."""
+    return f"coalesce(sum(if({condition}, {amount}, 0)), 0)"
+
+
 def seeded_hash(seed: int, column: str) -> str:
     """Hex MD5 of `<seed>:<column>`: a random order that depends on neither partitioning nor engine."""
     return f"md5(concat('{seed:d}:', cast({column} AS string)))"
+
+
+def is_held_out(seed: int, column: str) -> str:
+    """True for a repeatable three sixteenths of the values, which a model doesn't learn from."""
+    return f"({seeded_hash(seed, column)} < '3')"

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from cohortloom.functions.sql import one_of
 from cohortloom.plans.population import Population
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.plans.study import Study
 from cohortloom.settings import StudyDesign, StudySettings
 from cohortloom.sources.scratch import scratch_folder
+from cohortloom.sources.tables import Tables
 
 DEFAULT_DESIGN = StudyDesign()
+CANCER_TYPES = ("pancreas", "liver", "lung", "colorectal", "stomach")
+
+
+def delivered(tables: Tables, *kinds: str) -> DataFrame:
+    return tables["source_files"].where(one_of("kind", kinds))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.sql import named
-from cohortloom.jobs._setup import DEFAULT_DESIGN, output_folder, run_stages
+from cohortloom.jobs._setup import CANCER_TYPES, DEFAULT_DESIGN, output_folder, run_stages
 from cohortloom.operators.timelines import with_positions
 from cohortloom.plans.population import Population
 from cohortloom.plans.refresh import RefreshableEvents
@@ -17,7 +17,6 @@ from cohortloom.sources import schemas
 from cohortloom.sources.tables import empty_table
 
 LIVER_DISCOVERY = StudyDesign(cancer_type="liver", mode="discovery")
-CANCER_TYPES = ("pancreas", "liver", "lung", "colorectal", "stomach")
 
 _MANIFEST = (
     "split_dir string, shard int, n_subjects bigint, n_cases bigint, n_events bigint, n_valued bigint, "

@@ -107,7 +107,7 @@ def map_codes(
     map are dropped, or with `keep_unmapped` have nulls in all four columns.
     """
     lookup = code_map.selectExpr(
-        f"concat('{codes.OBSERVATION_PREFIX}', medcodeid) AS code",
+        f"{codes.raw_code('medcodeid')} AS code",
         f"{codes.term_kind('term', lab_terms)} AS term_kind",
         "term",
         "tier",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.codes import OBSERVATION_PREFIX
+from cohortloom.functions.codes import raw_code
 from cohortloom.functions.dates import day_month_year, years_before
 from cohortloom.functions.numbers import within_float_range
 from cohortloom.functions.sql import named
@@ -22,7 +22,7 @@ def standardize_observations(observations: DataFrame, *keep: str) -> DataFrame:
     return observations.selectExpr(
         "e_patid AS subject_id",
         f"{day_month_year('obsdate')} AS time",
-        f"concat('{OBSERVATION_PREFIX}', medcodeid) AS code",
+        f"{raw_code('medcodeid')} AS code",
         f"{within_float_range('value')} AS numeric_value",
         "numunitid",
         *keep,
@@ -39,6 +39,11 @@ def dated(events: DataFrame) -> DataFrame:
     return events.withColumn("time", F.expr("explode(array(time))")).where("time IS NOT NULL")
 
 
+def case_window(cancerdate: str, lookback_years: int = 5) -> dict[str, str]:
+    """The window of a case, which ends on the day of diagnosis."""
+    return {"window_start": years_before(cancerdate, lookback_years), "window_end": cancerdate}
+
+
 def control_window(last_event: str, lookback_years: int = 5, lag_years: int = 1) -> dict[str, str]:
     """The window of a control, which ends `lag_years` before their last record."""
     return {
@@ -52,18 +57,16 @@ def trajectory_bounds(
 ) -> DataFrame:
     """Each subject's `is_case, window_start, window_end`, given their `cancerdate`.
 
-    A case's window ends on the day of diagnosis. A control's hangs on their last record of any
-    kind, mapped or not. The bounds are null for a case without a date or a control without records.
+    A control's last record is their last of any kind, mapped or not. The bounds are null for a
+    case without a date and for a control without a dated record.
     """
     last_seen = (
         narrow_to(events, subjects.where("is_case = 0")).groupBy("subject_id").agg(*named(last_event="max(time)"))
     )
+    case = case_window("cancerdate", lookback_years)
     control = control_window("last_event", lookback_years, control_lag_years)
     return subjects.join(last_seen, "subject_id", "left").selectExpr(
-        "subject_id",
-        "is_case",
-        f"if(is_case = 1, {years_before('cancerdate', lookback_years)}, {control['window_start']}) AS window_start",
-        f"if(is_case = 1, cancerdate, {control['window_end']}) AS window_end",
+        "subject_id", "is_case", *(f"if(is_case = 1, {case[bound]}, {control[bound]}) AS {bound}" for bound in case)
     )
 
 

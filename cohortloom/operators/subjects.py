@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.codes import OBSERVATION_PREFIX
+from cohortloom.functions.codes import raw_code
 from cohortloom.functions.sql import named, quote
 from cohortloom.operators.joins import attach
 from cohortloom.operators.lookups import lookup_list
@@ -37,7 +37,7 @@ def listed_details(case_list: DataFrame) -> DataFrame:
 def ethnicity_evidence(events: DataFrame, lookups: DataFrame) -> DataFrame:
     """The observations that record an ethnicity, with it as `observed_ethnicity`."""
     codes = lookup_list(lookups.where("label IS NOT NULL"), "ethnicity").selectExpr(
-        f"concat('{OBSERVATION_PREFIX}', code) AS code", "label AS observed_ethnicity"
+        f"{raw_code('code')} AS code", "label AS observed_ethnicity"
     )
     return attach(events, codes, "code")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators import cleaning, codelists, cohort, drugs, extraction, subjects
 from cohortloom.session import apply_defaults
+from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import Tables
 
 
@@ -18,6 +19,9 @@ class Population:
         self.spark = apply_defaults(spark)
         self.tables = Tables(spark, data_dir)
 
+    def records(self, name: str) -> DataFrame:
+        return self.tables[name]
+
     @cached_property
     def patients(self) -> DataFrame:
         return cohort.distinct_patients(self.tables["patients"])
@@ -29,7 +33,7 @@ class Population:
     @cached_property
     def events(self) -> DataFrame:
         """Every observation as a typed event with its raw code."""
-        return extraction.standardize_observations(self.tables["observations"])
+        return extraction.standardize_observations(self.records("observations"))
 
     @cached_property
     def observed_ethnicities(self) -> DataFrame:
@@ -63,4 +67,26 @@ class Population:
 
     @cached_property
     def prescriptions(self) -> DataFrame:
-        return drugs.map_products(drugs.standardize_drug_issues(self.tables["drug_issues"]), self.product_map)
+        return drugs.map_products(drugs.standardize_drug_issues(self.records("drug_issues")), self.product_map)
+
+
+class ArrivingRecords(Population):
+    """A population whose events and prescriptions are streams, while its other tables stand still.
+
+    The code maps are stored, so that they aren't worked out again for every batch.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> None:
+        super().__init__(spark, data_dir)
+        self.files_per_batch = files_per_batch
+
+    def records(self, name: str) -> DataFrame:
+        return self.tables.stream(name, self.files_per_batch)
+
+    @cached_property
+    def code_map(self) -> DataFrame:
+        return materialize(super().code_map, "code-map")
+
+    @cached_property
+    def product_map(self) -> DataFrame:
+        return materialize(super().product_map, "product-map")

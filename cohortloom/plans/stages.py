@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.functions.sql import named
+from cohortloom.functions.sql import as_rows, named, sum_where
 from cohortloom.operators import curation, extraction, timelines
 from cohortloom.operators.codelists import with_code_parts
 from cohortloom.operators.joins import attach
@@ -133,6 +134,22 @@ class StoredStudy:
             )
         )
 
+    def describe_outputs(self, reused: dict[str, bool]) -> DataFrame:
+        """The rows and distinct subjects stored by each stage of a `run`, and whether the run reused it."""
+        outputs = {stage: self.output(stage).read().withColumnRenamed("e_patid", "subject_id") for stage in reused}
+        ids = [rows.selectExpr(f"'{stage}' AS stage", "subject_id") for stage, rows in outputs.items()]
+        per_subject = reduce(DataFrame.union, ids).groupBy("stage", "subject_id").count()
+        rows = as_rows(
+            {
+                "stage": f"'{stage}'",
+                "n_rows": sum_where("count", f"stage = '{stage}'"),
+                "n_subjects": f"count_if(stage = '{stage}')",
+                "reused": str(was_reused),
+            }
+            for stage, was_reused in reused.items()
+        )
+        return per_subject.selectExpr(rows)
+
     def timelines_of(self, requested: DataFrame) -> DataFrame:
         """The stored timelines of the `subject_id`s in `requested`, read from their shards alone.
 

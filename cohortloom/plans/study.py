@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from cohortloom.functions.sql import named
 from cohortloom.operators import cleaning, codelists, cohort, drugs, extraction, matching, splits, subjects, timelines
 from cohortloom.operators.joins import attach
 from cohortloom.plans.population import Population
@@ -76,8 +77,9 @@ class Study:
         return self.windows_of(self.cohort.drop("site").join(self.index_tumours, "subject_id", "left"))
 
     @cached_property
-    def subjects(self) -> DataFrame:
-        return materialize(self.subject_table(self.cohort), "subjects")
+    def size(self) -> Row:
+        """The cohort's `n_cases` and `n_controls`."""
+        return self.windows.agg(*named(n_cases="count_if(is_case = 1)", n_controls="count_if(is_case = 0)")).first()
 
     @cached_property
     def events(self) -> DataFrame:
@@ -90,7 +92,9 @@ class Study:
 
     @cached_property
     def timelines(self) -> DataFrame:
-        return materialize(self.timelines_of(self.extract(self.subjects), self.subjects), "timelines")
+        births = self.population.patients.selectExpr("subject_id", "year(dobdate) AS yob")
+        members = self.windows.selectExpr("subject_id", "if(is_case = 1, window_end, NULL) AS cancerdate")
+        return materialize(self.timelines_of(self.events, members.join(births, "subject_id", "left")), "timelines")
 
     @cached_property
     def cleaned_timelines(self) -> DataFrame:
@@ -117,16 +121,15 @@ class Study:
         )
         return schemas.conform(resolved, schemas.SUBJECTS)
 
-    def windows_of(self, members: DataFrame) -> DataFrame:
-        design = self.design
-        bounds = extraction.trajectory_bounds(
-            members, self.population.events, design.lookback_years, design.control_lag_years
-        )
+    def windows_of(self, members: DataFrame, events: DataFrame | None = None) -> DataFrame:
+        events = self.population.events if events is None else events
+        bounds = extraction.trajectory_bounds(members, events, self.design.lookback_years, self.design.control_lag_years)
         return materialize(bounds, "windows")
 
-    def extract(self, members: DataFrame) -> DataFrame:
-        inside = extraction.trajectory_filter(self.population.events, self.windows_of(members))
-        return schemas.conform(inside, schemas.EVENTS)
+    def extract(self, members: DataFrame, events: DataFrame | None = None) -> DataFrame:
+        """The members' events inside their windows, by default from the population's observations."""
+        events = self.population.events if events is None else events
+        return schemas.conform(extraction.trajectory_filter(events, self.windows_of(members, events)), schemas.EVENTS)
 
     def timelines_of(self, events: DataFrame, members: DataFrame) -> DataFrame:
         """Births among `events` don't map; they are added afresh from `members`."""

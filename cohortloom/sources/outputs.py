@@ -111,15 +111,18 @@ class StoredTable(VersionedFolder):
 
 
 class ParquetTable(StoredTable):
-    """Snappy Parquet files, of at most `max_rows` rows each if that is given."""
+    """Snappy Parquet files, optionally of at most `max_rows` rows or in a folder per `partition_by` value."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, max_rows: int = 0) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, max_rows: int = 0, partition_by: str | None = None
+    ) -> None:
         super().__init__(spark, path, schema)
         self.max_rows = max_rows
+        self.partition_by = partition_by
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         writer = schemas.conform(rows, self.schema).write.option("maxRecordsPerFile", self.max_rows)
-        writer.parquet(folder, compression="snappy")
+        writer.parquet(folder, partitionBy=self.partition_by, compression="snappy")
 
     def read_files(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
@@ -148,9 +151,9 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path`, and return its rows as stored."""
-    return ParquetTable(rows.sparkSession, path, schema_of(rows)).write(rows)
+    return ParquetTable(rows.sparkSession, path, schema_of(rows), partition_by=partition_by).write(rows)
 
 
 def write_report(rows: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources import schemas
@@ -17,6 +20,13 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return schemas.conform_leniently(spark.range(0), schema).where("false")
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of rows at hand. Sent as Arrow, it needs no Python worker to be read."""
+    if not rows:
+        return empty_table(spark, schema)
+    return spark.createDataFrame(pa.table(dict(zip(schemas.column_types(schema), zip(*rows)))), schema)
+
+
 class Tables:
     """The input tables in `folder`, each checked against its declared schema on first use."""
 
