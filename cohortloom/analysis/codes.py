@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.codes import OBSERVATION_PREFIX, medcodeid_of
+from cohortloom.functions.codes import medcodeid_of
 from cohortloom.functions.sql import as_rows, named, quote, sum_where
 from cohortloom.operators import codelists as lists
 from cohortloom.operators.components import connected_components
@@ -19,8 +19,8 @@ COVERAGE_BUCKETS = {"medcodes": 1, "readcodelist": 2, "medcodes2": 3, "read_code
 
 def distinct_raw_codes(events: DataFrame) -> DataFrame:
     """Each `medcodeid` behind unmapped events, with its `n_events`. Births and null codes have none."""
-    counts = events.where(f"startswith(code, '{OBSERVATION_PREFIX}')").groupBy("code").count()
-    return counts.selectExpr(f"{medcodeid_of('code')} AS medcodeid", "count AS n_events")
+    counts = events.groupBy("code").count()
+    return counts.selectExpr(f"{medcodeid_of('code')} AS medcodeid", "count AS n_events").dropna()
 
 
 def mapping_coverage(
@@ -35,7 +35,7 @@ def mapping_coverage(
     By default this measures the lists against the original Read codes, administrative ones included.
     To describe what mapping does, pass `cleansedreadcode` and `EXCLUDED_READ_PREFIXES`.
     """
-    code_map = lists.winning_claims(lists.code_claims(codelists, dictionary, read_column, excluded_prefixes))
+    code_map = lists.build_code_map(codelists, dictionary, read_column, excluded_prefixes)
     counts = {bucket: f"count_if(tier <=> {tier})" for bucket, tier in COVERAGE_BUCKETS.items()}
     totals = raw_codes.join(code_map, "medcodeid", "left").agg(*named(total="count(*)", **counts))
     return totals.selectExpr(
@@ -77,10 +77,14 @@ def rank_unmapped_codes(observations: DataFrame, code_map: DataFrame, dictionary
     )
 
 
-def codelist_conflicts(claims: DataFrame, observations: DataFrame) -> DataFrame:
+def codelist_conflicts(codelists: DataFrame, dictionary: DataFrame, observations: DataFrame) -> DataFrame:
     """The codes that several terms claim, the term that wins and the observations at stake."""
+    entries = lists.list_entries(codelists)
+    read_codes = lists.dictionary_field(dictionary, "cleansedreadcode", "code")
     contested = (
-        claims.where(f"tier < {lists.ROLLUP_TIER}")
+        entries.where(f"tier != {lists.READ_TIER}")
+        .selectExpr("*", "code AS medcodeid")
+        .unionByName(read_codes.join(entries.where(f"tier = {lists.READ_TIER}"), "code"))
         .groupBy("medcodeid")
         .agg(*named(terms="sort_array(collect_set(term))", winning_term="min_by(term, struct(tier, row_no))"))
         .where("size(terms) > 1")

@@ -11,35 +11,31 @@ from cohortloom.functions.numbers import decade
 from cohortloom.functions.sql import as_rows, named, one_of, quote, sum_where
 from cohortloom.operators.extraction import dated
 from cohortloom.operators.joins import attach, narrow_to
+from cohortloom.operators.ranking import union_all
 from cohortloom.sources.schemas import require_columns
 
 
-def cohort_attrition(
-    patients: DataFrame, used: DataFrame, people: DataFrame, pairs: DataFrame, controls_per_case: int = 5
-) -> DataFrame:
+def cohort_attrition(screened: DataFrame, used: DataFrame, pairs: DataFrame, controls_per_case: int = 5) -> DataFrame:
     """The number `n` of patients at each `step` of selection, for a study's flow chart."""
-    roles = (
-        patients.selectExpr("subject_id", "'patient' AS role")
-        .union(used.selectExpr("subject_id", "'used'"))
-        .union(people.selectExpr("subject_id", "if(is_case = 1, 'case', 'pool')"))
-        .union(pairs.selectExpr("case_id", f"if(draw_rank = {controls_per_case}, 'full', 'matched')"))
-        .union(pairs.selectExpr("control_id", "'control'"))
+    entries = union_all(
+        screened.select("role"),
+        pairs.select("draw_rank"),
+        pairs.select("control_id").distinct(),
+        used.selectExpr("subject_id AS logged_id").distinct(),
     )
-    names = ("patient", "used", "case", "pool", "matched", "full", "control")
-    flags = roles.groupBy("subject_id").agg(*named(**{f"is_{role}": f"any(role = '{role}')" for role in names}))
+    cohort = "count_if(role = 'case') + count(control_id)"
     steps = {
-        "patients": "is_patient",
-        "available": "is_patient AND NOT is_used",
-        "cases": "is_case",
-        "pool": "is_pool",
-        "matched_cases": "is_matched OR is_full",
-        "fully_matched_cases": "is_full",
-        "controls": "is_control",
-        "cohort": "is_case OR is_control",
-        "logged": "is_used OR is_case OR is_control",
+        "patients": "count(role)",
+        "available": "count_if(role != 'used')",
+        "cases": "count_if(role = 'case')",
+        "pool": "count_if(role = 'pool')",
+        "matched_cases": "count_if(draw_rank = 1)",
+        "fully_matched_cases": f"count_if(draw_rank = {controls_per_case})",
+        "controls": "count(control_id)",
+        "cohort": cohort,
+        "logged": f"count(logged_id) + {cohort}",
     }
-    totals = flags.agg(*named(**{step: f"count_if({condition})" for step, condition in steps.items()}))
-    return totals.selectExpr(as_rows({"step": quote(step), "n": step} for step in steps))
+    return entries.selectExpr(as_rows({"step": quote(step), "n": count} for step, count in steps.items()))
 
 
 def cohort_balance(subjects: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.codes import diagnosis_term, raw_code
+from cohortloom.functions.codes import diagnosis_term
 from cohortloom.functions.numbers import decade
 from cohortloom.functions.sql import named, quote
 from cohortloom.operators.extraction import dated
@@ -73,11 +73,9 @@ def diagnosis_lead_times(conditions: DataFrame, tumours: DataFrame, max_lead_day
 
 def icd10_category_counts(events: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per three-character ICD-10 category and year: events, patients and patients new to the category."""
-    categories = crosswalk.where("meaningful").selectExpr(
-        f"{raw_code('medcodeid')} AS code", "left(target, 3) AS category"
-    )
+    categories = crosswalk.where("meaningful").selectExpr("medcodeid", "left(target, 3) AS category")
     return (
-        dated(attach(events, categories, "code"))
+        dated(attach(events, categories, "medcodeid"))
         .groupBy("subject_id", "category", *named(year="year(time)"))
         .count()
         .selectExpr("*", "min(year) OVER (PARTITION BY subject_id, category) AS first_year")

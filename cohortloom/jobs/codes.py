@@ -62,8 +62,7 @@ def unmapped_code_ranking(spark: SparkSession, data_dir: str, top: int = 100) ->
 def codelist_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that several terms claim, which term wins, and how many observations that decides."""
     tables = Population(spark, data_dir).tables
-    claims = codelists.code_claims(tables["codelists"], tables["medical_dictionary"])
-    return codes.codelist_conflicts(claims, tables["observations"])
+    return codes.codelist_conflicts(tables["codelists"], tables["medical_dictionary"], tables["observations"])
 
 
 def codelist_revision_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

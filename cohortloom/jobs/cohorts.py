@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import cohorts
 from cohortloom.jobs._setup import CANCER_TYPES, DEFAULT_DESIGN, open_study
-from cohortloom.operators import matching, neighbours, splits, subjects
+from cohortloom.operators import cohort, matching, neighbours, splits, subjects
 from cohortloom.operators.extraction import trajectory_filter
+from cohortloom.operators.ranking import join_firsts
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
 from cohortloom.sources.scratch import materialize
+from cohortloom.sources.tables import empty_table
 
 
 def select_predefined_cases(spark: SparkSession, data_dir: str, cancer_type: str = "pancreas") -> DataFrame:
     """The listed cases whom no earlier study has used, with the values that they are matched on."""
-    return open_study(spark, data_dir, StudyDesign(cancer_type, mode="predefined")).cases
+    tables = Population(spark, data_dir).tables
+    listed = cohort.predefined_cases(tables["predefined_cases"], cancer_type)
+    no_tumours = empty_table(spark, "subject_id bigint")
+    screened = cohort.screen_patients(tables["patients"], tables.or_empty("subject_log"), listed, no_tumours)
+    return screened.where("role = 'case'").drop("role")
 
 
 def match_controls(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
@@ -37,7 +43,7 @@ def match_feasibility(spark: SparkSession, data_dir: str, design: StudyDesign =
 def similar_history_controls(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
     """For each case, the cancer-free patients of any practice whose conditions are most like theirs."""
     study = open_study(spark, data_dir, design)
-    windows = study.windows_of(study.people.join(study.index_tumours, "subject_id", "left"))
+    windows = study.windows_of(study.indexed(study.people))
     histories = trajectory_filter(study.population.conditions, windows)
     return neighbours.similar_controls(histories, design.controls_per_case, design.seed)
 
@@ -45,16 +51,25 @@ def similar_history_controls(spark: SparkSession, data_dir: str, design: StudyDe
 def resolve_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ethnicity for every patient, and the source that it comes from."""
     population = Population(spark, data_dir)
-    listed = subjects.listed_details(population.tables["predefined_cases"])
-    resolved = subjects.resolve_ethnicity(population.patients, listed, population.observed_ethnicities)
-    return resolved.select("subject_id", "ethnicity", "source")
+    tables = population.tables
+    facts = join_firsts(
+        "subject_id",
+        subjects.demographics(tables["patients"]),
+        subjects.listed_details(tables["predefined_cases"]),
+        subjects.ethnicity_evidence(population.events, tables["lookups"]),
+    )
+    return subjects.resolve_ethnicity(facts.where("is_patient")).select("subject_id", "ethnicity", "source")
 
 
 def assign_splits_and_shards(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
     """A split and a shard for every patient, stratified by having any tumour, for studies without matching."""
     population = Population(spark, data_dir)
-    diagnosed = population.tumours.selectExpr("subject_id", "1 AS is_case").distinct()
-    everyone = population.patients.select("subject_id").join(diagnosed, "subject_id", "left").fillna({"is_case": 0})
+    facts = join_firsts(
+        "subject_id",
+        subjects.demographics(population.tables["patients"]),
+        population.tumours.selectExpr("subject_id", "true AS has_tumour"),
+    )
+    everyone = facts.where("is_patient").selectExpr("subject_id", "if(has_tumour, 1, 0) AS is_case")
     divided = materialize(splits.stratified_split(everyone, seed=design.seed), "splits")
     return splits.assign_shards(divided, design.shard_size)
 
@@ -62,9 +77,7 @@ def assign_splits_and_shards(spark: SparkSession, data_dir: str, design: StudyDe
 def cohort_attrition(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
     """The number of patients left at each step of cohort selection."""
     study = open_study(spark, data_dir, design)
-    return cohorts.cohort_attrition(
-        study.population.patients, study.used, study.people, study.pairs, design.controls_per_case
-    )
+    return cohorts.cohort_attrition(study.screened, study.used, study.pairs, design.controls_per_case)
 
 
 def cohort_balance(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:

@@ -15,7 +15,7 @@ from cohortloom.sources.outputs import write_report
 
 def standardize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation as a typed event. Bad dates become null, and long codes stay intact."""
-    return Population(spark, data_dir).events
+    return Population(spark, data_dir).events.drop("medcodeid")
 
 
 def map_observation_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.analysis import labs, quality, sketches
 from cohortloom.jobs._setup import DEFAULT_DESIGN, open_study, output_folder
 from cohortloom.operators import cleaning, trimming
-from cohortloom.operators.cohort import control_pool
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
 from cohortloom.sources.outputs import write_report
@@ -54,7 +53,8 @@ def practice_lab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_reference_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected value of each lab test by age and gender in cancer-free patients."""
     population = Population(spark, data_dir)
-    return labs.expected_lab_values(population.clean_lab_results, control_pool(population.patients, population.tumours))
+    healthy = population.patients.join(population.tumours.select("subject_id").distinct(), "subject_id", "left_anti")
+    return labs.expected_lab_values(population.clean_lab_results, healthy)
 
 
 def lab_trends_before_index(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:

@@ -41,8 +41,8 @@ def stream_case_events(
     """Keep the cases' timelines current by windowing and mapping observations as they arrive."""
     study = open_study(spark, data_dir, design)
     # Cases are a stratum of their own, so their splits don't depend on the controls.
-    cases = stratified_split(study.cases.selectExpr("subject_id", "1 AS is_case"), seed=design.seed)
-    windows = cases.join(study.index_tumours, "subject_id").select(
+    cases = stratified_split(study.people.select("subject_id", "is_case").where("is_case = 1"), seed=design.seed)
+    windows = study.indexed(cases).select(
         "subject_id", "split", *named(**case_window("cancerdate", design.lookback_years))
     )
     mapped = ArrivingRecords(spark, data_dir, files_per_batch).mapped_events

@@ -18,9 +18,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from cohortloom.functions import codes
-from cohortloom.functions.sql import quote
+from cohortloom.functions.sql import named, quote
 from cohortloom.operators.joins import attach
-from cohortloom.operators.ranking import first_per_key
+from cohortloom.operators.ranking import first_per_key, union_all
 from cohortloom.sources.schemas import require_columns
 
 MEDICAL_LISTS = ("medcodes", "readcodelist", "medcodes2")
@@ -60,42 +60,29 @@ def dictionary_field(dictionary: DataFrame, column: str, name: str) -> DataFrame
     return first_per_key(known.selectExpr("row_no", "medcodeid", f"{column} AS {name}"), ["medcodeid"]).drop("row_no")
 
 
-def code_claims(
+def build_code_map(
     codelists: DataFrame,
     dictionary: DataFrame,
     read_column: str = "cleansedreadcode",
     excluded_prefixes: Iterable[str] = codes.EXCLUDED_READ_PREFIXES,
 ) -> DataFrame:
-    """Every way to a term for each medical code: `medcodeid, tier, row_no, term, source_code`.
+    """Each `medcodeid` that maps, with its `tier`, `term` and `source_code`.
 
-    `source_code` is the key that matched, which in tier 2 is the Read code.
+    The source code is the key that matched, which in tier 2 is the Read code. A code's Read code is
+    the first that the dictionary gives for it.
     """
-    entries = list_entries(codelists)
-    direct = entries.where(f"tier != {READ_TIER}").selectExpr(
-        "code AS medcodeid", "tier", "row_no", "term", "code AS source_code"
+    entries = list_entries(codelists).selectExpr("code", "struct(tier, row_no, term, code AS source_code) AS listed")
+    rolled_up = f"""CASE WHEN NOT {codes.is_excluded_read_code("code", excluded_prefixes)} THEN struct(
+        {ROLLUP_TIER} AS tier, row_no, {codes.read_heading("code")} AS term, medcodeid AS source_code) END"""
+    read_codes = dictionary.selectExpr("row_no", "medcodeid", f"{read_column} AS code").dropna()
+    claims = union_all(
+        entries.where(f"listed.tier != {READ_TIER}").withColumnRenamed("code", "medcodeid"),
+        read_codes.join(entries.where(f"listed.tier = {READ_TIER}"), "code", "left").selectExpr(
+            "medcodeid", f"struct(row_no, coalesce(listed, {rolled_up}) AS claim) AS by_read_code"
+        ),
     )
-    by_read_code = (
-        dictionary_field(dictionary, read_column, "code")
-        .join(entries.where(f"tier = {READ_TIER}"), "code", "left")
-        .where(f"tier IS NOT NULL OR NOT {codes.is_excluded_read_code('code', excluded_prefixes)}")
-        .selectExpr(
-            "medcodeid",
-            f"coalesce(tier, {ROLLUP_TIER}) AS tier",
-            "row_no",
-            f"coalesce(term, {codes.read_heading('code')}) AS term",
-            "if(row_no IS NULL, medcodeid, code) AS source_code",
-        )
-    )
-    return direct.unionByName(by_read_code)
-
-
-def winning_claims(claims: DataFrame) -> DataFrame:
-    """The code map: the one claim per medical code that mapping follows."""
-    return first_per_key(claims, ["medcodeid"], "struct(tier, row_no)")
-
-
-def build_code_map(codelists: DataFrame, dictionary: DataFrame) -> DataFrame:
-    return winning_claims(code_claims(codelists, dictionary))
+    best = claims.groupBy("medcodeid").agg(*named(best="least(min(listed), min(by_read_code).claim)"))
+    return best.where("best IS NOT NULL").selectExpr("medcodeid", "best.tier", "best.term", "best.source_code")
 
 
 def map_codes(
@@ -106,16 +93,12 @@ def map_codes(
     A rolled-up event is a MEASUREMENT if it has a value and MEDICAL otherwise. Events that don't
     map are dropped, or with `keep_unmapped` have nulls in all four columns.
     """
-    lookup = code_map.selectExpr(
-        f"{codes.raw_code('medcodeid')} AS code",
-        f"{codes.term_kind('term', lab_terms)} AS term_kind",
-        "term",
-        "tier",
-        "source_code",
-    )
+    if "medcodeid" not in events.columns:
+        events = events.selectExpr("*", f"{codes.medcodeid_of('code')} AS medcodeid")
+    lookup = code_map.selectExpr("*", f"{codes.term_kind('term', lab_terms)} AS term_kind")
     kind = f"if(tier = {ROLLUP_TIER} AND numeric_value IS NOT NULL, 'MEASUREMENT', term_kind)"
-    return attach(events, lookup, "code", "left" if keep_unmapped else "inner").selectExpr(
-        "* EXCEPT (code, term_kind, source_code)",
+    return attach(events, lookup, "medcodeid", "left" if keep_unmapped else "inner").selectExpr(
+        "* EXCEPT (medcodeid, code, term_kind, source_code)",
         f"{codes.event_code(kind, 'term', 'source_code')} AS code",
         f"{kind} AS kind",
     )

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 
 from cohortloom.functions.dates import day_month_name_year
 from cohortloom.functions.sql import quote
-from cohortloom.operators.ranking import first_per_key
+from cohortloom.operators.ranking import first_per_key, join_firsts
 from cohortloom.sources.schemas import require_columns
 
-MATCHING_COLUMNS = ("subject_id", "e_pracid", "gender", "yob")
-
 
 def distinct_patients(patients: DataFrame) -> DataFrame:
     """One row per `subject_id`: the first that the patient files hold."""
@@ -24,50 +22,56 @@ def standardize_registry(registry: DataFrame) -> DataFrame:
     return registry.selectExpr("epatid AS subject_id", "site", "date(cancerdate) AS cancerdate")
 
 
-def available_subjects(patients: DataFrame, used: DataFrame) -> DataFrame:
-    """The patients whom no other study has used."""
-    return patients.join(used, "subject_id", "left_anti")
-
-
-def discover_cases(tumours: DataFrame, available: DataFrame, site: str, start_date: date) -> DataFrame:
-    """The available patients diagnosed at exactly `site` on or after `start_date`, each once."""
+def discover_cases(tumours: DataFrame, site: str, start_date: date) -> DataFrame:
+    """For `screen_patients`: the diagnoses at exactly `site` on or after `start_date`."""
     qualifying = tumours.where(f"site = {quote(site)} AND cancerdate >= date'{start_date}'")
-    diagnosed = qualifying.select("subject_id").distinct()
-    return available.join(diagnosed, "subject_id", "left_semi").selectExpr(*MATCHING_COLUMNS)
+    return qualifying.selectExpr("subject_id", "false AS is_listed", "int(NULL) AS listed_gender", "int(NULL) AS listed_yob")
 
 
-def predefined_cases(case_list: DataFrame, available: DataFrame, cancer_type: str) -> DataFrame:
-    """The available patients whom the list flags for `cancer_type`, by their first such row.
+def predefined_cases(case_list: DataFrame, cancer_type: str) -> DataFrame:
+    """For `screen_patients`: the rows that the list flags for `cancer_type`, with their gender and birth year.
 
-    The practice comes from the patient files, but gender and birth year from the list. Any gender
-    but exactly `male` counts as 2. A bad date or age leaves the birth year null; the case stays.
+    Any gender but exactly `male` counts as 2. A bad date or age leaves the birth year null.
     """
     require_columns(case_list, [cancer_type], "the case list")
-    flagged = case_list.where(f"`{cancer_type}` = 1").selectExpr(
-        "row_no",
+    return case_list.where(f"`{cancer_type}` = 1").selectExpr(
         "epatid AS subject_id",
-        "if(gender = 'male', 1, 2) AS gender",
+        "row_no AS precedence",
+        "true AS is_listed",
+        "if(gender = 'male', 1, 2) AS listed_gender",
         f"""CASE WHEN ageatindex BETWEEN 0 AND 150
-            THEN int(year({day_month_name_year("cancerdate")}) - ageatindex) END AS yob""",
+            THEN int(year({day_month_name_year("cancerdate")}) - ageatindex) END AS listed_yob""",
     )
-    practices = available.select("subject_id", "e_pracid")
-    return practices.join(first_per_key(flagged, ["subject_id"]), "subject_id").selectExpr(*MATCHING_COLUMNS)
 
 
-def control_pool(available: DataFrame, tumours: DataFrame, listed_cases: DataFrame | None = None) -> DataFrame:
-    """The available patients without a tumour of any site or date.
+def screen_patients(patients: DataFrame, used: DataFrame, cases: DataFrame, tumours: DataFrame) -> DataFrame:
+    """Each patient once, with the values that they are matched on and the first `role` that applies.
 
-    A supplied list can name cases that the registry doesn't know; those are left out as well.
+    - `used`: another study has taken them. Everyone else is available.
+    - `case`: `cases` names them. A listed case has the gender and birth year of their first listed row.
+    - `other_tumour`: they have a tumour of any site or date.
+    - `pool`: they may be drawn as a control.
     """
-    excluded = tumours.select("subject_id")
-    if listed_cases is not None:
-        excluded = excluded.union(listed_cases.select("subject_id"))
-    return available.join(excluded.distinct(), "subject_id", "left_anti").selectExpr(*MATCHING_COLUMNS)
+    facts = join_firsts(
+        "subject_id",
+        patients.selectExpr("e_patid AS subject_id", "row_no AS precedence", "row_no", "e_pracid", "gender", "yob"),
+        used.selectExpr("subject_id", "true AS is_used"),
+        cases,
+        tumours.selectExpr("subject_id", "true AS has_tumour"),
+    )
+    return facts.where("row_no IS NOT NULL").selectExpr(
+        "subject_id",
+        "e_pracid",
+        "if(is_listed, listed_gender, gender) AS gender",
+        "if(is_listed, listed_yob, yob) AS yob",
+        """CASE WHEN is_used THEN 'used' WHEN is_listed IS NOT NULL THEN 'case'
+                WHEN has_tumour THEN 'other_tumour' ELSE 'pool' END AS role""",
+    )
 
 
-def eligible_people(cases: DataFrame, pool: DataFrame) -> DataFrame:
-    """Cases and possible controls in one table, told apart by `is_case`, as matching takes them."""
-    return cases.selectExpr("*", "1 AS is_case").unionByName(pool.selectExpr("*", "0 AS is_case"))
+def eligible_people(screened: DataFrame) -> DataFrame:
+    """The cases and the pool in one table, told apart by `is_case`, as matching takes them."""
+    return screened.where("role IN ('case', 'pool')").selectExpr("* EXCEPT (role)", "int(role = 'case') AS is_case")
 
 
 def build_cohort(cases: DataFrame, pairs: DataFrame, site: str) -> DataFrame:

@@ -10,12 +10,13 @@ from cohortloom.functions.dates import day_month_year, years_before
 from cohortloom.functions.numbers import within_float_range
 from cohortloom.functions.sql import named
 from cohortloom.operators.joins import attach, narrow_to
+from cohortloom.operators.ranking import union_all
 
 IN_WINDOW = "(time >= window_start AND time <= window_end)"
 
 
-def standardize_observations(observations: DataFrame, *keep: str) -> DataFrame:
-    """One event per observation: `subject_id, time, code, numeric_value, numunitid` and `keep`.
+def standardize_observations(observations: DataFrame) -> DataFrame:
+    """One event per observation: `subject_id, time, code, numeric_value, numunitid` and its bare `medcodeid`.
 
     A bad date or value becomes null. Codes stay text, exactly as they were recorded.
     """
@@ -25,7 +26,7 @@ def standardize_observations(observations: DataFrame, *keep: str) -> DataFrame:
         f"{raw_code('medcodeid')} AS code",
         f"{within_float_range('value')} AS numeric_value",
         "numunitid",
-        *keep,
+        "medcodeid",
     )
 
 
@@ -60,12 +61,15 @@ def trajectory_bounds(
     A control's last record is their last of any kind, mapped or not. The bounds are null for a
     case without a date and for a control without a dated record.
     """
-    last_seen = (
-        narrow_to(events, subjects.where("is_case = 0")).groupBy("subject_id").agg(*named(last_event="max(time)"))
+    recorded = narrow_to(events, subjects.where("is_case = 0")).selectExpr("subject_id", "time")
+    latest = (
+        union_all(subjects.selectExpr("subject_id", "is_case", "cancerdate"), recorded)
+        .groupBy("subject_id")
+        .agg(*named(is_case="max(is_case)", cancerdate="max(cancerdate)", last_event="max(time)"))
     )
     case = case_window("cancerdate", lookback_years)
     control = control_window("last_event", lookback_years, control_lag_years)
-    return subjects.join(last_seen, "subject_id", "left").selectExpr(
+    return latest.where("is_case IS NOT NULL").selectExpr(
         "subject_id", "is_case", *(f"if(is_case = 1, {case[bound]}, {control[bound]}) AS {bound}" for bound in case)
     )
 

@@ -12,7 +12,7 @@ practices are cut into tiles of bounded work, which spread over the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -66,62 +66,64 @@ def sample_controls(
 
     def draw(among: DataFrame, share: str) -> DataFrame:
         pairs = match_candidates(among, yob_window, seed, share, carry=["n_candidates"], how="left")
-        rank = "row_number() OVER (PARTITION BY case_id ORDER BY lot NULLS LAST, control_id)"
-        return pairs.selectExpr("*", f"{rank} AS draw_rank").where(f"draw_rank <= {controls_per_case}")
+        ranked = pairs.selectExpr("*", "row_number() OVER (PARTITION BY case_id ORDER BY lot NULLS LAST) AS draw_rank")
+        is_short = f"count(control_id) OVER (PARTITION BY case_id) < least(n_candidates, {controls_per_case})"
+        lowest = ranked.where(f"draw_rank <= {controls_per_case}")
+        return materialize(lowest.selectExpr("case_id", "control_id", "draw_rank", "yob_gap", f"{is_short} AS is_short"), "draw")
 
-    columns = ["case_id", "control_id", "draw_rank", "yob_gap"]
-    is_short = f"count(control_id) OVER (PARTITION BY case_id) < least(n_candidates, {controls_per_case})"
-    first = materialize(draw(tiled, f"{shortlist} / n_candidates").select(*columns, *named(is_short=is_short)), "draw")
-    drawn = first.where("NOT is_short AND control_id IS NOT NULL").drop("is_short")
-    short = first.where("is_short")
-    if short.isEmpty():
-        return drawn
-    short_cases = tiled.join(short.selectExpr("case_id AS subject_id"), "subject_id", "left_semi")
-    redrawn = draw(short_cases.unionByName(tiled.where("is_case = 0")), "1").select(*columns)
-    return drawn.unionByName(materialize(redrawn, "redraw"))
+    drawn = draw(tiled, f"try_divide({shortlist}, n_candidates)")
+    short = drawn.where("is_short")
+    if not short.isEmpty():
+        again = tiled.join(short.selectExpr("case_id AS subject_id"), "subject_id", "left_semi")
+        drawn = drawn.where("NOT is_short").union(draw(again.unionByName(tiled.where("is_case = 0")), "1"))
+    return drawn.where("control_id IS NOT NULL").drop("is_short")
 
 
 def match_candidates(
-    tiled: DataFrame, yob_window: int, seed: int, share: str, carry: Iterable[str] = (), how: str = "inner"
+    tiled: DataFrame, yob_window: int, seed: int, share: str, carry: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """The candidate pairs whose `lot` lies in the lowest `share` of all possible lots.
 
-    `tiled` holds the people with `n_candidates` and the tile counts of their stratum. `share` is an
+    `tiled` holds the people with the tile counts of their stratum. `share` is an
     expression over a case's columns and `yob_gap`, and `carry` names case columns to keep. Each
     case is sent to the control tiles of every birth year in reach, so that the join is on equal keys.
     """
-    tile = "struct(e_pracid, gender, {yob} AS yob, {case_tile} AS case_tile, {control_tile} AS control_tile)".format
     cases = (
-        tiled.where("is_case = 1 AND n_candidates > 0")
+        tiled.where("is_case = 1")
         .selectExpr("*", f"explode(sequence({-yob_window}, {yob_window})) AS yob_gap")
-        .selectExpr("*", f"double({share}) AS share", "explode(sequence(0L, control_tiles - 1)) AS visited")
+        .selectExpr("*", f"double({share}) AS share", f"{_all_tiles('control_tiles')} AS control_tile")
         .where("share > 0")
         .select(
-            *carry,
+            *dict.fromkeys([*STRATUM, *carry]),
             "yob_gap",
+            "control_tile",
             *named(
+                yob="yob + yob_gap",
+                case_tile=_own_tile("case_tiles"),
                 case_id="subject_id",
-                tile=tile(yob="yob + yob_gap", case_tile=_own_tile("case_tiles"), control_tile="visited"),
                 lot_prefix=f"concat('{seed:d}:', subject_id, ':')",
                 lot_limit="if(share >= 1, 'g', lpad(lower(hex(floor(share * pow(16, 12)))), 12, '0'))",
             ),
         )
-        .repartition(parallelism(tiled.sparkSession), "tile")
     )
-    controls = (
-        tiled.where("is_case = 0 AND case_tiles > 0")
-        .selectExpr("*", "explode(sequence(0L, case_tiles - 1)) AS visited")
-        .select(
-            *named(
-                control_id="subject_id",
-                control_text="string(subject_id)",
-                control_tile=tile(yob="yob", case_tile="visited", control_tile=_own_tile("control_tiles")),
-            )
-        )
+    controls = tiled.where("is_case = 0").select(
+        *CELL,
+        *named(
+            case_tile=_all_tiles("case_tiles"),
+            control_tile=_own_tile("control_tiles"),
+            control_id="subject_id",
+            control_text="string(subject_id)",
+        ),
     )
+    tile, tasks = [*CELL, "case_tile", "control_tile"], parallelism(tiled.sparkSession)
+    same_tile = " AND ".join(f"cases.{name} = controls.{name}" for name in tile)
     lot = "md5(concat(lot_prefix, control_text))"
-    pairs = cases.join(controls.hint("merge"), F.expr(f"tile = control_tile AND {lot} < lot_limit"), how)
-    return pairs.selectExpr("case_id", "control_id", "yob_gap", f"{lot} AS lot", *carry)
+    return (
+        cases.repartition(tasks, *tile)
+        .alias("cases")
+        .join(controls.repartition(tasks, *tile).alias("controls").hint("merge"), F.expr(f"{same_tile} AND {lot} < lot_limit"), how)
+        .selectExpr("case_id", "control_id", "yob_gap", f"{lot} AS lot", *(f"cases.{name}" for name in carry))
+    )
 
 
 def match_without_reuse(
@@ -222,10 +224,14 @@ def _controls_within(years: int) -> str:
 def _tile_counts(yob_window: int, tile_side: int) -> dict[str, str]:
     """Into how many parts a stratum's cases and controls are cut, to put `tile_side` of each in a tile."""
     return {
-        "case_tiles": f"ceil(max(n_cases) OVER ({_PER_STRATUM}) * {2 * yob_window + 1} / {tile_side})",
-        "control_tiles": f"ceil(max(n_controls) OVER ({_PER_STRATUM}) / {tile_side})",
+        "case_tiles": f"max(n_cases) OVER ({_PER_STRATUM}) * {2 * yob_window + 1} DIV {tile_side} + 1",
+        "control_tiles": f"max(n_controls) OVER ({_PER_STRATUM}) DIV {tile_side} + 1",
     }
 
 
 def _own_tile(tiles: str) -> str:
     return f"pmod(xxhash64(subject_id), {tiles})"
+
+
+def _all_tiles(tiles: str) -> str:
+    return f"explode(sequence(0L, {tiles} - 1))"

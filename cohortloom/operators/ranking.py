@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,26 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*named(**values))
 
 
+def join_firsts(key: str, *tables: DataFrame) -> DataFrame:
+    """The full outer join of each table's first row per key, in one shuffle however many tables there are.
+
+    A table's first row is the one with the lowest `precedence`. A table without that column must not
+    have differing rows for a key. No other column may occur in two tables.
+    """
+    parts, values = [], {}
+    for index, table in enumerate(tables):
+        own = [name for name in table.columns if name not in (key, "precedence")]
+        order = "precedence" if "precedence" in table.columns else "0"
+        parts.append(table.selectExpr(key, *own, f"{order} AS _order_{index}"))
+        values |= {name: f"min_by({name}, _order_{index})" for name in own}
+    return union_all(*parts).groupBy(key).agg(*named(**values))
+
+
+def union_all(*tables: DataFrame) -> DataFrame:
+    """All the rows of several tables, with nulls in the columns that a table lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: str, band: str, weight: str = "1", **group_sums: str
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The subject table: index date, demographics, region and ethnicity of every cohort member."""
+"""The subject table: index date, demographics, region and ethnicity of every cohort member.
+
+Every source may hold several rows for a patient. Each is given a `precedence`, by which
+`join_firsts` picks one row, so that a second tumour or a repeated row never doubles a subject.
+"""
 
 from __future__ import annotations
 
@@ -6,53 +10,50 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.codes import raw_code
-from cohortloom.functions.sql import named, quote
+from cohortloom.functions.sql import quote
 from cohortloom.operators.joins import attach
 from cohortloom.operators.lookups import lookup_list
-from cohortloom.operators.ranking import first_per_key
 
 
-def index_tumours(tumours: DataFrame, site: str, start_date: date | None = None) -> DataFrame:
-    """One `cancerdate` and `site` per patient, so that a second tumour never doubles a subject.
+def demographics(patients: DataFrame) -> DataFrame:
+    """The patient rows in file order. The birth year is that of the linked birth date, not the one matched on."""
+    return patients.selectExpr(
+        "e_patid AS subject_id",
+        "row_no AS precedence",
+        "true AS is_patient",
+        "e_pracid",
+        "gender",
+        "year(dobdate) AS yob",
+        "gen_ethnicity",
+    )
 
-    That is the earliest dated tumour of the study's site, from `start_date` on if one is given,
-    or failing that the earliest of any site.
-    """
+
+def index_tumours(tumours: DataFrame, site: str, start_date: date | None = None) -> DataFrame:
+    """The tumours by date, but with the dated ones of `site` first, from `start_date` on if one is given."""
     in_period = f"cancerdate >= date'{start_date}'" if start_date else "cancerdate IS NOT NULL"
-    preference = f"""struct(
-        if(site = {quote(site)} AND {in_period}, 0, 1), cancerdate IS NULL, cancerdate, site IS NULL, site)"""
-    best = tumours.groupBy("subject_id").agg(*named(tumour=f"min({preference})"))
-    return best.selectExpr("subject_id", "tumour.cancerdate", "tumour.site")
+    is_other = f"if(site = {quote(site)} AND {in_period}, 0, 1)"
+    return tumours.selectExpr(
+        "*", f"struct({is_other}, cancerdate IS NULL, cancerdate, site IS NULL, site) AS precedence"
+    )
 
 
 def listed_details(case_list: DataFrame) -> DataFrame:
-    """What a patient's first row in the case list says about them, whichever cancers it flags."""
-    details = case_list.selectExpr(
-        "row_no", "epatid AS subject_id", "ethnicity AS listed_ethnicity", "imd", "smokingstatus"
+    """What the case list says about its patients, in file order, whichever cancers the rows flag."""
+    return case_list.selectExpr(
+        "epatid AS subject_id", "row_no AS precedence", "ethnicity AS listed_ethnicity", "imd", "smokingstatus"
     )
-    return first_per_key(details, ["subject_id"]).drop("row_no")
 
 
 def ethnicity_evidence(events: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The observations that record an ethnicity, with it as `observed_ethnicity`."""
-    codes = lookup_list(lookups.where("label IS NOT NULL"), "ethnicity").selectExpr(
-        f"{raw_code('code')} AS code", "label AS observed_ethnicity"
+    """The observations that record an ethnicity, the earliest first. Undated ones come last; ties go by code."""
+    codes = lookup_list(lookups.where("label IS NOT NULL"), "ethnicity").withColumnRenamed("code", "medcodeid")
+    return attach(events, codes, "medcodeid").selectExpr(
+        "subject_id", "struct(time IS NULL, time, medcodeid) AS precedence", "label AS observed_ethnicity"
     )
-    return attach(events, codes, "code")
 
 
-def first_ethnicity(evidence: DataFrame) -> DataFrame:
-    """Each patient's earliest `observed_ethnicity`. Undated rows come last; ties go by code."""
-    return evidence.groupBy("subject_id").agg(
-        *named(observed_ethnicity="min_by(observed_ethnicity, struct(time IS NULL, time, code))")
-    )
-
-
-def resolve_ethnicity(
-    patients: DataFrame, listed: DataFrame, observed: DataFrame, trust_hospital_unknown: bool = False
-) -> DataFrame:
-    """Add the `listed` details, `ethnicity` and its `source` to patients.
+def resolve_ethnicity(facts: DataFrame, trust_hospital_unknown: bool = False) -> DataFrame:
+    """Add `ethnicity` and its `source` to the joined sources above.
 
     The case list counts first, then the hospital record, then the observations. A hospital's
     `Unknown` gives way to an observation, unless `trust_hospital_unknown` is set.
@@ -63,21 +64,13 @@ def resolve_ethnicity(
         "observation": "observed_ethnicity",
     }
     first_source = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in sources.items())
-    return patients.join(listed, "subject_id", "left").join(observed, "subject_id", "left").selectExpr(
-        "* EXCEPT (listed_ethnicity, observed_ethnicity)",
+    return facts.selectExpr(
+        "*",
         f"coalesce({', '.join(sources.values())}, 'Unknown') AS ethnicity",
         f"CASE {first_source} ELSE 'none' END AS source",
     )
 
 
-def enrich_subjects(members: DataFrame, patients: DataFrame, index: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add the index tumour, demographics and region to cohort members; what is unknown stays null.
-
-    The birth year here is that of the linked birth date, not the one used for matching.
-    """
-    demographics = patients.selectExpr(
-        "subject_id", "e_pracid", "string(e_pracid) AS code", "gender", "year(dobdate) AS yob", "gen_ethnicity"
-    )
+def with_region(subjects: DataFrame, lookups: DataFrame) -> DataFrame:
     regions = lookup_list(lookups, "region").withColumnRenamed("label", "region")
-    enriched = members.join(index, "subject_id", "left").join(demographics, "subject_id", "left")
-    return attach(enriched, regions, "code", "left").drop("code")
+    return attach(subjects.selectExpr("*", "string(e_pracid) AS code"), regions, "code", "left").drop("code")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions import codes
 from cohortloom.functions.sql import named, quote
+from cohortloom.operators.ranking import union_all
 
 SAME_DAY_KEY = ("subject_id", "time", "kind", "term")
 
@@ -36,11 +35,6 @@ def diagnosis_events(subjects: DataFrame, cancer_type: str) -> DataFrame:
     )
 
 
-def union_events(*parts: DataFrame) -> DataFrame:
-    """All the events of several tables, with nulls in the columns that a table lacks."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
 def order_timelines(events: DataFrame) -> DataFrame:
     """Sort by subject and timeline slot, the birth first even if an event is dated before it.
 
@@ -105,7 +99,7 @@ def build_timelines(mapped: DataFrame, subjects: DataFrame, cancer_type: str) ->
     This is `first_lifestyle` for lifestyle terms and `dedupe_same_day` for the others in a single
     shuffle: a lifestyle term has one group for all its days.
     """
-    events = union_events(
+    events = union_all(
         blank_lifestyle_values(mapped), birth_events(subjects), diagnosis_events(subjects, cancer_type)
     )
     return (

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.operators import cleaning, codelists, cohort, drugs, extraction, subjects
+from cohortloom.operators import cleaning, codelists, cohort, drugs, extraction
 from cohortloom.session import apply_defaults
 from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import Tables
@@ -35,10 +35,6 @@ class Population:
         """Every observation as a typed event with its raw code."""
         return extraction.standardize_observations(self.records("observations"))
 
-    @cached_property
-    def observed_ethnicities(self) -> DataFrame:
-        return subjects.first_ethnicity(subjects.ethnicity_evidence(self.events, self.tables["lookups"]))
-
     @cached_property
     def code_map(self) -> DataFrame:
         return codelists.build_code_map(self.tables["codelists"], self.tables["medical_dictionary"])

@@ -41,7 +41,7 @@ class RefreshableEvents(VersionedFolder):
         if delivery in merged:
             return self._changes(stored.where("false"))
 
-        arrived = extraction.standardize_observations(observations).selectExpr("*", "false AS was_kept")
+        arrived = extraction.standardize_observations(observations).selectExpr("* EXCEPT (medcodeid)", "false AS was_kept")
         events = arrived.unionByName(stored.drop("was_kept").withColumnRenamed("kept", "was_kept"))
         windows = extraction.trajectory_bounds(
             self.subjects, events, self.design.lookback_years, self.design.control_lag_years

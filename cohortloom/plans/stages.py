@@ -24,6 +24,7 @@ from cohortloom.functions.sql import as_rows, named, sum_where
 from cohortloom.operators import curation, extraction, timelines
 from cohortloom.operators.codelists import with_code_parts
 from cohortloom.operators.joins import attach
+from cohortloom.operators.ranking import union_all
 from cohortloom.plans.population import Population
 from cohortloom.plans.study import Study
 from cohortloom.plans.subject_log import SubjectLog
@@ -190,7 +191,7 @@ class StoredStudy:
 
     def _sort_events(self, note: dict) -> None:
         extracted = self.extracted_events.read().withColumnRenamed("e_patid", "subject_id")
-        events = timelines.union_events(extracted, timelines.birth_events(self.subjects.read()))
+        events = union_all(extracted, timelines.birth_events(self.subjects.read()))
         self.sorted_events.write(timelines.order_timelines(events), note)
 
     def _build_shards(self, note: dict) -> None:

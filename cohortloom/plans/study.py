@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from cohortloom.functions.sql import named
 from cohortloom.operators import cleaning, codelists, cohort, drugs, extraction, matching, splits, subjects, timelines
 from cohortloom.operators.joins import attach
+from cohortloom.operators.ranking import join_firsts, union_all
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
 from cohortloom.sources import schemas
@@ -37,25 +38,19 @@ class Study:
         return self.tables.or_empty("subject_log") if self._used is None else self._used
 
     @cached_property
-    def available(self) -> DataFrame:
-        return cohort.available_subjects(self.population.patients, self.used)
-
-    @cached_property
-    def cases(self) -> DataFrame:
-        design = self.design
+    def screened(self) -> DataFrame:
+        """Every patient with their `role` in this study."""
+        design, tumours = self.design, self.population.tumours
         if design.uses_case_list:
-            return cohort.predefined_cases(self.tables["predefined_cases"], self.available, design.cancer_type)
-        return cohort.discover_cases(self.population.tumours, self.available, design.cancer_type, design.start_date)
-
-    @cached_property
-    def pool(self) -> DataFrame:
-        listed = self.cases if self.design.uses_case_list else None
-        return cohort.control_pool(self.available, self.population.tumours, listed)
+            cases = cohort.predefined_cases(self.tables["predefined_cases"], design.cancer_type)
+        else:
+            cases = cohort.discover_cases(tumours, design.cancer_type, design.start_date)
+        return cohort.screen_patients(self.tables["patients"], self.used, cases, tumours)
 
     @cached_property
     def people(self) -> DataFrame:
         """The cases and the pool, with the values that they are matched on."""
-        return materialize(cohort.eligible_people(self.cases, self.pool), "people")
+        return materialize(cohort.eligible_people(self.screened), "people")
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -66,15 +61,11 @@ class Study:
     def cohort(self) -> DataFrame:
         return cohort.build_cohort(self.people.where("is_case = 1"), self.pairs, self.design.cancer_type)
 
-    @cached_property
-    def index_tumours(self) -> DataFrame:
-        start_date = None if self.design.uses_case_list else self.design.start_date
-        return subjects.index_tumours(self.population.tumours, self.design.cancer_type, start_date)
-
     @cached_property
     def windows(self) -> DataFrame:
         """Every member with `is_case` and their window, whose end is their index day."""
-        return self.windows_of(self.cohort.drop("site").join(self.index_tumours, "subject_id", "left"))
+        cases = self.indexed(self.people.where("is_case = 1"))
+        return self.windows_of(union_all(cases, self.pairs.selectExpr("control_id AS subject_id", "0 AS is_case")))
 
     @cached_property
     def size(self) -> Row:
@@ -107,19 +98,22 @@ class Study:
         converted = cleaning.convert_labs(labs, self.tables["cleaning_rules"]).where("status = 'ok'")
         return converted.selectExpr("subject_id", "time", "term", "clean_value AS numeric_value")
 
+    def indexed(self, members: DataFrame, *sources: DataFrame) -> DataFrame:
+        """Add each member's index tumour, `cancerdate` and `site`, and their first row of each source."""
+        start_date = None if self.design.uses_case_list else self.design.start_date
+        tumours = subjects.index_tumours(self.population.tumours, self.design.cancer_type, start_date)
+        return join_firsts("subject_id", members, tumours, *sources).where("is_case IS NOT NULL")
+
     def subject_table(self, members: DataFrame) -> DataFrame:
+        lookups = self.tables["lookups"]
+        sources = [subjects.demographics(self.tables["patients"]), subjects.ethnicity_evidence(self.population.events, lookups)]
         if self.design.uses_case_list:
             case_list = self.tables["predefined_cases"]
         else:
             case_list = empty_table(self.population.spark, schemas.INPUTS["predefined_cases"])
         divided = splits.stratified_split(members.select("subject_id", "is_case"), seed=self.design.seed)
-        enriched = subjects.enrich_subjects(
-            divided, self.population.patients, self.index_tumours, self.tables["lookups"]
-        )
-        resolved = subjects.resolve_ethnicity(
-            enriched, subjects.listed_details(case_list), self.population.observed_ethnicities
-        )
-        return schemas.conform(resolved, schemas.SUBJECTS)
+        facts = self.indexed(divided, *sources, subjects.listed_details(case_list))
+        return schemas.conform(subjects.with_region(subjects.resolve_ethnicity(facts), lookups), schemas.SUBJECTS)
 
     def windows_of(self, members: DataFrame, events: DataFrame | None = None) -> DataFrame:
         events = self.population.events if events is None else events
@@ -144,7 +138,7 @@ class Study:
         curated = self.population.mapped_events.where(f"tier <= {codelists.READ_TIER}")
         observed = extraction.censor_at_index(extraction.dated(curated), members)
         episodes = drugs.drug_episodes(extraction.censor_at_index(self.population.prescriptions, members))
-        events = timelines.union_events(observed, drugs.episode_events(episodes), timelines.birth_events(members))
+        events = union_all(observed, drugs.episode_events(episodes), timelines.birth_events(members))
         return schemas.conform(events, schemas.DRUG_SHARD)
 
     def sharded(self, events: DataFrame, members: DataFrame) -> DataFrame:
