@@ -15,10 +15,10 @@ from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import empty_table
 
 
-def select_predefined_cases(spark: SparkSession, data_dir: str, cancer_type: str = "pancreas") -> DataFrame:
+def select_predefined_cases(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
     """The listed cases whom no earlier study has used, with the values that they are matched on."""
     tables = Population(spark, data_dir).tables
-    listed = cohort.predefined_cases(tables["predefined_cases"], cancer_type)
+    listed = cohort.predefined_cases(tables["predefined_cases"], design.cancer_type)
     no_tumours = empty_table(spark, "subject_id bigint")
     screened = cohort.screen_patients(tables["patients"], tables.or_empty("subject_log"), listed, no_tumours)
     return screened.where("role = 'case'").drop("role")

@@ -46,10 +46,10 @@ def icd10_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return epidemiology.icd10_category_counts(population.events, crosswalk)
 
 
-def cancer_incidence_rates(spark: SparkSession, data_dir: str, site: str = "pancreas") -> DataFrame:
-    """The population's incidence of one cancer by year and age, with subtotals."""
+def cancer_incidence_rates(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+    """The population's incidence of the study's cancer by year and age, with subtotals."""
     population = Population(spark, data_dir)
-    return epidemiology.incidence_rates(population.patients, population.tumours, population.events, site)
+    return epidemiology.incidence_rates(population.patients, population.tumours, population.events, design.cancer_type)
 
 
 def approx_patients_per_term(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

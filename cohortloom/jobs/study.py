@@ -14,7 +14,7 @@ from cohortloom.plans.refresh import RefreshableEvents
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.settings import StudyDesign, StudySettings
 from cohortloom.sources import schemas
-from cohortloom.sources.tables import empty_table
+from cohortloom.sources.tables import empty_table, small_table
 
 LIVER_DISCOVERY = StudyDesign(cancer_type="liver", mode="discovery")
 
@@ -173,6 +173,6 @@ def subject_timeline_lookup(
     """Fetch stored timelines for review: those of `subject_ids`, or of all with tumours at several sites."""
     study = run_stages(spark, data_dir, output_dir, design, ("1", "2", "3c"))
     if subject_ids is not None:
-        return study.timelines_of(spark.createDataFrame([(subject,) for subject in subject_ids], "subject_id bigint"))
+        return study.timelines_of(small_table(spark, [(subject,) for subject in subject_ids], "subject_id bigint"))
     sites = study.population.tumours.groupBy("subject_id").agg(*named(several="min(site) != max(site)"))
     return study.timelines_of(sites.where("several"))

@@ -15,8 +15,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,14 @@ STAGE_GROUPS = {
 INTERMEDIATE_STAGES = ("3a", "3b")
 
 
+class Stage(NamedTuple):
+    """`action` writes `output`, with the note that it is given, from earlier outputs and named input tables."""
+
+    action: Callable[[dict], None]
+    output: StoredTable
+    inputs: tuple[StoredTable | str, ...]
+
+
 class StoredStudy:
     """The stages of the study in `settings`, and their stored outputs."""
 
@@ -65,42 +75,42 @@ class StoredStudy:
         self.full_history = ParquetTable(spark, self.path("full_history"), schemas.FULL_HISTORY, max_rows=100_000)
         self.drug_shards = ShardedTable(spark, self.path("drug_shards"), schemas.DRUG_SHARD)
 
-        shard_inputs = [self.subjects, self.sorted_events] if settings.keep_intermediates else [self.subjects]
+        people = ("patients", "cancer_registry", "predefined_cases")
+        events = self.sorted_events if settings.keep_intermediates else "observations"
         self._stages = {
-            "1": (self._define_cohort, self.cohort, []),
-            "2": (self._build_subjects, self.subjects, [self.cohort]),
-            "3a": (self._extract_events, self.extracted_events, [self.subjects]),
-            "3b": (self._sort_events, self.sorted_events, [self.subjects, self.extracted_events]),
-            "3c": (self._build_shards, self.shards, shard_inputs),
-            "4a": (self._profile_measurements, self.profile, [self.shards]),
-            "4b": (self._create_rules_template, self.rules_template, [self.profile]),
-            "5": (self._clean_shards, self.cleaned_shards, [self.shards]),
+            "1": Stage(self._define_cohort, self.cohort, (*people, "subject_log")),
+            "2": Stage(self._build_subjects, self.subjects, (self.cohort, *people, "observations", "lookups")),
+            "3a": Stage(self._extract_events, self.extracted_events, (self.subjects, "observations")),
+            "3b": Stage(self._sort_events, self.sorted_events, (self.subjects, self.extracted_events)),
+            "3c": Stage(self._build_shards, self.shards, (self.subjects, events, "codelists", "medical_dictionary")),
+            "4a": Stage(self._profile_measurements, self.profile, (self.shards,)),
+            "4b": Stage(self._create_rules_template, self.rules_template, (self.profile, "lookups")),
+            "5": Stage(self._clean_shards, self.cleaned_shards, (self.shards, "cleaning_rules")),
         }
 
     def path(self, name: str) -> str:
         return f"{self.settings.study_dir}/{name}"
 
     def output(self, stage: str) -> StoredTable:
-        return self._stages[stage][1]
+        return self._stages[stage].output
 
     def run(self, *stages: str, resume: bool = False) -> dict[str, bool]:
         """Run stages or `STAGE_GROUPS` in the order given, by default all; tell which were reused.
 
-        With `resume`, a stage is skipped if it has finished with this design and the present
-        outputs of the stages before it. A stage whose input is missing raises `MissingOutputError`.
+        With `resume`, a stage is skipped if it has finished with this design and its inputs haven't
+        changed since. A stage whose earlier stage has never finished raises `MissingOutputError`.
         """
         reused = {}
-        for stage in self._expand(stages or ["all"]):
-            action, output, inputs = self._stages[stage]
+        for name in self._expand(stages or ("all",)):
+            stage = self._stages[name]
             note = {
-                "data_dir": self.tables.folder,
-                "design": {name: str(value) for name, value in asdict(self.settings.design).items()},
-                "input_versions": [version_number(table.current()) for table in inputs],
+                "design": {setting: str(value) for setting, value in asdict(self.settings.design).items()},
+                "inputs": dict(map(self._state_of, stage.inputs)),
             }
-            reused[stage] = resume and output.exists() and output.note() == note
-            logger.info("stage %s: %s", stage, "reusing its output" if reused[stage] else "running")
-            if not reused[stage]:
-                action(note)
+            reused[name] = resume and stage.output.exists() and stage.output.note() == note
+            logger.info("stage %s: %s", name, "reusing its output" if reused[name] else "running")
+            if not reused[name]:
+                stage.action(note)
         return reused
 
     def extract_full_history(self) -> DataFrame:
@@ -164,7 +174,12 @@ class StoredStudy:
             located.where("shard IS NULL").selectExpr("subject_id", "false AS found"), allowMissingColumns=True
         )
 
-    def _expand(self, names: list[str] | tuple[str, ...]) -> list[str]:
+    def _state_of(self, source: StoredTable | str) -> tuple[str, object]:
+        if isinstance(source, str):
+            return self.tables.path(source), self.tables.fingerprint(source)
+        return source.path.rpartition("/")[2], version_number(source.current())
+
+    def _expand(self, names: tuple[str, ...]) -> list[str]:
         stages = [stage for name in names for stage in STAGE_GROUPS.get(name, [name])]
         for stage in stages:
             if stage not in self._stages:

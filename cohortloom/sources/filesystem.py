@@ -28,6 +28,18 @@ class FileSystem:
         """The bytes in a file, named as `DataFrame.inputFiles` names it."""
         return self._hadoop.getFileStatus(self._path(self._uri(uri))).getLen()
 
+    def fingerprint(self, path: str) -> list[int] | None:
+        """What changes when a file, or the files in a folder, are replaced; None if there is nothing."""
+        location = self._path(path)
+        if not self._hadoop.exists(location):
+            return None
+        status = self._hadoop.getFileStatus(location)
+        if status.isFile():
+            return [1, status.getLen(), status.getModificationTime()]
+        # Object stores keep no time for a folder, so that of one of its files stands in.
+        summary, files = self._hadoop.getContentSummary(location), self._hadoop.listFiles(location, True)
+        return [summary.getFileCount(), summary.getLength(), files.next().getModificationTime() if files.hasNext() else 0]
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -143,8 +144,8 @@ class CsvTable(StoredTable):
         return schemas.conform_leniently(self._reader().csv(self.current()), self.schema)
 
     def _reader(self):
-        # Empty fields are null in any case. Naming another null value stops `""` from being null too.
-        return self.spark.read.options(**_CSV_DIALECT, multiLine=True, lineSep="\n", nullValue="\0")
+        # Empty fields are null in any case. A null value that never occurs stops `""` from being null too.
+        return self.spark.read.options(**_CSV_DIALECT, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex)
 
 
 def schema_of(rows: DataFrame) -> str:

@@ -33,13 +33,17 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._files = FileSystem(spark, self.folder)
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __contains__(self, name: str) -> bool:
-        return FileSystem(self.spark, self.folder).exists(self.path(name))
+        return self._files.exists(self.path(name))
+
+    def fingerprint(self, name: str) -> list[int] | None:
+        return self._files.fingerprint(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

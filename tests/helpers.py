@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -61,10 +64,36 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.id == wanted.type.id, f"{got.name} is {got.type} instead of {wanted.type}"
+    if not any(pa.types.is_nested(field.type) for field in actual.schema):
+        order = [(name, "ascending") for name in actual.column_names]
+        if actual.sort_by(order).columns == expected.sort_by(order).columns:
+            return
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def _is_close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float)):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return left == right
+
+
+def plan_of(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+def assert_scalable_plan(table: DataFrame) -> None:
+    plan = plan_of(table)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
+def local(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
+def read_report(folder: Path) -> list[dict[str, str]]:
+    """The rows of a folder of headed CSV files, as a spreadsheet would read them."""
+    texts = (path.read_bytes().decode() for path in sorted(folder.glob("*.csv")))
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
