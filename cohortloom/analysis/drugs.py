@@ -72,23 +72,16 @@ def lab_change_after_start(prescriptions: DataFrame, results: DataFrame, within_
     )
 
 
-def labs_after_issues(prescriptions: DataFrame, lab_events: DataFrame, within_days: int = 28) -> DataFrame:
-    """Each issue day of a drug with each test done 1 to `within_days` later; both inputs may be streams.
+def labs_after_issues(issue_days: DataFrame, test_days: DataFrame, within_days: int = 28) -> DataFrame:
+    """Each `subject_id, drug, time` with each `subject_id, term, time` that is 1 to `within_days` later.
 
     The calendar is cut into periods of that length, so an issue only meets the tests of two periods.
     """
-    period = f"floor(unix_date({{}}) / {within_days})".format
-    issues = (
-        prescriptions.selectExpr("subject_id", "drug", "time AS issue_date")
-        .dropDuplicates()
-        .selectExpr("*", f"explode(array({period('issue_date')}, {period('issue_date')} + 1)) AS period")
-    )
-    tests = (
-        dated(lab_events)
-        .selectExpr("subject_id", "term", "time AS test_date")
-        .dropDuplicates()
-        .selectExpr("*", f"{period('test_date')} AS period")
+    period = f"floor(unix_date(time) / {within_days})"
+    issues = issue_days.selectExpr(
+        "subject_id", "drug", "time AS issue_date", f"explode(array({period}, {period} + 1)) AS period"
     )
+    tests = test_days.selectExpr("subject_id", "term", "time AS test_date", f"{period} AS period")
     return (
         issues.join(tests, ["subject_id", "period"])
         .selectExpr("* EXCEPT (period)", "datediff(test_date, issue_date) AS days_after")

@@ -6,10 +6,13 @@ from __future__ import annotations
 def day_month_year(column: str) -> str:
     """The date in text like `01/02/2020` or `1/2/2020`; null for other forms and impossible dates.
 
-    The first branch covers nearly all records and takes half the time of a date formatter.
+    The first branch takes nearly all records, in half the time of a regular expression or a date
+    formatter. It checks just those characters about which the cast is lenient.
     """
+    ends_of_days = ", ".join(f"'{digit}/'" for digit in range(10))
     return rf"""CASE
-        WHEN {column} RLIKE r'^\d\d/\d\d/[12]\d\d\d\z' THEN try_cast(
+        WHEN octet_length({column}) = 10 AND substr({column}, 6, 2) IN ('/2', '/1')
+            AND substr({column}, 2, 2) IN ({ends_of_days}) THEN try_cast(
             concat(substr({column}, 7, 4), '-', substr({column}, 4, 2), '-', substr({column}, 1, 2)) AS date)
         WHEN {column} RLIKE r'^\d\d?/\d\d?/(?!0000)\d\d\d\d\z' THEN try_cast(
             array_join(reverse(split({column}, '/')), '-') AS date)

@@ -26,6 +26,11 @@ def read_code_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_report(vocabulary, f"{output_folder(spark, output_dir)}/read_vocabulary")
 
 
+def distinct_raw_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every medical code that occurs in the observations, with its exact number of rows."""
+    return codes.distinct_raw_codes(Population(spark, data_dir).events)
+
+
 def mapping_coverage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:

@@ -24,6 +24,11 @@ def select_predefined_cases(spark: SparkSession, data_dir: str, design: StudyDes
     return screened.where("role = 'case'").drop("role")
 
 
+def screen_patients(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+    """Every patient's role in a study: used before, a case, barred by another tumour, or a possible control."""
+    return open_study(spark, data_dir, design).screened
+
+
 def match_controls(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
     """Each case with its drawn controls: cancer-free patients of the same practice, gender and age."""
     return open_study(spark, data_dir, design).pairs
@@ -48,6 +53,12 @@ def similar_history_controls(spark: SparkSession, data_dir: str, design: StudyDe
     return neighbours.similar_controls(histories, design.controls_per_case, design.seed)
 
 
+def first_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest ethnicity that each patient's observations record, whatever other sources say."""
+    population = Population(spark, data_dir)
+    return join_firsts("subject_id", subjects.ethnicity_evidence(population.events, population.tables["lookups"]))
+
+
 def resolve_ethnicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ethnicity for every patient, and the source that it comes from."""
     population = Population(spark, data_dir)

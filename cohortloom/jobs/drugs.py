@@ -12,11 +12,21 @@ from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
 
 
+def standardize_drug_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated prescription as a typed event with its raw product code, listed or not."""
+    return drugs.standardize_drug_issues(Population(spark, data_dir).tables["drug_issues"])
+
+
 def map_drug_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated prescription of a listed product, with a drug name that ignores the formulation."""
     return Population(spark, data_dir).prescriptions
 
 
+def refill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day on which a patient was issued a drug, with the days since the one before."""
+    return drugs.refill_gaps(Population(spark, data_dir).prescriptions)
+
+
 def refill_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regularly each patient refills each drug, and the gap that counts as a break."""
     return drugs.refill_gap_stats(Population(spark, data_dir).prescriptions)
@@ -27,6 +37,11 @@ def drug_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return drugs.drug_episodes(Population(spark, data_dir).prescriptions)
 
 
+def episode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start and the end of every treatment episode in the population, as timeline events."""
+    return drugs.episode_events(drug_episodes(spark, data_dir))
+
+
 def drug_exposure_at_index(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
     """Cases against controls on past, current and newly started drugs at the end of their windows."""
     study = open_study(spark, data_dir, design)

@@ -35,6 +35,13 @@ def dedupe_same_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.same_day_groups(Population(spark, data_dir).mapped_events)
 
 
+def birth_and_diagnosis_events(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+    """The events that a study adds to what was recorded: a birth for every member, a diagnosis for dated cases."""
+    members = open_study(spark, data_dir, design).life_dates
+    added = timelines.birth_events(members).union(timelines.diagnosis_events(members, design.cancer_type))
+    return added.select("subject_id", "time", "code")
+
+
 def label_events(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
     """A study's cleaned timelines with a display label for each event."""
     study = open_study(spark, data_dir, design)

@@ -9,6 +9,7 @@ from cohortloom.jobs._setup import DEFAULT_DESIGN, open_study, output_folder
 from cohortloom.operators import cleaning, trimming
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
+from cohortloom.sources import schemas
 from cohortloom.sources.outputs import write_report
 from cohortloom.sources.scratch import materialize
 
@@ -34,6 +35,13 @@ def measurement_outlier_bounds(spark: SparkSession, data_dir: str, deviations: f
     return cleaning.count_kept(counts, cleaning.outlier_bounds(counts, deviations))
 
 
+def remove_outliers(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
+    """The population's uncurated measurements that lie within their accepted range."""
+    measurements = Population(spark, data_dir).mapped_events.where("kind = 'MEASUREMENT'")
+    bounds = materialize(cleaning.outlier_bounds(cleaning.measurement_counts(measurements), deviations), "bounds")
+    return schemas.conform(cleaning.remove_outliers(measurements, bounds), schemas.EVENTS)
+
+
 def iterative_outlier_trimming(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
     """What is left of each uncurated measurement once the outlier rule drops nothing more."""
     return trimming.trim_outliers(cleaning.measurement_counts(Population(spark, data_dir).mapped_events), deviations)

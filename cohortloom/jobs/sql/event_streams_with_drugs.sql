@@ -2,8 +2,7 @@
 WITH combined AS (
     SELECT subject_id, time, code, numeric_value FROM map_observation_codes JOIN build_subject_info USING (subject_id)
     WHERE tier <= 2 AND time <= coalesce(cancerdate, time)
-    UNION ALL SELECT subject_id, start_date, 'START_PRESCRIPTION//' || drug, NULL FROM drug_episodes
-    UNION ALL SELECT subject_id, end_date, 'END_PRESCRIPTION//' || drug, NULL FROM drug_episodes
+    UNION ALL SELECT subject_id, time, code, NULL FROM episode_events
     UNION ALL SELECT subject_id, make_date(yob, 1, 1), 'MEDS_BIRTH', NULL FROM build_subject_info
 )
 SELECT split_dir, shard, combined.* FROM combined JOIN subject_shards USING (subject_id)

@@ -1,14 +1,7 @@
-WITH coded AS (
-    SELECT code, arg_min(label, row_no) AS label
-    FROM lookups WHERE list_name = 'ethnicity' AND label IS NOT NULL GROUP BY code
-), observed AS (
-    SELECT e_patid, label FROM typed_observations JOIN coded ON code = medcodeid
-    QUALIFY row_number() OVER (PARTITION BY e_patid ORDER BY time NULLS LAST, medcodeid) = 1
-)
 SELECT subject_id,
-    coalesce(listed.ethnicity, nullif(gen_ethnicity, 'Unknown'), label, 'Unknown') AS ethnicity,
+    coalesce(listed.ethnicity, nullif(gen_ethnicity, 'Unknown'), observed_ethnicity, 'Unknown') AS ethnicity,
     CASE WHEN listed.ethnicity IS NOT NULL THEN 'predefined' WHEN gen_ethnicity != 'Unknown' THEN 'hospital'
-         WHEN label IS NOT NULL THEN 'observation' ELSE 'none' END AS source
+         WHEN observed_ethnicity IS NOT NULL THEN 'observation' ELSE 'none' END AS source
 FROM first_patients
+LEFT JOIN first_ethnicity USING (subject_id)
 LEFT JOIN study_case_list listed ON epatid = subject_id
-LEFT JOIN observed ON e_patid = subject_id

@@ -18,9 +18,11 @@ def assign_clusters(conditions: DataFrame, n_clusters: int = 8, seed: int = 42)
     vocabulary = sorted(row[0] for row in histories.selectExpr("explode(terms)").distinct().collect())
     if not vocabulary:
         return histories.selectExpr("*", "0 AS cluster")
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(histories)
-    model = KMeans(k=n_clusters, seed=seed, predictionCol="cluster", initMode="random", tol=0.01).fit(vectors)
-    return materialize(model.transform(vectors).drop("features"), "clusters")
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    # Equal histories become one weighted point, which also keeps the starting centres apart.
+    points = encoder.transform(histories.groupBy("terms").count())
+    model = KMeans(k=n_clusters, seed=seed, weightCol="count", predictionCol="cluster", initMode="random").fit(points)
+    return materialize(model.transform(encoder.transform(histories)).drop("features"), "clusters")
 
 
 def cluster_means(assigned: DataFrame) -> DataFrame:

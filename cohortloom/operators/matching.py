@@ -31,7 +31,8 @@ CELL = [*STRATUM, "yob"]
 TILE_SIDE = 500
 
 _PER_STRATUM = f"PARTITION BY {', '.join(STRATUM)}"
-_PAIRS_PER_PERSON = 50
+_PAIRS_PER_PERSON = 8
+_SMALLEST_STRETCH = 50_000
 
 
 def count_candidates(people: DataFrame, yob_windows: Iterable[int] = (0, 1, 3, 5, 10)) -> DataFrame:
@@ -146,7 +147,8 @@ def match_without_reuse(
         cells = materialize(_next_stretch(waiting, yob_window, pairs_per_task, tile_side), "strata")
         tiled = attach(waiting, cells, CELL)
         stretch = match_candidates(tiled, yob_window, seed, "horizon - abs(yob_gap)", carry=[*STRATUM, "places"])
-        accepted = materialize(stretch.groupBy(*STRATUM).applyInArrow(_accept_in_order, stretch.schema), "matches")
+        by_stratum = stretch.repartition(parallelism(people.sparkSession), *STRATUM).groupBy(*STRATUM)
+        accepted = materialize(by_stratum.applyInArrow(_accept_in_order, stretch.schema), "matches")
         matched.append(accepted)
         unfinished = f"horizon < {yob_window + 1}"
         if cells.where(unfinished).isEmpty():
@@ -170,7 +172,7 @@ def _next_stretch(waiting: DataFrame, yob_window: int, pairs_per_task: int, tile
     A pair's place in that order is its gap in years plus its lot as a fraction. No waiting pair lies
     before `reached`, the horizon of the pass before, and lots are spread evenly beyond it.
     """
-    gaps = range(yob_window + 1)
+    gaps, n_people = range(yob_window + 1), f"sum(n_cases + n_controls) OVER ({_PER_STRATUM})"
     cells = _cell_sizes(waiting, reached="max(reached)").select(
         "*", *named(**{f"within_{gap}": _controls_within(gap) for gap in gaps})
     )
@@ -179,7 +181,7 @@ def _next_stretch(waiting: DataFrame, yob_window: int, pairs_per_task: int, tile
         "reached",
         *named(
             n_candidates=f"within_{yob_window}",
-            budget=f"least({pairs_per_task}, {_PAIRS_PER_PERSON} * sum(n_cases + n_controls) OVER ({_PER_STRATUM}))",
+            budget=f"least({pairs_per_task}, greatest({_SMALLEST_STRETCH}, {_PAIRS_PER_PERSON} * {n_people}))",
             **{f"pairs_{gap}": f"sum(double(n_cases) * within_{gap}) OVER ({_PER_STRATUM})" for gap in gaps},
             **_tile_counts(yob_window, tile_side),
         ),
@@ -197,7 +199,8 @@ def _next_stretch(waiting: DataFrame, yob_window: int, pairs_per_task: int, tile
 def _accept_in_order(pairs: pa.Table) -> pa.Table:
     """The pairs of one stretch that find their control unused and their case not yet full."""
     distance = pa.array(abs(pairs["yob_gap"].to_numpy()))
-    pairs = pairs.append_column("distance", distance).sort_by([("distance", "ascending"), ("lot", "ascending")])
+    pairs = pairs.combine_chunks().append_column("distance", distance)
+    pairs = pairs.sort_by([("distance", "ascending"), ("lot", "ascending")])
     cases, controls = pairs["case_id"].to_numpy().tolist(), pairs["control_id"].to_numpy().tolist()
     places = dict(zip(cases, pairs["places"].to_numpy().tolist()))
     used, accepted = set(), []

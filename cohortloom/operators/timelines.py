@@ -57,6 +57,21 @@ def with_positions(events: DataFrame) -> DataFrame:
     return slotted.join(positions, ["subject_id", "_slot"]).selectExpr(*events.columns, "position")
 
 
+def with_parts(events: DataFrame, rows_per_part: int) -> DataFrame:
+    """Add `part`, which cuts each shard in timeline order into stretches of about `rows_per_part` events.
+
+    Where repeats are kept, one subject can hold a large share of all events. Parts let several tasks
+    sort and write such a shard, and even divide a single day, within which the order is open.
+    """
+    slot = ["split_dir", "shard", "subject_id", "_slot"]
+    slotted = events.selectExpr("*", f"{codes.TIMELINE_SLOT} AS _slot", "xxhash64(spark_partition_id(), *) AS _lot")
+    earlier = "sum(count) OVER (PARTITION BY split_dir, shard ORDER BY subject_id, _slot) - count"
+    offsets = slotted.groupBy(*slot).count().selectExpr("*", f"{earlier} AS _earlier")
+    return slotted.join(offsets, slot).selectExpr(
+        *events.columns, f"int((_earlier + pmod(_lot, count)) DIV {rows_per_part}) AS part"
+    )
+
+
 def blank_lifestyle_values(events: DataFrame) -> DataFrame:
     """Drop the value of smoking and drinking events, where it has no common meaning."""
     return events.withColumn("numeric_value", F.expr(f"if({codes.is_lifestyle('term')}, NULL, numeric_value)"))

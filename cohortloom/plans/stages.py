@@ -118,10 +118,16 @@ class StoredStudy:
         history = extraction.censor_at_index(self.population.events, self.subjects.read())
         return self.full_history.write(history.withColumnRenamed("subject_id", "e_patid"))
 
-    def build_drug_shards(self) -> DataFrame:
-        """Store whole-history timelines that include the starts and ends of drug episodes."""
+    def build_drug_shards(self, rows_per_file: int = 20_000_000) -> DataFrame:
+        """Store whole-history timelines that include the starts and ends of drug episodes.
+
+        These keep all repeats, so nothing bounds a shard. One with over `rows_per_file` events is cut into parts.
+        """
         subjects = self.subjects.read()
-        return self.drug_shards.write(self.plan.sharded(self.plan.drug_timelines_of(subjects), subjects))
+        events = self.plan.sharded(self.plan.drug_timelines_of(subjects), subjects)
+        if self.tables["observations"].count() > rows_per_file:
+            events = timelines.with_parts(materialize(events, "timelines"), rows_per_file)
+        return self.drug_shards.write(events)
 
     def manifest(self) -> DataFrame:
         """One row per cleaned shard, counted from the files as written."""

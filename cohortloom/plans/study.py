@@ -82,10 +82,15 @@ class Study:
         return codelists.map_codes(self.events, self.population.code_map)
 
     @cached_property
-    def timelines(self) -> DataFrame:
+    def life_dates(self) -> DataFrame:
+        """Every member's `yob` and `cancerdate`, without the cost of the whole subject table."""
         births = self.population.patients.selectExpr("subject_id", "year(dobdate) AS yob")
         members = self.windows.selectExpr("subject_id", "if(is_case = 1, window_end, NULL) AS cancerdate")
-        return materialize(self.timelines_of(self.events, members.join(births, "subject_id", "left")), "timelines")
+        return members.join(births, "subject_id", "left")
+
+    @cached_property
+    def timelines(self) -> DataFrame:
+        return materialize(self.timelines_of(self.events, self.life_dates), "timelines")
 
     @cached_property
     def cleaned_timelines(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Timelines stored for training: one ordered Parquet file per shard of subjects.
 
-The layout is `train/shard_0.parquet`, and likewise under `tuning` and `held_out`.
+The layout is `train/shard_0.parquet`, and likewise under `tuning` and `held_out`. If the events
+have a `part`, an oversized shard continues in `shard_0.part00001.parquet` and so on.
 """
 
 from __future__ import annotations
@@ -23,23 +24,27 @@ class ShardedTable(StoredTable):
     """Events with a `split_dir` and a `shard`, which name the file and are not stored in it."""
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
-        """Write each shard from one task, ordered by subject, then birth first, then time."""
+        """Write each file from one task, ordered by subject, then birth first, then time."""
+        file_key = ["shard", "split_dir", "part"]
+        parted = rows if "part" in rows.columns else rows.selectExpr("*", "0 AS part")
         ordered = (
-            schemas.conform(rows, f"split_dir string, shard int, {self.schema}")
-            .repartition("shard", "split_dir")
-            .sortWithinPartitions("shard", "split_dir", "subject_id", F.expr(TIMELINE_SLOT), "code")
+            schemas.conform(parted, f"split_dir string, shard int, part int, {self.schema}")
+            .repartition(*file_key)
+            .selectExpr(f"* EXCEPT ({', '.join(file_key)})", f"concat_ws('-', {', '.join(file_key)}) AS file")
+            .sortWithinPartitions("file", "subject_id", F.expr(TIMELINE_SLOT), "code")
         )
 
-        def publish(part: str) -> None:
-            shard, split_dir = re.search(r"shard=(\d+)/split_dir=(\w+)/[^/]+$", part).groups()
-            self.files.rename(part, f"{folder}/{split_dir}/shard_{shard}.parquet")
+        def publish(staged: str) -> None:
+            shard, split_dir, part = re.search(r"file=(\d+)-(\w+)-(\d+)/[^/]+$", staged).groups()
+            suffix = "" if part == "0" else f".part{int(part):05d}"
+            self.files.rename(staged, f"{folder}/{split_dir}/shard_{shard}{suffix}.parquet")
 
         with self.files.working_folder(folder) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            writer = ordered.write.partitionBy("shard", "split_dir").option("maxRecordsPerFile", 0)
+            writer = ordered.write.partitionBy("file").option("maxRecordsPerFile", 0)
             writer.parquet(staging, mode="append", compression="snappy")
             for split_folder in self._split_folders(folder):
                 self.files.make_folder(split_folder)
-            list(pool.map(publish, self.files.glob(f"{staging}/shard=*/split_dir=*/part-*")))
+            list(pool.map(publish, self.files.glob(f"{staging}/file=*/part-*")))
 
     def read_files(self, folder: str) -> DataFrame:
         return self._scan(self._split_folders(folder))
@@ -51,7 +56,7 @@ class ShardedTable(StoredTable):
         wanted = shards.select("split_dir", "shard").distinct().collect()
         if not wanted:
             return self.read_files(folder).where("false")
-        return self._scan([f"{folder}/{row.split_dir}/shard_{row.shard}.parquet" for row in wanted])
+        return self._scan([f"{folder}/{row.split_dir}/shard_{row.shard}.*" for row in wanted])
 
     def check_schema(self) -> None:
         """Raise `SchemaError` unless the files, taken together, have exactly the declared columns."""

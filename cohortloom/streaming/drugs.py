@@ -10,57 +10,70 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortloom.analysis.drugs import labs_after_issues
 from cohortloom.operators.drugs import COURSE, merge_intervals, supply_intervals
-from cohortloom.operators.joins import attach
+from cohortloom.operators.extraction import dated, narrow_to
 from cohortloom.sources.scratch import materialize
-from cohortloom.streaming.runner import StreamJob
-from cohortloom.streaming.tables import KeyedTable
+from cohortloom.streaming.runner import MergedTable, StreamJob
+from cohortloom.streaming.tables import AppendTable
 
 
 @dataclass
-class SupplySpells(StreamJob):
-    """Spells of continuous supply from `prescriptions`. A late issue can join two spells into one.
-
-    The stored spells are all the state there is: a batch merges its issues with the spells of the
-    patients and drugs that it touches, and never needs earlier issues.
-    """
+class SupplySpells(MergedTable):
+    """Spells of continuous supply from `prescriptions`. A late issue can join two spells into one."""
 
     prescriptions: DataFrame
 
-    SCHEMA = "subject_id bigint, drug string, start_date date, end_date date, n_issues bigint"
+    GROUP = COURSE
     KEYS = (*COURSE, "start_date")
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/table", self.SCHEMA, self.KEYS)
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"table": supply_intervals(self.prescriptions).writeStream.foreachBatch(self._merge)}
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def rows(self) -> DataFrame:
+        return supply_intervals(self.prescriptions)
 
-    def _merge(self, intervals: DataFrame, batch_id: int) -> None:
-        changes = merge_intervals(intervals)
-        if self.table.exists():
-            arrived = materialize(changes, "arrived")
-            touched = attach(self.table.read(), arrived.select(*COURSE), list(COURSE), "left_semi")
-            touched = materialize(touched, "touched")
-            merged = merge_intervals(touched.unionByName(arrived))
-            changes = merged.join(touched.select(*self.KEYS), list(self.KEYS), "full")
-        self.table.upsert(changes.selectExpr("*", "end_date IS NULL AS deleted"), batch_id)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge_intervals(rows)
 
 
 @dataclass
 class LabsAfterIssues(StreamJob):
-    """Appends each issue and lab test within four weeks after it once, whichever of the two arrives first."""
+    """Appends each issue and lab test within four weeks after it once, whichever of the two arrives first.
+
+    Either side may be years late, so neither can ever be forgotten. The distinct days of both are
+    therefore kept as a table rather than as join state, and each batch joins only its new days.
+    """
 
     prescriptions: DataFrame
     lab_events: DataFrame
 
-    SCHEMA = "subject_id bigint, drug string, issue_date date, term string, test_date date, days_after int"
+    DAYS = "subject_id bigint, is_issue boolean, name string, time date, batch bigint"
+    MATCHES = "subject_id bigint, drug string, issue_date date, term string, test_date date, days_after int"
+
+    @cached_property
+    def days(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/days", self.DAYS)
+
+    @cached_property
+    def matches(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/matches", self.MATCHES)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"matches": self.append_to("matches", labs_after_issues(self.prescriptions, self.lab_events))}
+        issues = self.prescriptions.selectExpr("subject_id", "true AS is_issue", "drug AS name", "time")
+        tests = dated(self.lab_events).selectExpr("subject_id", "false AS is_issue", "term AS name", "time")
+        return {"matches": issues.unionByName(tests).writeStream.foreachBatch(self._match)}
 
     def read(self) -> DataFrame:
-        return self.appended("matches", self.SCHEMA)
+        return self.matches.read()
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        def pairs(issues: DataFrame, tests: DataFrame) -> DataFrame:
+            return labs_after_issues(
+                issues.where("is_issue").withColumnRenamed("name", "drug"),
+                tests.where("NOT is_issue").withColumnRenamed("name", "term"),
+            )
+
+        arrived, earlier = batch.distinct(), self.days.read().where(f"batch < {batch_id}")
+        if self.days.exists():
+            arrived = materialize(arrived, "arrived")
+            earlier = narrow_to(earlier, arrived)
+        unseen = arrived.join(earlier, batch.columns, "left_anti")
+        self.days.append(unseen.selectExpr("*", f"{batch_id} AS batch"), batch_id)
+        new = self.days.read().where(f"batch = {batch_id}")
+        self.matches.append(pairs(new, new.unionByName(earlier)).union(pairs(earlier, new)), batch_id)

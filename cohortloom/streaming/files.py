@@ -28,7 +28,7 @@ class FileLoader(StreamJob):
 
     @cached_property
     def table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/lines", f"{observation_files.PARSED}, digest string")
+        return AppendTable(self.spark, f"{self.folder}/lines", f"{observation_files.PARSED}, digest string", "outcome")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"lines": self.files.select("file_name", "text_content").writeStream.foreachBatch(self._load)}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,9 +11,7 @@ from cohortloom.functions.sql import named
 from cohortloom.operators.extraction import control_window, dated, trajectory_filter
 from cohortloom.operators.timelines import SAME_DAY_KEY, dedupe_same_day
 from cohortloom.sources import schemas
-from cohortloom.sources.outputs import schema_of
-from cohortloom.streaming.runner import StreamJob
-from cohortloom.streaming.tables import KeyedTable
+from cohortloom.streaming.runner import MergedTable, RunningAggregate, StreamJob
 
 
 @dataclass
@@ -34,35 +31,19 @@ class CaseEvents(StreamJob):
         return self.appended("events", self.SCHEMA)
 
 
-class RunningAggregate(StreamJob):
-    """Keeps an aggregation in the stream's state, and upserts the groups that each batch changes."""
-
-    KEYS: tuple[str, ...] = ()
-
-    def aggregate(self) -> DataFrame:
-        raise NotImplementedError
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/table", schema_of(self.aggregate()), self.KEYS)
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"table": self.aggregate().writeStream.outputMode("update").foreachBatch(self.table.upsert)}
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
 @dataclass
-class SameDaySurvivors(RunningAggregate):
+class SameDaySurvivors(MergedTable):
     """One of the dated `mapped` events per patient, day and term; a better reading replaces it, however late."""
 
     mapped: DataFrame
 
-    KEYS = SAME_DAY_KEY
+    KEYS = GROUP = SAME_DAY_KEY
+
+    def rows(self) -> DataFrame:
+        return dated(self.mapped).select(*self.KEYS, "code", "numeric_value", "numunitid")
 
-    def aggregate(self) -> DataFrame:
-        return dedupe_same_day(dated(self.mapped))
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return dedupe_same_day(rows)
 
 
 @dataclass
@@ -75,7 +56,7 @@ class ControlWindows(RunningAggregate):
 
     KEYS = ("subject_id",)
 
-    def aggregate(self) -> DataFrame:
+    def rows(self) -> DataFrame:
         seen = self.events.groupBy(*self.KEYS).agg(
             *named(n_rows="count(*)", first_event="min(time)", last_event="max(time)")
         )
@@ -91,7 +72,7 @@ class MonthlyLabQuality(RunningAggregate):
     KEYS = ("term", "month_start")
     REJECTED = "subject_id bigint, time date, term string, numunitid bigint, numeric_value double, status string"
 
-    def aggregate(self) -> DataFrame:
+    def rows(self) -> DataFrame:
         return (
             dated(self.results)
             .groupBy("term", *named(month_start="trunc(time, 'month')"))

@@ -1,14 +1,18 @@
-"""Starting streams, each with its progress stored next to its output."""
+"""The kinds of streaming job. Each stores its progress next to its output."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortloom.session import apply_defaults
+from cohortloom.sources.outputs import schema_of
 from cohortloom.sources.schemas import conform
+from cohortloom.sources.scratch import materialize
+from cohortloom.streaming.tables import KeyedTable
 
 # Records arrive years late and must still count, so no state expires; it has to live off the heap.
 STATE_DEFAULTS = {
@@ -61,3 +65,51 @@ class StreamJob:
 
     def appended(self, name: str, schema: str) -> DataFrame:
         return conform(self.spark.read.schema(schema).parquet(f"{self.folder}/{name}"), schema)
+
+
+class UpsertingJob(StreamJob):
+    """A job whose result is a table with one row per `KEYS`, and with the columns of its `rows`."""
+
+    KEYS: tuple[str, ...] = ()
+
+    def rows(self) -> DataFrame:
+        raise NotImplementedError
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/table", schema_of(self.rows()), self.KEYS)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class RunningAggregate(UpsertingJob):
+    """Keeps the aggregation `rows` in the stream's state, and upserts the groups that each batch changes."""
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"table": self.rows().writeStream.outputMode("update").foreachBatch(self.table.upsert)}
+
+
+class MergedTable(UpsertingJob):
+    """Combines each batch of `rows` with the stored rows of the `GROUP`s that it touches.
+
+    This is for results nearly as large as their input, of which stream state would be a second copy.
+    """
+
+    GROUP: tuple[str, ...] = ()
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce the rows of each group. Doing so in parts, then again, must give the same as all at once."""
+        raise NotImplementedError
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"table": self.rows().writeStream.foreachBatch(self._merge)}
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        changes = self.combine(batch)
+        if self.table.exists():
+            arrived = materialize(changes, "arrived")
+            touched = materialize(self.table.read(matching=arrived.select(*self.GROUP)), "touched")
+            merged = self.combine(touched.unionByName(arrived)).selectExpr("*", "false AS deleted")
+            changes = merged.join(touched.select(*self.KEYS), list(self.KEYS), "full").fillna({"deleted": True})
+        self.table.upsert(changes, batch_id)

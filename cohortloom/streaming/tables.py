@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.operators.joins import attach
 from cohortloom.operators.ranking import last_per_key
 from cohortloom.sources import schemas
 from cohortloom.sources.outputs import VersionedFolder
@@ -29,17 +30,25 @@ class BatchTable(VersionedFolder):
 
 
 class AppendTable(BatchTable):
-    """Rows that are only added to, in a folder per `outcome`, so that one commit covers all outcomes."""
+    """Rows that are only added to, optionally in a folder per `partition_by` value."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
+        super().__init__(spark, path, schema)
+        self.partition_by = partition_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         if not self.has_batch(batch_id):
             with self.new_version({"batch": batch_id}) as folder:
-                schemas.conform(rows, self.schema).write.parquet(folder, partitionBy="outcome")
+                schemas.conform(rows, self.schema).write.parquet(folder, partitionBy=self.partition_by)
 
-    def read(self, *outcomes: str) -> DataFrame:
-        finished = set(self.versions())
-        parts = self.files.glob(f"{self.path}/v*/outcome={{{','.join(outcomes)}}}")
-        return self._scan([part for part in parts if part.rpartition("/")[0] in finished], self.schema).drop("outcome")
+    def read(self, *partitions: str) -> DataFrame:
+        """All rows of a plain table, or those of the named partitions without the column that names them."""
+        finished = self.versions()
+        if not self.partition_by:
+            return self._scan(finished, self.schema)
+        wanted = {f"{version}/{self.partition_by}={value}" for version in finished for value in partitions}
+        present = wanted.intersection(self.files.glob(f"{self.path}/v*/{self.partition_by}=*"))
+        return self._scan(sorted(present), self.schema).drop(self.partition_by)
 
     def _needed(self) -> list[str]:
         return self.versions()
@@ -67,9 +76,12 @@ class KeyedTable(BatchTable):
         if len(self._needed()) > self.max_pending:
             self._write(self.read(), batch_id, is_full=True)
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of `matching`, which has some of the key columns."""
         versions = self._needed()
         rows = self._scan(versions, self._stored)
+        if matching is not None:
+            rows = attach(rows, matching, matching.columns, "left_semi")
         latest = last_per_key(rows, self.keys, "batch") if len(versions) > 1 else rows
         return schemas.conform(latest.where("deleted IS NOT TRUE"), self.schema)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import suppress
 from datetime import date
 
 import pytest
@@ -31,6 +33,19 @@ def test_record_dates_are_strict(evaluate):
     assert evaluate(dates.day_month_year, expected) == expected
 
 
+def test_no_change_of_two_characters_slips_past_the_date_parser(evaluate):
+    def parse(text):
+        parts = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text)
+        with suppress(ValueError):
+            return parts and date(*map(int, reversed(parts.groups())))
+
+    def variants(text):
+        return {text[:at] + new + text[at + 1 :] for at in range(len(text)) for new in ["", *"039/-+ T\n*.\N{DEGREE SIGN}"]}
+
+    expected = {text: parse(text) for variant in variants("11/12/2020") for text in variants(variant)}
+    assert evaluate(dates.day_month_year, expected) == expected
+
+
 def test_case_list_dates_take_a_month_name_in_any_case(evaluate):
     expected = {
         **dict.fromkeys(["05mar2015", "05MAR2015", "05mAr2015"], date(2015, 3, 5)),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,19 +14,23 @@ JOBS = available_jobs()
 
 
 @pytest.fixture(scope="module")
-def shared_output(tmp_path_factory) -> str:
-    return str(tmp_path_factory.mktemp("jobs"))
+def results(request, spark, data_dir):
+    """The selected jobs, run several at a time, since on small tables each leaves most cores idle."""
 
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result, result.toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", sorted(sql.names() & JOBS.keys()))
-def test_job_returns_what_its_sql_states(spark, data_dir, database, shared_output, name):
-    job = JOBS[name]
-    # Jobs of the default study share a folder, as they would in use, and so build on each other's stages.
-    has_own_cohort = name in ("run_study", "define_cohort_discovery", "successive_studies")
-    shares = "output_dir" in inspect.signature(job).parameters and not has_own_cohort
-    result = job(spark, data_dir, output_dir=shared_output) if shares else job(spark, data_dir)
 
+@pytest.mark.parametrize("name", sorted(sql.names() & JOBS.keys()))
+def test_job_returns_what_its_sql_states(results, database, name):
     expected = database.sql(sql.statement(name)).to_arrow_table()
+    result, rows = results[name].result()
     assert expected.num_rows > 0
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(rows, expected)
     assert_scalable_plan(result)

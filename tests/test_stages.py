@@ -16,7 +16,6 @@ from cohortloom.plans.subject_log import SubjectLog
 from cohortloom.settings import StudyDesign, StudySettings
 from cohortloom.sources import schemas
 from cohortloom.sources.outputs import CsvTable, MissingOutputError, ParquetTable
-from cohortloom.sources.shards import ShardedTable
 from cohortloom.sources.tables import Tables, UnreadableTableError
 from tests.awkward import ODD_TEXTS
 from tests.helpers import in_order, local, read_report, rows_of, write_rows
@@ -56,6 +55,17 @@ def test_each_shard_is_one_ordered_file(stored_study, stage, schema):
             assert [subject for subject, is_later, _ in order if not is_later] == group
 
 
+def test_an_oversized_shard_continues_in_ordered_parts(study_copy):
+    study = study_copy()
+    assert rows_of(study.build_drug_shards()) == rows_of(study.build_drug_shards(rows_per_file=5000))
+    folder = local(study.drug_shards.current())
+    assert len(list(folder.rglob("shard_0.part*.parquet"))) >= 3
+    for split_dir in schemas.SPLIT_DIRS.values():
+        parts = [pq.read_table(path).to_pylist() for path in sorted((folder / split_dir).glob("shard_0.*"))]
+        order = timeline_order([row for part in parts for row in part], date.min)
+        assert order == sorted(order) and max(map(len, parts)) < 5100
+
+
 def test_sorted_events_are_ordered_across_files(study_copy, configured):
     study = study_copy()
     study.sorted_events.max_rows = 1500
