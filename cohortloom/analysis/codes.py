@@ -58,9 +58,12 @@ def crosswalk_funnel(raw_codes: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def rank_unmapped_codes(observations: DataFrame, code_map: DataFrame, dictionary: DataFrame, top: int = 100) -> DataFrame:
+def rank_unmapped_codes(
+    observations: DataFrame, code_map: DataFrame, dictionary: DataFrame, top: int = 100
+) -> DataFrame:
     """For each reason why mapping drops a code, the `top` codes with the most observations."""
-    dropped = attach(observations.where("medcodeid IS NOT NULL"), code_map.select("medcodeid"), "medcodeid", "left_anti")
+    coded = observations.where("medcodeid IS NOT NULL")
+    dropped = attach(coded, code_map.select("medcodeid"), "medcodeid", "left_anti")
     usage = dropped.groupBy("medcodeid").agg(*named(n_observations="count(*)", n_subjects="count(DISTINCT e_patid)"))
     reasons = dictionary.groupBy("medcodeid").agg(
         *named(reason="if(count(cleansedreadcode) = 0, 'no_read_code', 'excluded_prefix')")

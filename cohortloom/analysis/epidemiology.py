@@ -25,7 +25,8 @@ def exposures(windowed: DataFrame, cancer_type: str) -> DataFrame:
     """
     is_diagnosis = f"""term = {quote(diagnosis_term(cancer_type))} AND is_case = 1 AND time = window_end
         AND numeric_value IS NULL"""
-    return windowed.where(f"kind = 'MEDICAL' AND NOT ({is_diagnosis})").select("subject_id", "is_case", "term").distinct()
+    recorded = windowed.where(f"kind = 'MEDICAL' AND NOT ({is_diagnosis})")
+    return recorded.select("subject_id", "is_case", "term").distinct()
 
 
 def matched_sets(pairs: DataFrame) -> DataFrame:

@@ -61,14 +61,16 @@ def _frequent_chains(histories: DataFrame, max_length: int, min_support: float)
     are shuffled, so the combinations within a history are never stored or moved.
     """
     levels = []
-    chains = histories.selectExpr("*", "posexplode(steps) AS (place, step)").selectExpr("*", "array(step.term) AS chain")
+    starts = histories.selectExpr("*", "posexplode(steps) AS (place, step)")
+    later_places = "explode(sequence(place + 1, size(steps) - 1))"
+    chains = starts.selectExpr("*", "array(step.term) AS chain")
     for _ in range(max_length):
         counts = chains.groupBy("chain").agg(*named(n_counted="count_if(counted)", n_others="count_if(NOT counted)"))
         levels.append(materialize(counts.where(f"n_counted >= {min_support}"), "chains"))
         chains = (
             attach(chains, levels[-1].select("chain"), "chain", "left_semi")
             .where("place + 1 < size(steps)")
-            .selectExpr("counted", "steps", "chain", "step.at", "explode(sequence(place + 1, size(steps) - 1)) AS place")
+            .selectExpr("counted", "steps", "chain", "step.at", f"{later_places} AS place")
             .selectExpr("*", "steps[place] AS step")
             .where("step.at > at")
             .selectExpr("counted", "steps", "place", "step", "concat(chain, array(step.term)) AS chain")

@@ -20,7 +20,10 @@ def audit_delimited(tab_files: DataFrame, sheets: DataFrame) -> DataFrame:
     Both tables hold whole files as `file_name, kind, text_content`.
     """
     lines = split_lines(tab_files, {"n_columns": "if(names = array(''), 0, size(names))"}, ["kind"]).selectExpr(
-        "file_name", "kind", "n_columns", f"if(line_no > 1 AND line != '', size({tab_fields('line')}), NULL) AS n_fields"
+        "file_name",
+        "kind",
+        "n_columns",
+        f"if(line_no > 1 AND line != '', size({tab_fields('line')}), NULL) AS n_fields",
     )
     records = sheet_records(sheets, ["kind"]).selectExpr(
         "file_name", "kind", "size(names) AS n_columns", "if(record_no > 0, size(fields), NULL) AS n_fields"

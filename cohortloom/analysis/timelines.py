@@ -57,12 +57,18 @@ def trajectory_audit(events: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def event_attrition(
-    events: DataFrame, windows: DataFrame, code_map: DataFrame, timelines: DataFrame, cleaned: DataFrame, cancer_type: str
+    events: DataFrame,
+    windows: DataFrame,
+    code_map: DataFrame,
+    timelines: DataFrame,
+    cleaned: DataFrame,
+    cancer_type: str,
 ) -> DataFrame:
     """The recorded events, and the subjects with any, that are left after each step, by `is_case`."""
     early = {"raw": "true", "dated": "time IS NOT NULL", "windowed": IN_WINDOW, "mapped": f"{IN_WINDOW} AND tier > 0"}
     late = {"deduplicated": timelines, "cleaned": cleaned}
-    marked = map_codes(cohort_events(events, windows), code_map, keep_unmapped=True).select("subject_id", *named(**early))
+    mapped = map_codes(cohort_events(events, windows), code_map, keep_unmapped=True)
+    marked = mapped.select("subject_id", *named(**early))
     for step, table in late.items():
         recorded = table.where(codes.is_recorded("code", cancer_type)).selectExpr("subject_id", f"true AS {step}")
         marked = marked.unionByName(recorded, allowMissingColumns=True)
@@ -140,6 +146,8 @@ def _totals_by_status(per_subject: DataFrame, labels: dict[str, dict]) -> DataFr
         for status in (0, 1)
     }
     rows = as_rows(
-        {**label, "is_case": status, "totals": f"{column}_{status}"} for column, label in labels.items() for status in (0, 1)
+        {**label, "is_case": status, "totals": f"{column}_{status}"}
+        for column, label in labels.items()
+        for status in (0, 1)
     )
     return per_subject.agg(*named(**totals)).selectExpr(rows).selectExpr("* EXCEPT (totals)", "totals.*")

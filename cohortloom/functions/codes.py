@@ -59,7 +59,8 @@ def raw_code(medcodeid: str) -> str:
 
 def medcodeid_of(column: str) -> str:
     """The medical code in a raw code, exactly as it was recorded; null for any other code."""
-    return f"CASE WHEN startswith({column}, '{OBSERVATION_PREFIX}') THEN substr({column}, {len(OBSERVATION_PREFIX) + 1}) END"
+    rest = f"substr({column}, {len(OBSERVATION_PREFIX) + 1})"
+    return f"CASE WHEN startswith({column}, '{OBSERVATION_PREFIX}') THEN {rest} END"
 
 
 def event_code(kind: str, term: str, source_code: str) -> str:

@@ -61,7 +61,12 @@ def event_attrition(spark: SparkSession, data_dir: str, design: StudyDesign = DE
     study = open_study(spark, data_dir, design)
     population = study.population
     return audits.event_attrition(
-        population.events, study.windows, population.code_map, study.timelines, study.cleaned_timelines, design.cancer_type
+        population.events,
+        study.windows,
+        population.code_map,
+        study.timelines,
+        study.cleaned_timelines,
+        design.cancer_type,
     )
 
 

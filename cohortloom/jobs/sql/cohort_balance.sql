@@ -5,7 +5,8 @@ WITH scoped AS (
         unnest([gender::VARCHAR, (floor(yob / 10) * 10)::INT::VARCHAR, region, ethnicity]) AS value
     FROM scoped
 ), sizes AS (
-    SELECT scope, nullif(sum(is_case), 0) AS all_cases, nullif(sum(1 - is_case), 0) AS all_controls FROM scoped GROUP BY scope
+    SELECT scope, nullif(sum(is_case), 0) AS all_cases, nullif(sum(1 - is_case), 0) AS all_controls
+    FROM scoped GROUP BY scope
 )
 SELECT scope, variable, coalesce(value, '(missing)') AS level,
     count(*) FILTER (is_case = 1) AS n_cases, count(*) FILTER (is_case = 0) AS n_controls,

@@ -5,7 +5,8 @@ WITH steps AS (
     UNION ALL SELECT 'mapped', subject_id FROM windowed_mapped_events
     UNION ALL SELECT 'deduplicated', subject_id FROM map_and_shard_events
         WHERE code NOT IN ('MEDS_BIRTH', 'MEDICAL//pancreas_cancer//')
-    UNION ALL SELECT 'cleaned', subject_id FROM clean_events WHERE code NOT IN ('MEDS_BIRTH', 'MEDICAL//pancreas_cancer//')
+    UNION ALL SELECT 'cleaned', subject_id
+        FROM clean_events WHERE code NOT IN ('MEDS_BIRTH', 'MEDICAL//pancreas_cancer//')
 )
 SELECT step, is_case, count(subject_id) AS n_events, count(DISTINCT subject_id) AS n_subjects
 FROM (SELECT *, unnest([0, 1]) AS is_case

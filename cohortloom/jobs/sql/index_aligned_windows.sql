@@ -1,6 +1,7 @@
 SELECT case_id, control_id, (own.window_end - theirs.window_end)::INT AS shift_days,
     CASE WHEN shift_days IS NOT NULL THEN greatest(0,
-        least(own.window_end, theirs.window_end) - greatest(own.window_start, theirs.window_start) + 1)::INT END AS overlap_days,
+        least(own.window_end, theirs.window_end) - greatest(own.window_start, theirs.window_start) + 1)::INT
+            END AS overlap_days,
     (SELECT count(*) FROM standardize_observations
      WHERE subject_id = control_id AND time BETWEEN own.window_start AND own.window_end) AS n_own,
     (SELECT count(*) FROM standardize_observations

@@ -1,5 +1,6 @@
 WITH measured AS (
-    SELECT replace(term, '/', '') AS identifier, numeric_value AS v FROM map_observation_codes WHERE kind = 'MEASUREMENT'
+    SELECT replace(term, '/', '') AS identifier, numeric_value AS v
+    FROM map_observation_codes WHERE kind = 'MEASUREMENT'
 ), spread AS (
     SELECT identifier, count(*) AS n, median(v) AS median, stddev_samp(v) AS std FROM measured GROUP BY identifier
 )

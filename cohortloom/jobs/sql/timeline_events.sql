@@ -6,9 +6,11 @@ WITH combined AS (
         FROM windowed_mapped_events SEMI JOIN lifestyle_terms USING (term)
         QUALIFY row_number() OVER (PARTITION BY subject_id, term ORDER BY time, code, numunitid NULLS LAST) = 1)
     UNION ALL
-    SELECT subject_id, make_date(yob, 1, 1), 'MEDS_BIRTH', 'MEDS_BIRTH', 'MEDS_BIRTH', NULL, NULL FROM build_subject_info
+    SELECT subject_id, make_date(yob, 1, 1), 'MEDS_BIRTH', 'MEDS_BIRTH', 'MEDS_BIRTH', NULL, NULL
+    FROM build_subject_info
     UNION ALL
-    SELECT subject_id, cancerdate, 'MEDICAL', study_site || '_cancer', 'MEDICAL//' || study_site || '_cancer//', NULL, NULL
+    SELECT subject_id, cancerdate, 'MEDICAL', study_site || '_cancer', 'MEDICAL//' || study_site || '_cancer//',
+        NULL, NULL
     FROM build_subject_info JOIN study_design ON cancerdate IS NOT NULL
 )
 SELECT split_dir, shard, subject_id, time::TIMESTAMP AS time, code, numeric_value::FLOAT AS numeric_value,

@@ -139,7 +139,9 @@ def clean_events(
     Without a rules table this warns, stores nothing and returns no rows.
     """
     shards = run_stages(spark, data_dir, output_dir, design, ("1", "2", "3c"), "5").cleaned_shards
-    return shards.read() if shards.exists() else empty_table(spark, f"split_dir string, shard int, {schemas.CLEANED_SHARD}")
+    if not shards.exists():
+        return empty_table(spark, f"split_dir string, shard int, {schemas.CLEANED_SHARD}")
+    return shards.read()
 
 
 def event_streams_with_drugs(

@@ -25,7 +25,9 @@ def standardize_registry(registry: DataFrame) -> DataFrame:
 def discover_cases(tumours: DataFrame, site: str, start_date: date) -> DataFrame:
     """For `screen_patients`: the diagnoses at exactly `site` on or after `start_date`."""
     qualifying = tumours.where(f"site = {quote(site)} AND cancerdate >= date'{start_date}'")
-    return qualifying.selectExpr("subject_id", "false AS is_listed", "int(NULL) AS listed_gender", "int(NULL) AS listed_yob")
+    return qualifying.selectExpr(
+        "subject_id", "false AS is_listed", "int(NULL) AS listed_gender", "int(NULL) AS listed_yob"
+    )
 
 
 def predefined_cases(case_list: DataFrame, cancer_type: str) -> DataFrame:

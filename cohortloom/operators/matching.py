@@ -69,8 +69,10 @@ def sample_controls(
         pairs = match_candidates(among, yob_window, seed, share, carry=["n_candidates"], how="left")
         ranked = pairs.selectExpr("*", "row_number() OVER (PARTITION BY case_id ORDER BY lot NULLS LAST) AS draw_rank")
         is_short = f"count(control_id) OVER (PARTITION BY case_id) < least(n_candidates, {controls_per_case})"
-        lowest = ranked.where(f"draw_rank <= {controls_per_case}")
-        return materialize(lowest.selectExpr("case_id", "control_id", "draw_rank", "yob_gap", f"{is_short} AS is_short"), "draw")
+        lowest = ranked.where(f"draw_rank <= {controls_per_case}").selectExpr(
+            "case_id", "control_id", "draw_rank", "yob_gap", f"{is_short} AS is_short"
+        )
+        return materialize(lowest, "draw")
 
     drawn = draw(tiled, f"try_divide({shortlist}, n_candidates)")
     short = drawn.where("is_short")
@@ -117,14 +119,12 @@ def match_candidates(
         ),
     )
     tile, tasks = [*CELL, "case_tile", "control_tile"], parallelism(tiled.sparkSession)
+    cases = cases.repartition(tasks, *tile).alias("cases")
+    controls = controls.repartition(tasks, *tile).alias("controls")
     same_tile = " AND ".join(f"cases.{name} = controls.{name}" for name in tile)
     lot = "md5(concat(lot_prefix, control_text))"
-    return (
-        cases.repartition(tasks, *tile)
-        .alias("cases")
-        .join(controls.repartition(tasks, *tile).alias("controls").hint("merge"), F.expr(f"{same_tile} AND {lot} < lot_limit"), how)
-        .selectExpr("case_id", "control_id", "yob_gap", f"{lot} AS lot", *(f"cases.{name}" for name in carry))
-    )
+    pairs = cases.join(controls.hint("merge"), F.expr(f"{same_tile} AND {lot} < lot_limit"), how)
+    return pairs.selectExpr("case_id", "control_id", "yob_gap", f"{lot} AS lot", *(f"cases.{name}" for name in carry))
 
 
 def match_without_reuse(

@@ -45,8 +45,12 @@ def similar_controls(
     histories = materialize(histories, "histories")
     # Equal histories are interchangeable: one such case stands for all, and no case needs more of such controls.
     place = "row_number() OVER (PARTITION BY is_case, terms ORDER BY subject_id)"
-    distinct = histories.selectExpr("*", f"{place} AS place").where(f"place <= {per_case} AND (is_case = 0 OR place = 1)")
-    distinct = materialize(distinct.drop("place").repartition(parallelism(events.sparkSession), "subject_id"), "distinct")
+    distinct = (
+        histories.selectExpr("*", f"{place} AS place")
+        .where(f"place <= {per_case} AND (is_case = 0 OR place = 1)")
+        .repartition(parallelism(events.sparkSession), "subject_id")
+    )
+    distinct = materialize(distinct.drop("place"), "distinct")
 
     audited = distinct.where("is_case = 1").orderBy(F.xxhash64("subject_id")).limit(_AUDITED_CASES).toArrow()
     is_audited = f"case_id IN ({', '.join(map(str, audited['subject_id'].to_pylist())) or 'NULL'})"
@@ -73,8 +77,9 @@ def _blocks(histories: DataFrame, trees: range, block_size: int, seed: int) -> D
         f"hash_{depth}": f"array_min(transform(terms, term -> xxhash64({seed}, tree, {depth}, term)))"
         for depth in range(_HASHES_PER_TREE)
     }
-    planted = histories.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) AS tree").select("*", *named(**hashes))
-    ranked = running_total(planted, ["tree"], f"{', '.join(hashes)}, subject_id", "struct(hash_0, hash_1, hash_2)")
+    planted = histories.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) AS tree")
+    hashed = planted.select("*", *named(**hashes))
+    ranked = running_total(hashed, ["tree"], f"{', '.join(hashes)}, subject_id", "struct(hash_0, hash_1, hash_2)")
     blocks = ranked.selectExpr(*histories.columns, "tree", f"running DIV {block_size} AS block")
     return blocks.repartition(parallelism(histories.sparkSession), "tree", "block")
 

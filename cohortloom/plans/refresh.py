@@ -41,8 +41,9 @@ class RefreshableEvents(VersionedFolder):
         if delivery in merged:
             return self._changes(stored.where("false"))
 
-        arrived = extraction.standardize_observations(observations).selectExpr("* EXCEPT (medcodeid)", "false AS was_kept")
-        events = arrived.unionByName(stored.drop("was_kept").withColumnRenamed("kept", "was_kept"))
+        arrived = extraction.standardize_observations(observations).drop("medcodeid")
+        earlier = stored.drop("was_kept").withColumnRenamed("kept", "was_kept")
+        events = arrived.selectExpr("*", "false AS was_kept").unionByName(earlier)
         windows = extraction.trajectory_bounds(
             self.subjects, events, self.design.lookback_years, self.design.control_lag_years
         )

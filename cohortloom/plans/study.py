@@ -111,18 +111,23 @@ class Study:
 
     def subject_table(self, members: DataFrame) -> DataFrame:
         lookups = self.tables["lookups"]
-        sources = [subjects.demographics(self.tables["patients"]), subjects.ethnicity_evidence(self.population.events, lookups)]
         if self.design.uses_case_list:
             case_list = self.tables["predefined_cases"]
         else:
             case_list = empty_table(self.population.spark, schemas.INPUTS["predefined_cases"])
-        divided = splits.stratified_split(members.select("subject_id", "is_case"), seed=self.design.seed)
-        facts = self.indexed(divided, *sources, subjects.listed_details(case_list))
+        facts = self.indexed(
+            splits.stratified_split(members.select("subject_id", "is_case"), seed=self.design.seed),
+            subjects.demographics(self.tables["patients"]),
+            subjects.listed_details(case_list),
+            subjects.ethnicity_evidence(self.population.events, lookups),
+        )
         return schemas.conform(subjects.with_region(subjects.resolve_ethnicity(facts), lookups), schemas.SUBJECTS)
 
     def windows_of(self, members: DataFrame, events: DataFrame | None = None) -> DataFrame:
         events = self.population.events if events is None else events
-        bounds = extraction.trajectory_bounds(members, events, self.design.lookback_years, self.design.control_lag_years)
+        bounds = extraction.trajectory_bounds(
+            members, events, self.design.lookback_years, self.design.control_lag_years
+        )
         return materialize(bounds, "windows")
 
     def extract(self, members: DataFrame, events: DataFrame | None = None) -> DataFrame:

@@ -38,7 +38,8 @@ class FileSystem:
             return [1, status.getLen(), status.getModificationTime()]
         # Object stores keep no time for a folder, so that of one of its files stands in.
         summary, files = self._hadoop.getContentSummary(location), self._hadoop.listFiles(location, True)
-        return [summary.getFileCount(), summary.getLength(), files.next().getModificationTime() if files.hasNext() else 0]
+        modified = files.next().getModificationTime() if files.hasNext() else 0
+        return [summary.getFileCount(), summary.getLength(), modified]
 
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,17 +29,17 @@ def _day(offset: int) -> str:
     return f"{date(2016, 1, 1) + timedelta(offset):%d/%m/%Y}"
 
 
-def _rows() -> dict[str, list[dict]]:
-    people = (LEAP_CASE, UNREGISTERED_CASE, BUSY_CONTROL, SILENT_CONTROL, HUGE_ID, 6)
+def _people() -> dict[str, list[dict]]:
+    ids = (LEAP_CASE, UNREGISTERED_CASE, BUSY_CONTROL, SILENT_CONTROL, HUGE_ID, 6)
+    births = [datetime(2019, 7, 1), None, *[datetime(1950, 7, 1)] * 4]
+    patient = {"e_pracid": 7, "gender": 1, "yob": 1950}
     listed = {"pancreas": 1, "gender": "male", "cancerdate": "29FEB2020", "ageatindex": 69.5}
-    rule = {"identifiertype": "MedicalTerm", "identifier": "CRP", "conversionfactor": 2.0, "validmin": 0.0, "validmax": 80.0}
-    header = "e_patid\tobsdate\tmedcodeid\tvalue\tnumunitid"
+    patients = [
+        {**patient, "e_patid": person, "gen_ethnicity": text, "dobdate": born}
+        for person, text, born in zip(ids, ODD_TEXTS, births)
+    ]
     return {
-        "patients": [
-            {"e_patid": person, "e_pracid": 7, "gender": 1, "yob": 1950, "gen_ethnicity": text, "dobdate": born}
-            for person, text, born in zip(people, ODD_TEXTS, [datetime(2019, 7, 1), None, *[datetime(1950, 7, 1)] * 4])
-        ]
-        + [{"e_patid": 7, "e_pracid": 7, "gender": 1, "yob": 2**31 - 1}],
+        "patients": [*patients, {**patient, "e_patid": 7, "yob": 2**31 - 1}],
         "predefined_cases": [
             {**listed, "epatid": LEAP_CASE, "smokingstatus": ""},
             {**listed, "epatid": UNREGISTERED_CASE, "smokingstatus": '"'},
@@ -49,6 +51,12 @@ def _rows() -> dict[str, list[dict]]:
             {"epatid": LEAP_CASE, "site": "liver", "cancerdate": datetime(2010, 12, 31)},
             {"epatid": LEAP_CASE, "site": "liver", "cancerdate": datetime(2019, 1, 1)},
         ],
+    }
+
+
+def _code_tables() -> dict[str, list[dict]]:
+    rule = {"identifiertype": "MedicalTerm", "identifier": "CRP", "conversionfactor": 2, "validmin": 0, "validmax": 80}
+    return {
         "codelists": [
             {"medicalterm": "CRP", "medcodes": "['x1', \"x2\", ]"},
             {"medicalterm": "pancreas_cancer", "medcodes": "x3"},
@@ -71,44 +79,59 @@ def _rows() -> dict[str, list[dict]]:
             {**rule, "unitid": 2, "validmax": NAN},
             {**rule, "unitid": 3, "conversionbias": NAN},
         ],
-        "observations": [
-            {"e_patid": person, "obsdate": day, "medcodeid": code, "value": value, "numunitid": unit}
-            for person, day, code, value, unit in [
-                *((person, day, "x4", 1.0, None) for person in (LEAP_CASE, HUGE_ID, UNREGISTERED_CASE) for day in ODD_DATES),
-                *((LEAP_CASE, _day(9 * place + unit), "x1", value, unit) for place, value in enumerate(ODD_VALUES) for unit in (1, 2, 3)),
-                *((LEAP_CASE, _day(200), code, value, None) for code in ("x1", "x2", "x5", "x6", "x8", "x9") for value in (None, 5.0)),
-                *((LEAP_CASE, _day(place), "x7", value, 1) for place, value in enumerate([10.0] * 8 + [13.0])),
-                (LEAP_CASE, "29/02/2020", "x3", None, None),
-                (HUGE_ID, _day(0), "x3", None, None),
-                *((BUSY_CONTROL, _day(step % 900), "x1", 10.0 + step % 7, 1) for step in range(20_000)),
-            ]
-        ],
-        "drug_issues": [
-            {"e_patid": person, "issuedate": day, "prodcodeid": code, "duration": duration}
-            for person, day, code, duration in [
-                *((LEAP_CASE, day, "p1", 28) for day in ODD_DATES),
-                *((HUGE_ID, _day(0), "x1", duration) for duration in (None, -5, 36_501, -(2**63))),
-                *((BUSY_CONTROL, _day(step % 50 * 20), "p1", step % 9) for step in range(3000)),
-            ]
-        ],
-        "source_files": [
-            {"file_name": f"odd {kind} {place}", "kind": kind, "text_content": text}
-            for place, (kind, text) in enumerate(
-                [
-                    *((kind, text) for kind in ("observation", "rules", "codelist", "registry") for text in (None, "", BOM)),
-                    ("observation", header),
-                    ("observation", f"{BOM}{header}\r\n\r\n1\t1/2/2018\t x1\t+.5e1\t007\r\n{header}\n\t\t\t\t\n1\t\t\tNaN\t"),
-                    ("observation", f" value\te_patid \tvalue\n1.\t3\tjunk\n1\t{'9' * 19}\t1\n 1\t3\t1\n1\t3\n"),
-                    ("observation", "E_PATID\tconsid\n1\t2\n"),
-                    ("observation", header + "".join(f"\n3\t{_day(step % 999)}\tx1\t{step}\t1" for step in range(12_000))),
-                    ("rules", f'{BOM}\n" UNITID ",identifier,IdentifierType,identifier\r\n1,"CRP",MedicalTerm,x\n\n1,""\n1, a"b,"c""\n",\n'),
-                    ("codelist", "MedicalTerm,medcodes\nzeta,x9\nZeta,x9\nCRP,\n,x1\n"),
-                ]
-            )
-        ],
     }
 
 
+def _observations() -> Iterator[tuple]:
+    for person, day in product((LEAP_CASE, HUGE_ID, UNREGISTERED_CASE), ODD_DATES):
+        yield person, day, "x4", 1.0, None
+    for (place, value), unit in product(enumerate(ODD_VALUES), (1, 2, 3)):
+        yield LEAP_CASE, _day(9 * place + unit), "x1", value, unit
+    for code, value in product(("x1", "x2", "x5", "x6", "x8", "x9"), (None, 5.0)):
+        yield LEAP_CASE, _day(200), code, value, None
+    for place, value in enumerate([10.0] * 8 + [13.0]):
+        yield LEAP_CASE, _day(place), "x7", value, 1
+    yield LEAP_CASE, "29/02/2020", "x3", None, None
+    yield HUGE_ID, _day(0), "x3", None, None
+    for step in range(20_000):
+        yield BUSY_CONTROL, _day(step % 900), "x1", 10.0 + step % 7, 1
+
+
+def _drug_issues() -> Iterator[tuple]:
+    for day in ODD_DATES:
+        yield LEAP_CASE, day, "p1", 28
+    for duration in (None, -5, 36_501, -(2**63)):
+        yield HUGE_ID, _day(0), "x1", duration
+    for step in range(3000):
+        yield BUSY_CONTROL, _day(step % 50 * 20), "p1", step % 9
+
+
+def _files() -> Iterator[tuple]:
+    header = "e_patid\tobsdate\tmedcodeid\tvalue\tnumunitid"
+    yield from product(("observation", "rules", "codelist", "registry"), (None, "", BOM))
+    yield "observation", header
+    yield "observation", f"{BOM}{header}\r\n\r\n1\t1/2/2018\t x1\t+.5e1\t007\r\n{header}\n\t\t\t\t\n1\t\t\tNaN\t"
+    yield "observation", f" value\te_patid \tvalue\n1.\t3\tjunk\n1\t{'9' * 19}\t1\n 1\t3\t1\n1\t3\n"
+    yield "observation", "E_PATID\tconsid\n1\t2\n"
+    yield "observation", header + "".join(f"\n3\t{_day(step % 999)}\tx1\t{step}\t1" for step in range(12_000))
+    records = '1,"CRP",MedicalTerm,x\n\n1,""\n1, a"b,"c""\n",\n'
+    yield "rules", f'{BOM}\n" UNITID ",identifier,IdentifierType,identifier\r\n{records}'
+    yield "codelist", "MedicalTerm,medcodes\nzeta,x9\nZeta,x9\nCRP,\n,x1\n"
+
+
+def _rows() -> dict[str, list[dict]]:
+    records = {
+        "observations": _observations(),
+        "drug_issues": _drug_issues(),
+        "source_files": ((f"odd {kind} {place}", kind, text) for place, (kind, text) in enumerate(_files())),
+    }
+    by_column = {
+        name: [dict(zip(schemas.column_types(schemas.INPUTS[name]), row)) for row in rows]
+        for name, rows in records.items()
+    }
+    return _people() | _code_tables() | by_column
+
+
 def copy_with_awkward_rows(source: Path, target: Path) -> None:
     extra = _rows()
     for name in schemas.INPUTS:

@@ -25,7 +25,8 @@ TEXT_FILES = {
     "codelists": f"{BOM} MedicalTerm ,medcodes,ReadcodeList,medcodes2\r\n\r\n"
     "CRP,\"['70413928561100017', '12']\",,\r\nasthma,,['H33..00'],\r\n",
     "medical_dictionary": "MedCodeId,CleansedReadCode,SnomedCTConceptId,Term\n21,H33..00,900,Asthma\n",
-    "cleaning_rules": "IdentifierType,Identifier,UnitID,ConversionFactor,ValidMin,ValidMax\nMedicalTerm,CRP,1,0.5,0,40\n",
+    "cleaning_rules": "IdentifierType,Identifier,UnitID,ConversionFactor,ValidMin,ValidMax\n"
+    "MedicalTerm,CRP,1,0.5,0,40\n",
     "term_labels": f"{BOM}code,term\r\nasthma,Asthma\r\n",
 }
 STATA_FILES = {
@@ -43,7 +44,9 @@ def test_raw_files_become_cleaned_shards(spark, tmp_path):
         pd.DataFrame(columns).to_stata(tmp_path / name, write_index=False, convert_dates=days)
     extract, settings = tmp_path / "extract.toml", tmp_path / "study.toml"
     extract.write_text("".join(f"{name} = '{tmp_path / name}'\n" for name in TEXT_FILES | STATA_FILES))
-    settings.write_text(f"data_dir = '{tmp_path}/tables'\noutput_dir = '{tmp_path}/out'\n[design]\ncancer_type = 'lung'\n")
+    settings.write_text(
+        f"data_dir = '{tmp_path}/tables'\noutput_dir = '{tmp_path}/out'\n[design]\ncancer_type = 'lung'\n"
+    )
 
     main(["import", str(extract), f"{tmp_path}/tables"])
     main(["run", str(settings), "--stage", "all", "4"])

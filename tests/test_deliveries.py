@@ -40,7 +40,10 @@ def revised_rules(database) -> list[tuple]:
 
     rows = brute_force.sheet_rows(delivered(database, "rules"), list(schemas.column_types(sheets.RULE_SHEET)))
     decimal = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return [(*row[:4], number(row[4], r"\d{1,18}", int), *(number(text, decimal, float) for text in row[5:])) for row in rows]
+    return [
+        (*row[:4], number(row[4], r"\d{1,18}", int), *(number(text, decimal, float) for text in row[5:]))
+        for row in rows
+    ]
 
 
 def test_bad_lines_and_files_are_set_aside_with_a_reason(table):
@@ -84,10 +87,14 @@ def test_columns_go_by_name_and_rows_by_file_then_line(spark, tmp_path):
 
 def test_sheets_split_like_the_standard_csv_reader(table):
     draw = random.Random(5)
-    texts = ["".join(draw.choices(['"', '"', ",", ",", "\n", "\r\n", "a", " ", "\\"], k=size % 40)) for size in range(2000)]
+    texts = [
+        "".join(draw.choices(['"', '"', ",", ",", "\n", "\r\n", "a", " ", "\\"], k=size % 40)) for size in range(2000)
+    ]
     texts.append('long\n"' + 'a""b,' * 20_000 + '"\n')
     records = sheets.sheet_records(table(FILES, *((str(name), text) for name, text in enumerate(texts))))
-    expected = [(str(name), *record) for name, text in enumerate(texts) for record in enumerate(brute_force.sheet_records(text))]
+    expected = [
+        (str(name), *record) for name, text in enumerate(texts) for record in enumerate(brute_force.sheet_records(text))
+    ]
     assert rows_of(records.dropna(), "file_name", "record_no", "fields") == sorted(expected)
 
 
@@ -98,8 +105,11 @@ def test_the_audit_counts_fields_in_every_file(spark, data_dir, database):
     expected = []
     for kind in ("observation", "rules", "codelist"):
         for name, text in delivered(database, kind):
-            width, *widths = map(len, (tab_records if kind == "observation" else brute_force.sheet_records)(text) or [[]])
-            expected.append((name, kind, width, len(widths), sum(w < width for w in widths), sum(w > width for w in widths)))
+            records = tab_records(text) if kind == "observation" else brute_force.sheet_records(text)
+            width, *widths = map(len, records or [[]])
+            expected.append(
+                (name, kind, width, len(widths), sum(w < width for w in widths), sum(w > width for w in widths))
+            )
     assert rows_of(deliveries.audit_delimited_files(spark, data_dir)) == sorted(expected)
 
 
@@ -119,7 +129,8 @@ def test_the_latest_revision_of_a_rule_wins(spark, data_dir, database, table, re
     ]
     merged = deliveries.upsert_cleaning_rules(spark, data_dir, str(tmp_path))
     assert_same_rows(rows_of(merged), expected)
-    assert len(read_report(tmp_path / "rules_left_out/v000001")) == len(given) - len(old) + len(revised_rules) - len(new)
+    left_out = read_report(tmp_path / "rules_left_out/v000001")
+    assert len(left_out) == len(given) - len(old) + len(revised_rules) - len(new)
 
     revisions = table(f"file_name string, record_no bigint, {sheets.RULE_SHEET}", *revised_rules)
     again = curation.upsert_rules(merged.selectExpr("0L AS row_no", "*"), revisions)
@@ -149,10 +160,19 @@ def test_revised_codelists_change_the_terms_that_mapping_gives(spark, data_dir,
 
 def test_stata_files_round_trip_and_damaged_ones_give_no_records(spark, data_dir, tmp_path):
     whole = stata_bytes(
-        cancerdate=pd.array([0, None, -1], "Int32"), grade=[1, 2, 3], site=["lung ", "", "skin"], epatid=[2.0**53, 1.0, None]
+        cancerdate=pd.array([0, None, -1], "Int32"),
+        grade=[1, 2, 3],
+        site=["lung ", "", "skin"],
+        epatid=[2.0**53, 1.0, None],
     )
     labelled = stata_bytes(epatid=[5], site=pd.Categorical(["liver"]), cancerdate=[366])
-    files = {"whole": whole, "labelled": labelled, "cut": whole[:-1], "junk": b"junk" * 99, "partial": stata_bytes(epatid=[1])}
+    files = {
+        "whole": whole,
+        "labelled": labelled,
+        "cut": whole[:-1],
+        "junk": b"junk" * 99,
+        "partial": stata_bytes(epatid=[1]),
+    }
     (folder := tmp_path / "files").mkdir()
     for name, content in files.items():
         (folder / name).write_bytes(content)
@@ -169,7 +189,9 @@ def test_stata_files_round_trip_and_damaged_ones_give_no_records(spark, data_dir
 
 def test_a_stata_file_cut_anywhere_is_unreadable(table):
     whole = stata_bytes(epatid=[1.0, 2.0], site=["lung", "skin"], cancerdate=[1, 2])
-    files = table("file_name string, binary_content binary", ("null", None), *((str(n), whole[:n]) for n in range(len(whole))))
+    files = table(
+        "file_name string, binary_content binary", ("null", None), *((str(n), whole[:n]) for n in range(len(whole)))
+    )
     assert rows_of(stata.ingest_stata(files).groupBy("outcome").count()) == [("unreadable", len(whole) + 1)]
 
 

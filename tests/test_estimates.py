@@ -64,7 +64,9 @@ def test_frequent_codes_are_all_found(spark, data_dir, ask):
 
 
 def test_synonym_groups_follow_chains_of_any_length(spark, data_dir, ask):
-    rows = ask("SELECT medcodeid, cleansedreadcode, snomedctconceptid FROM medical_dictionary WHERE medcodeid IS NOT NULL")
+    rows = ask(
+        "SELECT medcodeid, cleansedreadcode, snomedctconceptid FROM medical_dictionary WHERE medcodeid IS NOT NULL"
+    )
     links = [((0, row[0]), (system, key)) for row in rows for system, key in enumerate(row) if key or system == 0]
     groups = defaultdict(list)
     for (system, code), (_, root) in brute_force.component_roots(links).items():
@@ -72,7 +74,10 @@ def test_synonym_groups_follow_chains_of_any_length(spark, data_dir, ask):
             groups[root].append(code)
     listed = {code for (code,) in ask("SELECT code FROM expand_codelists WHERE tier != 2")}
     used = Counter(dict(ask("SELECT medcodeid, count(*) FROM observations GROUP BY 1")))
-    totals = {root: (len(group), len(listed & set(group)), sum(used[code] for code in group)) for root, group in groups.items()}
+    totals = {
+        root: (len(group), len(listed & set(group)), sum(used[code] for code in group))
+        for root, group in groups.items()
+    }
     expected = [(code, root, *totals[root]) for root, group in groups.items() for code in group]
     assert rows_of(codes.code_synonym_groups(spark, data_dir)) == sorted(expected)
 
@@ -87,7 +92,9 @@ def test_matched_effects_maximise_the_penalised_likelihood(spark, data_dir, ask)
     coefficients = np.log([row[2] for row in found])
     gradient = -coefficients
     for case, controls in ask("SELECT case_id, list(control_id) FROM match_controls GROUP BY 1"):
-        members = np.array([[(member, row[0]) in exposed for row in found] for member in [case, *controls]], dtype=float)
+        members = np.array(
+            [[(member, row[0]) in exposed for row in found] for member in [case, *controls]], dtype=float
+        )
         gradient += members[0] - np.average(members, axis=0, weights=np.exp(members @ coefficients))
     assert np.abs(gradient).max() < 1e-7
 
@@ -121,7 +128,9 @@ def test_suggested_terms_are_mostly_right_for_held_out_codes(spark, data_dir, as
 
 def test_phenotype_clusters_are_compact_and_settled(spark, data_dir, ask, tmp_path):
     histories = dict(ask("SELECT subject_id, list(term) FROM patient_conditions GROUP BY 1"))
-    patients, n_terms, clusters, distances = zip(*rows_of(models.patient_phenotype_clusters(spark, data_dir, str(tmp_path))))
+    patients, n_terms, clusters, distances = zip(
+        *rows_of(models.patient_phenotype_clusters(spark, data_dir, str(tmp_path)))
+    )
     assert list(patients) == sorted(histories) and set(clusters) == set(range(8))
     terms = sorted({term for history in histories.values() for term in history})
     vectors = np.array([[term in histories[patient] for term in terms] for patient in patients], dtype=float)
@@ -141,7 +150,9 @@ def test_the_risk_model_tells_held_out_cases_from_controls(spark, sample_dir, tm
     assert len({row[0] for row in scored}) == len(scored) and all(0 <= row[3] <= 1 for row in scored)
     held_out = auc([row[2:] for row in scored if row[1] == "test"])
     assert held_out >= 0.7
-    reported = {row["split"]: float(row["auc"]) for row in read_report(tmp_path / "pancreas_study/risk_model_quality/v000001")}
+    reported = {
+        row["split"]: float(row["auc"]) for row in read_report(tmp_path / "pancreas_study/risk_model_quality/v000001")
+    }
     assert reported["test"] == pytest.approx(held_out) and "val" in reported
 
 
@@ -173,18 +184,22 @@ def test_risk_curves_learn_from_the_order_of_events(spark, table, tmp_path):
 
 def test_scores_depend_on_neither_the_diagnosis_nor_held_out_labels(spark, table, tmp_path):
     events, subjects = ordered_cohort()
-    events += [(subject, date(2019, 6, 1), "LAB//CRP//3", 10.0 * is_case + subject % 7) for subject, _, is_case, _ in subjects]
+    events += [
+        (subject, date(2019, 6, 1), "LAB//CRP//3", 10.0 * is_case + subject % 7) for subject, _, is_case, _ in subjects
+    ]
     timelines = with_code_parts(table(TIMELINES, *events))
-    flipped = table(SUBJECTS, *((s, split, 1 - case if split == "test" else case, None) for s, split, case, _ in subjects))
+    flipped = table(
+        SUBJECTS, *((s, split, 1 - case if split == "test" else case, None) for s, split, case, _ in subjects)
+    )
 
     def scores(scored):
-        return pytest.approx(dict(rows_of(scored, "subject_id", "score")))
+        return dict(rows_of(scored, "subject_id", "score"))
 
-    first = scores(risk.CaseClassifier(spark, str(tmp_path), "lung").fit(timelines, table(SUBJECTS, *subjects))).expected
+    first = scores(risk.CaseClassifier(spark, str(tmp_path), "lung").fit(timelines, table(SUBJECTS, *subjects)))
     assert max(first.values()) - min(first.values()) > 0.2
     later_run = risk.CaseClassifier(spark, str(tmp_path), "lung")
-    assert first == scores(later_run.score(timelines.where("term != 'lung_cancer'"), flipped))
-    assert first == scores(later_run.fit(timelines, flipped))
+    assert scores(later_run.score(timelines.where("term != 'lung_cancer'"), flipped)) == pytest.approx(first)
+    assert scores(later_run.fit(timelines, flipped)) == pytest.approx(first)
 
 
 def test_a_model_with_nothing_to_learn_gives_a_constant_score(table):

@@ -40,7 +40,9 @@ def test_no_change_of_two_characters_slips_past_the_date_parser(evaluate):
             return parts and date(*map(int, reversed(parts.groups())))
 
     def variants(text):
-        return {text[:at] + new + text[at + 1 :] for at in range(len(text)) for new in ["", *"039/-+ T\n*.\N{DEGREE SIGN}"]}
+        return {
+            text[:at] + new + text[at + 1 :] for at in range(len(text)) for new in ["", *"039/-+ T\n*.\N{DEGREE SIGN}"]
+        }
 
     expected = {text: parse(text) for variant in variants("11/12/2020") for text in variants(variant)}
     assert evaluate(dates.day_month_year, expected) == expected

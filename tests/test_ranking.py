@@ -43,7 +43,9 @@ def test_description_is_exact_across_signs_and_magnitudes(table):
         "equal": [0.1] * 7,
         None: [float(draw.randrange(5)) for _ in range(500)],
     }
-    rows = table("key string, v double", ("lone", 7.0), ("lone", None), *((k, v) for k, vs in groups.items() for v in vs))
+    rows = table(
+        "key string, v double", ("lone", 7.0), ("lone", None), *((k, v) for k, vs in groups.items() for v in vs)
+    )
     described = describe(value_counts(rows.repartition(5), ["key"], "v"), ["key"])
     found = {row.key: row for row in described.collect()}
     assert (found["lone"].n, found["lone"].median, found["lone"].std) == (1, 7, None)
@@ -57,7 +59,13 @@ def test_split_sizes_are_exact_and_follow_the_hash(table):
     people = [(person, int(person < 20)) for person in range(120)] + [(500, 2)]
     divided = rows_of(stratified_split(table("subject_id bigint, is_case int", *people)))
     assert Counter(row[1:] for row in divided) == {
-        (1, "train"): 16, (1, "val"): 2, (1, "test"): 2, (0, "train"): 80, (0, "val"): 10, (0, "test"): 10, (2, "test"): 1
+        (1, "train"): 16,
+        (1, "val"): 2,
+        (1, "test"): 2,
+        (0, "train"): 80,
+        (0, "val"): 10,
+        (0, "test"): 10,
+        (2, "test"): 1,
     }
     by_hash = sorted(divided[:20], key=lambda row: hashlib.md5(f"42:{row[0]}".encode()).hexdigest())
     assert [row[2] for row in by_hash[:5]] == ["test", "test", "val", "val", "train"]

@@ -30,7 +30,9 @@ def study_copy(spark, stored_study, tmp_path):
         left_out = shutil.ignore_patterns(*(f"{name}.parquet" for name in missing))
         shutil.copytree(settings.data_dir, tmp_path / "tables", ignore=left_out)
         shutil.copytree(settings.output_dir, tmp_path / "out")
-        return StoredStudy(spark, StudySettings(str(tmp_path / "tables"), str(tmp_path / "out"), replace(settings.design, **changes)))
+        return StoredStudy(
+            spark, StudySettings(str(tmp_path / "tables"), str(tmp_path / "out"), replace(settings.design, **changes))
+        )
 
     return copy
 
@@ -88,9 +90,13 @@ def test_an_edited_profile_may_lack_columns(study_copy):
     study = study_copy()
     with study.profile.new_version() as folder:
         Path(folder).mkdir()
-        Path(folder, "profile.csv").write_text("count,identifier,numunitid,min,max,quantile_10\n3,CRP,1,1,2,1\n4,x,1,1,2,1\n")
+        Path(folder, "profile.csv").write_text(
+            "count,identifier,numunitid,min,max,quantile_10\n3,CRP,1,1,2,1\n4,x,1,1,2,1\n"
+        )
     study.run("4b")
-    assert rows_of(study.rules_template.read(), "identifier", "count", "mean", "quantile_90") == [("CRP", 3, None, None)]
+    assert rows_of(
+        study.rules_template.read(), "identifier", "count", "mean", "quantile_90"
+    ) == [("CRP", 3, None, None)]
 
 
 def test_a_rerun_leaves_no_stale_shard(study_copy, stored_study):
@@ -182,7 +188,9 @@ def test_any_text_survives_csv(spark, table, tmp_path):
     rows = list(enumerate([*ODD_TEXTS, None, '"', '""', "\r", "\0", "caf\N{LATIN SMALL LETTER E WITH ACUTE}", ","]))
     stored = CsvTable(spark, str(tmp_path / "with space"), "id int, text string")
     assert rows_of(stored.write(table(stored.schema, *rows))) == in_order(rows)
-    assert {int(row["id"]): row["text"] for row in read_report(local(stored.current()))} == {n: t or "" for n, t in rows}
+    assert {
+        int(row["id"]): row["text"] for row in read_report(local(stored.current()))
+    } == {n: t or "" for n, t in rows}
 
 
 def test_a_failed_write_leaves_the_earlier_output_current(spark, tmp_path):

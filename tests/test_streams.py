@@ -27,7 +27,9 @@ ARRIVING = {
 @pytest.mark.parametrize("name", ARRIVING)
 def test_shuffled_arrivals_and_a_repeated_batch_change_nothing(spark, data_dir, database, tmp_path, name):
     tables, output = tmp_path / "tables", tmp_path / "output"
-    shutil.copytree(data_dir, tables, ignore=shutil.ignore_patterns(*(f"{source}.parquet" for source in ARRIVING[name])))
+    shutil.copytree(
+        data_dir, tables, ignore=shutil.ignore_patterns(*(f"{source}.parquet" for source in ARRIVING[name]))
+    )
 
     def deliver(*thirds: int) -> None:
         for source in ARRIVING[name]:

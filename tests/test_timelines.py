@@ -27,7 +27,9 @@ def test_windows_include_both_ends_and_clamp_leap_days(table):
     members = table(SUBJECTS, (1, 1, date(2020, 2, 29), 0), (2, 0, None, 0), (3, 0, None, 0), (4, 1, None, 0))
     inside = [(1, date(2015, 2, 28)), (1, date(2020, 2, 29)), (2, date(2014, 6, 15)), (2, date(2019, 6, 15))]
     outside = [(1, date(2015, 2, 27)), (1, date(2020, 3, 1)), (1, None), (2, date(2014, 6, 14)), (2, date(2019, 6, 16))]
-    events = table("subject_id bigint, time date", *inside, *outside, (2, date(2020, 6, 15)), (3, DAY), (4, DAY), (5, DAY))
+    events = table(
+        "subject_id bigint, time date", *inside, *outside, (2, date(2020, 6, 15)), (3, DAY), (4, DAY), (5, DAY)
+    )
     kept = extraction.trajectory_filter(events, extraction.trajectory_bounds(members, events))
     assert rows_of(kept, "subject_id", "time") == inside
 
@@ -46,7 +48,9 @@ def test_tiers_apply_in_order_and_the_rest_rolls_up(table):
         (3, "ESR", "12", None, None),
         (0, None, "11", None, None),
     )
-    read_codes = {"21": "H33..00", "31": "44J3.00", "41": "0a", "42": "9N", "43": "EMIS1", "44": "^ESCT1", "45": "ES123"}
+    read_codes = {
+        "21": "H33..00", "31": "44J3.00", "41": "0a", "42": "9N", "43": "EMIS1", "44": "^ESCT1", "45": "ES123"
+    }
     dictionary = table(
         "row_no bigint, medcodeid string, cleansedreadcode string",
         (-1, "31", None),
@@ -92,9 +96,15 @@ def test_timelines_keep_first_statuses_and_one_event_per_day(table, mapped):
 
 def test_the_birth_comes_first_then_undated_events(mapped):
     events = mapped(*((time, code, None, None) for time, code in [
-        (date(2021, 1, 1), "last"), (date(1900, 1, 1), "a"), (date(1900, 1, 1), "b"), (DAY, "MEDS_BIRTH"), (None, "undated")
+        (date(2021, 1, 1), "last"),
+        (date(1900, 1, 1), "a"),
+        (date(1900, 1, 1), "b"),
+        (DAY, "MEDS_BIRTH"),
+        (None, "undated"),
     ]))
-    assert [row.code for row in timelines.order_timelines(events).collect()] == ["MEDS_BIRTH", "undated", "a", "b", "last"]
+    assert [
+        row.code for row in timelines.order_timelines(events).collect()
+    ] == ["MEDS_BIRTH", "undated", "a", "b", "last"]
     positions = rows_of(timelines.with_positions(events), "position", "code")
     assert positions == [(1, "MEDS_BIRTH"), (2, "undated"), (3, "a"), (3, "b"), (5, "last")]
 
@@ -102,7 +112,12 @@ def test_the_birth_comes_first_then_undated_events(mapped):
 def test_the_index_tumour_is_the_earliest_of_the_study_site(table):
     tumours = table(
         "subject_id bigint, site string, cancerdate date",
-        *((1, "lung", date(2005, 1, 1)), (1, "pancreas", None), (1, "pancreas", date(2009, 1, 1)), (1, "pancreas", DAY)),
+        *(
+            (1, "lung", date(2005, 1, 1)),
+            (1, "pancreas", None),
+            (1, "pancreas", date(2009, 1, 1)),
+            (1, "pancreas", DAY),
+        ),
         *((2, "pancreas", None), (2, None, DAY), (2, "skin", DAY)),
     )
     for start_date, day in ((None, date(2009, 1, 1)), (date(2011, 1, 1), DAY)):
@@ -118,7 +133,9 @@ def test_a_hospital_unknown_gives_way_to_an_observation_unless_trusted(table):
 
 def test_the_icd10_target_is_the_first_active_one(table):
     rows = [(1, "c", 0, 1, 1, "A"), (2, "c", 1, 2, 1, "B"), (3, "c", 1, 1, 2, "C"), (4, "d", 1, 1, 1, "#NC")]
-    assert rows_of(best_icd10_target(table(schemas.INPUTS["icd10_map"], *rows))) == [("c", "C", True), ("d", "#NC", False)]
+    assert rows_of(
+        best_icd10_target(table(schemas.INPUTS["icd10_map"], *rows))
+    ) == [("c", "C", True), ("d", "#NC", False)]
 
 
 def test_validation_finds_each_fault(table):
@@ -137,7 +154,9 @@ def test_validation_finds_each_fault(table):
     }
     rows = [("train", subject, *event) for subject, events in enumerate(broken.values()) for event in events]
     shards = table("split_dir string, subject_id bigint, shard int, time timestamp_ntz, code string", *rows)
-    members = table(SUBJECTS, *((subject, int(name.startswith("case")), None, 0) for subject, name in enumerate(broken)))
+    members = table(
+        SUBJECTS, *((subject, int(name.startswith("case")), None, 0) for subject, name in enumerate(broken))
+    )
     faults = timeline_faults(codelists.with_code_parts(shards), members, "lung")
     assert rows_of(faults) == list(enumerate(broken))
     assert rows_of(count_faults(faults.limit(0))) == sorted((name, 0) for name in broken)
