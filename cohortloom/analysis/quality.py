@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import day_month_year
 from cohortloom.functions.numbers import within_float_range
 from cohortloom.functions.sql import named, sum_where
 from cohortloom.operators.joins import attach
-from cohortloom.sources.lines import split_lines, tab_fields
+from cohortloom.sources.lines import BYTE_ORDER_MARK, split_lines, tab_fields
 from cohortloom.sources.sheets import sheet_records
 
 LATE_AFTER_DAYS = 30
@@ -19,11 +20,10 @@ def audit_delimited(tab_files: DataFrame, sheets: DataFrame) -> DataFrame:
 
     Both tables hold whole files as `file_name, kind, text_content`.
     """
-    lines = split_lines(tab_files, {"n_columns": "if(names = array(''), 0, size(names))"}, ["kind"]).selectExpr(
-        "file_name",
-        "kind",
-        "n_columns",
-        f"if(line_no > 1 AND line != '', size({tab_fields('line')}), NULL) AS n_fields",
+    texts = tab_files.withColumn("text_content", F.expr(f"nullif(nullif(text_content, ''), '{BYTE_ORDER_MARK}')"))
+    n_fields = f"if(line_no > 1 AND line != '', size({tab_fields('line')}), NULL)"
+    lines = split_lines(texts, {"n_columns": "size(names)"}, ["kind"]).selectExpr(
+        "file_name", "kind", "n_columns", f"{n_fields} AS n_fields"
     )
     records = sheet_records(sheets, ["kind"]).selectExpr(
         "file_name", "kind", "size(names) AS n_columns", "if(record_no > 0, size(fields), NULL) AS n_fields"

@@ -24,23 +24,18 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
 
 
+def study_folder(spark: SparkSession, output_dir: str | None, design: StudyDesign) -> str:
+    return f"{output_folder(spark, output_dir)}/{design.folder_name}"
+
+
 def open_study(spark: SparkSession, data_dir: str, design: StudyDesign) -> Study:
     return Study(Population(spark, data_dir), design)
 
 
-def run_stages(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    design: StudyDesign,
-    needed: tuple[str, ...],
-    stage: str | None = None,
+def open_stored_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None, design: StudyDesign, keep_intermediates: bool = False
 ) -> StoredStudy:
-    """Run `stage` afresh, after those of the `needed` stages that `output_dir` doesn't hold yet."""
-    settings = StudySettings(data_dir, output_folder(spark, output_dir), design, keep_intermediates="3b" in needed)
-    study = StoredStudy(spark, settings)
-    if needed:
-        study.run(*needed, resume=True)
-    if stage:
-        study.run(stage)
-    return study
+    """In a scratch folder, nobody can look at the intermediate events later, so by default they aren't stored."""
+    keep_intermediates = keep_intermediates or bool(output_dir)
+    settings = StudySettings(data_dir, output_folder(spark, output_dir), design, keep_intermediates=keep_intermediates)
+    return StoredStudy(spark, settings)

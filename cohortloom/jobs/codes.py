@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import codes, sketches
-from cohortloom.jobs._setup import DEFAULT_DESIGN, delivered, open_study, output_folder, run_stages
+from cohortloom.jobs._setup import DEFAULT_DESIGN, delivered, open_stored_study, open_study, output_folder
 from cohortloom.operators import codelists, curation, icd10
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
 from cohortloom.sources import sheets
 from cohortloom.sources.outputs import write_report, write_table
 
-_THROUGH_SORTING = ("1", "2", "3a", "3b")
-
 
 def expand_codelists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codelists unpacked into one row per tier and code."""
@@ -35,7 +33,8 @@ def mapping_coverage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """How many of the distinct codes in a study's sorted events each tier of the codelists maps."""
-    study = run_stages(spark, data_dir, output_dir, design, _THROUGH_SORTING)
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    study.require(study.sorted_events)
     raw_codes = codes.distinct_raw_codes(study.sorted_events.read())
     return codes.mapping_coverage(raw_codes, study.tables["codelists"], study.tables["medical_dictionary"])
 
@@ -44,7 +43,8 @@ def icd10_crosswalk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """The codes in a study's sorted events with their SNOMED concept and preferred ICD-10 target."""
-    study = run_stages(spark, data_dir, output_dir, design, _THROUGH_SORTING)
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    study.require(study.sorted_events)
     crosswalk = icd10.icd10_crosswalk(study.tables["medical_dictionary"], study.tables["icd10_map"])
     used = crosswalk.join(codes.distinct_raw_codes(study.sorted_events.read()), "medcodeid")
     return used.where("meaningful IS NOT NULL").selectExpr("medcodeid AS raw_code", "concept", "target", "meaningful")

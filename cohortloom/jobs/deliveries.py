@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import quality
 from cohortloom.functions.codes import raw_code
-from cohortloom.jobs._setup import DEFAULT_DESIGN, delivered, output_folder, run_stages
+from cohortloom.jobs._setup import DEFAULT_DESIGN, delivered, open_stored_study, output_folder
 from cohortloom.operators import curation
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
 from cohortloom.sources import observation_files, schemas, sheets, stata
-from cohortloom.sources.outputs import ParquetTable, write_report, write_table
+from cohortloom.sources.outputs import ParquetTable, write_load, write_report, write_table
 from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import Tables
 
@@ -52,7 +52,8 @@ def extract_events_from_files(
     folder: str | None = None,
 ) -> DataFrame:
     """Store a study's windowed events straight from observation files. Only patient ids are trusted."""
-    study = run_stages(spark, data_dir, output_dir, design, ("1", "2"))
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    study.require(study.subjects)
     lines = _load_observations(study.tables, folder, observation_files.PATIENT_ID, study.path("observation_lines"))
     events = lines.selectExpr(
         "source_id AS subject_id", "time", f"{raw_code('medcodeid')} AS code", "value AS numeric_value", "numunitid"
@@ -67,8 +68,8 @@ def ingest_stata_registry(
     """Convert the registry's Stata files into one typed table, next to a list of the unreadable ones."""
     tables = Population(spark, data_dir).tables
     files = stata.read_stata_folder(spark, folder) if folder else delivered(tables, "registry")
-    stored = write_table(stata.ingest_stata(files), f"{output_folder(spark, output_dir)}/registry_records", "outcome")
-    return stored.where("outcome = 'accepted'").drop("reason", "outcome")
+    path = f"{output_folder(spark, output_dir)}/registry_records"
+    return write_load(stata.ingest_stata(files), path, problems=["unreadable"])
 
 
 def load_rule_sheets(
@@ -88,7 +89,9 @@ def upsert_cleaning_rules(
     stored = Population(spark, data_dir).tables["cleaning_rules"]
     revisions = materialize(load_rule_sheets(spark, data_dir, output_dir, folder), "revisions")
     write_report(curation.rules_left_out(stored, revisions), f"{output_dir}/rules_left_out")
-    return write_table(curation.upsert_rules(stored, revisions), f"{output_dir}/cleaning_rules")
+    # With row numbers, the stored table can take the place of the input table in later studies.
+    merged = curation.upsert_rules(stored, revisions).selectExpr("monotonically_increasing_id() AS row_no", "*")
+    return write_table(merged, f"{output_dir}/cleaning_rules").drop("row_no")
 
 
 def _load_observations(tables: Tables, folder: str | None, id_columns: Sequence[str], path: str) -> DataFrame:
@@ -96,4 +99,4 @@ def _load_observations(tables: Tables, folder: str | None, id_columns: Sequence[
         parsed = observation_files.parse_folder(tables.spark, folder, id_columns)
     else:
         parsed = observation_files.parse_files(delivered(tables, "observation"), id_columns)
-    return observation_files.accepted_lines(observation_files.store_parsed(parsed, path))
+    return write_load(parsed, path, problems=["rejected", "skipped"]).drop("line")

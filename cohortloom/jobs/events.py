@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import timelines as audits
-from cohortloom.jobs._setup import DEFAULT_DESIGN, open_study, run_stages
+from cohortloom.jobs._setup import DEFAULT_DESIGN, open_stored_study, open_study
 from cohortloom.operators import lookups, timelines
 from cohortloom.operators.codelists import with_code_parts
 from cohortloom.plans.population import Population
@@ -80,7 +80,8 @@ def validate_timelines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Check the cleaned shards as written, store the faulty subjects, and count them per check."""
-    study = run_stages(spark, data_dir, output_dir, design, ("1", "2", "3c", "5"))
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    study.require(study.cleaned_shards)
     study.cleaned_shards.check_schema()
     events = with_code_parts(study.cleaned_shards.read())
     faults = audits.timeline_faults(events, study.subjects.read(), design.cancer_type)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.sql import named
-from cohortloom.jobs._setup import DEFAULT_DESIGN, open_study, output_folder
+from cohortloom.jobs._setup import DEFAULT_DESIGN, open_study, output_folder, study_folder
 from cohortloom.operators.codelists import IS_LAB_RESULT
 from cohortloom.operators.extraction import case_window
 from cohortloom.operators.splits import stratified_split
@@ -46,7 +46,7 @@ def stream_case_events(
         "subject_id", "split", *named(**case_window("cancerdate", design.lookback_years))
     )
     mapped = ArrivingRecords(spark, data_dir, files_per_batch).mapped_events
-    folder = f"{output_folder(spark, output_dir)}/{design.cancer_type}_case_events"
+    folder = f"{study_folder(spark, output_dir, design)}/case_events"
     return observations.CaseEvents(spark, folder, mapped, materialize(windows, "windows")).catch_up()
 
 

@@ -1,19 +1,32 @@
-"""The stages of a study as jobs. Each stores its output and returns it as stored."""
+"""The stages of a study as jobs.
+
+Each stores its output and returns it as stored. It first runs the earlier stages, unless
+`output_dir` already holds their outputs for this design and these tables.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.sql import named
-from cohortloom.jobs._setup import CANCER_TYPES, DEFAULT_DESIGN, output_folder, run_stages
+from cohortloom.jobs._setup import (
+    CANCER_TYPES,
+    DEFAULT_DESIGN,
+    open_stored_study,
+    open_study,
+    output_folder,
+    study_folder,
+)
 from cohortloom.operators.timelines import with_positions
 from cohortloom.plans.population import Population
 from cohortloom.plans.refresh import RefreshableEvents
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.settings import StudyDesign, StudySettings
 from cohortloom.sources import schemas
+from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import empty_table, small_table
 
 LIVER_DISCOVERY = StudyDesign(cancer_type="liver", mode="discovery")
@@ -42,15 +55,16 @@ def define_cohort_predefined(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Match controls to the cases of the supplied list, store the cohort and log its members."""
-    study = run_stages(spark, data_dir, output_dir, replace(design, mode="predefined"), (), "1")
-    return study.cohort.read().drop("site")
+    study = open_stored_study(spark, data_dir, output_dir, replace(design, mode="predefined"))
+    return study.rebuild(study.cohort).read().drop("site")
 
 
 def define_cohort_discovery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Match controls to the cases found in the registry, store the cohort and log its members."""
-    return run_stages(spark, data_dir, output_dir, replace(design, mode="discovery"), (), "1").cohort.read()
+    study = open_stored_study(spark, data_dir, output_dir, replace(design, mode="discovery"))
+    return study.rebuild(study.cohort).read()
 
 
 def update_subject_log(
@@ -60,17 +74,24 @@ def update_subject_log(
 
     A study's own entries exclude nobody from it, so the second merge adds nothing.
     """
-    return run_stages(spark, data_dir, output_dir, design, ("1",), "1").log.read()
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    study.require(study.cohort)
+    study.rebuild(study.cohort)
+    return study.log.read()
 
 
 def successive_studies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cancer_types: tuple[str, ...] = CANCER_TYPES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: StudyDesign = DEFAULT_DESIGN,
+    cancer_types: tuple[str, ...] = CANCER_TYPES,
 ) -> DataFrame:
     """Discover one cohort per cancer type, in order, so that no patient serves in two studies."""
     population, folder = Population(spark, data_dir), output_folder(spark, output_dir)
     members = empty_table(spark, "subject_id bigint, study string, is_case int")
     for cancer_type in cancer_types:
-        settings = StudySettings(data_dir, folder, StudyDesign(cancer_type, mode="discovery"))
+        settings = StudySettings(data_dir, folder, replace(design, cancer_type=cancer_type, mode="discovery"))
         study = StoredStudy(spark, settings, population)
         study.run("1")
         members = members.union(study.cohort.read().selectExpr("subject_id", f"'{cancer_type}'", "is_case"))
@@ -81,21 +102,25 @@ def build_subject_info(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Store the subject table: index date, demographics, region, ethnicity and split."""
-    return run_stages(spark, data_dir, output_dir, design, ("1",), "2").subjects.read()
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    return study.rebuild(study.subjects).read()
 
 
 def extract_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Store the observations that lie inside each subject's window."""
-    return run_stages(spark, data_dir, output_dir, design, ("1", "2"), "3a").extracted_events.read()
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    return study.rebuild(study.extracted_events).read()
 
 
 def extract_full_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Store each subject's whole record up to diagnosis."""
-    return run_stages(spark, data_dir, output_dir, design, ("1", "2")).extract_full_history()
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    study.require(study.subjects)
+    return study.extract_full_history()
 
 
 def refresh_extracted_events(
@@ -103,16 +128,17 @@ def refresh_extracted_events(
     data_dir: str,
     output_dir: str | None = None,
     design: StudyDesign = DEFAULT_DESIGN,
-    delivered_from: str = "2022-01-01",
+    delivered_from: date = date(2022, 1, 1),
 ) -> DataFrame:
     """Merge the observations entered since `delivered_from` into the events stored from earlier ones.
 
     Returns, for each subject whose events changed, how many were added and removed.
     """
-    study = run_stages(spark, data_dir, output_dir, design, ("1", "2"))
+    study = open_study(spark, data_dir, design)
+    subjects = materialize(study.indexed(study.cohort.drop("site")), "subjects")
+    events = RefreshableEvents(spark, f"{study_folder(spark, output_dir, design)}/refreshed_events", subjects, design)
     observations = study.tables["observations"]
     is_later = f"coalesce(enterdate >= date'{delivered_from}', false)"
-    events = RefreshableEvents(spark, study.path("refreshed_events"), study.subjects.read(), design)
     events.merge(f"before {delivered_from}", observations.where(f"NOT {is_later}"))
     return events.merge(f"from {delivered_from}", observations.where(is_later))
 
@@ -121,14 +147,16 @@ def sort_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Store the extracted events and births in timeline order, and return them with their positions."""
-    return with_positions(run_stages(spark, data_dir, output_dir, design, ("1", "2", "3a"), "3b").sorted_events.read())
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    return with_positions(study.rebuild(study.sorted_events).read())
 
 
 def map_and_shard_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Map the sorted events, add diagnoses, remove repeats and store the timelines in shards."""
-    return run_stages(spark, data_dir, output_dir, design, ("1", "2", "3a", "3b"), "3c").shards.read()
+    study = open_stored_study(spark, data_dir, output_dir, design, keep_intermediates=True)
+    return study.rebuild(study.shards).read()
 
 
 def clean_events(
@@ -138,7 +166,8 @@ def clean_events(
 
     Without a rules table this warns, stores nothing and returns no rows.
     """
-    shards = run_stages(spark, data_dir, output_dir, design, ("1", "2", "3c"), "5").cleaned_shards
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    shards = study.rebuild(study.cleaned_shards)
     if not shards.exists():
         return empty_table(spark, f"split_dir string, shard int, {schemas.CLEANED_SHARD}")
     return shards.read()
@@ -148,21 +177,25 @@ def event_streams_with_drugs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Store sharded whole-history timelines of observations and the starts and ends of drug episodes."""
-    return run_stages(spark, data_dir, output_dir, design, ("1", "2")).build_drug_shards()
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    study.require(study.subjects)
+    return study.build_drug_shards()
 
 
 def profile_measurements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Store the exact deciles of the study's values per test and unit, which show what needs converting."""
-    return run_stages(spark, data_dir, output_dir, design, ("1", "2", "3c"), "4a").profile.read()
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    return study.rebuild(study.profile).read()
 
 
 def create_rules_template(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
     """Store the sheet in which a curator enters conversion factors and valid ranges."""
-    return run_stages(spark, data_dir, output_dir, design, ("1", "2", "3c", "4a"), "4b").rules_template.read()
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    return study.rebuild(study.rules_template).read()
 
 
 def subject_timeline_lookup(
@@ -173,7 +206,8 @@ def subject_timeline_lookup(
     subject_ids: list[int] | None = None,
 ) -> DataFrame:
     """Fetch stored timelines for review: those of `subject_ids`, or of all with tumours at several sites."""
-    study = run_stages(spark, data_dir, output_dir, design, ("1", "2", "3c"))
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    study.require(study.shards)
     if subject_ids is not None:
         return study.timelines_of(small_table(spark, [(subject,) for subject in subject_ids], "subject_id bigint"))
     sites = study.population.tumours.groupBy("subject_id").agg(*named(several="min(site) != max(site)"))

@@ -64,8 +64,8 @@ def screen_patients(patients: DataFrame, used: DataFrame, cases: DataFrame, tumo
     return facts.where("row_no IS NOT NULL").selectExpr(
         "subject_id",
         "e_pracid",
-        "if(is_listed, listed_gender, gender) AS gender",
-        "if(is_listed, listed_yob, yob) AS yob",
+        "if(is_listed AND is_used IS NULL, listed_gender, gender) AS gender",
+        "if(is_listed AND is_used IS NULL, listed_yob, yob) AS yob",
         """CASE WHEN is_used THEN 'used' WHEN is_listed IS NOT NULL THEN 'case'
                 WHEN has_tumour THEN 'other_tumour' ELSE 'pool' END AS role""",
     )

@@ -56,26 +56,22 @@ def map_products(issues: DataFrame, product_map: DataFrame) -> DataFrame:
 def refill_gaps(prescriptions: DataFrame) -> DataFrame:
     """Per subject, drug and day: `n_issues`, the longest `duration` and the `gap` since the last issue day."""
     days = prescriptions.groupBy(*COURSE, "time").agg(*named(n_issues="count(*)", duration="max(duration)"))
-    return days.selectExpr("*", f"datediff(time, lag(time) OVER ({_PER_COURSE} ORDER BY time)) AS gap")
+    previous = days.selectExpr("*", f"lag(time) OVER ({_PER_COURSE} ORDER BY time) AS previous")
+    return previous.selectExpr(*days.columns, "datediff(time, previous) AS gap")
 
 
 def with_refill_rhythm(gaps: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Add the statistics of all gaps of the subject and drug, and the `threshold` for a break.
 
-    Each further issue on one day is a gap of 0. Those gaps are counted rather than listed: they
-    come first in ascending order, so the median is found by counting down from the largest gap.
+    Each further issue on one day is a gap of 0. Those gaps are counted rather than listed, and the
+    first day, which has no gap of its own, carries them into the median.
     """
-    over = f"OVER ({_PER_COURSE})"
-    ranked = gaps.selectExpr(
-        "*",
-        f"sum(n_issues) {over} - 1 AS n_gaps",
-        f"row_number() OVER ({_PER_COURSE} ORDER BY gap DESC NULLS LAST) AS from_top",
-    )
-    middles = "int(from_top = (n_gaps + 1) DIV 2) + int(from_top = n_gaps DIV 2 + 1)"
+    over = f"OVER ({_PER_COURSE} ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    counted = gaps.selectExpr("*", f"sum(n_issues) {over} - 1 AS n_gaps", f"sum(n_issues - 1) {over} AS n_zeros")
     spread = f"n_gaps * sum(pow(gap, 2)) {over} - pow(sum(gap) {over}, 2)"
-    described = ranked.selectExpr(
-        "* EXCEPT (from_top)",
-        f"CASE WHEN n_gaps > 0 THEN coalesce(sum(gap * ({middles})) {over}, 0) / 2 END AS median_gap",
+    described = counted.selectExpr(
+        "* EXCEPT (n_zeros)",
+        f"percentile(coalesce(gap, 0), 0.5, if(gap IS NULL, n_zeros, 1)) {over} AS median_gap",
         f"coalesce(sqrt(try_divide({spread}, double(n_gaps) * (n_gaps - 1))), 0D) AS std_gap",
         f"CASE WHEN n_gaps > 0 THEN coalesce(max(gap) {over}, 0) END AS max_gap",
     )

@@ -113,6 +113,19 @@ class StoredStudy:
                 stage.action(note)
         return reused
 
+    def require(self, output: StoredTable) -> StoredTable:
+        """Bring an output up to date, running only those stages up to it that need it."""
+        self.run(*self._stages_up_to(output), resume=True)
+        return output
+
+    def rebuild(self, output: StoredTable) -> StoredTable:
+        """Write an output afresh, after bringing the outputs that it reads up to date."""
+        *earlier, last = self._stages_up_to(output)
+        for name in earlier:
+            self.run(name, resume=True)
+        self.run(last)
+        return output
+
     def extract_full_history(self) -> DataFrame:
         """Store the subjects' whole records up to diagnosis, for studies that want no window."""
         history = extraction.censor_at_index(self.population.events, self.subjects.read())
@@ -180,6 +193,14 @@ class StoredStudy:
             located.where("shard IS NULL").selectExpr("subject_id", "false AS found"), allowMissingColumns=True
         )
 
+    def _stages_up_to(self, output: StoredTable) -> list[str]:
+        needed, names = [output], []
+        for name, stage in reversed(self._stages.items()):
+            if stage.output in needed:
+                needed += stage.inputs
+                names.insert(0, name)
+        return names
+
     def _state_of(self, source: StoredTable | str) -> tuple[str, object]:
         if isinstance(source, str):
             return self.tables.path(source), self.tables.fingerprint(source)

@@ -35,6 +35,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
     """Fill in the settings that the session leaves unset; explicit settings always win."""
+    if spark.sparkContext.master.startswith("local"):
+        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **defaults}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

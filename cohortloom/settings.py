@@ -47,6 +47,10 @@ class StudyDesign:
     def uses_case_list(self) -> bool:
         return self.mode == "predefined"
 
+    @property
+    def folder_name(self) -> str:
+        return f"{self.cancer_type}_study"
+
 
 @dataclass(frozen=True)
 class StudySettings:
@@ -65,7 +69,7 @@ class StudySettings:
 
     @property
     def study_dir(self) -> str:
-        return f"{self.output_dir}/{self.design.cancer_type}_study"
+        return f"{self.output_dir}/{self.design.folder_name}"
 
     @property
     def subject_log_dir(self) -> str:

@@ -11,7 +11,6 @@ from cohortloom.functions.numbers import decimal_number, whole_number
 from cohortloom.functions.sql import named, quote
 from cohortloom.sources import schemas
 from cohortloom.sources.lines import field_at, position_of, read_lines, split_lines, tab_fields
-from cohortloom.sources.outputs import ParquetTable
 
 PATIENT_ID = ("e_patid",)
 
@@ -41,15 +40,6 @@ def parse_folder(spark: SparkSession, path: str, id_columns: Sequence[str] = PAT
     return _parse(read_lines(spark, path, _layout(id_columns)))
 
 
-def store_parsed(parsed: DataFrame, path: str) -> DataFrame:
-    """Store the rows, the quarantine and the report on files in one pass, with a folder per outcome."""
-    return ParquetTable(parsed.sparkSession, path, PARSED, partition_by="outcome").write(parsed)
-
-
-def accepted_lines(parsed: DataFrame) -> DataFrame:
-    return schemas.conform(parsed.where("outcome = 'accepted'"), ACCEPTED)
-
-
 def _layout(id_columns: Sequence[str]) -> dict[str, str]:
     id_source = f"get(array_intersect(array({', '.join(map(quote, id_columns))}), names), 0)"
     return {

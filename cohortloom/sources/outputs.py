@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,9 +152,22 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path`, and return its rows as stored."""
-    return ParquetTable(rows.sparkSession, path, schema_of(rows), partition_by=partition_by).write(rows)
+    return ParquetTable(rows.sparkSession, path, schema_of(rows)).write(rows)
+
+
+def write_load(rows: DataFrame, path: str, problems: Sequence[str]) -> DataFrame:
+    """Store a load in one pass, with a folder per `outcome`, and return its `accepted` rows.
+
+    Each of the outcomes in `problems` that occurred is reported in a warning that names its folder.
+    """
+    table = ParquetTable(rows.sparkSession, path, schema_of(rows), partition_by="outcome")
+    stored = table.write(rows)
+    for outcome in problems:
+        if table.files.exists(folder := f"{table.current()}/outcome={outcome}"):
+            logger.warning("some input was %s; the reasons are in %s", outcome, folder)
+    return stored.where("outcome = 'accepted'").drop("outcome", "reason")
 
 
 def write_report(rows: DataFrame, path: str) -> DataFrame:
