@@ -28,8 +28,12 @@ def study_folder(spark: SparkSession, output_dir: str | None, design: StudyDesig
     return f"{output_folder(spark, output_dir)}/{design.folder_name}"
 
 
-def open_study(spark: SparkSession, data_dir: str, design: StudyDesign) -> Study:
-    return Study(Population(spark, data_dir), design)
+def open_study(spark: SparkSession, data_dir: str, output_dir: str | None, design: StudyDesign) -> Study:
+    """The lazy study. With an `output_dir` it avoids the patients logged there, just as the stored study does."""
+    population = Population(spark, data_dir)
+    if not output_dir:
+        return Study(population, design)
+    return StoredStudy(spark, StudySettings(data_dir, str(output_dir), design), population).plan
 
 
 def open_stored_study(

@@ -50,9 +50,11 @@ def icd10_crosswalk(
     return used.where("meaningful IS NOT NULL").selectExpr("medcodeid AS raw_code", "concept", "target", "meaningful")
 
 
-def icd10_crosswalk_funnel(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def icd10_crosswalk_funnel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """At which step a study's codes and events are lost on the way to ICD-10."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     crosswalk = icd10.icd10_crosswalk(study.tables["medical_dictionary"], study.tables["icd10_map"])
     return codes.crosswalk_funnel(codes.distinct_raw_codes(study.events), crosswalk)
 

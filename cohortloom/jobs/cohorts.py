@@ -15,39 +15,51 @@ from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import empty_table
 
 
-def select_predefined_cases(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def select_predefined_cases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """The listed cases whom no earlier study has used, with the values that they are matched on."""
-    tables = Population(spark, data_dir).tables
-    listed = cohort.predefined_cases(tables["predefined_cases"], design.cancer_type)
+    study = open_study(spark, data_dir, output_dir, design)
+    listed = cohort.predefined_cases(study.tables["predefined_cases"], design.cancer_type)
     no_tumours = empty_table(spark, "subject_id bigint")
-    screened = cohort.screen_patients(tables["patients"], tables.or_empty("subject_log"), listed, no_tumours)
+    screened = cohort.screen_patients(study.tables["patients"], study.used, listed, no_tumours)
     return screened.where("role = 'case'").drop("role")
 
 
-def screen_patients(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def screen_patients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Every patient's role in a study: used before, a case, barred by another tumour, or a possible control."""
-    return open_study(spark, data_dir, design).screened
+    return open_study(spark, data_dir, output_dir, design).screened
 
 
-def match_controls(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def match_controls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Each case with its drawn controls: cancer-free patients of the same practice, gender and age."""
-    return open_study(spark, data_dir, design).pairs
+    return open_study(spark, data_dir, output_dir, design).pairs
 
 
-def match_controls_without_reuse(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def match_controls_without_reuse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """A matching in which no control serves two cases, closest birth years first."""
-    people = open_study(spark, data_dir, design).people
+    people = open_study(spark, data_dir, output_dir, design).people
     return matching.match_without_reuse(people, design.controls_per_case, design.yob_window, design.seed)
 
 
-def match_feasibility(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def match_feasibility(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Each case's eligible controls under several birth-year windows, to choose one before drawing."""
-    return matching.count_candidates(open_study(spark, data_dir, design).people)
+    return matching.count_candidates(open_study(spark, data_dir, output_dir, design).people)
 
 
-def similar_history_controls(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def similar_history_controls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """For each case, the cancer-free patients of any practice whose conditions are most like theirs."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     windows = study.windows_of(study.indexed(study.people))
     histories = trajectory_filter(study.population.conditions, windows)
     return neighbours.similar_controls(histories, design.controls_per_case, design.seed)
@@ -85,15 +97,19 @@ def assign_splits_and_shards(spark: SparkSession, data_dir: str, design: StudyDe
     return splits.assign_shards(divided, design.shard_size)
 
 
-def cohort_attrition(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def cohort_attrition(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """The number of patients left at each step of cohort selection."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     return cohorts.cohort_attrition(study.screened, study.used, study.pairs, design.controls_per_case)
 
 
-def cohort_balance(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def cohort_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Cases against controls on gender, birth decade, region and ethnicity, overall and per split."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     return cohorts.cohort_balance(study.subject_table(study.cohort))
 
 
@@ -103,7 +119,9 @@ def case_source_reconciliation(spark: SparkSession, data_dir: str, sites: tuple[
     return cohorts.reconcile_case_sources(population.tables["predefined_cases"], population.tumours, sites)
 
 
-def index_aligned_windows(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def index_aligned_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Calendar bias in matching: each control's own window against that of its case."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     return cohorts.index_aligned_windows(study.pairs, study.windows, study.population.events)

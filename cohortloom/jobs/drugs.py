@@ -42,9 +42,11 @@ def episode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return drugs.episode_events(drug_episodes(spark, data_dir))
 
 
-def drug_exposure_at_index(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def drug_exposure_at_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Cases against controls on past, current and newly started drugs at the end of their windows."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     episodes = drugs.drug_episodes(narrow_to(study.population.prescriptions, study.windows))
     return drug_use.exposure_at_index(episodes, study.windows)
 

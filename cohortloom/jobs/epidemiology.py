@@ -14,16 +14,20 @@ from cohortloom.sources.outputs import write_table
 from cohortloom.sources.scratch import materialize
 
 
-def term_odds_ratios(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def term_odds_ratios(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Every medical term's association with the cancer, crude and within matched sets."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     exposed = materialize(epidemiology.exposures(study.mapped_events, design.cancer_type), "exposures")
     return epidemiology.term_odds_ratios(exposed, study.pairs, study.size.n_cases, study.size.n_controls)
 
 
-def prediagnosis_sequences(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def prediagnosis_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """The common orders in which three conditions first appear before diagnosis, and their count in controls."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     onsets = epidemiology.onsets(study.mapped_events.where(IS_CONDITION), "is_case")
     return patterns.frequent_sequences(onsets, study.size.n_cases)
 

@@ -35,30 +35,38 @@ def dedupe_same_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.same_day_groups(Population(spark, data_dir).mapped_events)
 
 
-def birth_and_diagnosis_events(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def birth_and_diagnosis_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """The events that a study adds to what was recorded: a birth for every member, a diagnosis for dated cases."""
-    members = open_study(spark, data_dir, design).life_dates
+    members = open_study(spark, data_dir, output_dir, design).life_dates
     added = timelines.birth_events(members).union(timelines.diagnosis_events(members, design.cancer_type))
     return added.select("subject_id", "time", "code")
 
 
-def label_events(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def label_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """A study's cleaned timelines with a display label for each event."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     return lookups.label_events(study.cleaned_timelines, study.tables["lookups"]).selectExpr(
         "subject_id", "cast(time AS timestamp_ntz) AS time", "code", "numeric_value", "label", "label_source"
     )
 
 
-def trajectory_audit(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def trajectory_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """For every subject, how the window was set and how much of the record it kept."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     return audits.trajectory_audit(study.population.events, study.windows)
 
 
-def event_attrition(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def event_attrition(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """The events of cases and controls that survive each step, which shows where data is lost."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     population = study.population
     return audits.event_attrition(
         population.events,
@@ -70,9 +78,11 @@ def event_attrition(spark: SparkSession, data_dir: str, design: StudyDesign = DE
     )
 
 
-def window_sensitivity(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def window_sensitivity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """How much data other look-back lengths and blackouts before diagnosis would keep."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     return audits.window_sensitivity(study.population.mapped_events, study.windows)
 
 

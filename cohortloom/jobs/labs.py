@@ -65,12 +65,16 @@ def lab_reference_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return labs.expected_lab_values(population.clean_lab_results, healthy)
 
 
-def lab_trends_before_index(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def lab_trends_before_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """How lab values move in the quarters before diagnosis, against controls."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     return labs.lab_trends(materialize(study.lab_values, "labs"), study.windows)
 
 
-def subject_lab_summary(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT_DESIGN) -> DataFrame:
+def subject_lab_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+) -> DataFrame:
     """Each subject's level, latest value and trend per lab test."""
-    return labs.subject_lab_summary(open_study(spark, data_dir, design).lab_values)
+    return labs.subject_lab_summary(open_study(spark, data_dir, output_dir, design).lab_values)

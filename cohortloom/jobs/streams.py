@@ -39,7 +39,7 @@ def stream_case_events(
     design: StudyDesign = DEFAULT_DESIGN,
 ) -> DataFrame:
     """Keep the cases' timelines current by windowing and mapping observations as they arrive."""
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     # Cases are a stratum of their own, so their splits don't depend on the controls.
     cases = stratified_split(study.people.select("subject_id", "is_case").where("is_case = 1"), seed=design.seed)
     windows = study.indexed(cases).select(

@@ -134,7 +134,7 @@ def refresh_extracted_events(
 
     Returns, for each subject whose events changed, how many were added and removed.
     """
-    study = open_study(spark, data_dir, design)
+    study = open_study(spark, data_dir, output_dir, design)
     subjects = materialize(study.indexed(study.cohort.drop("site")), "subjects")
     events = RefreshableEvents(spark, f"{study_folder(spark, output_dir, design)}/refreshed_events", subjects, design)
     observations = study.tables["observations"]

@@ -59,7 +59,7 @@ def trajectory_bounds(
     """Each subject's `is_case, window_start, window_end`, given their `cancerdate`.
 
     A control's last record is their last of any kind, mapped or not. The bounds are null for a
-    case without a date and for a control without a dated record.
+    case without a date and for a control without a dated record. A subject may be listed repeatedly.
     """
     recorded = narrow_to(events, subjects.where("is_case = 0")).selectExpr("subject_id", "time")
     latest = (

@@ -31,6 +31,8 @@ CELL = [*STRATUM, "yob"]
 TILE_SIDE = 500
 
 _PER_STRATUM = f"PARTITION BY {', '.join(STRATUM)}"
+
+# How many pairs of a stratum one pass of the matching without reuse takes on.
 _PAIRS_PER_PERSON = 8
 _SMALLEST_STRETCH = 50_000
 
@@ -87,10 +89,13 @@ def match_candidates(
 ) -> DataFrame:
     """The candidate pairs whose `lot` lies in the lowest `share` of all possible lots.
 
-    `tiled` holds the people with the tile counts of their stratum. `share` is an
-    expression over a case's columns and `yob_gap`, and `carry` names case columns to keep. Each
-    case is sent to the control tiles of every birth year in reach, so that the join is on equal keys.
+    `tiled` holds the people with the tile counts of their stratum. `share` is an expression over a
+    case's columns and `yob_gap`, and `carry` names case columns to keep. Each case is sent to the
+    control tiles of every birth year in reach, so that the join is on equal keys. With `how="left"`,
+    a tile in which a case finds nobody gives a row without a control.
     """
+    # The share as the start of a hex digest; 'g' lies above every digest.
+    lot_limit = "if(share >= 1, 'g', lpad(lower(hex(floor(share * pow(16, 12)))), 12, '0'))"
     cases = (
         tiled.where("is_case = 1")
         .selectExpr("*", f"explode(sequence({-yob_window}, {yob_window})) AS yob_gap")
@@ -105,7 +110,7 @@ def match_candidates(
                 case_tile=_own_tile("case_tiles"),
                 case_id="subject_id",
                 lot_prefix=f"concat('{seed:d}:', subject_id, ':')",
-                lot_limit="if(share >= 1, 'g', lpad(lower(hex(floor(share * pow(16, 12)))), 12, '0'))",
+                lot_limit=lot_limit,
             ),
         )
     )

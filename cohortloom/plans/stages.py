@@ -61,9 +61,9 @@ class StoredStudy:
         self.settings = settings
         self.population = population or Population(spark, settings.data_dir)
         self.tables = self.population.tables
-        self.plan = Study(self.population, settings.design)
+        self.log = SubjectLog(spark, f"{settings.output_dir}/subject_log")
+        self.plan = Study(self.population, settings.design, self.log)
 
-        self.log = SubjectLog(spark, settings.subject_log_dir)
         self.cohort = CsvTable(spark, self.path("cohort"), schemas.COHORT)
         self.subjects = CsvTable(spark, self.path("subjects"), schemas.SUBJECTS)
         self.extracted_events = ParquetTable(spark, self.path("extracted_events"), schemas.EXTRACTED_EVENTS)
@@ -216,13 +216,12 @@ class StoredStudy:
         return [stage for stage in stages if stage in names or stage not in INTERMEDIATE_STAGES]
 
     def _define_cohort(self, note: dict) -> None:
-        name = self.settings.design.cancer_type
-        inherited = self.tables.or_empty("subject_log")
-        members = Study(self.population, self.settings.design, self.log.used_by_others(name, inherited)).cohort
-        # The cohort only counts as finished once its members are logged.
+        design = self.settings.design
+        # A fresh plan sees the log as it is now. The cohort only counts as finished once its members are logged.
+        members = Study(self.population, design, self.log).cohort
         with self.cohort.new_version(note) as folder:
             self.cohort.write_files(members, folder)
-            self.log.merge(name, self.cohort.read_files(folder), inherited)
+            self.log.merge(design.cancer_type, self.cohort.read_files(folder), self.tables.or_empty("subject_log"))
 
     def _build_subjects(self, note: dict) -> None:
         self.subjects.write(self.plan.subject_table(self.cohort.read()), note)

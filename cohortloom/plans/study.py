@@ -11,6 +11,7 @@ from cohortloom.operators import cleaning, codelists, cohort, drugs, extraction,
 from cohortloom.operators.joins import attach
 from cohortloom.operators.ranking import join_firsts, union_all
 from cohortloom.plans.population import Population
+from cohortloom.plans.subject_log import SubjectLog
 from cohortloom.settings import StudyDesign
 from cohortloom.sources import schemas
 from cohortloom.sources.scratch import materialize
@@ -24,18 +25,19 @@ class Study:
     asked for, and the few that later steps read repeatedly are kept as scratch tables. The methods
     are the same steps for inputs from elsewhere, such as the stored output of an earlier stage.
 
-    `used` holds the ids that other studies have taken, by default the table `subject_log`.
+    The study avoids the patients in the table `subject_log`, and those that `log` holds for other studies.
     """
 
-    def __init__(self, population: Population, design: StudyDesign | None = None, used: DataFrame | None = None):
+    def __init__(self, population: Population, design: StudyDesign | None = None, log: SubjectLog | None = None):
         self.population = population
         self.tables = population.tables
         self.design = design or StudyDesign()
-        self._used = used
+        self.log = log
 
     @cached_property
     def used(self) -> DataFrame:
-        return self.tables.or_empty("subject_log") if self._used is None else self._used
+        inherited = self.tables.or_empty("subject_log")
+        return self.log.used_by_others(self.design.cancer_type, inherited) if self.log else inherited
 
     @cached_property
     def screened(self) -> DataFrame:

@@ -56,7 +56,7 @@ class StudyDesign:
 class StudySettings:
     """A design together with its folders, which may be any paths or URIs that Spark can reach.
 
-    Studies that share `log_dir` (by default `<output_dir>/subject_log`) never share a patient.
+    Studies that share `output_dir` share the subject log in it, and so never share a patient.
     Without `keep_intermediates` the shards are built straight from the observations, and the
     extracted and sorted events are not stored.
     """
@@ -64,17 +64,12 @@ class StudySettings:
     data_dir: str
     output_dir: str
     design: StudyDesign = field(default_factory=StudyDesign)
-    log_dir: str | None = None
     keep_intermediates: bool = True
 
     @property
     def study_dir(self) -> str:
         return f"{self.output_dir}/{self.design.folder_name}"
 
-    @property
-    def subject_log_dir(self) -> str:
-        return self.log_dir or f"{self.output_dir}/subject_log"
-
     @classmethod
     def from_toml(cls, path: str) -> StudySettings:
         """Load settings from a file with the folders at the top and a `[design]` table."""

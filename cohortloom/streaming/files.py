@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortloom.functions.sql import named
@@ -16,6 +16,11 @@ from cohortloom.streaming.runner import StreamJob
 from cohortloom.streaming.tables import AppendTable
 
 
+def watch_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files that are moved into a folder, as a stream of `file_name, text_content`."""
+    return spark.readStream.text(path, wholetext=True).selectExpr("_metadata.file_name", "value AS text_content")
+
+
 @dataclass
 class FileLoader(StreamJob):
     """Parses each of the arriving `files` once, even if its text comes again under another name.

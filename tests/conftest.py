@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -24,7 +25,7 @@ def spark():
         # Small tables never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    return build_session("local[4]", conf)
+    return build_session("local[*]", conf)
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +61,19 @@ def stored_study(spark, data_dir, tmp_path_factory) -> StoredStudy:
     return finished
 
 
+@pytest.fixture(scope="module")
+def start_all(request):
+    """Start `work(name)` for each selected test of a module that has a parameter `name`; give the futures.
+
+    On small tables a job leaves most cores idle, so several run at a time.
+    """
+    items = [item for item in request.session.items if item.module is request.module and "name" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in items]
+    with ThreadPoolExecutor(5) as pool:
+        yield lambda work: {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def table(spark):
     """Build a DataFrame from a schema and rows."""

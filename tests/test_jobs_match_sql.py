@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from cohortloom.__main__ import available_jobs
@@ -14,17 +12,12 @@ JOBS = available_jobs()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected jobs, run several at a time, since on small tables each leaves most cores idle."""
-
+def results(spark, data_dir, start_all):
     def run(name):
         result = JOBS[name](spark, data_dir)
         return result, result.toArrow()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(5) as pool:
-        yield {name: pool.submit(run, name) for name in selected}
-        pool.shutdown(cancel_futures=True)
+    return start_all(run)
 
 
 @pytest.mark.parametrize("name", sorted(sql.names() & JOBS.keys()))

@@ -10,7 +10,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cohortloom.jobs.events import trajectory_audit
 from cohortloom.operators.codelists import read_vocabulary
+from cohortloom.plans.refresh import RefreshableEvents
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.plans.subject_log import SubjectLog
 from cohortloom.settings import StudyDesign, StudySettings
@@ -184,6 +186,34 @@ def test_the_log_survives_stops_and_repeated_merges(spark, table, tmp_path):
     assert [local(path) for path in log.superseded()] == [Path(folder)]
 
 
+def test_a_later_study_and_its_analyses_avoid_the_logged_patients(spark, study_copy):
+    later = study_copy(cancer_type="liver")
+    members = rows_of(later.rebuild(later.cohort).read(), "subject_id")
+    assert set(members).isdisjoint(rows_of(later.log.read().where("study = 'pancreas'"), "subject_id"))
+    settings = later.settings
+    audit = trajectory_audit(spark, settings.data_dir, settings.output_dir, settings.design)
+    assert rows_of(audit, "subject_id") == members != []
+
+
+def test_deliveries_merged_in_any_order_give_the_extracted_events(spark, stored_study, tmp_path):
+    observations = stored_study.tables["observations"].selectExpr("*", "coalesce(year(enterdate), 0) AS entered")
+    events = RefreshableEvents(spark, str(tmp_path), stored_study.subjects.read(), StudyDesign())
+    for delivery in ("entered BETWEEN 2012 AND 2017", "entered > 2017", "entered < 2012"):
+        assert not events.merge(delivery, observations.where(delivery)).isEmpty()
+    assert events.merge("entered > 2017", observations).isEmpty()
+    with pytest.raises(Exception, match="made to fail"):
+        events.merge("broken", observations.where("e_patid < 5 OR raise_error('made to fail')"))
+    assert rows_of(events.read()) == rows_of(stored_study.extracted_events.read())
+
+
+def test_a_shard_with_other_columns_fails_the_schema_check(study_copy):
+    shards = study_copy().cleaned_shards
+    shards.check_schema()
+    write_rows(local(shards.current()) / "train/shard_99.parquet", "subject_id bigint, extra int", [(1, 1)])
+    with pytest.raises(schemas.SchemaError):
+        shards.check_schema()
+
+
 def test_any_text_survives_csv(spark, table, tmp_path):
     rows = list(enumerate([*ODD_TEXTS, None, '"', '""', "\r", "\0", "caf\N{LATIN SMALL LETTER E WITH ACUTE}", ","]))
     stored = CsvTable(spark, str(tmp_path / "with space"), "id int, text string")

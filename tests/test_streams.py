@@ -10,6 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortloom.jobs import sql, streams
+from cohortloom.plans.population import ArrivingRecords
+from cohortloom.streaming.files import FileLoader, watch_folder
+from cohortloom.streaming.observations import MonthlyLabQuality
 from cohortloom.streaming.tables import KeyedTable
 from tests.helpers import assert_same_table, rows_of
 
@@ -24,9 +27,8 @@ ARRIVING = {
 }
 
 
-@pytest.mark.parametrize("name", ARRIVING)
-def test_shuffled_arrivals_and_a_repeated_batch_change_nothing(spark, data_dir, database, tmp_path, name):
-    tables, output = tmp_path / "tables", tmp_path / "output"
+def run_with_a_restart(spark, data_dir: str, name: str, folder: Path):
+    tables, output = folder / "tables", folder / "output"
     shutil.copytree(
         data_dir, tables, ignore=shutil.ignore_patterns(*(f"{source}.parquet" for source in ARRIVING[name]))
     )
@@ -43,13 +45,50 @@ def test_shuffled_arrivals_and_a_repeated_batch_change_nothing(spark, data_dir,
     deliver(0)
     job(spark, str(tables), str(output))
     # As if the job had died after storing its batch, but before noting that it had.
-    commits = list(output.glob("*/progress/*/commits/*"))
+    commits = list(output.glob("**/progress/*/commits/*"))
     assert commits
     for commit in commits:
         commit.unlink()
     deliver(1, 2)
-    result = job(spark, str(tables), str(output), files_per_batch=1)
-    assert_same_table(result.toArrow(), database.sql(sql.statement(name)).to_arrow_table())
+    return job(spark, str(tables), str(output), files_per_batch=1).toArrow()
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, tmp_path_factory, start_all):
+    folder = tmp_path_factory.mktemp("streams")
+    return start_all(lambda name: run_with_a_restart(spark, data_dir, name, folder / name))
+
+
+@pytest.mark.parametrize("name", ARRIVING)
+def test_shuffled_arrivals_and_a_repeated_batch_change_nothing(results, database, name):
+    assert_same_table(results[name].result(), database.sql(sql.statement(name)).to_arrow_table())
+
+
+def test_rejected_lab_results_are_quarantined_with_their_status(spark, data_dir, database, tmp_path):
+    job = MonthlyLabQuality(spark, str(tmp_path), ArrivingRecords(spark, data_dir).lab_results)
+    job.catch_up()
+    query = "SELECT subject_id, term, status FROM convert_lab_units WHERE status != 'ok'"
+    expected = database.sql(sql.with_dependencies(query)).fetchall()
+    assert rows_of(job.rejected(), "subject_id", "term", "status") == sorted(expected)
+
+
+def test_a_watched_folder_loads_a_text_once_under_any_name(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    # Made-up deliveries: one with a short line, its copy under a new name, and one without patient ids.
+    text = "e_patid\tvalue\n7\t1.5\n7\n"
+    job = FileLoader(spark, str(tmp_path), watch_folder(spark, str(inbox)))
+    (query,) = job.start(every="100 milliseconds")
+    try:
+        for name, content in (("a", text), ("b", text), ("c", "consid\n1\n")):
+            (tmp_path / name).write_text(content)
+            (tmp_path / name).rename(inbox / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.catch_up(), "file_name", "source_id", "value") == [("a", 7, 1.5)]
+    assert rows_of(
+        job.quarantine(), "file_name", "line_no", "reason"
+    ) == [("a", 3, "field_count"), ("c", 1, "no_id_column")]
 
 
 def test_a_keyed_table_replaces_removes_and_folds_its_changes(spark, table, tmp_path):
