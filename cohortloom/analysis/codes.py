@@ -116,7 +116,7 @@ def synonym_groups(dictionary: DataFrame, codelists: DataFrame, observations: Da
     shared = shared.where("key != ''")
     # Linking each code to the smallest with the same key connects them without forming their pairs.
     hubs = shared.groupBy("system", "key").agg(*named(b="min(medcodeid)"))
-    roots = connected_components(shared.join(hubs, ["system", "key"]).selectExpr("medcodeid AS a", "b"))
+    roots = connected_components(attach(shared, hubs, ["system", "key"]).selectExpr("medcodeid AS a", "b"))
 
     listed = lists.list_entries(codelists).where(f"tier != {lists.READ_TIER}")
     members = (
@@ -129,7 +129,7 @@ def synonym_groups(dictionary: DataFrame, codelists: DataFrame, observations: Da
     groups = members.groupBy("group_code").agg(
         *named(group_size="count(*)", n_listed="count(listed)", n_observations="sum(n_observations)")
     )
-    return members.select("medcodeid", "group_code").join(groups, "group_code").select("medcodeid", *groups.columns)
+    return attach(members.select("medcodeid", "group_code"), groups, "group_code").select("medcodeid", *groups.columns)
 
 
 def _with_observation_counts(codes: DataFrame, observations: DataFrame) -> DataFrame:

@@ -42,6 +42,6 @@ def infer_units(results: DataFrame, held_out: str = "false") -> DataFrame:
         .agg(*named(commonest_unit=winner))
     )
     values = counts.groupBy("term", "numeric_value", "step").agg(*named(n_unitless=sum_where("n", "numunitid IS NULL")))
-    return attach(values.join(nearby, ["term", "step"], "left"), commonest, "term", "left").selectExpr(
+    return attach(attach(values, nearby, ["term", "step"], "left"), commonest, "term", "left").selectExpr(
         "term", "numeric_value", "n_unitless", "coalesce(nearby_unit, commonest_unit) AS predicted_unit"
     )

@@ -93,7 +93,7 @@ def within_bounds(column: str) -> str:
 
 def count_kept(counts: DataFrame, bounds: DataFrame) -> DataFrame:
     """The bounds of each identifier with `n_kept`, the number of its values within them."""
-    joined = counts.join(bounds, "identifier", "left")
+    joined = attach(counts, bounds, "identifier")
     return joined.groupBy(*bounds.columns).agg(*named(n_kept=f"sum(if({within_bounds('value')}, weight, 0))"))
 
 

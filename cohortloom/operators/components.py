@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.sql import named
+from cohortloom.operators.joins import attach
 from cohortloom.session import ship_with_tasks
 from cohortloom.sources.scratch import materialize
 
@@ -36,13 +37,13 @@ def connected_components(links: DataFrame, links_per_task: int = 200_000) -> Dat
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest of it and its neighbours."""
     smallest = links.groupBy("node").agg(*named(smallest="min(root)")).withColumnRenamed("node", "root")
-    return links.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    return attach(links, smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of those."""
     smallest = links.groupBy("node").agg(*named(smallest="min(root)"))
-    moved = links.join(smallest, "node").selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    moved = attach(links, smallest, "node").selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
     return moved.distinct()
 
 
@@ -50,8 +51,8 @@ def _mark_stars(links: DataFrame) -> DataFrame:
     """Add `is_star`: the root hangs on nothing, and its nodes hang on it alone and carry no others."""
     ends = links.selectExpr("root", "stack(2, node, 1, root, 0) AS (end, hangs)")
     tangled = ends.groupBy("end").agg(*named(tangled="sum(hangs) > 0 AND count(*) > 1")).where("tangled")
-    open_roots = ends.join(tangled, "end").select("root", "tangled").distinct()
-    return links.join(open_roots, "root", "left").selectExpr("node", "root", "tangled IS NULL AS is_star")
+    open_roots = attach(ends, tangled, "end").select("root", "tangled").distinct()
+    return attach(links, open_roots, "root", "left").selectExpr("node", "root", "tangled IS NULL AS is_star")
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

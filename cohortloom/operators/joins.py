@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.sources.filesystem import FileSystem
+from cohortloom.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.cohortloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
@@ -34,13 +35,17 @@ def is_small(table: DataFrame) -> bool:
     return True
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if is_small(table) else table
-
-
 def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a lookup with one row per key, without shuffling them if it is small."""
-    return rows.join(broadcast_if_small(lookup), on, how)
+    """Join many rows, of which one key may hold a large share, to a lookup with few rows per key.
+
+    A lookup that isn't known to be small is stored first. That measures it, and it may turn out small
+    after all. It also makes both sides plain shuffles, without which hot keys are not split.
+    """
+    small = is_small(lookup)
+    if not small:
+        lookup = materialize(lookup, "lookup")
+        small = is_small(lookup)
+    return rows.join(F.broadcast(lookup) if small else lookup, on, how)
 
 
 def narrow_to(events: DataFrame, subjects: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from cohortloom.jobs import sql
 from cohortloom.jobs import study as study_jobs
 from cohortloom.operators import extraction
+from cohortloom.operators.codelists import map_codes
 from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING, is_small
 from cohortloom.sources.scratch import materialize, shared_folder
 from tests.helpers import assert_same_table, local, plan_of
@@ -36,19 +37,25 @@ def test_mapping_and_conversion_shuffle_only_the_lookups(study):
     assert sorted(keys) == ["identifier", "medcodeid"]
 
 
-def test_a_hot_patient_is_split_when_the_cohort_is_not_broadcast(spark, study, configured):
+def test_hot_patients_and_codes_are_split_when_nothing_is_broadcast(spark, study, configured):
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.shuffle.partitions": "32",
     }
     events = spark.range(0, 300_000, 1, 8).selectExpr(
-        "if(id % 3 = 0, 1, id) AS subject_id", "date_add(date'2012-01-01', int(pmod(hash(id), 4000))) AS time"
+        "if(id % 3 = 0, 1, id) AS subject_id",
+        "date_add(date'2012-01-01', int(pmod(hash(id), 4000))) AS time",
+        "concat('medcodeid//', if(id % 3 = 0, 'x1', string(id))) AS code",
+        "double(hash(id)) AS numeric_value",
     )
     with configured(NO_BROADCASTS | thresholds):
-        counts = extraction.trajectory_filter(events, study.windows).groupBy("subject_id").count()
-        counts.collect()
-    assert "skew=true" in plan_of(counts)
+        for joined in (
+            extraction.trajectory_filter(events, study.windows), map_codes(events, study.population.code_map)
+        ):
+            totals = joined.groupBy("subject_id").sum("numeric_value")
+            totals.collect()
+            assert "skew=true" in plan_of(totals)
 
 
 def test_a_study_is_the_same_without_broadcasts_and_in_another_time_zone(spark, data_dir, database, configured):
