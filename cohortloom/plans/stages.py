@@ -71,7 +71,7 @@ class StoredStudy:
         self.shards = ShardedTable(spark, self.path("shards"), schemas.SHARD)
         self.profile = CsvTable(spark, self.path("measurement_profile"), schemas.PROFILE)
         self.rules_template = CsvTable(spark, self.path("rules_template"), schemas.RULES_TEMPLATE)
-        self.cleaned_shards = ShardedTable(spark, self.path("cleaned_shards"), schemas.CLEANED_SHARD)
+        self.cleaned_shards = ShardedTable(spark, self.path("cleaned_shards"), schemas.CLEANED_SHARD, from_shards=True)
         self.full_history = ParquetTable(spark, self.path("full_history"), schemas.FULL_HISTORY, max_rows=100_000)
         self.drug_shards = ShardedTable(spark, self.path("drug_shards"), schemas.DRUG_SHARD)
 

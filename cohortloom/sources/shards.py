@@ -6,10 +6,10 @@ have a `part`, an oversized shard continues in `shard_0.part00001.parquet` and s
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.codes import TIMELINE_SLOT
@@ -21,30 +21,23 @@ _RENAME_THREADS = 16
 
 
 class ShardedTable(StoredTable):
-    """Events with a `split_dir` and a `shard`, which name the file and are not stored in it."""
+    """Events with a `split_dir` and a `shard`, which name the file and are not stored in it.
 
-    def write_files(self, rows: DataFrame, folder: str) -> None:
-        """Write each file from one task, ordered by subject, then birth first, then time."""
-        file_key = ["shard", "split_dir", "part"]
-        parted = rows if "part" in rows.columns else rows.selectExpr("*", "0 AS part")
-        ordered = (
-            schemas.conform(parted, f"split_dir string, shard int, part int, {self.schema}")
-            .repartition(*file_key)
-            .selectExpr(f"* EXCEPT ({', '.join(file_key)})", f"concat_ws('-', {', '.join(file_key)}) AS file")
-            .sortWithinPartitions("file", "subject_id", F.expr(TIMELINE_SLOT), "code")
-        )
+    Rows that are computed `from_shards` of another table already lie together, and aren't shuffled again.
+    """
 
-        def publish(staged: str) -> None:
-            shard, split_dir, part = re.search(r"file=(\d+)-(\w+)-(\d+)/[^/]+$", staged).groups()
-            suffix = "" if part == "0" else f".part{int(part):05d}"
-            self.files.rename(staged, f"{folder}/{split_dir}/shard_{shard}{suffix}.parquet")
+    def __init__(self, spark: SparkSession, path: str, schema: str, from_shards: bool = False) -> None:
+        super().__init__(spark, path, schema)
+        self.from_shards = from_shards
 
-        with self.files.working_folder(folder) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            writer = ordered.write.partitionBy("file").option("maxRecordsPerFile", 0)
-            writer.parquet(staging, mode="append", compression="snappy")
-            for split_folder in self._split_folders(folder):
-                self.files.make_folder(split_folder)
-            list(pool.map(publish, self.files.glob(f"{staging}/file=*/part-*")))
+    def write_files(self, rows: DataFrame, folder: str) -> None:
+        """Write each file ordered by subject, then birth first, then time."""
+        suffix = "if(part = 0, '', format_string('.part%05d', part))" if "part" in rows.columns else "''"
+        named = rows.selectExpr("*", f"concat(split_dir, '-shard_', shard, {suffix}) AS file")
+        named = schemas.conform(named, f"{self.schema}, file string")
+        for split_folder in self._split_folders(folder):
+            self.files.make_folder(split_folder)
+        self._write_named(named if self.from_shards else named.repartition("file"), folder)
 
     def read_files(self, folder: str) -> DataFrame:
         return self._scan(self._split_folders(folder))
@@ -70,6 +63,25 @@ class ShardedTable(StoredTable):
         if found != list(schemas.column_types(self.schema).items()):
             raise schemas.SchemaError(f"the shards in {folder} have the columns {found}, not {self.schema}")
 
+    def _write_named(self, rows: DataFrame, folder: str) -> None:
+        """Write the rows into the files that they name. A file that several tasks had rows for is merged after."""
+        with self.files.working_folder(folder) as staging:
+            ordered = rows.sortWithinPartitions("file", "subject_id", F.expr(TIMELINE_SLOT), "code")
+            ordered.write.option("maxRecordsPerFile", 0).parquet(staging, "append", "file", compression="snappy")
+            pieces = defaultdict(list)
+            for piece in self.files.glob(f"{staging}/file=*/part-*"):
+                pieces[piece.split("/")[-2].removeprefix("file=")].append(piece)
+
+            whole = {name: found[0] for name, found in pieces.items() if len(found) == 1}
+            targets = [f"{folder}/{name.replace('-', '/')}.parquet" for name in whole]
+            with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+                list(pool.map(self.files.rename, whole.values(), targets))
+
+            scattered = [f"{staging}/file={name}" for name in pieces if name not in whole]
+            if scattered:
+                reader = self.spark.read.schema(rows.schema).option("basePath", staging)
+                self._write_named(reader.parquet(*scattered).repartition("file"), folder)
+
     @staticmethod
     def _split_folders(folder: str) -> list[str]:
         return [f"{folder}/{split_dir}" for split_dir in SPLIT_DIRS.values()]

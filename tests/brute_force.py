@@ -6,6 +6,7 @@ import csv
 import hashlib
 import io
 import statistics
+import struct
 from collections import Counter, defaultdict
 
 from tests.awkward import BOM
@@ -76,3 +77,25 @@ def sheet_rows(files: list[tuple[str, str]], columns: list[str]) -> list[tuple]:
             if len(record) == len(names):
                 rows.append((name, number, *(record[names.index(c)] or None if c in names else None for c in columns)))
     return rows
+
+
+def stata_records(content: bytes | None) -> list[dict]:
+    """The records of a little-endian Stata file of format 114, read byte by byte; none if it is cut short."""
+    # The layout code of each numeric type, and its largest value that doesn't mean "missing".
+    numeric = {251: ("b", 100), 252: ("h", 32740), 253: ("i", 2147483620), 254: ("f", 1.7e38), 255: ("d", 8.9e307)}
+    try:
+        width, count = struct.unpack_from("<hi", content or b"", 4)
+        types = content[109 : 109 + width]
+        names = [name.split(b"\0")[0].decode() for name in struct.unpack_from("33s" * width, content, 109 + width)]
+        record = struct.Struct("<" + "".join(numeric[kind][0] if kind in numeric else f"{kind}s" for kind in types))
+        start = 109 + width * (1 + 33 + 2 + 49 + 33 + 81) + 2 + 5
+        rows = [record.unpack_from(content, start + place * record.size) for place in range(count)]
+    except struct.error:
+        return []
+
+    def decode(kind, value):
+        if kind in numeric:
+            return value if value <= numeric[kind][1] else None
+        return value.rstrip(b"\0").decode() or None
+
+    return [dict(zip(names, map(decode, types, row))) for row in rows]

@@ -6,7 +6,7 @@ import io
 import random
 import re
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pandas as pd
 import pyarrow as pa
@@ -198,11 +198,8 @@ def test_a_stata_file_cut_anywhere_is_unreadable(table):
 def test_stata_deliveries_in_the_table(spark, data_dir, database):
     expected = []
     for name, content in delivered(database, "registry", "binary_content"):
-        try:
-            records = pd.read_stata(io.BytesIO(content))[["epatid", "site", "cancerdate"]]
-        except Exception:
-            continue
-        for number, (patient, site, day) in enumerate(records.itertuples(index=False), 1):
-            patient, day = None if pd.isna(patient) else int(patient), None if pd.isna(day) else day.date()
-            expected.append((name, number, patient, site or None, day))
+        for number, record in enumerate(brute_force.stata_records(content), 1):
+            days = record["cancerdate"]
+            day = None if days is None else date(1960, 1, 1) + timedelta(days)
+            expected.append((name, number, record["epatid"], record["site"], day))
     assert rows_of(deliveries.ingest_stata_registry(spark, data_dir)) == in_order(expected) != []

@@ -18,6 +18,7 @@ from cohortloom.plans.subject_log import SubjectLog
 from cohortloom.settings import StudyDesign, StudySettings
 from cohortloom.sources import schemas
 from cohortloom.sources.outputs import CsvTable, MissingOutputError, ParquetTable
+from cohortloom.sources.shards import ShardedTable
 from cohortloom.sources.tables import Tables, UnreadableTableError
 from tests.awkward import ODD_TEXTS
 from tests.helpers import in_order, local, read_report, rows_of, write_rows
@@ -70,6 +71,14 @@ def test_an_oversized_shard_continues_in_ordered_parts(study_copy):
         assert order == sorted(order) and max(map(len, parts)) < 5100
 
 
+def test_shards_that_reach_several_tasks_are_merged_into_one_file(spark, stored_study, tmp_path):
+    copy = ShardedTable(spark, str(tmp_path), schemas.SHARD, from_shards=True)
+    copy.write(stored_study.shards.read().repartitionByRange(3, "subject_id"))
+    original = local(stored_study.shards.current())
+    for path in original.rglob("*.parquet"):
+        assert pq.read_table(local(copy.current()) / path.relative_to(original)) == pq.read_table(path)
+
+
 def test_sorted_events_are_ordered_across_files(study_copy, configured):
     study = study_copy()
     study.sorted_events.max_rows = 1500
