@@ -9,7 +9,7 @@ from cohortloom.functions.codes import raw_code
 from cohortloom.functions.dates import day_month_year, years_before
 from cohortloom.functions.numbers import within_float_range
 from cohortloom.functions.sql import named
-from cohortloom.operators.joins import attach, narrow_to
+from cohortloom.operators.joins import attach, is_small, narrow_to
 from cohortloom.operators.ranking import union_all
 
 IN_WINDOW = "(time >= window_start AND time <= window_end)"
@@ -76,7 +76,9 @@ def trajectory_bounds(
 
 def cohort_events(events: DataFrame, subjects: DataFrame) -> DataFrame:
     """The events of the given subjects, each with its subject's columns."""
-    return attach(events, subjects, "subject_id")
+    if is_small(subjects):
+        return events.join(F.broadcast(subjects), "subject_id")
+    return attach(narrow_to(events, subjects), subjects, "subject_id")
 
 
 def trajectory_filter(events: DataFrame, windows: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.sql import named
 from cohortloom.sources.filesystem import FileSystem
 from cohortloom.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.cohortloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 _MAX_FILES_MEASURED = 256
+_FILTER_WORDS = 1 << 21
 
 
 def is_small(table: DataFrame) -> bool:
@@ -49,9 +51,16 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "
 
 
 def narrow_to(events: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Drop other patients' events ahead of a per-subject aggregation, if that needs no shuffle.
+    """Drop other patients' events ahead of a shuffle. Some may stay, so an exact step must follow.
 
-    Otherwise all events are returned, as it is cheaper to aggregate them before joining.
+    Too many subjects to broadcast are summed up in a Bloom filter of fixed size, with two bits in one
+    word for each. With ten million subjects it lets about one other patient in forty through.
     """
     ids = subjects.select("subject_id")
-    return events.join(F.broadcast(ids), "subject_id", "left_semi") if is_small(ids) else events
+    if is_small(ids):
+        return events.join(F.broadcast(ids), "subject_id", "left_semi")
+    hashed = "xxhash64(subject_id)"
+    word = f"pmod({hashed} >> 12, {_FILTER_WORDS})"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
+    words = ids.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    return events.join(F.broadcast(words), F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}"), "left_semi")

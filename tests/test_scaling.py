@@ -11,7 +11,7 @@ from cohortloom.jobs import sql
 from cohortloom.jobs import study as study_jobs
 from cohortloom.operators import extraction
 from cohortloom.operators.codelists import map_codes
-from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING, is_small
+from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING, is_small, narrow_to
 from cohortloom.sources.scratch import materialize, shared_folder
 from tests.helpers import assert_same_table, local, plan_of
 
@@ -58,6 +58,13 @@ def test_hot_patients_and_codes_are_split_when_nothing_is_broadcast(spark, study
             assert "skew=true" in plan_of(totals)
 
 
+def test_a_cohort_too_large_to_broadcast_still_keeps_strangers_out_of_the_shuffle(spark):
+    everyone = spark.range(-500_000, 500_000).toDF("subject_id")
+    narrowed = narrow_to(everyone, everyone.where("subject_id % 5 = 0"))
+    members, strangers = narrowed.selectExpr("count_if(subject_id % 5 = 0)", "count_if(subject_id % 5 != 0)").first()
+    assert members == 200_000 and strangers < 1000
+
+
 def test_a_study_is_the_same_without_broadcasts_and_in_another_time_zone(spark, data_dir, database, configured):
     elsewhere = {
         "spark.sql.session.timeZone": "America/Sao_Paulo",
