@@ -57,8 +57,8 @@ def _frequent_chains(histories: DataFrame, max_length: int, min_support: float)
 
     A history's `steps` are its distinct terms, ascending by `at`, so there are no more of them than
     the codelists have terms. It holds a chain if `at` rises strictly along it. Only a frequent chain
-    is extended, and only by terms that are frequent themselves, and the counts are summed before they
-    are shuffled, so the combinations within a history are never stored or moved.
+    is extended, and the counts are summed before they are shuffled, so the combinations within a
+    history are never stored or moved.
     """
     levels = []
     starts = histories.selectExpr("*", "posexplode(steps) AS (place, step)")

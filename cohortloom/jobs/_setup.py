@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.sql import one_of
 from cohortloom.plans.population import Population
@@ -39,7 +41,14 @@ def open_study(spark: SparkSession, data_dir: str, output_dir: str | None, desig
 def open_stored_study(
     spark: SparkSession, data_dir: str, output_dir: str | None, design: StudyDesign, keep_intermediates: bool = False
 ) -> StoredStudy:
-    """In a scratch folder, nobody can look at the intermediate events later, so by default they aren't stored."""
-    keep_intermediates = keep_intermediates or bool(output_dir)
-    settings = StudySettings(data_dir, output_folder(spark, output_dir), design, keep_intermediates=keep_intermediates)
-    return StoredStudy(spark, settings)
+    """The staged study.
+
+    Unless asked for, intermediate events are neither stored in a scratch folder, where nobody can look
+    at them later, nor added to a study that was built without them.
+    """
+    settings = StudySettings(data_dir, output_folder(spark, output_dir), design)
+    study = StoredStudy(spark, settings)
+    does_without = not output_dir or (study.shards.exists() and not study.sorted_events.exists())
+    if does_without and not keep_intermediates:
+        return StoredStudy(spark, replace(settings, keep_intermediates=False), study.population)
+    return study

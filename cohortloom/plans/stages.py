@@ -45,6 +45,16 @@ STAGE_GROUPS = {
 }
 INTERMEDIATE_STAGES = ("3a", "3b")
 
+# The first stage that each of these settings affects. Any other setting affects all stages.
+_AFFECTS_FROM = {
+    "trust_hospital_unknown": "2",
+    "lookback_years": "3a",
+    "control_lag_years": "3a",
+    "shard_size": "3c",
+    "outlier_deviations": "5",
+    "bounds_from_training": "5",
+}
+
 
 class Stage(NamedTuple):
     """`action` writes `output`, with the note that it is given, from earlier outputs and named input tables."""
@@ -97,16 +107,12 @@ class StoredStudy:
     def run(self, *stages: str, resume: bool = False) -> dict[str, bool]:
         """Run stages or `STAGE_GROUPS` in the order given, by default all; tell which were reused.
 
-        With `resume`, a stage is skipped if it has finished with this design and its inputs haven't
+        With `resume`, a stage is skipped if it has finished and neither its settings nor its inputs have
         changed since. A stage whose earlier stage has never finished raises `MissingOutputError`.
         """
         reused = {}
         for name in self._expand(stages or ("all",)):
-            stage = self._stages[name]
-            note = {
-                "design": {setting: str(value) for setting, value in asdict(self.settings.design).items()},
-                "inputs": dict(map(self._state_of, stage.inputs)),
-            }
+            stage, note = self._stages[name], self._note(name)
             reused[name] = resume and stage.output.exists() and stage.output.note() == note
             logger.info("stage %s: %s", name, "reusing its output" if reused[name] else "running")
             if not reused[name]:
@@ -201,10 +207,16 @@ class StoredStudy:
                 names.insert(0, name)
         return names
 
-    def _state_of(self, source: StoredTable | str) -> tuple[str, object]:
-        if isinstance(source, str):
-            return self.tables.path(source), self.tables.fingerprint(source)
-        return source.path.rpartition("/")[2], version_number(source.current())
+    def _note(self, name: str) -> dict:
+        """All that a stage's output depends on: settings, versions of earlier outputs and input files."""
+        design = asdict(self.settings.design)
+        note = {setting: str(value) for setting, value in design.items() if _AFFECTS_FROM.get(setting, "1") <= name}
+        for source in self._stages[name].inputs:
+            if isinstance(source, str):
+                note[self.tables.path(source)] = self.tables.fingerprint(source)
+            else:
+                note[source.path.rpartition("/")[2]] = version_number(source.current())
+        return note
 
     def _expand(self, names: tuple[str, ...]) -> list[str]:
         stages = [stage for name in names for stage in STAGE_GROUPS.get(name, [name])]
@@ -216,11 +228,13 @@ class StoredStudy:
         return [stage for stage in stages if stage in names or stage not in INTERMEDIATE_STAGES]
 
     def _define_cohort(self, note: dict) -> None:
-        design = self.settings.design
+        design, logged = self.settings.design, self.log.versions()
         # A fresh plan sees the log as it is now. The cohort only counts as finished once its members are logged.
         members = Study(self.population, design, self.log).cohort
         with self.cohort.new_version(note) as folder:
             self.cohort.write_files(members, folder)
+            if self.log.versions() != logged:
+                raise RuntimeError("another study was logged while this cohort was drawn; run stage 1 again")
             self.log.merge(design.cancer_type, self.cohort.read_files(folder), self.tables.or_empty("subject_log"))
 
     def _build_subjects(self, note: dict) -> None:
@@ -256,4 +270,4 @@ class StoredStudy:
         if "cleaning_rules" not in self.tables:
             logger.warning("no rules at %s: no cleaned shards are written", self.tables.path("cleaning_rules"))
             return
-        self.cleaned_shards.write(self.plan.clean(with_code_parts(self.shards.read())), note)
+        self.cleaned_shards.write(self.plan.clean(with_code_parts(self.shards.read()), self.subjects.read()), note)

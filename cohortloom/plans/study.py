@@ -69,6 +69,11 @@ class Study:
         cases = self.indexed(self.people.where("is_case = 1"))
         return self.windows_of(union_all(cases, self.pairs.selectExpr("control_id AS subject_id", "0 AS is_case")))
 
+    @cached_property
+    def splits(self) -> DataFrame:
+        """Every member with `is_case` and their `split`."""
+        return splits.stratified_split(self.windows.select("subject_id", "is_case"), seed=self.design.seed)
+
     @cached_property
     def size(self) -> Row:
         """The cohort's `n_cases` and `n_controls`."""
@@ -123,7 +128,8 @@ class Study:
             subjects.listed_details(case_list),
             subjects.ethnicity_evidence(self.population.events, lookups),
         )
-        return schemas.conform(subjects.with_region(subjects.resolve_ethnicity(facts), lookups), schemas.SUBJECTS)
+        resolved = subjects.resolve_ethnicity(facts, self.design.trust_hospital_unknown)
+        return schemas.conform(subjects.with_region(resolved, lookups), schemas.SUBJECTS)
 
     def windows_of(self, members: DataFrame, events: DataFrame | None = None) -> DataFrame:
         events = self.population.events if events is None else events
@@ -159,7 +165,11 @@ class Study:
     def shards_of(self, members: DataFrame) -> DataFrame:
         return splits.assign_shards(members.select("subject_id", "split"), self.design.shard_size).drop("split")
 
-    def clean(self, events: DataFrame) -> DataFrame:
+    def clean(self, events: DataFrame, members: DataFrame | None = None) -> DataFrame:
         """Clean timelines by their own outlier bounds. They are read twice, so pass a stored table."""
-        bounds = cleaning.outlier_bounds(cleaning.measurement_counts(events), self.design.outlier_deviations)
+        sample = events
+        if self.design.bounds_from_training:
+            training = (self.splits if members is None else members).where("split = 'train'")
+            sample = attach(events, training.select("subject_id"), "subject_id", "left_semi")
+        bounds = cleaning.outlier_bounds(cleaning.measurement_counts(sample), self.design.outlier_deviations)
         return cleaning.clean_timelines(events, self.tables["cleaning_rules"], materialize(bounds, "bounds"))

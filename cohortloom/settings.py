@@ -16,6 +16,9 @@ class StudyDesign:
 
     In `predefined` mode the cases come from a supplied list. In `discovery` mode they are the
     patients whom the registry diagnoses with `cancer_type` on or after `start_date`.
+
+    With `trust_hospital_unknown`, a hospital's `Unknown` ethnicity stands even against an observation.
+    With `bounds_from_training`, the held-out splits have no say in the outlier bounds.
     """
 
     cancer_type: str = "pancreas"
@@ -27,7 +30,9 @@ class StudyDesign:
     lookback_years: int = 5
     control_lag_years: int = 1
     shard_size: int = 1000
+    trust_hospital_unknown: bool = False
     outlier_deviations: float = 3.0
+    bounds_from_training: bool = False
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w[\w -]*", self.cancer_type):

@@ -13,6 +13,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +47,10 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.files = FileSystem(spark, path)
+
+    @cached_property
+    def files(self) -> FileSystem:
+        return FileSystem(self.spark, self.path)
 
     def versions(self) -> list[str]:
         """The folders of the finished versions, oldest first."""

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortloom.jobs.events import trajectory_audit
-from cohortloom.operators.codelists import read_vocabulary
+from cohortloom.operators.codelists import read_vocabulary, with_code_parts
 from cohortloom.plans.refresh import RefreshableEvents
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.plans.subject_log import SubjectLog
@@ -133,11 +133,15 @@ def test_a_stopped_study_resumes_at_the_unfinished_stage(spark, stored_study, tm
     assert study.run("2", "3a", "3b", resume=True) == {"2": True, "3a": True, "3b": False}
 
 
-def test_resuming_redoes_only_what_a_changed_table_affects(spark, study_copy):
+def test_resuming_redoes_only_what_a_changed_setting_or_table_affects(spark, study_copy):
     study = study_copy()
     study.run(resume=True)
+    stricter = replace(study.settings, design=replace(study.settings.design, outlier_deviations=2.0))
+    reused = StoredStudy(spark, stricter).run(resume=True)
+    assert [stage for stage in reused if not reused[stage]] == ["5"]
+
     write_rows(Path(study.tables.path("cleaning_rules")), schemas.INPUTS["cleaning_rules"], [])
-    reused = StoredStudy(spark, study.settings).run(resume=True)
+    reused = StoredStudy(spark, stricter).run(resume=True)
     assert [stage for stage in reused if not reused[stage]] == ["5"]
     assert study.cleaned_shards.read().where("code LIKE 'LAB//%' AND numeric_value IS NOT NULL").isEmpty()
 
@@ -204,6 +208,24 @@ def test_a_later_study_and_its_analyses_avoid_the_logged_patients(spark, study_c
     assert rows_of(audit, "subject_id") == members != []
 
 
+def test_a_cohort_drawn_while_another_study_was_logged_is_refused(study_copy, table):
+    study = study_copy(cancer_type="liver")
+    rivals, nobody = table("subject_id bigint", (9,)), table("subject_id bigint")
+    study.cohort.write_files = lambda *_: study.log.merge("lung", rivals, inherited=nobody)
+    with pytest.raises(RuntimeError, match="another study"):
+        study.run("1")
+    assert not study.cohort.exists() and study.log.read().where("study = 'liver'").isEmpty()
+
+
+def test_outlier_bounds_can_come_from_the_training_split_alone(study_copy, stored_study):
+    study = study_copy(bounds_from_training=True)
+    study.run("5")
+    training, columns = "split_dir = 'train'", ("subject_id", "time", "code", "numeric_value")
+    by_itself = rows_of(stored_study.plan.clean(with_code_parts(study.shards.read().where(training))), *columns)
+    assert rows_of(study.cleaned_shards.read().where(training), *columns) == by_itself
+    assert rows_of(stored_study.cleaned_shards.read().where(training), *columns) != by_itself
+
+
 def test_deliveries_merged_in_any_order_give_the_extracted_events(spark, stored_study, tmp_path):
     observations = stored_study.tables["observations"].selectExpr("*", "coalesce(year(enterdate), 0) AS entered")
     events = RefreshableEvents(spark, str(tmp_path), stored_study.subjects.read(), StudyDesign())
