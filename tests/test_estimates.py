@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import inspect
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -10,8 +11,9 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from cohortloom.__main__ import available_jobs
 from cohortloom.analysis.sketches import estimate_patients
-from cohortloom.jobs import codes, epidemiology, labs, models, sql
+from cohortloom.jobs import sql
 from cohortloom.models import logistic, risk
 from cohortloom.operators.codelists import with_code_parts
 from tests import brute_force
@@ -21,6 +23,34 @@ TIMELINES = "subject_id bigint, time date, code string, numeric_value double"
 SUBJECTS = "subject_id bigint, split string, is_case int, gender int"
 
 
+def of_job(name: str):
+    """Name the job whose rows a test gets as `result`."""
+    return pytest.mark.parametrize("name", [name])
+
+
+@pytest.fixture(scope="module")
+def output_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("estimates")
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, sample_dir, output_dir, start_all):
+    jobs = available_jobs()
+
+    def run(name):
+        # Only the largest sample has enough held-out cases to judge a risk model by.
+        tables = str(sample_dir / "sf0.1") if name.endswith("_model") else data_dir
+        stores = "output_dir" in inspect.signature(jobs[name]).parameters
+        return jobs[name](spark, tables, **({"output_dir": str(output_dir)} if stores else {})).toArrow()
+
+    return start_all(run)
+
+
+@pytest.fixture
+def result(results, name):
+    return results[name].result()
+
+
 @pytest.fixture
 def ask(database):
     return lambda query: database.sql(sql.with_dependencies(query)).fetchall()
@@ -31,11 +61,12 @@ def auc(scores: list[tuple[int, float]]) -> float:
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
-def test_estimated_deciles_are_recorded_values_near_their_rank(spark, data_dir, ask):
+@of_job("approx_measurement_deciles")
+def test_estimated_deciles_are_recorded_values_near_their_rank(result, ask):
     exact = ask("""SELECT replace(term, '/', ''), numunitid, list_sort(list(numeric_value)) FROM map_observation_codes
         WHERE numeric_value IS NOT NULL AND numunitid IS NOT NULL GROUP BY ALL""")
     values = {row[:2]: row[2] for row in exact}
-    found = rows_of(labs.approx_measurement_deciles(spark, data_dir))
+    found = rows_of(result)
     assert len(found) == 9 * len(values)
     for identifier, unit, decile, n, estimate in found:
         group = values[identifier, unit]
@@ -44,26 +75,29 @@ def test_estimated_deciles_are_recorded_values_near_their_rank(spark, data_dir,
         assert first - 0.002 * n - 1 <= n * decile / 10 <= last + 0.002 * n + 1
 
 
-def test_stored_sketches_estimate_any_span_of_years(spark, data_dir, ask, tmp_path):
+@of_job("approx_patients_per_term")
+def test_stored_sketches_estimate_any_span_of_years(spark, result, ask, output_dir):
     counts = "count(*), count(DISTINCT subject_id) FROM map_observation_codes"
-    found = rows_of(epidemiology.approx_patients_per_term(spark, data_dir, str(tmp_path)))
+    found = rows_of(result)
     exact = sorted(ask(f"""SELECT term, coalesce(year(time)::VARCHAR, 'all'), {counts}
         WHERE time IS NOT NULL GROUP BY term, ROLLUP (year(time))"""))
-    found += rows_of(estimate_patients(spark.read.parquet(str(tmp_path / "patient_sketches/v000001")), 2010, 2014))
+    found += rows_of(estimate_patients(spark.read.parquet(str(output_dir / "patient_sketches/v000001")), 2010, 2014))
     exact += sorted(ask(f"SELECT term, {counts} WHERE year(time) BETWEEN 2010 AND 2014 GROUP BY term"))
     for (*group, estimate), (*same_group, patients) in zip(found, exact, strict=True):
         assert group == same_group and abs(estimate - patients) <= max(2, 0.03 * patients)
 
 
-def test_frequent_codes_are_all_found(spark, data_dir, ask):
+@of_job("approx_frequent_codes")
+def test_frequent_codes_are_all_found(result, ask):
     exact = dict(ask("SELECT medcodeid, count(*) FROM observations WHERE medcodeid IS NOT NULL GROUP BY 1"))
-    total, found = sum(exact.values()), rows_of(codes.approx_frequent_codes(spark, data_dir))
+    total, found = sum(exact.values()), rows_of(result)
     assert {row[0] for row in found} >= {code for code, count in exact.items() if count > 0.002 * total}
     for code, estimate, total_rows in found:
         assert total_rows == total and abs(estimate - exact[code]) <= 0.001 * total <= exact[code]
 
 
-def test_synonym_groups_follow_chains_of_any_length(spark, data_dir, ask):
+@of_job("code_synonym_groups")
+def test_synonym_groups_follow_chains_of_any_length(result, ask):
     rows = ask(
         "SELECT medcodeid, cleansedreadcode, snomedctconceptid FROM medical_dictionary WHERE medcodeid IS NOT NULL"
     )
@@ -79,11 +113,12 @@ def test_synonym_groups_follow_chains_of_any_length(spark, data_dir, ask):
         for root, group in groups.items()
     }
     expected = [(code, root, *totals[root]) for root, group in groups.items() for code in group]
-    assert rows_of(codes.code_synonym_groups(spark, data_dir)) == sorted(expected)
+    assert rows_of(result) == sorted(expected)
 
 
-def test_matched_effects_maximise_the_penalised_likelihood(spark, data_dir, ask):
-    found = rows_of(models.matched_term_effects(spark, data_dir))
+@of_job("matched_term_effects")
+def test_matched_effects_maximise_the_penalised_likelihood(result, ask):
+    found = rows_of(result)
     common = ask("""SELECT term, exposed_cases FROM term_odds_ratios
         WHERE exposed_cases * 20 >= (SELECT count(*) FROM select_predefined_cases)""")
     assert [row[:2] for row in found] == sorted(common) != []
@@ -99,10 +134,11 @@ def test_matched_effects_maximise_the_penalised_likelihood(spark, data_dir, ask)
     assert np.abs(gradient).max() < 1e-7
 
 
-def test_inferred_units_halve_the_errors_of_the_commonest_unit(spark, data_dir, ask):
+@of_job("infer_missing_units")
+def test_inferred_units_halve_the_errors_of_the_commonest_unit(result, ask):
     rows = ask("""SELECT term, numeric_value, numunitid, md5('42:' || subject_id) < '3' FROM map_observation_codes
         WHERE kind = 'LAB' AND numeric_value IS NOT NULL""")
-    found = {row[:2]: row[2:] for row in rows_of(models.infer_missing_units(spark, data_dir))}
+    found = {row[:2]: row[2:] for row in rows_of(result)}
     unitless = Counter(row[:2] for row in rows if row[2] is None)
     assert {key: row[0] for key, row in found.items()} == {row[:2]: unitless[row[:2]] for row in rows}
 
@@ -114,8 +150,9 @@ def test_inferred_units_halve_the_errors_of_the_commonest_unit(spark, data_dir,
     assert len(tested) > 1000 and errors <= sum(commonest[term] != unit for term, _, unit in tested) / 2
 
 
-def test_suggested_terms_are_mostly_right_for_held_out_codes(spark, data_dir, ask):
-    found = rows_of(models.suggest_codelist_terms(spark, data_dir))
+@of_job("suggest_codelist_terms")
+def test_suggested_terms_are_mostly_right_for_held_out_codes(result, ask):
+    found = rows_of(result)
     expected = ask("""SELECT DISTINCT medcodeid, listed.term, md5('42:' || medcodeid) < '3'
         FROM medical_dictionary known LEFT JOIN expand_codelists listed ON tier = 1 AND code = medcodeid
         WHERE medcodeid IS NOT NULL AND known.term IS NOT NULL""")
@@ -126,11 +163,10 @@ def test_suggested_terms_are_mostly_right_for_held_out_codes(spark, data_dir, as
     assert len(hits) > 200 and np.mean(hits) >= 0.6
 
 
-def test_phenotype_clusters_are_compact_and_settled(spark, data_dir, ask, tmp_path):
+@of_job("patient_phenotype_clusters")
+def test_phenotype_clusters_are_compact_and_settled(spark, result, ask, output_dir):
     histories = dict(ask("SELECT subject_id, list(term) FROM patient_conditions GROUP BY 1"))
-    patients, n_terms, clusters, distances = zip(
-        *rows_of(models.patient_phenotype_clusters(spark, data_dir, str(tmp_path)))
-    )
+    patients, n_terms, clusters, distances = zip(*rows_of(result))
     assert list(patients) == sorted(histories) and set(clusters) == set(range(8))
     terms = sorted({term for history in histories.values() for term in history})
     vectors = np.array([[term in histories[patient] for term in terms] for patient in patients], dtype=float)
@@ -141,23 +177,25 @@ def test_phenotype_clusters_are_compact_and_settled(spark, data_dir, ask, tmp_pa
     assert distances == pytest.approx(to_means[range(len(patients)), clusters])
     assert np.mean(np.array(distances) <= to_means.min(axis=1) + 1e-9) >= 0.95
     assert sum(distances) <= 0.92 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
-    stored = spark.read.parquet(str(tmp_path / "phenotype_means/v000001"))
+    stored = spark.read.parquet(str(output_dir / "phenotype_means/v000001"))
     assert dict(rows_of(stored, "cluster", "size")) == Counter(clusters)
 
 
-def test_the_risk_model_tells_held_out_cases_from_controls(spark, sample_dir, tmp_path):
-    scored = rows_of(models.cancer_risk_model(spark, str(sample_dir / "sf0.1"), str(tmp_path)))
+@of_job("cancer_risk_model")
+def test_the_risk_model_tells_held_out_cases_from_controls(result, output_dir):
+    scored = rows_of(result)
     assert len({row[0] for row in scored}) == len(scored) and all(0 <= row[3] <= 1 for row in scored)
     held_out = auc([row[2:] for row in scored if row[1] == "test"])
     assert held_out >= 0.7
     reported = {
-        row["split"]: float(row["auc"]) for row in read_report(tmp_path / "pancreas_study/risk_model_quality/v000001")
+        row["split"]: float(row["auc"]) for row in read_report(output_dir / "pancreas_study/risk_model_quality/v000001")
     }
     assert reported["test"] == pytest.approx(held_out) and "val" in reported
 
 
-def test_risk_curves_rise_towards_diagnosis(spark, sample_dir):
-    curves = models.timeline_sequence_model(spark, str(sample_dir / "sf0.1")).toPandas()
+@of_job("timeline_sequence_model")
+def test_risk_curves_rise_towards_diagnosis(result):
+    curves = result.to_pandas()
     assert set(curves.groupby("subject_id").size()) == {risk.RiskCurves.LANDMARKS}
     level = curves.groupby(["is_case", "days_before_last_event"]).risk.mean()
     assert level[1].iloc[0] > 2 * level[1].iloc[-1] and level[1].iloc[0] > 1.5 * level[0].iloc[0]
