@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortloom.functions.sql import named
 from cohortloom.operators.joins import attach
 from cohortloom.sources import observation_files, schemas
+from cohortloom.sources.lines import FILE_NAME
 from cohortloom.sources.scratch import materialize
 from cohortloom.streaming.runner import StreamJob
 from cohortloom.streaming.tables import AppendTable
@@ -18,7 +19,7 @@ from cohortloom.streaming.tables import AppendTable
 
 def watch_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files that are moved into a folder, as a stream of `file_name, text_content`."""
-    return spark.readStream.text(path, wholetext=True).selectExpr("_metadata.file_name", "value AS text_content")
+    return spark.readStream.text(path, wholetext=True).selectExpr(FILE_NAME, "value AS text_content")
 
 
 @dataclass

@@ -119,6 +119,13 @@ def test_rule_sheets_are_typed_and_ragged_records_quarantined(spark, data_dir, d
     assert len(read_report(tmp_path / "ragged_rule_records/v000001")) == n_records - len(revised_rules) > 0
 
 
+def test_rule_sheets_load_from_a_folder_under_their_plain_names(spark, data_dir, database, revised_rules, tmp_path):
+    (folder := tmp_path / "sheets").mkdir()
+    for name, text in delivered(database, "rules"):
+        (folder / name).write_bytes((text or "").encode())
+    assert rows_of(deliveries.load_rule_sheets(spark, data_dir, folder=str(folder))) == in_order(revised_rules)
+
+
 def test_the_latest_revision_of_a_rule_wins(spark, data_dir, database, table, revised_rules, tmp_path):
     given = database.sql("SELECT * EXCLUDE (row_no) FROM cleaning_rules ORDER BY row_no DESC").fetchall()
     old = {row[:3]: row[3:] for row in given if None not in row[:3]}
