@@ -20,6 +20,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, as any machine can find it."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         found = self._hadoop.globStatus(self._path(pattern)) or []
         return sorted(found[index].getPath().toString() for index in range(len(found)))
