@@ -11,6 +11,7 @@ from cohortloom.functions.numbers import within_float_range
 from cohortloom.functions.sql import named
 from cohortloom.operators.joins import attach, is_small, narrow_to
 from cohortloom.operators.ranking import union_all
+from cohortloom.sources.scratch import stored
 
 IN_WINDOW = "(time >= window_start AND time <= window_end)"
 
@@ -76,6 +77,7 @@ def trajectory_bounds(
 
 def cohort_events(events: DataFrame, subjects: DataFrame) -> DataFrame:
     """The events of the given subjects, each with its subject's columns."""
+    subjects = stored(subjects, "subjects")
     if is_small(subjects):
         return events.join(F.broadcast(subjects), "subject_id")
     return attach(narrow_to(events, subjects), subjects, "subject_id")

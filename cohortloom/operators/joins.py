@@ -6,61 +6,83 @@ partitions of hot keys (see `cohortloom.session.RUNTIME_DEFAULTS`).
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cohortloom.functions.sql import named
-from cohortloom.sources.filesystem import FileSystem
-from cohortloom.sources.scratch import materialize
+from cohortloom.sources.scratch import stored
 
 BROADCAST_LIMIT_SETTING = "spark.cohortloom.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 << 20
-_MAX_FILES_MEASURED = 256
-_FILTER_WORDS = 1 << 21
+DEFAULT_BROADCAST_LIMIT = 64 << 20
+
+# What a value takes in one of Spark's rows besides its content, and what a row takes in a hash table.
+_SLOT_BYTES = 8
+_ROW_BYTES = 24
+_MAX_FILTER_WORDS = 1 << 22
+# With this many subjects to a word, a Bloom filter lets two in five other patients through.
+_USELESS_FILTER_LOAD = 32
+
+_measured: WeakKeyDictionary[DataFrame, dict[int, bool]] = WeakKeyDictionary()
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether all the files that `table` is computed from fit within the broadcast limit.
+    """Whether the table's own rows, decoded, fit within the broadcast limit.
 
-    That bounds any table that is no larger than its inputs, such as a filtered or grouped one.
-    A table that comes from no files has no known size and doesn't count as small.
+    No more rows are counted than could fit, however many there are.
     """
-    spark = table.sparkSession
-    remaining = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    files = table.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_MEASURED:
-        return False
-    for file in files:
-        remaining -= FileSystem(spark, file).size(file)
-        if remaining < 0:
-            return False
-    return True
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    verdicts = _measured.setdefault(table, {})
+    if limit not in verdicts:
+        values = " + ".join(_decoded_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+        most_rows = limit // (_ROW_BYTES + _SLOT_BYTES * len(table.schema))
+        sizes = table.selectExpr(f"{_ROW_BYTES}L + {values} AS size").limit(most_rows + 1)
+        verdicts[limit] = (sizes.selectExpr("sum(size)").collect()[0][0] or 0) <= limit
+    return verdicts[limit]
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join many rows, of which one key may hold a large share, to a lookup with few rows per key.
 
-    A lookup that isn't known to be small is stored first. That measures it, and it may turn out small
-    after all. It also makes both sides plain shuffles, without which hot keys are not split.
+    The lookup is stored first, so that it is computed only once though it is both measured and joined.
+    That also makes both sides plain shuffles, without which hot keys are not split.
     """
-    small = is_small(lookup)
-    if not small:
-        lookup = materialize(lookup, "lookup")
-        small = is_small(lookup)
-    return rows.join(F.broadcast(lookup) if small else lookup, on, how)
+    lookup = stored(lookup, "lookup")
+    return rows.join(F.broadcast(lookup) if is_small(lookup) else lookup, on, how)
 
 
 def narrow_to(events: DataFrame, subjects: DataFrame) -> DataFrame:
     """Drop other patients' events ahead of a shuffle. Some may stay, so an exact step must follow.
 
-    Too many subjects to broadcast are summed up in a Bloom filter of fixed size, with two bits in one
-    word for each. With ten million subjects it lets about one other patient in forty through.
+    Too many subjects to broadcast are summed up in a Bloom filter with two bits in one word for each. It
+    is sized from their number, up to 32 MB of bits, which let one other patient in sixty through for
+    16 million subjects. Where a filter would no longer pay, nothing is dropped.
     """
-    ids = subjects.select("subject_id")
+    ids = stored(subjects.select("subject_id"), "subjects")
     if is_small(ids):
         return events.join(F.broadcast(ids), "subject_id", "left_semi")
+    n_subjects = ids.count()
+    n_words = min(4 * n_subjects, _MAX_FILTER_WORDS)
+    if n_subjects > _USELESS_FILTER_LOAD * n_words:
+        return events
     hashed = "xxhash64(subject_id)"
-    word = f"pmod({hashed} >> 12, {_FILTER_WORDS})"
+    word = f"pmod({hashed} >> 12, {n_words})"
     bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
     words = ids.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
     return events.join(F.broadcast(words), F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}"), "left_semi")
+
+
+def _decoded_bytes(value: str, kind: DataType) -> str:
+    content = "0"
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(["0L", *(_decoded_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (so_far, item) -> so_far + {_decoded_bytes('item', kind.elementType)})"
+    elif isinstance(kind, MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        content = " + ".join(_decoded_bytes(f"{side}({value})", ArrayType(item)) for side, item in sides.items())
+    return f"{_SLOT_BYTES} + coalesce({content}, 0)"

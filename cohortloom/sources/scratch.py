@@ -2,44 +2,69 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources.filesystem import FileSystem
 
+# A line of a plan that only reads files, or only computes columns.
+_SCAN_STEP = re.compile(r"[ +-]*(Project|Relation) ")
+
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortloom-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, which lasts as long as the application."""
-    shared = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = FileSystem(spark, shared).application_folder(shared)
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder, which lasts as long as the `scratch_scope`, or else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once, into a scratch table.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block when it ends, as after a stream's batch."""
+    parent = _application_folder(spark)
+    with FileSystem(spark, parent).working_folder(parent) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
-    Unlike a cache, the table outlives lost executors and cuts the lineage. It also has a
-    measured size, by which later joins decide whether to broadcast it.
-    """
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once, into a scratch table. Unlike a cache, it outlives lost executors and cuts the lineage."""
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """`rows` in a form that is cheap to read again: as they are if they come straight from files, else materialized."""
+    steps = rows._jdf.queryExecution().analyzed().treeString().splitlines()
+    return rows if all(map(_SCAN_STEP.match, steps)) else materialize(rows, purpose)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = FileSystem(spark, shared).application_folder(shared)
+    return _application_folders[key]

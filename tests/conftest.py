@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -14,7 +15,7 @@ from cohortloom.session import build_session
 from cohortloom.settings import StudyDesign, StudySettings
 from cohortloom.sources.tables import small_table
 from tests.awkward import copy_with_awkward_rows
-from tests.helpers import open_database
+from tests.helpers import open_database, plans_since
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     """The folder that holds the sample tables at their several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -99,3 +102,10 @@ def configured(spark):
                     spark.conf.set(key, value)
 
     return change
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """Fetch the physical plans of all queries that have run since the test began, writes included."""
+    began = time.time()
+    return lambda: plans_since(spark, began)

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources import schemas
 
@@ -83,6 +83,16 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+def plans_since(spark: SparkSession, began: float) -> list[str]:
+    """The physical plans that the session remembers of the queries started since a time."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions, plans = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator(), []
+    while executions.hasNext() and (execution := executions.next()).submissionTime() >= began * 1000:
+        plans.append(execution.physicalPlanDescription())
+    assert plans
+    return plans
+
+
 def assert_scalable_plan(table: DataFrame) -> None:
     plan = plan_of(table)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):

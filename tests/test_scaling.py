@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from types import SimpleNamespace
 
 import pytest
@@ -18,11 +17,14 @@ from tests.helpers import assert_same_table, local, plan_of
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def test_only_measured_tables_are_broadcast(spark, study, configured):
-    assert is_small(study.windows) and is_small(study.population.code_map)
-    assert not is_small(spark.range(10**12))
-    with configured({BROADCAST_LIMIT_SETTING: "100"}):
-        assert not is_small(study.windows)
+def test_a_table_is_small_by_its_own_decoded_rows(spark, configured):
+    three = materialize(spark.range(3), "three")
+    assert not is_small(three.union(spark.range(10**12)))
+    assert not is_small(three.selectExpr("explode(sequence(1, 10000))").selectExpr("explode(sequence(1, 10000))"))
+    assert is_small(materialize(spark.range(0, 300, 1, 300), "scattered"))
+    with configured({BROADCAST_LIMIT_SETTING: "100000"}):
+        assert is_small(three.selectExpr("struct(map(id, array('x')))"))
+        assert not is_small(materialize(three.selectExpr("struct(map(id, array(repeat('x', 40000)))) AS wide"), "wide"))
 
 
 def test_extraction_shuffles_no_events_and_parses_each_date_once(study):
@@ -32,9 +34,8 @@ def test_extraction_shuffles_no_events_and_parses_each_date_once(study):
     assert "ReadSchema: struct<e_patid:bigint,obsdate:string>" in plan
 
 
-def test_mapping_and_conversion_shuffle_only_the_lookups(study):
-    keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(study.population.lab_results))
-    assert sorted(keys) == ["identifier", "medcodeid"]
+def test_mapping_and_conversion_shuffle_no_events(study):
+    assert "Exchange hashpartitioning" not in plan_of(study.population.lab_results)
 
 
 def test_hot_patients_and_codes_are_split_when_nothing_is_broadcast(spark, study, configured):
@@ -58,9 +59,10 @@ def test_hot_patients_and_codes_are_split_when_nothing_is_broadcast(spark, study
             assert "skew=true" in plan_of(totals)
 
 
-def test_a_cohort_too_large_to_broadcast_still_keeps_strangers_out_of_the_shuffle(spark):
+def test_a_cohort_too_large_to_broadcast_still_keeps_strangers_out_of_the_shuffle(spark, configured):
     everyone = spark.range(-500_000, 500_000).toDF("subject_id")
-    narrowed = narrow_to(everyone, everyone.where("subject_id % 5 = 0"))
+    with configured({BROADCAST_LIMIT_SETTING: "0"}):
+        narrowed = narrow_to(everyone, everyone.where("subject_id % 5 = 0"))
     members, strangers = narrowed.selectExpr("count_if(subject_id % 5 = 0)", "count_if(subject_id % 5 != 0)").first()
     assert members == 200_000 and strangers < 1000
 
