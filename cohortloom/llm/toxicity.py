@@ -113,14 +113,15 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     bound: SampleBound = SampleBound(20_000, 64 << 20),
-    prior_count: float = 1.0,
-    word_cost: float = 1.0,
+    prior_count: float = 0.1,
+    word_cost: float = 2.5,
 ) -> ToxicityModel:
     """Learn from a sample of the documents that `labels` marks as `toxic` (1) or not (0), within `bound` for each.
 
     The Dirichlet prior adds `prior_count` to every token in the smaller class, and proportionally more in
-    the larger. A word lengthens a passage only if its log-odds exceed `word_cost`. The model's size is
-    bounded by the sample's. Other labels, nulls among them, teach nothing.
+    the larger. A word lengthens a passage only if its log-odds exceed `word_cost`, which by default takes
+    two toxic texts at least. The model's size is bounded by the sample's. Other labels, nulls among them,
+    teach nothing.
     """
     sample = training_sample(documents, labels.where("toxic IN (0, 1)").selectExpr("doc_id", "int(toxic) label"), bound)
     counted = sample.mapInArrow(_count_tokens, "token long, clean long, toxic long")
@@ -169,7 +170,7 @@ def _verdict(model: ToxicityModel, significance: float) -> Column:
 
 
 def _evidence(owners: np.ndarray, surprise: np.ndarray, n_texts: int) -> np.ndarray:
-    return np.log1p(np.bincount(owners, surprise, n_texts))
+    return np.sqrt(np.bincount(owners, surprise, n_texts))
 
 
 def _passages(texts: pa.Array, words: Words, segments: np.ndarray, p_values: np.ndarray) -> pa.Array:
@@ -226,7 +227,8 @@ def _calibrate(lexicon: Lexicon, sample: DataFrame) -> tuple[ExtremeValueLaw, Si
     labels, weights, n_words = (scanned[name].to_numpy() for name in ("label", "weight", "n_words"))
     scores = pc.list_flatten(scanned["scores"]).to_numpy()
     owners = np.repeat(np.arange(len(scanned)), pc.list_value_length(scanned["scores"]).to_numpy())
-    by_chance = np.append(scores[labels[owners] == 0], lexicon.word_cost)
+    # One made-up segment stands for the theory, by which log-odds scores have a decay of 1.
+    by_chance = np.append(scores[labels[owners] == 0], 1.0)
     law = ExtremeValueLaw(len(by_chance) / (n_words[labels == 0].sum() + 1), 1 / by_chance.mean())
     evidence = _evidence(owners, law.surprise(scores, n_words[owners]), len(scanned))
     return law, fit_sigmoid(evidence, labels, weights)
