@@ -73,6 +73,12 @@ def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
     for batch in batches:
         for part in _slices(batch["text"], max_bytes):
             yield batch[part]
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow's allocator keeps for reuse; NumPy has its own, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
 
 
 def _slices(texts: pa.Array, max_bytes: int) -> list[slice]:

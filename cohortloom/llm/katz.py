@@ -34,6 +34,7 @@ from cohortloom.llm.ngram_shards import CONTEXTS, KEY_FLAG, NGRAMS, TOKENS, Disc
 from cohortloom.llm.parcels import delivered, send
 from cohortloom.session import releasing_shuffles
 from cohortloom.sources.filesystem import FileSystem
+from cohortloom.sources.scratch import materialize
 
 _NGRAMS_SCHEMA = "shard long, tokens long, spectrum array<long>, parcel binary, n long"
 _SHARDS_PER_FILE = 16
@@ -134,7 +135,8 @@ class KatzModel:
         score_tokens = partial(shards.score_tokens, self.layout, self.discounts, self.word_total, destinations)
         scored = send(delivered(self._tokens_and_tables(texts, growth)), score_tokens, TOKENS, destinations)
         schema = "doc_id long, key long, tokens long, waiting long, log_counts double, score double"
-        sums = self.with_word_counts(delivered(scored).mapInArrow(shards.document_sums, schema), ["doc_id"])
+        with releasing_shuffles(self.spark):
+            sums = materialize(delivered(scored).mapInArrow(shards.document_sums, schema), "sums")
 
         known = f"{self.word_discounts.kept_sql('count')} / {self.word_total}"
         base_total = self.summary.tokens + self.summary.words + 1
@@ -144,7 +146,7 @@ class KatzModel:
             base_score=f"sum(log_counts + tokens * (log10(coalesce(count, 0) + 1) - log10({base_total})))",
             score=f"sum(score + waiting * log10(coalesce({known}, {self.unknown_probability!r}D)))",
         )
-        return sums.groupBy("doc_id").agg(*totals)
+        return self.with_word_counts(sums, ["doc_id"]).groupBy("doc_id").agg(*totals)
 
     @cached_property
     def vocabulary(self) -> DataFrame:

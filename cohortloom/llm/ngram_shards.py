@@ -16,7 +16,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortloom.llm.batches import AT_WHITE_SPACE, find_words, hash_words, mix, places, sliced, with_history
+from cohortloom.llm.batches import (
+    AT_WHITE_SPACE,
+    find_words,
+    hash_words,
+    mix,
+    places,
+    release_memory,
+    sliced,
+    with_history,
+)
 from cohortloom.llm.parcels import Batches, opened, pack, unpack
 from cohortloom.session import ship_with_tasks
 
@@ -140,8 +149,8 @@ def merge_counts(layout: Layout, max_discounted: int, batches: Batches) -> Batch
     """A row for each shard and order, whose parcel holds n-grams, their counts and those of their shorter forms."""
     for shard, deliveries in groupby(opened(batches), key=itemgetter(0)):
         counted = np.zeros((layout.order + 1, 0), np.int64)
-        for _, _, records in deliveries:
-            counted = _add_up(np.hstack([counted, records[1:]]))
+        for several in batched(deliveries, 2):
+            counted = _add_up(counted, *(records[1:] for _, _, records in several))
         counted = counted.take(np.argsort(counted[1]), axis=1)
         for order in range(layout.order, 1, -1):
             shorter, shorter_counts = None, np.zeros(counted.shape[1], np.int64)
@@ -244,7 +253,9 @@ def _sum_by(keys: dict[str, np.ndarray], amounts: dict[str, np.ndarray]) -> pa.T
     return groups.aggregate([(name, "sum") for name in amounts]).rename_columns([*keys, *amounts])
 
 
-def _add_up(counted: np.ndarray) -> np.ndarray:
+def _add_up(*counted: np.ndarray) -> np.ndarray:
     """One column for each distinct n-gram, with the sum of the counts in the last row."""
-    summed = _sum_by({str(place): words for place, words in enumerate(counted[:-1])}, {"count": counted[-1]})
+    *grams, counts = map(pa.chunked_array, zip(*counted))
+    summed = _sum_by({str(place): words for place, words in enumerate(grams)}, {"count": counts})
+    release_memory()
     return np.vstack([column.to_numpy() for column in summed.columns])

@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.llm.batches import release_memory
 from cohortloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,7 +27,7 @@ Batches = Iterator[pa.RecordBatch]
 Producer = Callable[[Batches], Iterable[np.ndarray]]
 
 FAN_OUT = 1024
-_RECORDS_AT_ONCE = 1 << 19
+_RECORDS_AT_ONCE = 1 << 18
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -79,6 +80,7 @@ def opened(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
             waiting.append(unpack(parcel))
             count += waiting[-1].shape[1]
         yield address, kind, np.hstack(waiting)
+        release_memory()
 
 
 def _passed_on(batches: Batches) -> Iterator[np.ndarray]:
