@@ -69,7 +69,8 @@ def test_decoding_discounts_the_bits_that_are_often_wrong_for_a_language():
     margins = np.where(code[0] == code[1], 3.0, -0.2)[None] * code[0]
     even, wary = np.full(code.shape, 1 / 7), np.full(code.shape, 1 / 7)
     wary[0] = (code[0] == code[1]) / 3
-    assert [LanguageModel([], code, np.zeros((0, 7)), trust).decode(margins).argmax() for trust in (even, wary)] == [1, 0]
+    models = [LanguageModel([], code, np.zeros((0, 7)), trust) for trust in (even, wary)]
+    assert [model.decode(margins).argmax() for model in models] == [1, 0]
 
 
 def test_held_out_languages_are_recognised(spark, corpus_dir):
@@ -120,12 +121,14 @@ def test_a_segment_surprises_less_in_a_longer_text():
 def test_held_out_toxic_documents_are_caught(spark, large_dir):
     held_out = with_truth(jobs.toxicity_scores(spark, large_dir), large_dir, "labels")
     assert area_under_curve(held_out.score, held_out.toxic) > 0.95
-    assert held_out.predicted[held_out.toxic == 1].mean() > 0.9 and held_out.predicted[held_out.toxic == 0].mean() < 0.02
+    flagged = held_out.groupby("toxic").predicted.mean()
+    assert flagged[1] > 0.9 and flagged[0] < 0.02
 
 
 def test_every_toxic_passage_is_found_however_far_into_a_text(documents, cluttered):
     training = [(n, f"{prose(n, 80)} {'zorkish blurgs' if n % 4 == 0 else ''} {prose(-n, 80)}") for n in range(1, 400)]
-    labels = cluttered(LABELS, *((n, None, int(n % 4 == 0)) for n, _ in training), (4, 0, 1), (5, 0, None), (None, 1, 1))
+    odd_labels = [(4, 0, 1), (5, 0, None), (None, 1, 1)]
+    labels = cluttered(LABELS, *((n, None, int(n % 4 == 0)) for n, _ in training), *odd_labels)
     model = fit_toxicity(documents(*training, (4, None)), labels)
 
     long_text = f"Été — ZORKISH zork ab blurgs! {prose(7, 100_000)} «zorkers» blurgs zorkish"

@@ -44,7 +44,8 @@ def test_partial_items_of_all_sizes_are_found_as_by_brute_force(documents, clutt
 
 def test_the_sample_corpus_is_flagged_as_by_brute_force_without_python(spark, corpus_dir, executed_plans):
     rows = rows_of(pq.read_table(f"{corpus_dir}/documents.parquet", columns=["doc_id", "text"]))
-    leaking = {row[0] for row in matches_by_brute_force(rows, rows_of(pq.read_table(f"{corpus_dir}/benchmark.parquet")))}
+    items = rows_of(pq.read_table(f"{corpus_dir}/benchmark.parquet"))
+    leaking = {row[0] for row in matches_by_brute_force(rows, items)}
     flags = rows_of(jobs.benchmark_contamination(spark, corpus_dir), "doc_id", "contaminated")
     assert leaking and flags == [(doc_id, doc_id in leaking) for doc_id, _ in rows]
     assert not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", "".join(executed_plans()))

@@ -21,8 +21,8 @@ def fewest_sequences(lengths: list[int], capacity: int, fills: tuple[int, ...] =
     if not lengths:
         return len(fills)
     first, *rest = lengths
-    joined = {(*fills[:at], fill + first, *fills[at + 1 :]) for at, fill in enumerate(fills) if fill + first <= capacity}
-    return min(fewest_sequences(rest, capacity, option) for option in [*joined, (*fills, first)])
+    options = [(*fills, first), *((*fills[:at], fill + first, *fills[at + 1 :]) for at, fill in enumerate(fills))]
+    return min(fewest_sequences(rest, capacity, option) for option in options if max(option) <= capacity)
 
 
 def expected_pieces(tokenizer, rows: list[tuple], capacity: int) -> list[tuple]:

@@ -32,7 +32,8 @@ def groups_of(nodes, links) -> dict[int, frozenset[int]]:
 
 
 def groups_by_all_pairs(fingerprints: set[int], distance: int) -> dict[int, frozenset[int]]:
-    return groups_of(fingerprints, ((a, b) for a, b in combinations(fingerprints, 2) if (a ^ b).bit_count() <= distance))
+    close = ((a, b) for a, b in combinations(fingerprints, 2) if (a ^ b).bit_count() <= distance)
+    return groups_of(fingerprints, close)
 
 
 def expected_rows(rows: list[tuple]) -> list[tuple]:

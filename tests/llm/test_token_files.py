@@ -75,7 +75,10 @@ def test_the_sample_corpus_comes_back_from_its_files(spark, corpus_dir, tokenize
 
 def test_odd_rows_are_stored_in_order_across_many_shards(spark, documents, encoder, tokenizer, configured, tmp_path):
     folder = tmp_path / "tokens"
-    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    apart = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+    }
     with configured(apart):
         write_token_files(documents(*ODD_ROWS), encoder, str(folder), shard_tokens=50)
     # What a lost executor would leave behind.
