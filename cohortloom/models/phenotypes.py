@@ -12,7 +12,10 @@ from cohortloom.sources.scratch import materialize
 
 
 def assign_clusters(conditions: DataFrame, n_clusters: int = 8, seed: int = 42) -> DataFrame:
-    """Each patient's `terms` and `cluster`. The vectors are as long as the codelists have terms."""
+    """Each patient's `terms` and `cluster`. The vectors are as long as the codelists have terms.
+
+    The fit goes on until no centre moves.
+    """
     histories = conditions.groupBy("subject_id").agg(*named(terms="sort_array(collect_set(term))"))
     histories = materialize(histories, "histories")
     vocabulary = sorted(row[0] for row in histories.selectExpr("explode(terms)").distinct().collect())
@@ -21,7 +24,8 @@ def assign_clusters(conditions: DataFrame, n_clusters: int = 8, seed: int = 42)
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     # Equal histories become one weighted point, which also keeps the starting centres apart.
     points = encoder.transform(histories.groupBy("terms").count())
-    model = KMeans(k=n_clusters, seed=seed, weightCol="count", predictionCol="cluster", initMode="random").fit(points)
+    learner = KMeans(k=n_clusters, seed=seed, weightCol="count", predictionCol="cluster", initMode="random")
+    model = learner.setMaxIter(2**31 - 1).fit(points)
     return materialize(model.transform(encoder.transform(histories)).drop("features"), "clusters")
 
 

@@ -7,16 +7,13 @@ into blocks of equal size. Work is linear in the patients, and no bucket can gro
 
 from __future__ import annotations
 
-import itertools
 import logging
-from collections.abc import Iterator
-from functools import partial
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortloom.functions.sql import named, sum_where
 from cohortloom.operators.ranking import running_total
@@ -28,18 +25,17 @@ logger = logging.getLogger(__name__)
 
 _PAIRS = "case_id bigint, control_id bigint, similarity double"
 _HASHES_PER_TREE = 5
-_AUDITED_CASES = 200
 _CASES_PER_STEP = 256
 
 
 def similar_controls(
-    events: DataFrame, per_case: int = 5, seed: int = 42, trees: int = 4, block_size: int = 8192, quality: float = 0.95
+    events: DataFrame, per_case: int = 5, seed: int = 42, trees: int = 2, block_size: int = 8192, min_gain: float = 0.01
 ) -> DataFrame:
     """Up to `per_case` controls for each case, by the exact Jaccard `similarity` of their sets of terms.
 
-    `events` has `subject_id, is_case, term`. The choice of controls is approximate but audited: some
-    cases are also compared with every control, and `trees` more trees are grown for as long as their
-    similarities sum to less than `quality` times the best possible.
+    `events` has `subject_id, is_case, term`. The choice of controls is approximate. The forest starts
+    with `trees` trees, and is doubled for as long as that raises the sum of all cases' similarities
+    by more than the share `min_gain`.
     """
     histories = events.groupBy("subject_id", "is_case").agg(*named(terms="sort_array(collect_set(xxhash64(term)))"))
     histories = materialize(histories, "histories")
@@ -52,24 +48,20 @@ def similar_controls(
     )
     distinct = materialize(distinct.drop("place"), "distinct")
 
-    audited = distinct.where("is_case = 1").orderBy(F.xxhash64("subject_id")).limit(_AUDITED_CASES).toArrow()
-    is_audited = f"case_id IN ({', '.join(map(str, audited['subject_id'].to_pylist())) or 'NULL'})"
-    exact = distinct.where("is_case = 0").mapInArrow(partial(_best_per_batch, audited, per_case), _PAIRS)
-    best_possible = _best(exact, per_case).selectExpr(sum_where("similarity")).first()[0]
+    cases = histories.where("is_case = 1").selectExpr("subject_id AS case_id", "terms")
+    alike = materialize(cases.groupBy("terms").agg(*named(case_id="min(case_id)", n_cases="count(*)")), "alike")
 
-    found = None
-    for first_tree in itertools.count(0, trees):
-        blocks = _blocks(distinct, range(first_tree, first_tree + trees), block_size, seed)
+    found, growing, before = None, range(trees), -math.inf
+    while True:
+        blocks = _blocks(distinct, growing, block_size, seed)
         pairs = blocks.groupBy("tree", "block").applyInArrow(lambda block: _best_in_block(block, per_case), _PAIRS)
         found = materialize(_best(pairs if found is None else pairs.union(found), per_case), "neighbours")
-        reached = found.selectExpr(sum_where("similarity", is_audited)).first()[0]
-        logger.info("%d trees reach %.1f of %.1f on the audited cases", first_tree + trees, reached, best_possible)
-        if reached >= quality * best_possible - 1e-9:
-            break
-
-    by_history = found.join(distinct.selectExpr("subject_id AS case_id", "terms"), "case_id").drop("case_id")
-    cases = histories.where("is_case = 1").selectExpr("subject_id AS case_id", "terms")
-    return cases.join(by_history, "terms").drop("terms")
+        by_history = found.join(alike, "case_id")
+        reached = by_history.selectExpr(sum_where("similarity * n_cases")).first()[0]
+        logger.info("with %d trees the similarities sum to %.1f", growing.stop, reached)
+        if reached <= (1 + min_gain) * before:
+            return cases.join(by_history.drop("case_id", "n_cases"), "terms").drop("terms")
+        growing, before = range(growing.stop, 2 * growing.stop), reached
 
 
 def _blocks(histories: DataFrame, trees: range, block_size: int, seed: int) -> DataFrame:
@@ -94,11 +86,6 @@ def _best_in_block(block: pa.Table, per_case: int) -> pa.Table:
     return _most_similar(block.filter(pc.field("is_case") == 1), block.filter(pc.field("is_case") == 0), per_case)
 
 
-def _best_per_batch(cases: pa.Table, per_case: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for controls in batches:
-        yield from _most_similar(cases, pa.Table.from_batches([controls]), per_case).to_batches()
-
-
 def _most_similar(cases: pa.Table, controls: pa.Table, per_case: int) -> pa.Table:
     """The best pairs of positive similarity, with shared terms counted by a product of 0/1 matrices."""
     schema = pa.schema([("case_id", pa.int64()), ("control_id", pa.int64()), ("similarity", pa.float64())])

@@ -41,7 +41,7 @@ def results(spark, data_dir, sample_dir, output_dir, start_all):
         # Only the largest sample has enough held-out cases to judge a risk model by.
         tables = str(sample_dir / "sf0.1") if name.endswith("_model") else data_dir
         stores = "output_dir" in inspect.signature(jobs[name]).parameters
-        return jobs[name](spark, tables, **({"output_dir": str(output_dir)} if stores else {})).toArrow()
+        return jobs[name](spark, tables, **({"output_dir": str(output_dir / name)} if stores else {})).toArrow()
 
     return start_all(run)
 
@@ -81,7 +81,8 @@ def test_stored_sketches_estimate_any_span_of_years(spark, result, ask, output_d
     found = rows_of(result)
     exact = sorted(ask(f"""SELECT term, coalesce(year(time)::VARCHAR, 'all'), {counts}
         WHERE time IS NOT NULL GROUP BY term, ROLLUP (year(time))"""))
-    found += rows_of(estimate_patients(spark.read.parquet(str(output_dir / "patient_sketches/v000001")), 2010, 2014))
+    sketches = spark.read.parquet(str(output_dir / "approx_patients_per_term/patient_sketches/v000001"))
+    found += rows_of(estimate_patients(sketches, 2010, 2014))
     exact += sorted(ask(f"SELECT term, {counts} WHERE year(time) BETWEEN 2010 AND 2014 GROUP BY term"))
     for (*group, estimate), (*same_group, patients) in zip(found, exact, strict=True):
         assert group == same_group and abs(estimate - patients) <= max(2, 0.03 * patients)
@@ -177,7 +178,7 @@ def test_phenotype_clusters_are_compact_and_settled(spark, result, ask, output_d
     assert distances == pytest.approx(to_means[range(len(patients)), clusters])
     assert np.mean(np.array(distances) <= to_means.min(axis=1) + 1e-9) >= 0.95
     assert sum(distances) <= 0.92 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
-    stored = spark.read.parquet(str(output_dir / "phenotype_means/v000001"))
+    stored = spark.read.parquet(str(output_dir / "patient_phenotype_clusters/phenotype_means/v000001"))
     assert dict(rows_of(stored, "cluster", "size")) == Counter(clusters)
 
 
@@ -187,16 +188,15 @@ def test_the_risk_model_tells_held_out_cases_from_controls(result, output_dir):
     assert len({row[0] for row in scored}) == len(scored) and all(0 <= row[3] <= 1 for row in scored)
     held_out = auc([row[2:] for row in scored if row[1] == "test"])
     assert held_out >= 0.7
-    reported = {
-        row["split"]: float(row["auc"]) for row in read_report(output_dir / "pancreas_study/risk_model_quality/v000001")
-    }
+    report = read_report(output_dir / "cancer_risk_model/pancreas_study/risk_model_quality/v000001")
+    reported = {row["split"]: float(row["auc"]) for row in report}
     assert reported["test"] == pytest.approx(held_out) and "val" in reported
 
 
 @of_job("timeline_sequence_model")
 def test_risk_curves_rise_towards_diagnosis(result):
     curves = result.to_pandas()
-    assert set(curves.groupby("subject_id").size()) == {risk.RiskCurves.LANDMARKS}
+    assert curves.days_before_last_event.max() >= 9 * risk.RiskCurves.SPACING_DAYS
     level = curves.groupby(["is_case", "days_before_last_event"]).risk.mean()
     assert level[1].iloc[0] > 2 * level[1].iloc[-1] and level[1].iloc[0] > 1.5 * level[0].iloc[0]
     assert auc(list(zip(curves.diagnosed_within_year, curves.risk))) >= 0.7
@@ -220,6 +220,33 @@ def test_risk_curves_learn_from_the_order_of_events(spark, table, tmp_path):
     assert auc(rows_of(scored.where("split = 'test' AND days_before_last_event = 0"), "is_case", "score")) == 1
 
 
+def test_landmarks_cover_a_timeline_of_any_length_and_one_day_has_no_order(spark, table, tmp_path):
+    findings = table(
+        "subject_id bigint, kind string, term string, numeric_value double, days_back int, level string",
+        *((1, "MEDICAL", term, None, days_back, None) for term, days_back in (("old", 3650), ("a", 0), ("b", 0))),
+    )
+    subjects = table(
+        "subject_id bigint, gender int, born date, first_day date, last_day date, diagnosed date",
+        (1, None, None, date(2020, 1, 1) - timedelta(3650), date(2020, 1, 1), None),
+    )
+    examples = risk.RiskCurves(spark, str(tmp_path), "lung").examples(findings, subjects)
+    features = dict(rows_of(examples, "days_before_last_event", "features"))
+    assert sorted(features) == list(range(0, 3650, 182)) and "old" in features[3640]
+    assert {feature for feature in features[0] if " then " in feature} == {"old then a", "old then b"}
+
+
+def test_a_fit_keeps_rare_features_converges_and_takes_its_penalty_from_validation(table):
+    draw, schema = random.Random(8), "label int, features array<string>"
+    rows = [(n % 2, [f"own {n}", *(f"f{k}" for k in range(6) if draw.random() < 0.3 + n % 2 / 3)]) for n in range(80)]
+    training, contrary = table(schema, *rows), table(schema, *((1 - label, held) for label, held in rows))
+    for validation, penalty in ((training, 0.1), (contrary, 30.0)):
+        weights = dict(rows_of(logistic.fit_weights(training, validation, [0.1, 30.0])))
+        errors = [label - 1 / (1 + np.exp(-sum(map(weights.get, [*held, logistic.INTERCEPT])))) for label, held in rows]
+        for feature in ("f0", "f5", "own 7"):
+            pull = sum(error for error, (_, held) in zip(errors, rows) if feature in held)
+            assert pull == pytest.approx(penalty * weights[feature], abs=0.02)
+
+
 def test_scores_depend_on_neither_the_diagnosis_nor_held_out_labels(spark, table, tmp_path):
     events, subjects = ordered_cohort()
     events += [
@@ -243,5 +270,5 @@ def test_scores_depend_on_neither_the_diagnosis_nor_held_out_labels(spark, table
 def test_a_model_with_nothing_to_learn_gives_a_constant_score(table):
     examples = table("id int, label int, features array<string>", (1, 1, ["a"]), (2, 1, []))
     for training, score in ((examples, 2.5 / 3), (examples.limit(0), 0.5)):
-        scored = logistic.predict(examples, logistic.fit_weights(training, 1.0), ["id"])
+        scored = logistic.predict(examples, logistic.fit_weights(training, examples), ["id"])
         assert dict(rows_of(scored)) == pytest.approx({1: score, 2: score})
