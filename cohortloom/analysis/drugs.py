@@ -49,13 +49,16 @@ def concurrent_drug_peaks(episodes: DataFrame) -> DataFrame:
 def lab_change_after_start(prescriptions: DataFrame, results: DataFrame, within_days: int = 365) -> DataFrame:
     """Per drug and test, the mean of the last result up to a subject's first issue and of the first after it.
 
-    Both sides are reduced first, to one start per drug and one result per test and day, which bounds
-    the join for a subject with any number of records.
+    Both sides are reduced first, to one start per drug and one result per test and day. The calendar is cut
+    into periods, so that a start only meets the results of the two that its reach overlaps.
     """
     starts = prescriptions.groupBy("subject_id", "drug").agg(*named(start="min(time)"))
     daily = dated(results).groupBy("subject_id", "term", "time").agg(*named(result="avg(clean_value)"))
+    earliest = f"floor((unix_date(start) - {within_days}) / {2 * within_days})"
+    reaching = starts.selectExpr("*", f"explode(array({earliest}, {earliest} + 1)) AS period")
     around = (
-        daily.join(starts, "subject_id")
+        daily.selectExpr("*", f"floor(unix_date(time) / {2 * within_days}) AS period")
+        .join(reaching, ["subject_id", "period"])
         .where(f"abs(datediff(time, start)) <= {within_days}")
         .groupBy("subject_id", "drug", "term")
         .agg(

@@ -147,13 +147,14 @@ def match_without_reuse(
     of the remaining pairs, which are never formed. The result is that of one pass over all pairs.
     """
     waiting = _matchable(people).selectExpr("*", f"if(is_case = 1, {controls_per_case}, 1) AS places", "0D AS reached")
-    matched = []
+    matched, rivals = [], [*STRATUM, "year"]
     while True:
         cells = materialize(_next_stretch(waiting, yob_window, pairs_per_task, tile_side), "strata")
-        tiled = attach(waiting, cells, CELL)
-        stretch = match_candidates(tiled, yob_window, seed, "horizon - abs(yob_gap)", carry=[*STRATUM, "places"])
-        by_stratum = stretch.repartition(parallelism(people.sparkSession), *STRATUM).groupBy(*STRATUM)
-        accepted = materialize(by_stratum.applyInArrow(_accept_in_order, stretch.schema), "matches")
+        # While a stretch holds only pairs of the same birth year, each year can be settled on its own.
+        tiled = attach(waiting, cells, CELL).selectExpr("*", "if(horizon <= 1, yob, 0) AS year")
+        stretch = match_candidates(tiled, yob_window, seed, "horizon - abs(yob_gap)", carry=[*rivals, "places"])
+        competing = stretch.repartition(parallelism(people.sparkSession), *rivals).groupBy(*rivals)
+        accepted = materialize(competing.applyInArrow(_accept_in_order, stretch.schema), "matches")
         matched.append(accepted)
         unfinished = f"horizon < {yob_window + 1}"
         if cells.where(unfinished).isEmpty():
