@@ -23,7 +23,7 @@ def stream_ingest_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Load each delivered observation file once, and sum up the stored lines per patient."""
-    deliveries = ArrivingRecords(spark, data_dir, files_per_batch).records("source_files")
+    deliveries = ArrivingRecords(spark, data_dir, output_dir, files_per_batch).records("source_files")
     folder = f"{output_folder(spark, output_dir)}/loaded_files"
     lines = files.FileLoader(spark, folder, deliveries.where("kind = 'observation'")).catch_up()
     return lines.groupBy(*named(subject_id="source_id")).agg(
@@ -45,7 +45,7 @@ def stream_case_events(
     windows = study.indexed(cases).select(
         "subject_id", "split", *named(**case_window("cancerdate", design.lookback_years))
     )
-    mapped = ArrivingRecords(spark, data_dir, files_per_batch).mapped_events
+    mapped = ArrivingRecords(spark, data_dir, output_dir, files_per_batch).mapped_events
     folder = f"{study_folder(spark, output_dir, design)}/case_events"
     return observations.CaseEvents(spark, folder, mapped, materialize(windows, "windows")).catch_up()
 
@@ -54,7 +54,7 @@ def stream_same_day_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep one event per patient, day and term, replacing it when a better reading comes late."""
-    mapped = ArrivingRecords(spark, data_dir, files_per_batch).mapped_events
+    mapped = ArrivingRecords(spark, data_dir, output_dir, files_per_batch).mapped_events
     return observations.SameDaySurvivors(spark, f"{output_folder(spark, output_dir)}/daily_events", mapped).catch_up()
 
 
@@ -62,7 +62,7 @@ def stream_control_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Track every patient's last record, and with it the window that they would have as a control."""
-    events = ArrivingRecords(spark, data_dir, files_per_batch).events
+    events = ArrivingRecords(spark, data_dir, output_dir, files_per_batch).events
     return observations.ControlWindows(spark, f"{output_folder(spark, output_dir)}/control_windows", events).catch_up()
 
 
@@ -70,7 +70,7 @@ def stream_monthly_lab_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Clean lab results as they arrive, and monitor rejections and levels per test and month."""
-    results = ArrivingRecords(spark, data_dir, files_per_batch).lab_results
+    results = ArrivingRecords(spark, data_dir, output_dir, files_per_batch).lab_results
     return observations.MonthlyLabQuality(spark, f"{output_folder(spark, output_dir)}/lab_quality", results).catch_up()
 
 
@@ -78,7 +78,7 @@ def stream_drug_supply_spells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain spells of continuous drug supply, joining those that a late issue bridges."""
-    prescriptions = ArrivingRecords(spark, data_dir, files_per_batch).prescriptions
+    prescriptions = ArrivingRecords(spark, data_dir, output_dir, files_per_batch).prescriptions
     return drugs.SupplySpells(spark, f"{output_folder(spark, output_dir)}/supply_spells", prescriptions).catch_up()
 
 
@@ -86,7 +86,7 @@ def stream_labs_after_issues(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Join the two streams to see which issues were followed by a lab test within four weeks."""
-    arriving = ArrivingRecords(spark, data_dir, files_per_batch)
+    arriving = ArrivingRecords(spark, data_dir, output_dir, files_per_batch)
     tests = arriving.mapped_events.where(IS_LAB_RESULT)
     folder = f"{output_folder(spark, output_dir)}/labs_after_issues"
     return drugs.LabsAfterIssues(spark, folder, arriving.prescriptions, tests).catch_up()

@@ -13,11 +13,11 @@ from cohortloom.sources.tables import Tables
 
 
 class Population:
-    """Everyone in the tables of `data_dir`. A table is only opened once something needs it."""
+    """Everyone in the tables of `data_dir`, as revised in `output_dir`. A table is opened once something needs it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
         self.spark = apply_defaults(spark)
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, output_dir)
 
     def records(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -37,7 +37,8 @@ class Population:
 
     @cached_property
     def code_map(self) -> DataFrame:
-        return codelists.build_code_map(self.tables["codelists"], self.tables["medical_dictionary"])
+        lists, dictionary = self.tables["codelists"], self.tables["medical_dictionary"]
+        return materialize(codelists.build_code_map(lists, dictionary), "code-map")
 
     @cached_property
     def mapped_events(self) -> DataFrame:
@@ -67,22 +68,13 @@ class Population:
 
 
 class ArrivingRecords(Population):
-    """A population whose events and prescriptions are streams, while its other tables stand still.
+    """A population whose events and prescriptions are streams, while its other tables stand still."""
 
-    The code maps are stored, so that they aren't worked out again for every batch.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> None:
-        super().__init__(spark, data_dir)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    ) -> None:
+        super().__init__(spark, data_dir, output_dir)
         self.files_per_batch = files_per_batch
 
     def records(self, name: str) -> DataFrame:
         return self.tables.stream(name, self.files_per_batch)
-
-    @cached_property
-    def code_map(self) -> DataFrame:
-        return materialize(super().code_map, "code-map")
-
-    @cached_property
-    def product_map(self) -> DataFrame:
-        return materialize(super().product_map, "product-map")

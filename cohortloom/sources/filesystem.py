@@ -14,7 +14,6 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._uri = getattr(spark._jvm, "java.net.URI")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -28,9 +27,9 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern)) or []
         return sorted(found[index].getPath().toString() for index in range(len(found)))
 
-    def size(self, uri: str) -> int:
-        """The bytes in a file, named as `DataFrame.inputFiles` names it."""
-        return self._hadoop.getFileStatus(self._path(self._uri(uri))).getLen()
+    def partition_values(self, folder: str, column: str) -> list[str]:
+        """The values for which a write partitioned by `column` made a folder."""
+        return [path.rpartition("=")[2] for path in self.glob(f"{folder}/{column}=*")]
 
     def fingerprint(self, path: str) -> list[int] | None:
         """What changes when a file, or the files in a folder, are replaced; None if there is nothing."""

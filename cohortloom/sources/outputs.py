@@ -57,6 +57,9 @@ class VersionedFolder:
         markers = self.files.glob(f"{self.path}/v[0-9]*/{MARKER}")
         return sorted((marker.removesuffix(f"/{MARKER}") for marker in markers), key=version_number)
 
+    def version(self, number: int) -> str:
+        return f"{self.path}/v{number:06d}"
+
     def exists(self) -> bool:
         return bool(self.versions())
 
@@ -69,18 +72,17 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """The folders, finished or not, that are older than anything a reader needs."""
-        needed = self._needed()
-        newest = max(map(version_number, needed), default=0)
-        return [folder for folder in self._started() if folder not in needed and version_number(folder) < newest]
+        needed = set(map(version_number, self._needed()))
+        unneeded = set(range(max(needed, default=0))) - needed
+        return [folder for folder in self._started() if version_number(folder) in unneeded]
 
     def note(self, version: str | None = None) -> dict:
         return json.loads(self.files.read_text(f"{version or self.current()}/{MARKER}"))
 
     @contextmanager
     def new_version(self, note: dict | None = None) -> Iterator[str]:
-        """Yield an unused folder to write to; it becomes current if the block ends without error."""
-        number = max(map(version_number, self._started()), default=0) + 1
-        folder = f"{self.path}/v{number:06d}"
+        """Yield an unused folder to write to. If the block ends well, it becomes current with `note` as it is then."""
+        folder = self.version(max(map(version_number, self._started()), default=0) + 1)
         yield folder
         self.files.write_text(f"{folder}/{MARKER}", json.dumps(note or {}))
         logger.info("wrote %s", folder)

@@ -1,7 +1,8 @@
-"""The input tables: one Parquet file or folder each, named `<table>.parquet`."""
+"""The input tables: a Parquet file or folder named `<table>.parquet`, or versions in a folder named `<table>`."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -9,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources import schemas
 from cohortloom.sources.filesystem import FileSystem
+from cohortloom.sources.outputs import ParquetTable, VersionedFolder
+from cohortloom.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
+
+REVISABLE = ("cleaning_rules", "codelists", "cancer_registry")
 
 
 class UnreadableTableError(OSError):
@@ -28,22 +35,39 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 
 class Tables:
-    """The input tables in `folder`, each checked against its declared schema on first use."""
+    """The input tables in `folder`, each checked against its declared schema on first use.
+
+    A `REVISABLE` table that has been revised in the folder `revisions` is read from there instead.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, revisions: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.revisions = revisions
         self._files = FileSystem(spark, self.folder)
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        revised = self._revised(name)
+        return revised.current() if revised else self._given_path(name)
+
+    def revise(self, name: str, rows: DataFrame) -> DataFrame:
+        """Put `rows` in the table's place, unless it holds just those already, and return the table."""
+        rows = materialize(schemas.conform(rows, schemas.INPUTS[name]), name)
+        signed = rows.selectExpr("*", "1 AS sign").union(self.or_empty(name).selectExpr("*", "-1 AS sign"))
+        if not signed.groupBy(*rows.columns).sum("sign").where("`sum(sign)` != 0").isEmpty():
+            earlier = self._revised(name)
+            note = earlier.note() if earlier else {"given": self._files.fingerprint(self._given_path(name))}
+            ParquetTable(self.spark, f"{self.revisions}/{name}", schemas.INPUTS[name]).write(rows, note)
+            self._opened.pop(name, None)
+        return self.or_empty(name)
 
     def __contains__(self, name: str) -> bool:
-        return self._files.exists(self.path(name))
+        return self.fingerprint(name) is not None
 
     def fingerprint(self, name: str) -> list[int] | None:
-        return self._files.fingerprint(self.path(name))
+        path = self.path(name)
+        return FileSystem(self.spark, path).fingerprint(path)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -62,10 +86,23 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path is accepted whether the table is a folder or a single file.
-        arriving = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        parent, _, last = self.path(name).rpartition("/")
+        arriving = reader.parquet(f"{parent}/{{{last}}}")
         return schemas.conform(arriving, schemas.INPUTS[name], self.path(name))
 
+    def _given_path(self, name: str) -> str:
+        imported = VersionedFolder(self.spark, f"{self.folder}/{name}")
+        was_imported = self._files.exists(imported.path) and imported.exists()
+        return imported.current() if was_imported else f"{imported.path}.parquet"
+
+    def _revised(self, name: str) -> VersionedFolder | None:
+        revised = VersionedFolder(self.spark, f"{self.revisions}/{name}")
+        return revised if self.revisions and name in REVISABLE and revised.exists() else None
+
     def _read(self, name: str) -> DataFrame:
+        revised = self._revised(name)
+        if revised and revised.note().get("given") != self._files.fingerprint(self._given_path(name)):
+            logger.warning("%s has changed since it was revised; the revision in %s still counts", name, revised.path)
         # Given a schema, the reader would fill a missing column with nulls instead of reporting it.
         try:
             return self.spark.read.parquet(self.path(name))

@@ -13,7 +13,7 @@ from cohortloom.operators.drugs import COURSE, merge_intervals, supply_intervals
 from cohortloom.operators.extraction import dated, narrow_to
 from cohortloom.sources.scratch import materialize
 from cohortloom.streaming.runner import MergedTable, StreamJob
-from cohortloom.streaming.tables import AppendTable
+from cohortloom.streaming.tables import BatchTable, bucket_of, quarter_of
 
 
 @dataclass
@@ -24,6 +24,7 @@ class SupplySpells(MergedTable):
 
     GROUP = COURSE
     KEYS = (*COURSE, "start_date")
+    PARTITION = bucket_of("subject_id")
 
     def rows(self) -> DataFrame:
         return supply_intervals(self.prescriptions)
@@ -37,27 +38,29 @@ class LabsAfterIssues(StreamJob):
     """Appends each issue and lab test within four weeks after it once, whichever of the two arrives first.
 
     Either side may be years late, so neither can ever be forgotten. The distinct days of both are
-    therefore kept as a table rather than as join state, and each batch joins only its new days.
+    therefore kept as a table rather than as join state, and each batch joins its new days to the quarters
+    around them.
     """
 
     prescriptions: DataFrame
     lab_events: DataFrame
 
-    DAYS = "subject_id bigint, is_issue boolean, name string, time date, batch bigint"
+    WITHIN_DAYS = 28
+    DAYS = "subject_id bigint, is_issue boolean, name string, time date"
     MATCHES = "subject_id bigint, drug string, issue_date date, term string, test_date date, days_after int"
 
     @cached_property
-    def days(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/days", self.DAYS)
+    def days(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/days", self.DAYS, partition=quarter_of("time"))
 
     @cached_property
-    def matches(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/matches", self.MATCHES)
+    def matches(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/matches", self.MATCHES)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         issues = self.prescriptions.selectExpr("subject_id", "true AS is_issue", "drug AS name", "time")
         tests = dated(self.lab_events).selectExpr("subject_id", "false AS is_issue", "term AS name", "time")
-        return {"matches": issues.unionByName(tests).writeStream.foreachBatch(self._match)}
+        return {"matches": self.each_batch(issues.unionByName(tests), self._match)}
 
     def read(self) -> DataFrame:
         return self.matches.read()
@@ -67,13 +70,13 @@ class LabsAfterIssues(StreamJob):
             return labs_after_issues(
                 issues.where("is_issue").withColumnRenamed("name", "drug"),
                 tests.where("NOT is_issue").withColumnRenamed("name", "term"),
+                self.WITHIN_DAYS,
             )
 
-        arrived, earlier = batch.distinct(), self.days.read().where(f"batch < {batch_id}")
-        if self.days.exists():
-            arrived = materialize(arrived, "arrived")
-            earlier = narrow_to(earlier, arrived)
-        unseen = arrived.join(earlier, batch.columns, "left_anti")
-        self.days.append(unseen.selectExpr("*", f"{batch_id} AS batch"), batch_id)
-        new = self.days.read().where(f"batch = {batch_id}")
-        self.matches.append(pairs(new, new.unionByName(earlier)).union(pairs(earlier, new)), batch_id)
+        arrived = materialize(batch.distinct(), "arrived")
+        reach = arrived.selectExpr(f"explode(array(time - {self.WITHIN_DAYS}, time + {self.WITHIN_DAYS})) AS time")
+        quarters = self.days.partitions_of(reach)
+        earlier = narrow_to(self.days.read(quarters, batches=f"batch < {batch_id}"), arrived)
+        new = materialize(arrived.join(earlier, batch.columns, "left_anti"), "new")
+        self.days.write(new, batch_id)
+        self.matches.write(pairs(new, new.unionByName(earlier)).union(pairs(earlier, new)), batch_id)

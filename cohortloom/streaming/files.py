@@ -14,11 +14,13 @@ from cohortloom.sources import observation_files, schemas
 from cohortloom.sources.lines import FILE_NAME
 from cohortloom.sources.scratch import materialize
 from cohortloom.streaming.runner import StreamJob
-from cohortloom.streaming.tables import AppendTable
+from cohortloom.streaming.tables import BatchTable, bucket_of
+
+_DIGEST_BUCKETS = 64
 
 
 def watch_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files that are moved into a folder, as a stream of `file_name, text_content`."""
+    """The files that are moved into a folder, as a stream of `file_name, text_content`. Each is read whole."""
     return spark.readStream.text(path, wholetext=True).selectExpr(FILE_NAME, "value AS text_content")
 
 
@@ -33,24 +35,30 @@ class FileLoader(StreamJob):
     files: DataFrame
 
     @cached_property
-    def table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/lines", f"{observation_files.PARSED}, digest string", "outcome")
+    def table(self) -> BatchTable:
+        """Lines lie in the partition of their outcome, and the row of a whole file in that of its digest."""
+        partition = f"if(line_no = 1, string({bucket_of('digest', _DIGEST_BUCKETS)}), outcome)"
+        schema = f"{observation_files.PARSED}, digest string"
+        return BatchTable(self.spark, f"{self.folder}/lines", schema, partition=partition)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"lines": self.files.select("file_name", "text_content").writeStream.foreachBatch(self._load)}
+        return {"lines": self.each_batch(self.files.select("file_name", "text_content"), self._load)}
 
     def read(self) -> DataFrame:
-        return schemas.conform(self.table.read("accepted"), observation_files.ACCEPTED)
+        return schemas.conform(self.table.read(["accepted"]), observation_files.ACCEPTED)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, and the header line of each file without patient ids."""
-        return self.table.read("rejected", "skipped").select("file_name", "line_no", "reason", "line")
+        rows = self.table.read(["rejected", *map(str, range(_DIGEST_BUCKETS))])
+        return rows.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         # Only names and digests are shuffled, so the copies of one file never gather in a task.
         digests = batch.groupBy(*named(digest="sha2(coalesce(text_content, ''), 256)")).agg(
             *named(file_name="min(file_name)")
         )
-        unseen = materialize(digests.join(self.table.read("loaded", "skipped"), "digest", "left_anti"), "unseen")
+        digests = materialize(digests, "digests")
+        seen = self.table.read(self.table.partitions_of(digests.selectExpr("*", "1 AS line_no", "'' AS outcome")))
+        unseen = digests.join(seen, "digest", "left_anti")
         parsed = observation_files.parse_files(attach(batch, unseen, "file_name"), keep=["digest"])
-        self.table.append(parsed, batch_id)
+        self.table.write(parsed, batch_id)

@@ -12,6 +12,7 @@ from cohortloom.operators.extraction import control_window, dated, trajectory_fi
 from cohortloom.operators.timelines import SAME_DAY_KEY, dedupe_same_day
 from cohortloom.sources import schemas
 from cohortloom.streaming.runner import MergedTable, RunningAggregate, StreamJob
+from cohortloom.streaming.tables import quarter_of
 
 
 @dataclass
@@ -38,6 +39,7 @@ class SameDaySurvivors(MergedTable):
     mapped: DataFrame
 
     KEYS = GROUP = SAME_DAY_KEY
+    PARTITION = quarter_of("time")
 
     def rows(self) -> DataFrame:
         return dated(self.mapped).select(*self.KEYS, "code", "numeric_value", "numunitid")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cohortloom.session import apply_defaults
 from cohortloom.sources.outputs import schema_of
 from cohortloom.sources.schemas import conform
-from cohortloom.sources.scratch import materialize
-from cohortloom.streaming.tables import KeyedTable
+from cohortloom.sources.scratch import materialize, scratch_scope
+from cohortloom.streaming.tables import BatchTable
 
 # Records arrive years late and must still count, so no state expires; it has to live off the heap.
 STATE_DEFAULTS = {
@@ -59,6 +60,15 @@ class StreamJob:
                 query.stop()
         return self.read()
 
+    def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """A writer that calls `handle` with each batch and its number, and then clears its scratch tables."""
+
+        def scoped(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, batch_id)
+
+        return rows.writeStream.foreachBatch(scoped)
+
     def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """A writer to the Parquet table `name`, whose own log of files takes each batch once."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
@@ -71,13 +81,18 @@ class UpsertingJob(StreamJob):
     """A job whose result is a table with one row per `KEYS`, and with the columns of its `rows`."""
 
     KEYS: tuple[str, ...] = ()
+    PARTITION = "0"
 
     def rows(self) -> DataFrame:
         raise NotImplementedError
 
     @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/table", schema_of(self.rows()), self.KEYS)
+    def stream(self) -> DataFrame:
+        return self.rows()
+
+    @cached_property
+    def table(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/table", schema_of(self.stream), self.KEYS, self.PARTITION)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -87,7 +102,7 @@ class RunningAggregate(UpsertingJob):
     """Keeps the aggregation `rows` in the stream's state, and upserts the groups that each batch changes."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"table": self.rows().writeStream.outputMode("update").foreachBatch(self.table.upsert)}
+        return {"table": self.each_batch(self.stream, self.table.write).outputMode("update")}
 
 
 class MergedTable(UpsertingJob):
@@ -103,13 +118,14 @@ class MergedTable(UpsertingJob):
         raise NotImplementedError
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"table": self.rows().writeStream.foreachBatch(self._merge)}
+        return {"table": self.each_batch(self.stream, self._merge)}
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.combine(batch)
-        if self.table.exists():
+        if self.table.has_batch(0):
             arrived = materialize(changes, "arrived")
-            touched = materialize(self.table.read(matching=arrived.select(*self.GROUP)), "touched")
+            touched = self.table.read(self.table.partitions_of(arrived), matching=arrived.select(*self.GROUP))
+            touched = materialize(touched, "touched")
             merged = self.combine(touched.unionByName(arrived)).selectExpr("*", "false AS deleted")
             changes = merged.join(touched.select(*self.KEYS), list(self.KEYS), "full").fillna({"deleted": True})
-        self.table.upsert(changes, batch_id)
+        self.table.write(changes, batch_id)

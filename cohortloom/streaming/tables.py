@@ -1,4 +1,4 @@
-"""Tables that take each micro-batch exactly once.
+"""A table that takes each micro-batch exactly once, at a cost that follows what the batch touches.
 
 A batch becomes one finished version that notes the batch's number. When a restarted stream
 repeats a batch that had been stored, the table recognises the number and stays as it is.
@@ -6,90 +6,115 @@ repeats a batch that had been stored, the table recognises the number and stays
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators.joins import attach
 from cohortloom.operators.ranking import last_per_key
 from cohortloom.sources import schemas
-from cohortloom.sources.outputs import VersionedFolder
+from cohortloom.sources.outputs import VersionedFolder, version_number
 from cohortloom.sources.tables import empty_table
 
+# For each partition, its pieces from old to new: the version that holds each, and how often it has been folded.
+Pieces = Mapping[str, Sequence[Sequence[int]]]
 
-class BatchTable(VersionedFolder):
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path)
-        self.schema = schema
-
-    def has_batch(self, batch_id: int) -> bool:
-        return self.exists() and self.note()["batch"] >= batch_id
-
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
-
-
-class AppendTable(BatchTable):
-    """Rows that are only added to, optionally in a folder per `partition_by` value."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
-        super().__init__(spark, path, schema)
-        self.partition_by = partition_by
+def quarter_of(day: str) -> str:
+    """A partition for records that mostly arrive soon after their day."""
+    return f"trunc({day}, 'quarter')"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.has_batch(batch_id):
-            with self.new_version({"batch": batch_id}) as folder:
-                schemas.conform(rows, self.schema).write.parquet(folder, partitionBy=self.partition_by)
 
-    def read(self, *partitions: str) -> DataFrame:
-        """All rows of a plain table, or those of the named partitions without the column that names them."""
-        finished = self.versions()
-        if not self.partition_by:
-            return self._scan(finished, self.schema)
-        wanted = {f"{version}/{self.partition_by}={value}" for version in finished for value in partitions}
-        present = wanted.intersection(self.files.glob(f"{self.path}/v*/{self.partition_by}=*"))
-        return self._scan(sorted(present), self.schema).drop(self.partition_by)
-
-    def _needed(self) -> list[str]:
-        return self.versions()
+def bucket_of(column: str, buckets: int = 64) -> str:
+    return f"pmod(xxhash64({column}), {buckets})"
 
 
-class KeyedTable(BatchTable):
-    """One row per key. A batch stores only the rows that it changes, and readers take the latest of each key.
+class BatchTable(VersionedFolder):
+    """Rows that batches add to; or, with `keys`, one row per key, of which readers take the latest.
 
-    After `max_pending` batches the changes are folded into a full copy, which keeps reading cheap.
+    `partition` is an expression with a bounded number of values, and depends only on the keys if there are
+    any. A batch adds a piece to each partition that it has rows for. Once a partition ends in `fold_every`
+    pieces that were folded equally often, they are folded into one, so a row is rewritten only a
+    logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_pending: int = 20) -> None:
-        super().__init__(spark, path, schema)
-        self.keys = keys
-        self.max_pending = max_pending
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        partition: str = "0",
+        fold_every: int = 8,
+    ) -> None:
+        super().__init__(spark, path)
+        self.schema, self.keys, self.partition, self.fold_every = schema, keys, partition, fold_every
         self._stored = f"{schema}, deleted boolean, batch bigint"
+        self._latest = 0, {"batch": -1, "pieces": {}}
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace `rows`, which hold each key once. Where a column `deleted` is true, remove the key."""
+    def has_batch(self, batch_id: int) -> bool:
+        return self._state()["batch"] >= batch_id
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add `rows`, which hold each key once. Where a column `deleted` is true, remove the key."""
         if self.has_batch(batch_id):
             # The repeated batch must still be computed, for the stream to save its state.
             rows.write.format("noop").mode("append").save()
             return
-        self._write(rows, batch_id, is_full=False)
-        if len(self._needed()) > self.max_pending:
-            self._write(self.read(), batch_id, is_full=True)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that agree with a row of `matching`, which has some of the key columns."""
-        versions = self._needed()
-        rows = self._scan(versions, self._stored)
-        if matching is not None:
+        self._add(rows.selectExpr("*", f"{batch_id} AS batch"), batch_id, replacing={})
+        while crowded := self._crowded():
+            self._add(self._latest_rows(self._scan(crowded), crowded), batch_id, replacing=crowded)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.selectExpr(f"string({self.partition})").distinct().collect()]
+
+    def read(
+        self, partitions: Iterable[str] | None = None, matching: DataFrame | None = None, batches: str = "true"
+    ) -> DataFrame:
+        """The rows of all or some partitions.
+
+        Only those are read that agree with a row of `matching`, which has some of the key columns, and
+        whose `batch` meets the condition `batches`.
+        """
+        pieces = self._state()["pieces"]
+        if partitions is not None:
+            pieces = {name: pieces[name] for name in partitions if name in pieces}
+        rows = self._scan(pieces).where(batches)
+        if matching is not None and pieces:
             rows = attach(rows, matching, matching.columns, "left_semi")
-        latest = last_per_key(rows, self.keys, "batch") if len(versions) > 1 else rows
-        return schemas.conform(latest.where("deleted IS NOT TRUE"), self.schema)
-
-    def _write(self, rows: DataFrame, batch_id: int, is_full: bool) -> None:
-        with self.new_version({"batch": batch_id, "is_full": is_full}) as folder:
-            schemas.conform_leniently(rows.selectExpr("*", f"{batch_id} AS batch"), self._stored).write.parquet(folder)
+        return schemas.conform(self._latest_rows(rows, pieces).where("deleted IS NOT TRUE"), self.schema)
+
+    def _state(self) -> dict:
+        """The latest note. Versions are listed only if one was begun that this object has not seen."""
+        if self.files.exists(self.version(self._latest[0] + 1)) or not self._latest[0]:
+            for current in self.versions()[-1:]:
+                self._latest = version_number(current), self.note(current)
+        return self._latest[1]
+
+    def _crowded(self) -> Pieces:
+        last = {name: own[-self.fold_every :] for name, own in self._state()["pieces"].items()}
+        return {name: own for name, own in last.items() if len(own) == self.fold_every and own[0][1] <= own[-1][1]}
+
+    def _add(self, rows: DataFrame, batch_id: int, replacing: Pieces) -> None:
+        pieces = {name: own[: len(own) - len(replacing.get(name, ()))] for name, own in self._state()["pieces"].items()}
+        parted = schemas.conform_leniently(rows, self._stored).selectExpr("*", f"string({self.partition}) AS part")
+        with self.new_version(note := {"batch": batch_id, "pieces": pieces}) as folder:
+            parted.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+            for name in self.files.partition_values(folder, "part"):
+                folds = replacing[name][-1][1] + 1 if replacing else 0
+                pieces.setdefault(name, []).append([version_number(folder), folds])
+        self._latest = version_number(folder), note
+
+    def _scan(self, pieces: Pieces) -> DataFrame:
+        folders = [f"{self.version(number)}/part={name}" for name, own in pieces.items() for number, _ in own]
+        if not folders:
+            return empty_table(self.spark, self._stored)
+        return self.spark.read.schema(self._stored).parquet(*folders)
+
+    def _latest_rows(self, rows: DataFrame, pieces: Pieces) -> DataFrame:
+        may_repeat = self.keys and any(len(own) > 1 for own in pieces.values())
+        return last_per_key(rows, self.keys, "batch") if may_repeat else rows
 
     def _needed(self) -> list[str]:
-        versions = self.versions()
-        full = (index for index in reversed(range(len(versions))) if self.note(versions[index])["is_full"])
-        return versions[next(full, 0) :]
+        numbers = {number for own in self._state()["pieces"].values() for number, _ in own}
+        return [*map(self.version, numbers), *self.versions()[-1:]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,10 +12,12 @@ import pytest
 
 from cohortloom.jobs import sql, streams
 from cohortloom.plans.population import ArrivingRecords
+from cohortloom.sources import schemas
+from cohortloom.sources.scratch import scratch_folder
 from cohortloom.streaming.files import FileLoader, watch_folder
-from cohortloom.streaming.observations import MonthlyLabQuality
-from cohortloom.streaming.tables import KeyedTable
-from tests.helpers import assert_same_table, rows_of
+from cohortloom.streaming.observations import MonthlyLabQuality, SameDaySurvivors
+from cohortloom.streaming.tables import BatchTable
+from tests.helpers import assert_same_table, local, rows_of, write_rows
 
 ARRIVING = {
     "stream_ingest_files": ["source_files"],
@@ -92,7 +95,7 @@ def test_a_watched_folder_loads_a_text_once_under_any_name(spark, tmp_path):
 
 
 def test_a_keyed_table_replaces_removes_and_folds_its_changes(spark, table, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], max_pending=2)
+    keyed = BatchTable(spark, str(tmp_path), "key int, value string", ["key"], fold_every=2)
     batches = [
         (0, [(1, "a", False), (2, "b", False), (3, "c", False)]),
         (1, [(1, None, False), (2, None, True)]),
@@ -101,8 +104,32 @@ def test_a_keyed_table_replaces_removes_and_folds_its_changes(spark, table, tmp_
         (3, [(3, None, True)]),
     ]
     for batch_id, rows in batches:
-        keyed.upsert(table("key int, value string, deleted boolean", *rows), batch_id)
+        keyed.write(table("key int, value string, deleted boolean", *rows), batch_id)
     for folder in keyed.superseded():
         assert not any(Path(folder).name in file for file in keyed.read().inputFiles())
-    assert len(keyed.superseded()) == 3
+    assert len(keyed.superseded()) == len(keyed.versions()) - 1
     assert rows_of(keyed.read()) == [(1, None), (4, "d")]
+
+
+def test_a_long_stream_touches_only_its_batches_partitions_and_keeps_no_scratch(spark, tmp_path):
+    schema = f"{schemas.EVENTS}, kind string, term string"
+
+    def deliver(number: int, day: date) -> None:
+        write_rows(tmp_path / f"inbox/{number}.parquet", schema, [(1, day, "c", 100.0 - number, 1, "LAB", "CRP")])
+
+    deliver(0, date(2001, 1, 1))
+    arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+    job = SameDaySurvivors(spark, str(tmp_path / "out"), arriving)
+    scratch = local(scratch_folder(spark, "any")).parent
+    earlier_scratch = set(scratch.iterdir())
+    job.catch_up()
+    (untouched,) = tmp_path.glob("out/table/*/part=2001-01-01/*.parquet")
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"damaged on purpose, so that reading it would fail")
+    for number in range(1, 26):
+        deliver(number, date(2020, 1, 1 + number % 2))
+    assert len(job.catch_up().inputFiles()) <= 5
+    assert list(tmp_path.glob("out/table/*/part=2001-01-01/*.parquet")) == [untouched]
+    assert set(scratch.iterdir()) == earlier_scratch
+    untouched.write_bytes(content)
+    assert rows_of(job.read(), "numeric_value") == [(75.0,), (76.0,), (100.0,)]
