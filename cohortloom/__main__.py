@@ -7,16 +7,18 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import tomllib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from cohortloom import jobs
-from cohortloom.plans.raw_import import RawExtract, import_extract
+from cohortloom.plans.raw_import import import_extract
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.session import build_session
-from cohortloom.settings import StudySettings
+from cohortloom.settings import CANCER_TYPES, StudySettings
 from cohortloom.sources.outputs import write_table
+from cohortloom.sources.raw_extract import RawExtract
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -36,8 +38,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True)
 
     command = commands.add_parser("import", help="convert a raw extract into the input tables")
-    command.add_argument("extract", help="TOML file that says where the raw files are")
+    command.add_argument("extract", help="TOML file with a folder or pattern for each kind of raw file")
     command.add_argument("data_dir")
+    command.add_argument("--cancer-types", nargs="*", default=CANCER_TYPES, help="the 0/1 columns of the case list")
     command.set_defaults(action=_import)
 
     command = commands.add_parser("run", help="run the stages of a study")
@@ -49,6 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = commands.add_parser("job", help="run one job and store its result under <output_dir>/results")
     command.add_argument("name", choices=sorted(available_jobs()), metavar="name", help="one of: %(choices)s")
     command.add_argument("settings", help="TOML file with the study's folders and design")
+    command.add_argument("options", nargs="*", help="further arguments of the job in TOML, as 'subject_ids=[1, 2]'")
     command.set_defaults(action=_job)
 
     options = parser.parse_args(arguments)
@@ -58,7 +62,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _import(options: argparse.Namespace) -> None:
-    import_extract(build_session(), RawExtract.from_toml(options.extract), options.data_dir)
+    with open(options.extract, "rb") as file:
+        folders = tomllib.load(file)
+    import_extract(RawExtract(build_session(), folders, options.cancer_types), options.data_dir)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -67,8 +73,9 @@ def _run(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     settings, job = StudySettings.from_toml(options.settings), available_jobs()[options.name]
-    offered = {"output_dir": settings.output_dir, "design": settings.design}
+    offered = {"output_dir": settings.output_dir, "design": settings.design, "folders": settings.raw_folders}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    taken |= tomllib.loads("\n".join(options.options))
     write_table(job(build_session(), settings.data_dir, **taken), f"{settings.output_dir}/results/{options.name}")
 
 

@@ -2,41 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import day_month_year
 from cohortloom.functions.numbers import within_float_range
-from cohortloom.functions.sql import named, sum_where
+from cohortloom.functions.sql import named, one_of, sum_where
 from cohortloom.operators.joins import attach
-from cohortloom.sources.lines import BYTE_ORDER_MARK, split_lines, tab_fields
+from cohortloom.sources.lines import tab_fields
+from cohortloom.sources.scratch import materialize
 from cohortloom.sources.sheets import sheet_records
 
 LATE_AFTER_DAYS = 30
 
+_PRACTICE_GROUPS = 256
+# What is known of a set of values, by the aggregate that finds it for a union of sets.
+_MOMENTS = {"n": "sum", "offsets": "sum", "squares": "sum", "low": "min", "high": "max"}
+_OF_TWO = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
-def audit_delimited(tab_files: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Per file, the header's width and how many records there are, are shorter and are longer.
 
-    Both tables hold whole files as `file_name, kind, text_content`.
-    """
-    texts = tab_files.withColumn("text_content", F.expr(f"nullif(nullif(text_content, ''), '{BYTE_ORDER_MARK}')"))
+def line_widths(lines: Callable[[Mapping[str, str]], DataFrame]) -> DataFrame:
+    """For `audit_widths`: tab-separated files, whose lines `lines` gives with their `kind` for a layout."""
     n_fields = f"if(line_no > 1 AND line != '', size({tab_fields('line')}), NULL)"
-    lines = split_lines(texts, {"n_columns": "size(names)"}, ["kind"]).selectExpr(
-        "file_name", "kind", "n_columns", f"{n_fields} AS n_fields"
+    has_text = "line_no > 1 OR line != ''"
+    return lines({"n_columns": "size(names)"}).selectExpr(
+        "file_name", "kind", f"if({has_text}, n_columns, 0) AS n_columns", f"{n_fields} AS n_fields"
     )
-    records = sheet_records(sheets, ["kind"]).selectExpr(
+
+
+def record_widths(sheets: DataFrame) -> DataFrame:
+    """For `audit_widths`: comma-separated files, as `file_name, kind, text_content`."""
+    return sheet_records(sheets, ["kind"]).selectExpr(
         "file_name", "kind", "size(names) AS n_columns", "if(record_no > 0, size(fields), NULL) AS n_fields"
     )
+
+
+def audit_widths(widths: DataFrame) -> DataFrame:
+    """Per file, the header's width and how many records there are, are shorter and are longer."""
+    return widths.groupBy("file_name", "kind").agg(
+        *named(
+            n_columns="greatest(max(n_columns), 0)",
+            n_records="count(n_fields)",
+            n_short="count_if(n_fields < n_columns)",
+            n_long="count_if(n_fields > n_columns)",
+        )
+    )
+
+
+def audit_records(records: DataFrame, patient_kinds: Iterable[str]) -> DataFrame:
+    """Per file of checked `records`, its status and how many are ragged, have a bad id and are accepted.
+
+    Accepted records of the `patient_kinds` are orphans if no accepted `patients` record has their id.
+    """
+    is_sound = "record_no > 0 AND reason IS NULL"
+    patient = f"CASE WHEN {is_sound} AND {one_of('kind', patient_kinds)} THEN try_cast(get(values, 0) AS bigint) END"
+    keys = named(is_record="record_no > 0", patient=patient)
+    counted = materialize(records.groupBy("file_name", "kind", "reason", *keys).count(), "counts")
+    listed = counted.where("kind = 'patients'").selectExpr("patient", "true AS is_listed").distinct()
     return (
-        lines.unionByName(records)
+        attach(counted, listed, "patient", "left")
         .groupBy("file_name", "kind")
         .agg(
             *named(
-                n_columns="greatest(max(n_columns), 0)",
-                n_records="count(n_fields)",
-                n_short="count_if(n_fields < n_columns)",
-                n_long="count_if(n_fields > n_columns)",
+                status="coalesce(max(if(is_record, NULL, reason)), 'ok')",
+                n_ragged=sum_where("count", "reason = 'ragged'"),
+                n_bad_id=sum_where("count", "reason = 'bad_id'"),
+                n_accepted=sum_where("count", "is_record AND reason IS NULL"),
+                n_orphans=sum_where("count", "patient IS NOT NULL AND is_listed IS NULL"),
             )
         )
     )
@@ -95,28 +128,26 @@ def practice_lab_shifts(results: DataFrame, patients: DataFrame, min_values: int
         attach(results.selectExpr("subject_id", "term", "double(clean_value) AS value"), practices, "subject_id")
         .groupBy("e_pracid", "term")
         .agg(*named(n="count(*)", mean="avg(value)", variance="var_pop(value)", low="min(value)", high="max(value)"))
-        .selectExpr("*", "median(mean) OVER (PARTITION BY term) AS centre")
     )
-
-    # The others are the practices before and after. Subtracting a practice from the total would lose
-    # precision in just the case of interest, a practice that is far off.
-    def others(aggregate: str, combine: str) -> str:
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return combine.format(
-            *(f"{aggregate} OVER (PARTITION BY term ORDER BY e_pracid {way} {frame})" for way in ("ASC", "DESC"))
-        )
-
-    add = "coalesce({}, 0) + coalesce({}, 0)"
-    compared = own.select(
+    own = materialize(own, "practices")
+    centres = own.groupBy("term").agg(*named(centre="percentile_approx(mean, 0.5)"))
+    moments = attach(own, centres, "term").selectExpr(
         "*",
-        *named(
-            other_n=others("sum(n)", add),
-            other_sum=others("sum(n * (mean - centre))", add),
-            other_squares=others("sum(n * (variance + pow(mean - centre, 2)))", add),
-            others_vary=f"{others('min(low)', 'least({}, {})')} < {others('max(high)', 'greatest({}, {})')}",
-        ),
+        "n * (mean - centre) AS offsets",
+        "n * (variance + pow(mean - centre, 2)) AS squares",
+        f"pmod(xxhash64(e_pracid), {_PRACTICE_GROUPS}) AS practice_group",
     )
-    spread = "if(others_vary, greatest(other_squares - pow(other_sum, 2) / other_n, 0), 0)"
+
+    # The others are the rest of a practice's group and all other groups, so no task holds a whole term.
+    group = ["term", "practice_group"]
+    totals = moments.groupBy(*group).agg(*named(**{name: f"{how}({name})" for name, how in _MOMENTS.items()}))
+    afar = totals.select(*group, *named(**{f"far_{name}": _of_others(name, *group) for name in _MOMENTS}))
+    others = {
+        f"other_{name}": _OF_TWO[how].format(f"far_{name}", _of_others(name, ", ".join(group), "e_pracid"))
+        for name, how in _MOMENTS.items()
+    }
+    compared = moments.join(afar, group).select("*", *named(**others))
+    spread = "if(other_low < other_high, greatest(other_squares - pow(other_offsets, 2) / other_n, 0), 0)"
     return (
         compared.where(f"n >= {min_values}")
         .selectExpr(
@@ -124,8 +155,18 @@ def practice_lab_shifts(results: DataFrame, patients: DataFrame, min_values: int
             "term",
             "n",
             "mean",
-            "centre + try_divide(other_sum, other_n) AS other_mean",
+            "centre + try_divide(other_offsets, other_n) AS other_mean",
             f"CASE WHEN other_n > 1 THEN sqrt({spread} / (other_n - 1)) END AS other_std",
         )
         .selectExpr("*", "coalesce(other_std > 0 AND abs(mean - other_mean) > other_std, false) AS shifted")
     )
+
+
+def _of_others(moment: str, within: str, order: str) -> str:
+    """A moment over the rows before and after this one.
+
+    Subtracting a row from the total would lose precision in just the case of interest, a row that is far off.
+    """
+    how, frame = _MOMENTS[moment], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    sides = (f"{how}({moment}) OVER (PARTITION BY {within} ORDER BY {order} {way} {frame})" for way in ("ASC", "DESC"))
+    return _OF_TWO[how].format(*sides)

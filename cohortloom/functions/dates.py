@@ -25,6 +25,12 @@ def day_month_name_year(column: str) -> str:
         THEN try_to_date({column}, 'ddMMMyyyy') END"""
 
 
+def stata_day(column: str) -> str:
+    """The date that lies a number of days after 1960-01-01; null outside the years 1 to 9999."""
+    days = f"try_cast(try_cast({column} AS double) AS int)"
+    return f"CASE WHEN {days} >= -715509 AND {days} <= 2936549 THEN date_add(date'1960-01-01', {days}) END"
+
+
 def years_before(column: str, years: int) -> str:
     """The same day `years` calendar years earlier; 29 February becomes the 28th."""
     return f"add_months({column}, {-12 * years})"

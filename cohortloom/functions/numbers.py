@@ -10,6 +10,11 @@ def whole_number(column: str) -> str:
     return rf"CASE WHEN {column} RLIKE r'^\d{{1,18}}\z' THEN cast({column} AS bigint) END"
 
 
+def integer(column: str, kind: str) -> str:
+    """The number in text of 1 to 18 digits with an optional minus; null if it is none or too large for `kind`."""
+    return rf"CASE WHEN {column} RLIKE r'^-?\d{{1,18}}\z' THEN try_cast({column} AS {kind}) END"
+
+
 def decimal_number(column: str) -> str:
     """The double in decimal text with optional sign and exponent, else null (also for `NaN` and `1,5`)."""
     pattern = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"

@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.sql import one_of
+from cohortloom.operators import curation
 from cohortloom.plans.population import Population
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.plans.study import Study
 from cohortloom.settings import StudyDesign, StudySettings
+from cohortloom.sources import sheets
 from cohortloom.sources.scratch import scratch_folder
-from cohortloom.sources.tables import Tables
+from cohortloom.sources.tables import Tables, small_table
 
 DEFAULT_DESIGN = StudyDesign()
-CANCER_TYPES = ("pancreas", "liver", "lung", "colorectal", "stomach")
 
 
 def delivered(tables: Tables, *kinds: str) -> DataFrame:
     return tables["source_files"].where(one_of("kind", kinds))
 
 
+def merge_codelist_sheets(tables: Tables, folder: str | None) -> DataFrame:
+    """Revise the codelists by the sheets in a folder, or else by the delivered ones, and return them."""
+    files = sheets.read_sheets(tables.spark, folder) if folder else delivered(tables, "codelist")
+    revisions = sheets.load_sheets(files, sheets.CODELIST_SHEET)
+    return tables.revise("codelists", curation.revise_codelists(tables["codelists"], revisions))
+
+
+def listed_subjects(spark: SparkSession, subject_ids: Sequence[int]) -> DataFrame:
+    return small_table(spark, [(subject,) for subject in subject_ids], "subject_id bigint")
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
 
@@ -32,7 +45,7 @@ def study_folder(spark: SparkSession, output_dir: str | None, design: StudyDesig
 
 def open_study(spark: SparkSession, data_dir: str, output_dir: str | None, design: StudyDesign) -> Study:
     """The lazy study. With an `output_dir` it avoids the patients logged there, just as the stored study does."""
-    population = Population(spark, data_dir)
+    population = Population(spark, data_dir, output_dir)
     if not output_dir:
         return Study(population, design)
     return StoredStudy(spark, StudySettings(data_dir, str(output_dir), design), population).plan

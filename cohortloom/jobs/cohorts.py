@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import cohorts
-from cohortloom.jobs._setup import CANCER_TYPES, DEFAULT_DESIGN, open_study
+from cohortloom.jobs._setup import DEFAULT_DESIGN, open_study
 from cohortloom.operators import cohort, matching, neighbours, splits, subjects
 from cohortloom.operators.extraction import trajectory_filter
 from cohortloom.operators.ranking import join_firsts
 from cohortloom.plans.population import Population
-from cohortloom.settings import StudyDesign
+from cohortloom.settings import CANCER_TYPES, StudyDesign
 from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import empty_table
 
@@ -110,7 +110,7 @@ def cohort_balance(
 ) -> DataFrame:
     """Cases against controls on gender, birth decade, region and ethnicity, overall and per split."""
     study = open_study(spark, data_dir, output_dir, design)
-    return cohorts.cohort_balance(study.subject_table(study.cohort))
+    return cohorts.cohort_balance(study.subject_table(study.cohort, study.record_spans(study.cohort)))
 
 
 def case_source_reconciliation(spark: SparkSession, data_dir: str, sites: tuple[str, ...] = CANCER_TYPES) -> DataFrame:

@@ -6,25 +6,39 @@ The files come from the table `source_files`, or from a `folder` where a job tak
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import quality
 from cohortloom.functions.codes import raw_code
+from cohortloom.functions.sql import quote
 from cohortloom.jobs._setup import DEFAULT_DESIGN, delivered, open_stored_study, output_folder
 from cohortloom.operators import curation
+from cohortloom.operators.extraction import of_members_or
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
-from cohortloom.sources import observation_files, schemas, sheets, stata
-from cohortloom.sources.outputs import ParquetTable, write_load, write_report, write_table
+from cohortloom.sources import lines, observation_files, schemas, sheets, stata
+from cohortloom.sources.outputs import ParquetTable, write_load, write_report
 from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import Tables
 
 
-def audit_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field counts of every record in every delivered text file, to check before loading it."""
+def audit_delimited_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, kind: str = "observation"
+) -> DataFrame:
+    """The field counts of every record in every delivered text file, to check before loading it.
+
+    The files in a `folder` are tab-separated if their `kind` is `observation`, and comma-separated otherwise.
+    """
     tables = Population(spark, data_dir).tables
-    return quality.audit_delimited(delivered(tables, "observation"), delivered(tables, "rules", "codelist"))
+    if not folder:
+        tabbed = quality.line_widths(partial(lines.split_lines, delivered(tables, "observation"), keep=["kind"]))
+        return quality.audit_widths(tabbed.union(quality.record_widths(delivered(tables, "rules", "codelist"))))
+    of_kind = f"{quote(kind)} AS kind"
+    if kind == "observation":
+        return quality.audit_widths(quality.line_widths(partial(lines.read_lines, spark, folder, constants=[of_kind])))
+    return quality.audit_widths(quality.record_widths(sheets.read_sheets(spark, folder).selectExpr("*", of_kind)))
 
 
 def practice_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +54,8 @@ def ingest_observation_files(
 
     A file without patient ids is loaded under its practice or consultation ids, as `id_source` tells.
     """
-    path = f"{output_folder(spark, output_dir)}/observation_lines"
-    return _load_observations(Population(spark, data_dir).tables, folder, observation_files.ANY_ID, path)
+    parsed = _parse_observations(Population(spark, data_dir).tables, folder, observation_files.ANY_ID)
+    return _store_lines(parsed, f"{output_folder(spark, output_dir)}/observation_lines")
 
 
 def extract_events_from_files(
@@ -51,14 +65,18 @@ def extract_events_from_files(
     design: StudyDesign = DEFAULT_DESIGN,
     folder: str | None = None,
 ) -> DataFrame:
-    """Store a study's windowed events straight from observation files. Only patient ids are trusted."""
+    """Store a study's windowed events straight from observation files. Only patient ids are trusted.
+
+    No line of another patient is stored, unless it is rejected.
+    """
     study = open_stored_study(spark, data_dir, output_dir, design)
     study.require(study.subjects)
-    lines = _load_observations(study.tables, folder, observation_files.PATIENT_ID, study.path("observation_lines"))
-    events = lines.selectExpr(
-        "source_id AS subject_id", "time", f"{raw_code('medcodeid')} AS code", "value AS numeric_value", "numunitid"
+    subjects, parsed = study.subjects.read(), _parse_observations(study.tables, folder, observation_files.PATIENT_ID)
+    wanted = of_members_or(parsed.withColumnRenamed("source_id", "subject_id"), subjects, "outcome != 'accepted'")
+    events = _store_lines(wanted, study.path("observation_lines")).selectExpr(
+        "subject_id", "time", f"{raw_code('medcodeid')} AS code", "value AS numeric_value", "numunitid"
     )
-    extracted = study.plan.extract(study.subjects.read(), events).withColumnRenamed("subject_id", "e_patid")
+    extracted = study.plan.extract(subjects, events).withColumnRenamed("subject_id", "e_patid")
     return ParquetTable(spark, study.path("events_from_files"), schemas.EXTRACTED_EVENTS).write(extracted)
 
 
@@ -84,19 +102,26 @@ def load_rule_sheets(
 def upsert_cleaning_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Store the cleaning rules as the sheets revise them, one per test and unit, and report the rows left out."""
+    """Merge sheets into the cleaning rules that studies in `output_dir` use, and report the rows left out.
+
+    Earlier merges stay, and there is one rule per test and unit.
+    """
     output_dir = output_folder(spark, output_dir)
-    stored = Population(spark, data_dir).tables["cleaning_rules"]
+    tables = Population(spark, data_dir, output_dir).tables
+    stored = tables.or_empty("cleaning_rules")
     revisions = materialize(load_rule_sheets(spark, data_dir, output_dir, folder), "revisions")
     write_report(curation.rules_left_out(stored, revisions), f"{output_dir}/rules_left_out")
-    # With row numbers, the stored table can take the place of the input table in later studies.
-    merged = curation.upsert_rules(stored, revisions).selectExpr("monotonically_increasing_id() AS row_no", "*")
-    return write_table(merged, f"{output_dir}/cleaning_rules").drop("row_no")
+    merged = materialize(curation.upsert_rules(stored, revisions), "rules")
+    # No key repeats, so any numbering will do. This one is the same whenever the rules are.
+    tables.revise("cleaning_rules", merged.selectExpr("xxhash64(identifiertype, identifier, unitid) AS row_no", "*"))
+    return merged
 
 
-def _load_observations(tables: Tables, folder: str | None, id_columns: Sequence[str], path: str) -> DataFrame:
+def _parse_observations(tables: Tables, folder: str | None, id_columns: Sequence[str]) -> DataFrame:
     if folder:
-        parsed = observation_files.parse_folder(tables.spark, folder, id_columns)
-    else:
-        parsed = observation_files.parse_files(delivered(tables, "observation"), id_columns)
+        return observation_files.parse_folder(tables.spark, folder, id_columns)
+    return observation_files.parse_files(delivered(tables, "observation"), id_columns)
+
+
+def _store_lines(parsed: DataFrame, path: str) -> DataFrame:
     return write_load(parsed, path, problems=["rejected", "skipped"]).drop("line")

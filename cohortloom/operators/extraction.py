@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from cohortloom.sources.scratch import stored
 IN_WINDOW = "(time >= window_start AND time <= window_end)"
 
 
-def standardize_observations(observations: DataFrame) -> DataFrame:
+def standardize_observations(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One event per observation: `subject_id, time, code, numeric_value, numunitid` and its bare `medcodeid`.
 
     A bad date or value becomes null. Codes stay text, exactly as they were recorded.
@@ -28,6 +30,7 @@ def standardize_observations(observations: DataFrame) -> DataFrame:
         f"{within_float_range('value')} AS numeric_value",
         "numunitid",
         "medcodeid",
+        *keep,
     )
 
 
@@ -83,6 +86,13 @@ def cohort_events(events: DataFrame, subjects: DataFrame) -> DataFrame:
     return attach(narrow_to(events, subjects), subjects, "subject_id")
 
 
+def of_members_or(rows: DataFrame, subjects: DataFrame, condition: str) -> DataFrame:
+    """The rows of the given distinct subjects, and any others that meet the condition, in one pass."""
+    members = stored(subjects.selectExpr("subject_id", "true AS _is_member"), "members")
+    marked = attach(narrow_to(rows, members, keeping=condition), members, "subject_id", "left")
+    return marked.where(f"_is_member OR {condition}").select(*rows.columns)
+
+
 def trajectory_filter(events: DataFrame, windows: DataFrame) -> DataFrame:
     """The events inside their subject's window, both ends included, with the window's columns."""
     return dated(cohort_events(events, windows)).where(IN_WINDOW)

@@ -53,16 +53,18 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "
     return rows.join(F.broadcast(lookup) if is_small(lookup) else lookup, on, how)
 
 
-def narrow_to(events: DataFrame, subjects: DataFrame) -> DataFrame:
+def narrow_to(events: DataFrame, subjects: DataFrame, keeping: str | None = None) -> DataFrame:
     """Drop other patients' events ahead of a shuffle. Some may stay, so an exact step must follow.
 
+    Rows that meet the condition `keeping` stay whoever they belong to; the subjects must then be distinct.
+
     Too many subjects to broadcast are summed up in a Bloom filter with two bits in one word for each. It
     is sized from their number, up to 32 MB of bits, which let one other patient in sixty through for
     16 million subjects. Where a filter would no longer pay, nothing is dropped.
     """
     ids = stored(subjects.select("subject_id"), "subjects")
     if is_small(ids):
-        return events.join(F.broadcast(ids), "subject_id", "left_semi")
+        return _passing(events, ids.toDF("_member"), "subject_id = _member", keeping)
     n_subjects = ids.count()
     n_words = min(4 * n_subjects, _MAX_FILTER_WORDS)
     if n_subjects > _USELESS_FILTER_LOAD * n_words:
@@ -71,7 +73,14 @@ def narrow_to(events: DataFrame, subjects: DataFrame) -> DataFrame:
     word = f"pmod({hashed} >> 12, {n_words})"
     bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
     words = ids.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
-    return events.join(F.broadcast(words), F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}"), "left_semi")
+    return _passing(events, words, f"{word} = _word AND (_bits & {bits}) = {bits}", keeping)
+
+
+def _passing(rows: DataFrame, bounded: DataFrame, condition: str, keeping: str | None) -> DataFrame:
+    if not keeping:
+        return rows.join(F.broadcast(bounded), F.expr(condition), "left_semi")
+    marked = rows.join(F.broadcast(bounded), F.expr(condition), "left")
+    return marked.where(f"{bounded.columns[0]} IS NOT NULL OR {keeping}").drop(*bounded.columns)
 
 
 def _decoded_bytes(value: str, kind: DataType) -> str:

@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from datetime import date
 
 MODES = ("predefined", "discovery")
+# The cancers for which the case list has a column.
+CANCER_TYPES = ("pancreas", "liver", "lung", "colorectal", "stomach")
 
 
 @dataclass(frozen=True)
@@ -63,13 +65,15 @@ class StudySettings:
 
     Studies that share `output_dir` share the subject log in it, and so never share a patient.
     Without `keep_intermediates` the shards are built straight from the observations, and the
-    extracted and sorted events are not stored.
+    extracted and sorted events are not stored. `raw_folders` names a folder for each kind of raw
+    file, for the jobs that start from a raw delivery.
     """
 
     data_dir: str
     output_dir: str
     design: StudyDesign = field(default_factory=StudyDesign)
     keep_intermediates: bool = True
+    raw_folders: dict[str, str] = field(default_factory=dict)
 
     @property
     def study_dir(self) -> str:

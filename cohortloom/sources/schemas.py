@@ -15,6 +15,7 @@ INPUTS = {
     "ethnicity string, smokingstatus string, imd bigint",
     "subject_log": "subject_id bigint",
     "source_files": "file_name string, kind string, text_content string, binary_content binary",
+    "raw_extract": "file_name string, kind string, text_content string, binary_content binary",
     "codelists": "row_no bigint, medicalterm string, medcodes string, readcodelist string, medcodes2 string, "
     "prodcodes string, dmdcodes string",
     "medical_dictionary": "row_no bigint, medcodeid string, cleansedreadcode string, originalreadcode string, "
@@ -32,6 +33,7 @@ SUBJECTS = (
     "subject_id bigint, is_case int, cancerdate date, site string, e_pracid bigint, region string, gender int, "
     "yob int, ethnicity string, imd bigint, smokingstatus string, split string"
 )
+RECORD_SPANS = "subject_id bigint, medcodeid string, first_time date, last_time date"
 EXTRACTED_EVENTS = "e_patid bigint, time date, numunitid bigint, code string, numeric_value double"
 FULL_HISTORY = "e_patid bigint, time date, code string, numeric_value double, numunitid bigint"
 EVENTS = "subject_id bigint, time date, code string, numeric_value double, numunitid bigint"

@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,12 @@ def write_rows(path: Path, schema: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields), path)
 
 
+def stata_bytes(**columns) -> bytes:
+    buffer = io.BytesIO()
+    pd.DataFrame(columns).to_stata(buffer, write_index=False, version=114)
+    return buffer.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with nulls first."""
     if isinstance(table, DataFrame):
@@ -93,12 +100,6 @@ def plans_since(spark: SparkSession, began: float) -> list[str]:
     return plans
 
 
-def assert_scalable_plan(table: DataFrame) -> None:
-    plan = plan_of(table)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
-
-
 def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import io
 import random
 import re
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
@@ -15,10 +15,9 @@ import pytest
 from cohortloom.jobs import codes, deliveries, sql
 from cohortloom.operators import curation
 from cohortloom.sources import observation_files, schemas, sheets, stata
-from cohortloom.sources.delimited import read_delimited
 from tests import brute_force
 from tests.awkward import BOM
-from tests.helpers import assert_same_rows, in_order, open_database, read_report, rows_of
+from tests.helpers import assert_same_rows, in_order, open_database, read_report, rows_of, stata_bytes
 
 FILES = "file_name string, text_content string"
 
@@ -27,10 +26,17 @@ def delivered(database, kind: str, content: str = "text_content") -> list[tuple]
     return database.sql(f"SELECT file_name, {content} FROM source_files WHERE kind = '{kind}'").fetchall()
 
 
-def stata_bytes(**columns) -> bytes:
-    buffer = io.BytesIO()
-    pd.DataFrame(columns).to_stata(buffer, write_index=False, version=114)
-    return buffer.getvalue()
+@pytest.fixture
+def inbox(database, tmp_path):
+    """Write the delivered text files of a kind into a folder."""
+
+    def write(kind: str) -> Path:
+        (tmp_path / kind).mkdir()
+        for name, text in delivered(database, kind):
+            (tmp_path / kind / name).write_bytes((text or "").encode())
+        return tmp_path / kind
+
+    return write
 
 
 @pytest.fixture(scope="module")
@@ -65,10 +71,8 @@ def test_bad_lines_and_files_are_set_aside_with_a_reason(table):
     ]
 
 
-def test_a_folder_read_in_splits_loads_like_the_table(spark, data_dir, database, configured, tmp_path):
-    (folder := tmp_path / "files").mkdir()
-    for name, text in delivered(database, "observation"):
-        (folder / name).write_bytes((text or "").encode())
+def test_a_folder_read_in_splits_loads_like_the_table(spark, data_dir, database, configured, inbox, tmp_path):
+    folder = inbox("observation")
     with configured({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}):
         loaded = deliveries.ingest_observation_files(spark, data_dir, str(tmp_path), str(folder))
     assert rows_of(loaded) == in_order(database.sql(sql.statement("ingest_observation_files")).fetchall())
@@ -76,13 +80,14 @@ def test_a_folder_read_in_splits_loads_like_the_table(spark, data_dir, database,
     assert rows_of(files, "file_name") == sorted((path.name,) for path in folder.iterdir())
 
 
-def test_columns_go_by_name_and_rows_by_file_then_line(spark, tmp_path):
-    (tmp_path / "b+1.txt").write_text("Code\tid\n 0070413928561100017\tjunk\n")
-    (tmp_path / "a 1%.txt").write_text("id \tcode\textra\n1\tx\t\n\n2\t\t\n")
-    rows = rows_of(read_delimited(spark, str(tmp_path), "id bigint, code string"))
-    assert [row[1:] for row in rows] == [(1, "x"), (2, None), (None, " 0070413928561100017")]
-    with pytest.raises(schemas.SchemaError, match="b\\+1.txt"):
-        read_delimited(spark, str(tmp_path), "id bigint, extra string")
+def test_extraction_from_a_folder_stores_only_members(spark, data_dir, database, inbox, tmp_path, executed_plans):
+    events = deliveries.extract_events_from_files(spark, data_dir, str(tmp_path), folder=str(inbox("observation")))
+    assert_same_rows(rows_of(events), database.sql(sql.statement("extract_events_from_files")).fetchall())
+    members = {int(row["subject_id"]) for row in read_report(tmp_path / "pancreas_study/subjects/v000001")}
+    stored = spark.read.parquet(str(tmp_path / "pancreas_study/observation_lines/v000001/outcome=accepted"))
+    assert {subject for (subject,) in rows_of(stored, "subject_id")} <= members
+    scans = "".join(plan for plan in executed_plans() if "Scan text" in plan)
+    assert set(re.findall(r"Arguments: file:\S*/([a-z_]+)[-/]\w+,", scans)) == {"splits", "observation_lines"}
 
 
 def test_sheets_split_like_the_standard_csv_reader(table):
@@ -98,7 +103,7 @@ def test_sheets_split_like_the_standard_csv_reader(table):
     assert rows_of(records.dropna(), "file_name", "record_no", "fields") == sorted(expected)
 
 
-def test_the_audit_counts_fields_in_every_file(spark, data_dir, database):
+def test_the_audit_counts_fields_in_every_file(spark, data_dir, database, inbox):
     def tab_records(text):
         return [line.split("\t") for line in re.split("\r?\n", (text or "").removeprefix(BOM)) if line]
 
@@ -111,6 +116,9 @@ def test_the_audit_counts_fields_in_every_file(spark, data_dir, database):
                 (name, kind, width, len(widths), sum(w < width for w in widths), sum(w > width for w in widths))
             )
     assert rows_of(deliveries.audit_delimited_files(spark, data_dir)) == sorted(expected)
+    for kind in ("observation", "rules"):
+        audited = deliveries.audit_delimited_files(spark, data_dir, str(inbox(kind)), kind)
+        assert rows_of(audited) == sorted(row for row in expected if row[1] == kind)
 
 
 def test_rule_sheets_are_typed_and_ragged_records_quarantined(spark, data_dir, database, revised_rules, tmp_path):
@@ -119,11 +127,8 @@ def test_rule_sheets_are_typed_and_ragged_records_quarantined(spark, data_dir, d
     assert len(read_report(tmp_path / "ragged_rule_records/v000001")) == n_records - len(revised_rules) > 0
 
 
-def test_rule_sheets_load_from_a_folder_under_their_plain_names(spark, data_dir, database, revised_rules, tmp_path):
-    (folder := tmp_path / "sheets").mkdir()
-    for name, text in delivered(database, "rules"):
-        (folder / name).write_bytes((text or "").encode())
-    assert rows_of(deliveries.load_rule_sheets(spark, data_dir, folder=str(folder))) == in_order(revised_rules)
+def test_rule_sheets_load_from_a_folder_under_their_plain_names(spark, data_dir, inbox, revised_rules):
+    assert rows_of(deliveries.load_rule_sheets(spark, data_dir, folder=str(inbox("rules")))) == in_order(revised_rules)
 
 
 def test_the_latest_revision_of_a_rule_wins(spark, data_dir, database, table, revised_rules, tmp_path):
