@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import codes, sketches
-from cohortloom.jobs._setup import DEFAULT_DESIGN, delivered, open_stored_study, open_study, output_folder
-from cohortloom.operators import codelists, curation, icd10
+from cohortloom.jobs._setup import DEFAULT_DESIGN, merge_codelist_sheets, open_stored_study, open_study, output_folder
+from cohortloom.operators import codelists, icd10
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
-from cohortloom.sources import sheets
-from cohortloom.sources.outputs import write_report, write_table
+from cohortloom.sources.outputs import write_report
 
 
 def expand_codelists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,16 +71,14 @@ def codelist_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.codelist_conflicts(tables["codelists"], tables["medical_dictionary"], tables["observations"])
 
 
-def codelist_revision_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the codelists as the delivered sheets revise them, and count the observations that change term."""
-    population = Population(spark, data_dir)
-    tables = population.tables
-    revisions = sheets.load_sheets(delivered(tables, "codelist"), sheets.CODELIST_SHEET)
-    revised = write_table(
-        curation.revise_codelists(tables["codelists"], revisions), f"{output_folder(spark, output_dir)}/codelists"
-    )
-    revised_map = codelists.build_code_map(revised, tables["medical_dictionary"])
-    return codes.revision_impact(tables["observations"], population.code_map, revised_map)
+def codelist_revision_impact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Merge sheets into the codelists that studies in `output_dir` use, and count the observations that change term."""
+    population = Population(spark, data_dir, output_folder(spark, output_dir))
+    tables, earlier_map = population.tables, population.code_map
+    revised_map = codelists.build_code_map(merge_codelist_sheets(tables, folder), tables["medical_dictionary"])
+    return codes.revision_impact(tables["observations"], earlier_map, revised_map)
 
 
 def code_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import timelines as audits
-from cohortloom.jobs._setup import DEFAULT_DESIGN, open_stored_study, open_study
+from cohortloom.analysis.cohorts import reconcile_case_sources
+from cohortloom.jobs._setup import DEFAULT_DESIGN, listed_subjects, open_stored_study, open_study
 from cohortloom.operators import lookups, timelines
 from cohortloom.operators.codelists import with_code_parts
 from cohortloom.plans.population import Population
@@ -55,11 +56,39 @@ def label_events(
 
 
 def trajectory_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: StudyDesign = DEFAULT_DESIGN,
+    subject_ids: list[int] | None = None,
 ) -> DataFrame:
-    """For every subject, how the window was set and how much of the record it kept."""
+    """For every subject, or those of `subject_ids`, how the window was set and how much of the record it kept."""
     study = open_study(spark, data_dir, output_dir, design)
-    return audits.trajectory_audit(study.population.events, study.windows)
+    windows = study.windows
+    if subject_ids is not None:
+        windows = windows.join(listed_subjects(spark, subject_ids), "subject_id", "left_semi")
+    return audits.trajectory_audit(study.population.events, windows)
+
+
+def trace_patient_records(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: StudyDesign = DEFAULT_DESIGN,
+    subject_ids: list[int] | None = None,
+) -> DataFrame:
+    """What the study did with each observation of `subject_ids`, and why.
+
+    Without ids it takes the patients on whom the case list and the registry disagree, and their controls.
+    """
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    study.require(study.shards)
+    if subject_ids is not None:
+        return study.trace(listed_subjects(spark, subject_ids))
+    sources = reconcile_case_sources(study.tables["predefined_cases"], study.population.tumours, [design.cancer_type])
+    disputed = sources.where("status != 'agree'").selectExpr("subject_id AS case_id")
+    matched = disputed.join(study.plan.pairs, "case_id", "left")
+    return study.trace(matched.selectExpr("explode(array_compact(array(case_id, control_id))) AS subject_id"))
 
 
 def event_attrition(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.sql import named
 from cohortloom.jobs._setup import (
-    CANCER_TYPES,
     DEFAULT_DESIGN,
+    listed_subjects,
     open_stored_study,
     open_study,
     output_folder,
@@ -24,10 +24,10 @@ from cohortloom.operators.timelines import with_positions
 from cohortloom.plans.population import Population
 from cohortloom.plans.refresh import RefreshableEvents
 from cohortloom.plans.stages import StoredStudy
-from cohortloom.settings import StudyDesign, StudySettings
+from cohortloom.settings import CANCER_TYPES, StudyDesign, StudySettings
 from cohortloom.sources import schemas
 from cohortloom.sources.scratch import materialize
-from cohortloom.sources.tables import empty_table, small_table
+from cohortloom.sources.tables import empty_table
 
 LIVER_DISCOVERY = StudyDesign(cancer_type="liver", mode="discovery")
 
@@ -45,10 +45,14 @@ def run_study(
     stage: str = "all",
     resume: bool = False,
 ) -> DataFrame:
-    """Run a whole study, or one stage of it, and return the manifest of its cleaned shards."""
-    study = StoredStudy(spark, StudySettings(data_dir, output_folder(spark, output_dir), design))
-    study.run(stage, resume=resume)
-    return study.manifest() if study.cleaned_shards.exists() else empty_table(spark, _MANIFEST)
+    """Run a whole study, or one stage of it, and return the manifest of its cleaned shards.
+
+    The manifest is empty while those are missing or were made from other inputs or settings.
+    """
+    output_dir = output_folder(spark, output_dir)
+    StoredStudy(spark, StudySettings(data_dir, output_dir, design)).run(stage, resume=resume)
+    study = open_stored_study(spark, data_dir, output_dir, design)
+    return study.manifest() if study.is_current(study.cleaned_shards) else empty_table(spark, _MANIFEST)
 
 
 def define_cohort_predefined(
@@ -88,7 +92,7 @@ def successive_studies(
     cancer_types: tuple[str, ...] = CANCER_TYPES,
 ) -> DataFrame:
     """Discover one cohort per cancer type, in order, so that no patient serves in two studies."""
-    population, folder = Population(spark, data_dir), output_folder(spark, output_dir)
+    population, folder = Population(spark, data_dir, output_dir), output_folder(spark, output_dir)
     members = empty_table(spark, "subject_id bigint, study string, is_case int")
     for cancer_type in cancer_types:
         settings = StudySettings(data_dir, folder, replace(design, cancer_type=cancer_type, mode="discovery"))
@@ -132,15 +136,16 @@ def refresh_extracted_events(
 ) -> DataFrame:
     """Merge the observations entered since `delivered_from` into the events stored from earlier ones.
 
-    Returns, for each subject whose events changed, how many were added and removed.
+    Returns, for each subject whose events changed, how many were added and removed. Earlier days that are
+    not stored as the table now has them are brought in line first, so a rerun never doubles or misses a row.
     """
     study = open_study(spark, data_dir, output_dir, design)
     subjects = materialize(study.indexed(study.cohort.drop("site")), "subjects")
     events = RefreshableEvents(spark, f"{study_folder(spark, output_dir, design)}/refreshed_events", subjects, design)
     observations = study.tables["observations"]
     is_later = f"coalesce(enterdate >= date'{delivered_from}', false)"
-    events.merge(f"before {delivered_from}", observations.where(f"NOT {is_later}"))
-    return events.merge(f"from {delivered_from}", observations.where(is_later))
+    events.merge(observations, f"NOT {is_later}")
+    return events.merge(observations, is_later)
 
 
 def sort_events(
@@ -168,7 +173,7 @@ def clean_events(
     """
     study = open_stored_study(spark, data_dir, output_dir, design)
     shards = study.rebuild(study.cleaned_shards)
-    if not shards.exists():
+    if not study.is_current(shards):
         return empty_table(spark, f"split_dir string, shard int, {schemas.CLEANED_SHARD}")
     return shards.read()
 
@@ -209,6 +214,6 @@ def subject_timeline_lookup(
     study = open_stored_study(spark, data_dir, output_dir, design)
     study.require(study.shards)
     if subject_ids is not None:
-        return study.timelines_of(small_table(spark, [(subject,) for subject in subject_ids], "subject_id bigint"))
+        return study.timelines_of(listed_subjects(spark, subject_ids))
     sites = study.population.tumours.groupBy("subject_id").agg(*named(several="min(site) != max(site)"))
     return study.timelines_of(sites.where("several"))

@@ -10,8 +10,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.sql import quote
-from cohortloom.operators.joins import attach
+from cohortloom.functions.sql import named, quote
+from cohortloom.operators.joins import attach, narrow_to
 from cohortloom.operators.lookups import lookup_list
 
 
@@ -44,6 +44,17 @@ def listed_details(case_list: DataFrame) -> DataFrame:
     )
 
 
+def record_spans(events: DataFrame, members: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The `first_time` and `last_time` of each member's events per ethnicity code, and of all their others together.
+
+    That is all which the subject table and the windows need of the events, so one scan serves both.
+    """
+    codes = lookups.where("list_name = 'ethnicity'").selectExpr("code AS medcodeid", "true AS is_ethnicity")
+    marked = attach(narrow_to(events, members), codes, "medcodeid", "left")
+    spans = marked.groupBy("subject_id", *named(medcodeid="if(is_ethnicity, medcodeid, NULL)"))
+    return spans.agg(*named(first_time="min(time)", last_time="max(time)")).join(members, "subject_id", "left_semi")
+
+
 def ethnicity_evidence(events: DataFrame, lookups: DataFrame) -> DataFrame:
     """The observations that record an ethnicity, the earliest first. Undated ones come last; ties go by code."""
     codes = lookup_list(lookups.where("label IS NOT NULL"), "ethnicity").withColumnRenamed("code", "medcodeid")

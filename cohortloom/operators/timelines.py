@@ -57,21 +57,6 @@ def with_positions(events: DataFrame) -> DataFrame:
     return slotted.join(positions, ["subject_id", "_slot"]).selectExpr(*events.columns, "position")
 
 
-def with_parts(events: DataFrame, rows_per_part: int) -> DataFrame:
-    """Add `part`, which cuts each shard in timeline order into stretches of about `rows_per_part` events.
-
-    Where repeats are kept, one subject can hold a large share of all events. Parts let several tasks
-    sort and write such a shard, and even divide a single day, within which the order is open.
-    """
-    slot = ["split_dir", "shard", "subject_id", "_slot"]
-    slotted = events.selectExpr("*", f"{codes.TIMELINE_SLOT} AS _slot", "xxhash64(spark_partition_id(), *) AS _lot")
-    earlier = "sum(count) OVER (PARTITION BY split_dir, shard ORDER BY subject_id, _slot) - count"
-    offsets = slotted.groupBy(*slot).count().selectExpr("*", f"{earlier} AS _earlier")
-    return slotted.join(offsets, slot).selectExpr(
-        *events.columns, f"int((_earlier + pmod(_lot, count)) DIV {rows_per_part}) AS part"
-    )
-
-
 def blank_lifestyle_values(events: DataFrame) -> DataFrame:
     """Drop the value of smoking and drinking events, where it has no common meaning."""
     return events.withColumn("numeric_value", F.expr(f"if({codes.is_lifestyle('term')}, NULL, numeric_value)"))
@@ -108,18 +93,15 @@ def same_day_groups(events: DataFrame) -> DataFrame:
     )
 
 
-def build_timelines(mapped: DataFrame, subjects: DataFrame, cancer_type: str) -> DataFrame:
-    """The subjects' mapped events without repeats, with births and diagnoses, in 32-bit values.
+def without_repeats(events: DataFrame, *tie_breakers: str) -> DataFrame:
+    """`first_lifestyle` for lifestyle terms and `dedupe_same_day` for the others, in 32-bit values.
 
-    This is `first_lifestyle` for lifestyle terms and `dedupe_same_day` for the others in a single
-    shuffle: a lifestyle term has one group for all its days.
+    It takes a single shuffle: a lifestyle term has one group for all its days. The survivor's
+    `tie_breakers` are fields of `best`.
     """
-    events = union_all(
-        blank_lifestyle_values(mapped), birth_events(subjects), diagnosis_events(subjects, cancer_type)
-    )
     return (
         events.groupBy("subject_id", *named(day=f"if({codes.is_lifestyle('term')}, NULL, time)"), "kind", "term")
-        .agg(*named(best=f"min(struct(time, {_PREFERENCE}))"))
+        .agg(*named(best=f"min(struct({', '.join(['time', _PREFERENCE, *tie_breakers])}))"))
         .selectExpr(
             "subject_id",
             "best.time",
@@ -129,5 +111,12 @@ def build_timelines(mapped: DataFrame, subjects: DataFrame, cancer_type: str) ->
             "best.numunitid",
             "kind",
             "term",
+            "best",
         )
     )
+
+
+def build_timelines(mapped: DataFrame, subjects: DataFrame, cancer_type: str) -> DataFrame:
+    """The subjects' mapped events without repeats, with births and diagnoses."""
+    added = birth_events(subjects), diagnosis_events(subjects, cancer_type)
+    return without_repeats(union_all(blank_lifestyle_values(mapped), *added)).drop("best")

@@ -2,70 +2,123 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.functions.sql import named
+from cohortloom.functions.sql import named, one_of
 from cohortloom.operators import extraction
+from cohortloom.operators.joins import attach
 from cohortloom.settings import StudyDesign
 from cohortloom.sources import schemas
-from cohortloom.sources.outputs import VersionedFolder
-from cohortloom.sources.scratch import materialize
+from cohortloom.sources.outputs import VersionedFolder, version_number
+from cohortloom.sources.scratch import materialize, scratch_scope
 from cohortloom.sources.tables import empty_table
 
-_STORED = f"{schemas.EVENTS}, was_kept boolean, kept boolean"
+_STORED = f"{schemas.EVENTS}, entry_day string, kept boolean"
+_LEDGER = "entry_day string, bucket string, enterdate date, n_rows bigint, checksum string"
+_MAX_BUCKETS = 4096
+
+
+def _checksum(columns: str) -> str:
+    """An aggregate that depends on the rows and their repeats, but not on their order."""
+    return f"string(sum(cast(xxhash64(to_json(struct({columns}))) AS decimal(28))))"
 
 
 class RefreshableEvents(VersionedFolder):
     """The windowed events of `subjects`, over all the deliveries merged so far.
 
-    A later record moves a control's window forward, dropping old events and taking in those of what
-    used to be their last year. So the events after a control's window are stored too, in the
-    partition `kept=false`, and no earlier delivery has to be read again.
+    A delivery is known by its content: a ledger holds a checksum of what was entered on each day for each
+    bucket of subjects. A merge rewrites only the buckets in which that differs, and the note of its version
+    says where every bucket lies. A control's window follows their last record, so their events outside it
+    are stored too, under `kept=false`, and no earlier delivery has to be read again.
+
+    What was stored for other subjects or other windows counts for nothing, so all days must then be merged anew.
     """
 
-    def __init__(self, spark: SparkSession, path: str, subjects: DataFrame, design: StudyDesign) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, subjects: DataFrame, design: StudyDesign, bucket_size: int = 1000
+    ) -> None:
         super().__init__(spark, path)
-        self.subjects = subjects
         self.design = design
+        n_subjects, checksum = subjects.selectExpr("count(*)", _checksum("subject_id, is_case, cancerdate")).first()
+        n_buckets = min(math.ceil(n_subjects / bucket_size) or 1, _MAX_BUCKETS)
+        self._bucket = f"string(pmod(xxhash64(subject_id), {n_buckets})) AS bucket"
+        self._basis = [checksum, n_buckets, design.lookback_years, design.control_lag_years]
+        self.subjects = subjects.selectExpr("subject_id", "is_case", "cancerdate", self._bucket)
 
     def read(self) -> DataFrame:
         """The events inside the present windows."""
-        kept = self._read(self.current()).where("kept").withColumnRenamed("subject_id", "e_patid")
+        kept = self._read(self.note()["buckets"]).where("kept").withColumnRenamed("subject_id", "e_patid")
         return schemas.conform(kept, schemas.EXTRACTED_EVENTS)
 
-    def merge(self, delivery: str, observations: DataFrame) -> DataFrame:
-        """Merge the named delivery, unless it has been merged before; return the changes per subject."""
-        merged, stored = [], empty_table(self.spark, _STORED)
-        if self.exists():
-            merged, stored = self.note()["deliveries"], self._read(self.current())
-        if delivery in merged:
-            return self._changes(stored.where("false"))
-
-        arrived = extraction.standardize_observations(observations).drop("medcodeid")
-        earlier = stored.drop("was_kept").withColumnRenamed("kept", "was_kept")
-        events = arrived.selectExpr("*", "false AS was_kept").unionByName(earlier)
-        windows = extraction.trajectory_bounds(
-            self.subjects, events, self.design.lookback_years, self.design.control_lag_years
-        )
-        placed = extraction.dated(extraction.cohort_events(events, materialize(windows, "windows")))
-        retained = placed.selectExpr("*", f"{extraction.IN_WINDOW} AS kept").where(
-            "kept OR was_kept OR (is_case = 0 AND time > window_end)"
+    def merge(self, observations: DataFrame, entered: str = "true") -> DataFrame:
+        """Bring the days on which the condition `entered` holds for `enterdate` in line with `observations`.
+
+        Returns the changes per subject. Days that are stored as they are given change nothing.
+        """
+        buckets, ledger = {}, empty_table(self.spark, _LEDGER)
+        if self.exists() and self.note()["basis"] == self._basis:
+            buckets, ledger = self.note()["buckets"], self.spark.read.parquet(f"{self.current()}/ledger")
+
+        with scratch_scope(self.spark):
+            offered = materialize(self._of_subjects(observations.where(entered)), "offered")
+            sums = named(n_rows="count(*)", checksum=_checksum(", ".join(schemas.column_types(schemas.EVENTS))))
+            days = materialize(offered.groupBy("entry_day", "bucket", "enterdate").agg(*sums), "days")
+            differing = days.union(ledger.where(entered)).groupBy(*days.columns).count().where("count = 1")
+            changed = materialize(differing.select("entry_day", "bucket"), "changed")
+            touched = [row.bucket for row in changed.select("bucket").distinct().collect()]
+            before = self._read({bucket: buckets[bucket] for bucket in touched if bucket in buckets})
+            if buckets and not touched:
+                return self._changes(before, before)
+
+            staying = attach(before, changed, changed.columns, "left_anti").drop("kept")
+            arriving = attach(offered, changed, changed.columns, "left_semi").drop("enterdate")
+            placed = self._placed(staying.unionByName(arriving), self.subjects.where(one_of("bucket", touched)))
+            with self.new_version({"basis": self._basis, "buckets": buckets}) as folder:
+                placed.hint("rebalance", "bucket").write.parquet(folder, None, ["bucket", "kept"], "snappy")
+                days.union(ledger.where(f"({entered}) IS NOT TRUE")).write.parquet(f"{folder}/ledger")
+                written = dict.fromkeys(self.files.partition_values(folder, "bucket"), version_number(folder))
+                for bucket in touched:
+                    buckets.pop(bucket, None)
+                buckets.update(written)
+        return self._changes(before, self._read(written))
+
+    def _of_subjects(self, observations: DataFrame) -> DataFrame:
+        """The subjects' dated events, but for those that can never come into a window."""
+        events = extraction.standardize_observations(observations, keep=["enterdate"])
+        start, end = extraction.case_window("cancerdate", self.design.lookback_years).values()
+        own = extraction.dated(extraction.cohort_events(events, self.subjects))
+        return own.where(f"is_case = 0 OR time BETWEEN {start} AND {end}").selectExpr(
+            *schemas.column_types(schemas.EVENTS), "coalesce(string(enterdate), '') AS entry_day", "bucket", "enterdate"
         )
-        with self.new_version({"deliveries": [*merged, delivery]}) as folder:
-            flagged = retained.selectExpr(*schemas.column_types(schemas.EVENTS), "was_kept", "kept")
-            flagged.write.partitionBy("kept").parquet(folder, compression="snappy")
-        return self._changes(self._read(folder))
 
-    def _read(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(_STORED).parquet(folder)
+    def _placed(self, events: DataFrame, subjects: DataFrame) -> DataFrame:
+        years = self.design.lookback_years, self.design.control_lag_years
+        windowed = attach(events, extraction.trajectory_bounds(subjects, events, *years), "subject_id")
+        return schemas.conform(windowed.selectExpr("*", f"{extraction.IN_WINDOW} AS kept"), f"{_STORED}, bucket string")
 
-    def _changes(self, stored: DataFrame) -> DataFrame:
-        counts = stored.groupBy("subject_id").agg(
+    def _read(self, buckets: Mapping[str, int]) -> DataFrame:
+        folders = [f"{self.version(number)}/bucket={bucket}" for bucket, number in buckets.items()]
+        if not folders:
+            return empty_table(self.spark, f"{_STORED}, bucket string")
+        rows = self.spark.read.schema(_STORED).parquet(*folders, recursiveFileLookup=True)
+        is_kept = "split_part(_metadata.file_path, '/', -2) = 'kept=true' AS kept"
+        return rows.selectExpr("* EXCEPT (kept)", is_kept, self._bucket)
+
+    def _changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        sides = before.selectExpr("*", "true AS is_old").union(after.selectExpr("*", "false AS is_old")).where("kept")
+        repeats = sides.groupBy(*before.columns).agg(*named(old="count_if(is_old)", new="count_if(NOT is_old)"))
+        counts = repeats.groupBy("subject_id").agg(
             *named(
-                n_before="count_if(was_kept)",
-                n_after="count_if(kept)",
-                n_added="count_if(kept AND NOT was_kept)",
-                n_removed="count_if(was_kept AND NOT kept)",
+                n_before="sum(old)",
+                n_after="sum(new)",
+                n_added="sum(greatest(new - old, 0))",
+                n_removed="sum(greatest(old - new, 0))",
             )
         )
         return self.subjects.select("subject_id", "is_case").join(counts.where("n_added + n_removed > 0"), "subject_id")
+
+    def _needed(self) -> list[str]:
+        return [self.current(), *map(self.version, self.note()["buckets"].values())] if self.exists() else []

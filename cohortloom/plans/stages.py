@@ -3,7 +3,7 @@
 | Stage | Output in the study's folder                                  |
 |-------|---------------------------------------------------------------|
 | 1     | `cohort`; its members also go into the shared subject log     |
-| 2     | `subjects`                                                    |
+| 2     | `subjects`, and `record_spans` to set their windows by        |
 | 3a    | `extracted_events`                                            |
 | 3b    | `sorted_events`                                               |
 | 3c    | `shards`                                                      |
@@ -17,13 +17,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.analysis import tracing
 from cohortloom.functions.sql import as_rows, named, sum_where
-from cohortloom.operators import curation, extraction, timelines
+from cohortloom.operators import cleaning, curation, extraction, timelines
 from cohortloom.operators.codelists import with_code_parts
 from cohortloom.operators.joins import attach
 from cohortloom.operators.ranking import union_all
@@ -32,7 +33,7 @@ from cohortloom.plans.study import Study
 from cohortloom.plans.subject_log import SubjectLog
 from cohortloom.settings import StudySettings
 from cohortloom.sources import schemas
-from cohortloom.sources.outputs import CsvTable, ParquetTable, StoredTable, version_number
+from cohortloom.sources.outputs import CsvTable, MissingOutputError, ParquetTable, StoredTable, version_number
 from cohortloom.sources.scratch import materialize
 from cohortloom.sources.shards import ShardedTable
 
@@ -69,19 +70,20 @@ class StoredStudy:
 
     def __init__(self, spark: SparkSession, settings: StudySettings, population: Population | None = None) -> None:
         self.settings = settings
-        self.population = population or Population(spark, settings.data_dir)
+        self.population = population or Population(spark, settings.data_dir, settings.output_dir)
         self.tables = self.population.tables
         self.log = SubjectLog(spark, f"{settings.output_dir}/subject_log")
         self.plan = Study(self.population, settings.design, self.log)
 
         self.cohort = CsvTable(spark, self.path("cohort"), schemas.COHORT)
         self.subjects = CsvTable(spark, self.path("subjects"), schemas.SUBJECTS)
+        self.record_spans = ParquetTable(spark, self.path("record_spans"), schemas.RECORD_SPANS)
         self.extracted_events = ParquetTable(spark, self.path("extracted_events"), schemas.EXTRACTED_EVENTS)
         self.sorted_events = ParquetTable(spark, self.path("sorted_events"), schemas.EVENTS, max_rows=100_000)
         self.shards = ShardedTable(spark, self.path("shards"), schemas.SHARD)
         self.profile = CsvTable(spark, self.path("measurement_profile"), schemas.PROFILE)
         self.rules_template = CsvTable(spark, self.path("rules_template"), schemas.RULES_TEMPLATE)
-        self.cleaned_shards = ShardedTable(spark, self.path("cleaned_shards"), schemas.CLEANED_SHARD, from_shards=True)
+        self.cleaned_shards = ShardedTable(spark, self.path("cleaned_shards"), schemas.CLEANED_SHARD)
         self.full_history = ParquetTable(spark, self.path("full_history"), schemas.FULL_HISTORY, max_rows=100_000)
         self.drug_shards = ShardedTable(spark, self.path("drug_shards"), schemas.DRUG_SHARD)
 
@@ -113,7 +115,7 @@ class StoredStudy:
         reused = {}
         for name in self._expand(stages or ("all",)):
             stage, note = self._stages[name], self._note(name)
-            reused[name] = resume and stage.output.exists() and stage.output.note() == note
+            reused[name] = resume and self._is_done(name, note)
             logger.info("stage %s: %s", name, "reusing its output" if reused[name] else "running")
             if not reused[name]:
                 stage.action(note)
@@ -132,21 +134,25 @@ class StoredStudy:
         self.run(last)
         return output
 
+    def is_current(self, output: StoredTable) -> bool:
+        """Whether an output, and all that it was made from, follow from the present settings and tables."""
+        return all(map(self._is_done, self._stages_up_to(output)))
+
+    def release(self) -> DataFrame:
+        """The cleaned shards, brought up to date. Without cleaning rules that raises `MissingOutputError`."""
+        if not self.is_current(self.require(self.cleaned_shards)):
+            raise MissingOutputError(f"there are no rules to clean the shards in {self.settings.study_dir} by")
+        return self.cleaned_shards.read()
+
     def extract_full_history(self) -> DataFrame:
         """Store the subjects' whole records up to diagnosis, for studies that want no window."""
         history = extraction.censor_at_index(self.population.events, self.subjects.read())
         return self.full_history.write(history.withColumnRenamed("subject_id", "e_patid"))
 
-    def build_drug_shards(self, rows_per_file: int = 20_000_000) -> DataFrame:
-        """Store whole-history timelines that include the starts and ends of drug episodes.
-
-        These keep all repeats, so nothing bounds a shard. One with over `rows_per_file` events is cut into parts.
-        """
-        subjects = self.subjects.read()
-        events = self.plan.sharded(self.plan.drug_timelines_of(subjects), subjects)
-        if self.tables["observations"].count() > rows_per_file:
-            events = timelines.with_parts(materialize(events, "timelines"), rows_per_file)
-        return self.drug_shards.write(events)
+    def build_drug_shards(self) -> DataFrame:
+        """Store whole-history timelines that include the starts and ends of drug episodes."""
+        self._write_sharded(self.drug_shards, self.plan.drug_timelines_of(self.subjects.read()))
+        return self.drug_shards.read()
 
     def manifest(self) -> DataFrame:
         """One row per cleaned shard, counted from the files as written."""
@@ -192,13 +198,31 @@ class StoredStudy:
         A patient outside the study gets one row with `found` false.
         """
         ids = requested.select("subject_id").distinct()
-        located = materialize(ids.join(self.plan.shards_of(self.subjects.read()), "subject_id", "left"), "located")
+        located = materialize(ids.join(self.shards.places(), "subject_id", "left"), "located")
         members = located.where("shard IS NOT NULL")
         events = attach(self.shards.read_shards(members), members.select("subject_id"), "subject_id", "left_semi")
         return events.selectExpr("subject_id", "true AS found", "* EXCEPT (subject_id, text_value)").unionByName(
             located.where("shard IS NULL").selectExpr("subject_id", "false AS found"), allowMissingColumns=True
         )
 
+    def trace(self, requested: DataFrame) -> DataFrame:
+        """The fate of each observation of the `subject_id`s in `requested`; see `tracing.trace_records`."""
+        ids, subjects = materialize(requested.select("subject_id").distinct(), "requested"), self.subjects.read()
+        members = materialize(subjects.join(ids, "subject_id", "left_semi"), "members")
+        events = materialize(extraction.cohort_events(self.population.events, ids), "events")
+        bounds = self.plan.bounds_of(with_code_parts(self.shards.read()), subjects)
+        return tracing.trace_records(
+            ids,
+            events,
+            self.plan.windows_of(members, events),
+            timelines.diagnosis_events(members, self.settings.design.cancer_type),
+            self.population.code_map,
+            partial(cleaning.clean_timelines, rules=self.tables["cleaning_rules"], bounds=bounds),
+        )
+
+    def _is_done(self, name: str, note: dict | None = None) -> bool:
+        return self.output(name).exists() and self.output(name).note() == (note or self._note(name))
+
     def _stages_up_to(self, output: StoredTable) -> list[str]:
         needed, names = [output], []
         for name, stage in reversed(self._stages.items()):
@@ -238,11 +262,23 @@ class StoredStudy:
             self.log.merge(design.cancer_type, self.cohort.read_files(folder), self.tables.or_empty("subject_log"))
 
     def _build_subjects(self, note: dict) -> None:
-        self.subjects.write(self.plan.subject_table(self.cohort.read()), note)
+        members = self.cohort.read()
+        with self.subjects.new_version(note) as folder:
+            spans = self.record_spans.write(self.plan.record_spans(members), self._spans_note(folder))
+            self.subjects.write_files(self.plan.subject_table(members, spans), folder)
+
+    def _spans_note(self, subjects: str) -> dict:
+        observations = [self.tables.path("observations"), self.tables.fingerprint("observations")]
+        return {"subjects": version_number(subjects), "observations": observations}
+
+    def _windowed_events(self) -> DataFrame:
+        """The subjects' extracted events. Stored spans are used unless observations have arrived since."""
+        spans = self.record_spans
+        is_valid = spans.exists() and spans.note() == self._spans_note(self.subjects.current())
+        return self.plan.extract(self.subjects.read(), self.population.events, spans.read() if is_valid else None)
 
     def _extract_events(self, note: dict) -> None:
-        events = self.plan.extract(self.subjects.read())
-        self.extracted_events.write(events.withColumnRenamed("subject_id", "e_patid"), note)
+        self.extracted_events.write(self._windowed_events().withColumnRenamed("subject_id", "e_patid"), note)
 
     def _sort_events(self, note: dict) -> None:
         extracted = self.extracted_events.read().withColumnRenamed("e_patid", "subject_id")
@@ -250,9 +286,13 @@ class StoredStudy:
         self.sorted_events.write(timelines.order_timelines(events), note)
 
     def _build_shards(self, note: dict) -> None:
-        subjects = self.subjects.read()
-        events = self.sorted_events.read() if self.settings.keep_intermediates else self.plan.extract(subjects)
-        self.shards.write(self.plan.sharded(self.plan.timelines_of(events, subjects), subjects), note)
+        events = self.sorted_events.read() if self.settings.keep_intermediates else self._windowed_events()
+        self._write_sharded(self.shards, self.plan.timelines_of(events, self.subjects.read()), note)
+
+    def _write_sharded(self, output: ShardedTable, events: DataFrame, note: dict | None = None) -> None:
+        with output.new_version(note) as folder:
+            places = output.write_places(self.plan.shards_of(self.subjects.read()), folder)
+            output.write_files(attach(events, places, "subject_id"), folder)
 
     def _profile_measurements(self, note: dict) -> None:
         profile = curation.profile_measurements(with_code_parts(self.shards.read()))

@@ -116,7 +116,10 @@ class Study:
         tumours = subjects.index_tumours(self.population.tumours, self.design.cancer_type, start_date)
         return join_firsts("subject_id", members, tumours, *sources).where("is_case IS NOT NULL")
 
-    def subject_table(self, members: DataFrame) -> DataFrame:
+    def record_spans(self, members: DataFrame) -> DataFrame:
+        return subjects.record_spans(self.population.events, members, self.tables["lookups"])
+
+    def subject_table(self, members: DataFrame, spans: DataFrame) -> DataFrame:
         lookups = self.tables["lookups"]
         if self.design.uses_case_list:
             case_list = self.tables["predefined_cases"]
@@ -126,7 +129,7 @@ class Study:
             splits.stratified_split(members.select("subject_id", "is_case"), seed=self.design.seed),
             subjects.demographics(self.tables["patients"]),
             subjects.listed_details(case_list),
-            subjects.ethnicity_evidence(self.population.events, lookups),
+            subjects.ethnicity_evidence(spans.withColumnRenamed("first_time", "time"), lookups),
         )
         resolved = subjects.resolve_ethnicity(facts, self.design.trust_hospital_unknown)
         return schemas.conform(subjects.with_region(resolved, lookups), schemas.SUBJECTS)
@@ -138,10 +141,10 @@ class Study:
         )
         return materialize(bounds, "windows")
 
-    def extract(self, members: DataFrame, events: DataFrame | None = None) -> DataFrame:
-        """The members' events inside their windows, by default from the population's observations."""
-        events = self.population.events if events is None else events
-        return schemas.conform(extraction.trajectory_filter(events, self.windows_of(members, events)), schemas.EVENTS)
+    def extract(self, members: DataFrame, events: DataFrame, spans: DataFrame | None = None) -> DataFrame:
+        """The members' events inside their windows. Their `record_spans`, if at hand, save a scan of the events."""
+        windows = self.windows_of(members, events if spans is None else spans.withColumnRenamed("last_time", "time"))
+        return schemas.conform(extraction.trajectory_filter(events, windows), schemas.EVENTS)
 
     def timelines_of(self, events: DataFrame, members: DataFrame) -> DataFrame:
         """Births among `events` don't map; they are added afresh from `members`."""
@@ -159,17 +162,16 @@ class Study:
         events = union_all(observed, drugs.episode_events(episodes), timelines.birth_events(members))
         return schemas.conform(events, schemas.DRUG_SHARD)
 
-    def sharded(self, events: DataFrame, members: DataFrame) -> DataFrame:
-        return attach(events, self.shards_of(members), "subject_id")
-
     def shards_of(self, members: DataFrame) -> DataFrame:
         return splits.assign_shards(members.select("subject_id", "split"), self.design.shard_size).drop("split")
 
     def clean(self, events: DataFrame, members: DataFrame | None = None) -> DataFrame:
         """Clean timelines by their own outlier bounds. They are read twice, so pass a stored table."""
+        return cleaning.clean_timelines(events, self.tables["cleaning_rules"], self.bounds_of(events, members))
+
+    def bounds_of(self, events: DataFrame, members: DataFrame | None = None) -> DataFrame:
         sample = events
         if self.design.bounds_from_training:
             training = (self.splits if members is None else members).where("split = 'train'")
             sample = attach(events, training.select("subject_id"), "subject_id", "left_semi")
-        bounds = cleaning.outlier_bounds(cleaning.measurement_counts(sample), self.design.outlier_deviations)
-        return cleaning.clean_timelines(events, self.tables["cleaning_rules"], materialize(bounds, "bounds"))
+        return cleaning.outlier_bounds(cleaning.measurement_counts(sample), self.design.outlier_deviations)

@@ -1,94 +1,67 @@
-"""Timelines stored for training: one ordered Parquet file per shard of subjects.
+"""Timelines stored for training: one ordered Parquet file per shard of subjects, whatever its size.
 
-The layout is `train/shard_0.parquet`, and likewise under `tuning` and `held_out`. If the events
-have a `part`, an oversized shard continues in `shard_0.part00001.parquet` and so on.
+A shard's file lies in `train/shard=0`, and likewise under `tuning` and `held_out`.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.codes import TIMELINE_SLOT
+from cohortloom.functions.sql import any_of, named
 from cohortloom.sources import schemas
 from cohortloom.sources.outputs import StoredTable
 from cohortloom.sources.schemas import SPLIT_DIRS
 
-_RENAME_THREADS = 16
+_PLACES = "subject_id bigint, split_dir string, shard int"
+# The underscore keeps readers of the whole folder out of it.
+_PLACES_FOLDER = "_index/subjects"
 
 
 class ShardedTable(StoredTable):
-    """Events with a `split_dir` and a `shard`, which name the file and are not stored in it.
-
-    Rows that are computed `from_shards` of another table already lie together, and aren't shuffled again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, from_shards: bool = False) -> None:
-        super().__init__(spark, path, schema)
-        self.from_shards = from_shards
+    """Events with a `split_dir` and a `shard`, which name the folder of the file and are not stored in it."""
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write each file ordered by subject, then birth first, then time."""
-        suffix = "if(part = 0, '', format_string('.part%05d', part))" if "part" in rows.columns else "''"
-        named = rows.selectExpr("*", f"concat(split_dir, '-shard_', shard, {suffix}) AS file")
-        named = schemas.conform(named, f"{self.schema}, file string")
-        for split_folder in self._split_folders(folder):
-            self.files.make_folder(split_folder)
-        self._write_named(named if self.from_shards else named.repartition("file"), folder)
+        place = ["split_dir", "shard"]
+        placed = schemas.conform(rows, f"{self.schema}, split_dir string, shard int").repartition(*place)
+        ordered = placed.sortWithinPartitions(*place, "subject_id", F.expr(TIMELINE_SLOT), "code")
+        ordered.write.option("maxRecordsPerFile", 0).parquet(folder, "append", place, compression="snappy")
+        for split_dir in SPLIT_DIRS.values():
+            self.files.make_folder(f"{folder}/split_dir={split_dir}")
+            self.files.rename(f"{folder}/split_dir={split_dir}", f"{folder}/{split_dir}")
 
     def read_files(self, folder: str) -> DataFrame:
-        return self._scan(self._split_folders(folder))
+        def of_split(split_dir: str) -> DataFrame:
+            rows = self.spark.read.schema(f"{self.schema}, shard int").parquet(f"{folder}/{split_dir}")
+            return rows.selectExpr(f"'{split_dir}' AS split_dir", "shard", *schemas.column_types(self.schema))
+
+        return reduce(DataFrame.union, map(of_split, SPLIT_DIRS.values()))
+
+    def write_places(self, places: DataFrame, folder: str) -> DataFrame:
+        """Store each subject's `split_dir` and `shard` with a version, and return them as stored."""
+        schemas.conform(places, _PLACES).write.parquet(f"{folder}/{_PLACES_FOLDER}")
+        return self.places(folder)
+
+    def places(self, folder: str | None = None) -> DataFrame:
+        return self.spark.read.schema(_PLACES).parquet(f"{folder or self.current()}/{_PLACES_FOLDER}")
 
     def read_shards(self, shards: DataFrame) -> DataFrame:
         """Read only the files of the given `split_dir` and `shard` values."""
-        folder = self.current()
-        # One row per file to open, which is no more than listing the folder would fetch.
-        wanted = shards.select("split_dir", "shard").distinct().collect()
-        if not wanted:
-            return self.read_files(folder).where("false")
-        return self._scan([f"{folder}/{row.split_dir}/shard_{row.shard}.*" for row in wanted])
+        wanted = shards.groupBy("split_dir").agg(*named(numbers="array_join(collect_set(string(shard)), ', ')"))
+        return self.read().where(any_of(f"split_dir = '{row[0]}' AND shard IN ({row[1]})" for row in wanted.collect()))
 
     def check_schema(self) -> None:
         """Raise `SchemaError` unless the files, taken together, have exactly the declared columns."""
         folder = self.current()
-        if not self.files.glob(f"{folder}/*/shard_0.parquet"):
+        if not self.files.glob(f"{folder}/*/shard=0"):
             return
         try:
-            found = self.spark.read.parquet(*self._split_folders(folder), mergeSchema=True).dtypes
+            found = self.spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).dtypes
         except Exception as error:
             raise schemas.SchemaError(f"the shards in {folder} are unreadable or differ in schema") from error
         if found != list(schemas.column_types(self.schema).items()):
             raise schemas.SchemaError(f"the shards in {folder} have the columns {found}, not {self.schema}")
-
-    def _write_named(self, rows: DataFrame, folder: str) -> None:
-        """Write the rows into the files that they name. A file that several tasks had rows for is merged after."""
-        with self.files.working_folder(folder) as staging:
-            ordered = rows.sortWithinPartitions("file", "subject_id", F.expr(TIMELINE_SLOT), "code")
-            ordered.write.option("maxRecordsPerFile", 0).parquet(staging, "append", "file", compression="snappy")
-            pieces = defaultdict(list)
-            for piece in self.files.glob(f"{staging}/file=*/part-*"):
-                pieces[piece.split("/")[-2].removeprefix("file=")].append(piece)
-
-            whole = {name: found[0] for name, found in pieces.items() if len(found) == 1}
-            targets = [f"{folder}/{name.replace('-', '/')}.parquet" for name in whole]
-            with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-                list(pool.map(self.files.rename, whole.values(), targets))
-
-            scattered = [f"{staging}/file={name}" for name in pieces if name not in whole]
-            if scattered:
-                reader = self.spark.read.schema(rows.schema).option("basePath", staging)
-                self._write_named(reader.parquet(*scattered).repartition("file"), folder)
-
-    @staticmethod
-    def _split_folders(folder: str) -> list[str]:
-        return [f"{folder}/{split_dir}" for split_dir in SPLIT_DIRS.values()]
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths).selectExpr(
-            "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS split_dir",
-            "int(substr(substring_index(_metadata.file_name, '.', 1), length('shard_') + 1)) AS shard",
-            "*",
-        )

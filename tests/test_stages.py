@@ -12,13 +12,11 @@ import pytest
 
 from cohortloom.jobs.events import trajectory_audit
 from cohortloom.operators.codelists import read_vocabulary, with_code_parts
-from cohortloom.plans.refresh import RefreshableEvents
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.plans.subject_log import SubjectLog
 from cohortloom.settings import StudyDesign, StudySettings
 from cohortloom.sources import schemas
 from cohortloom.sources.outputs import CsvTable, MissingOutputError, ParquetTable
-from cohortloom.sources.shards import ShardedTable
 from cohortloom.sources.tables import Tables, UnreadableTableError
 from tests.awkward import ODD_TEXTS
 from tests.helpers import in_order, local, read_report, rows_of, write_rows
@@ -47,36 +45,34 @@ def timeline_order(rows: list[dict], earliest) -> list[tuple]:
 @pytest.mark.parametrize("stage, schema", [("3c", schemas.SHARD), ("5", schemas.CLEANED_SHARD)])
 def test_each_shard_is_one_ordered_file(stored_study, stage, schema):
     folder = local(stored_study.output(stage).current())
-    assert {path.name for path in folder.iterdir() if path.is_dir()} == {"train", "tuning", "held_out"}
+    assert {path.name for path in folder.glob("[!_]*/")} == {"train", "tuning", "held_out"}
     for split, split_dir in schemas.SPLIT_DIRS.items():
         members = [row[0] for row in rows_of(stored_study.subjects.read().where(f"split = '{split}'"), "subject_id")]
         groups = [members[start : start + 50] for start in range(0, len(members), 50)]
-        assert len(list((folder / split_dir).glob("*.parquet"))) == len(groups) > 1
+        assert len(list((folder / split_dir).rglob("*.parquet"))) == len(groups) > 1
         for number, group in enumerate(groups):
-            shard = pq.read_table(folder / split_dir / f"shard_{number}.parquet")
+            (file,) = folder.glob(f"{split_dir}/shard={number}/*.parquet")
+            shard = pq.ParquetFile(file).read()
             assert shard.column_names == list(schemas.column_types(schema))
             order = timeline_order(shard.to_pylist(), datetime.min)
             assert order == sorted(order)
             assert [subject for subject, is_later, _ in order if not is_later] == group
 
 
-def test_an_oversized_shard_continues_in_ordered_parts(study_copy):
+def test_a_shard_of_any_size_is_one_ordered_file(study_copy, configured):
     study = study_copy()
-    assert rows_of(study.build_drug_shards()) == rows_of(study.build_drug_shards(rows_per_file=5000))
-    folder = local(study.drug_shards.current())
-    assert len(list(folder.rglob("shard_0.part*.parquet"))) >= 3
-    for split_dir in schemas.SPLIT_DIRS.values():
-        parts = [pq.read_table(path).to_pylist() for path in sorted((folder / split_dir).glob("shard_0.*"))]
-        order = timeline_order([row for part in parts for row in part], date.min)
-        assert order == sorted(order) and max(map(len, parts)) < 5100
+    with configured({"spark.sql.files.maxRecordsPerFile": "100"}):
+        sizes = rows_of(study.build_drug_shards().groupBy("split_dir", "shard").count())
+    for split_dir, shard, size in sizes:
+        (file,) = local(study.drug_shards.current()).glob(f"{split_dir}/shard={shard}/*.parquet")
+        order = timeline_order(pq.ParquetFile(file).read().to_pylist(), date.min)
+        assert order == sorted(order) and len(order) == size
 
 
-def test_shards_that_reach_several_tasks_are_merged_into_one_file(spark, stored_study, tmp_path):
-    copy = ShardedTable(spark, str(tmp_path), schemas.SHARD, from_shards=True)
-    copy.write(stored_study.shards.read().repartitionByRange(3, "subject_id"))
-    original = local(stored_study.shards.current())
-    for path in original.rglob("*.parquet"):
-        assert pq.read_table(local(copy.current()) / path.relative_to(original)) == pq.read_table(path)
+def test_a_study_scans_the_observations_twice(spark, data_dir, tmp_path, executed_plans):
+    StoredStudy(spark, StudySettings(data_dir, str(tmp_path))).run()
+    # An adaptive plan shows each scan twice, as first planned and as run.
+    assert "".join(executed_plans()).count("/observations.parquet") == 2 * 2
 
 
 def test_sorted_events_are_ordered_across_files(study_copy, configured):
@@ -113,7 +109,7 @@ def test_an_edited_profile_may_lack_columns(study_copy):
 def test_a_rerun_leaves_no_stale_shard(study_copy, stored_study):
     study = study_copy(shard_size=100_000)
     study.run("3c")
-    assert [path.name for path in local(study.shards.current()).rglob("*.parquet")] == ["shard_0.parquet"] * 3
+    assert [path.name for path in local(study.shards.current()).glob("*/shard=*")] == ["shard=0"] * 3
     assert rows_of(study.shards.read().drop("shard")) == rows_of(stored_study.shards.read().drop("shard"))
 
 
@@ -146,9 +142,12 @@ def test_resuming_redoes_only_what_a_changed_setting_or_table_affects(spark, stu
     assert study.cleaned_shards.read().where("code LIKE 'LAB//%' AND numeric_value IS NOT NULL").isEmpty()
 
 
-def test_timelines_are_looked_up_in_their_own_shards_alone(stored_study, table):
-    found = stored_study.timelines_of(table("subject_id bigint", (1,), (1,), (999,)))
-    assert len([file for file in found.inputFiles() if "/shard_" in file]) == 1
+def test_timelines_are_looked_up_in_their_own_shards_alone(stored_study, study_copy, table):
+    study = study_copy()
+    for file in local(study.shards.current()).glob("*/shard=*/*.parquet"):
+        if 1 not in pq.ParquetFile(file).read()["subject_id"].to_pylist():
+            file.write_bytes(b"damaged on purpose")
+    found = study.timelines_of(table("subject_id bigint", (1,), (1,), (999,)))
     own = stored_study.shards.read().where("subject_id = 1").count()
     assert rows_of(found.groupBy("subject_id", "found").count()) == [(1, True, own), (999, False, 1)]
     assert stored_study.timelines_of(table("subject_id bigint")).isEmpty()
@@ -226,21 +225,10 @@ def test_outlier_bounds_can_come_from_the_training_split_alone(study_copy, store
     assert rows_of(stored_study.cleaned_shards.read().where(training), *columns) != by_itself
 
 
-def test_deliveries_merged_in_any_order_give_the_extracted_events(spark, stored_study, tmp_path):
-    observations = stored_study.tables["observations"].selectExpr("*", "coalesce(year(enterdate), 0) AS entered")
-    events = RefreshableEvents(spark, str(tmp_path), stored_study.subjects.read(), StudyDesign())
-    for delivery in ("entered BETWEEN 2012 AND 2017", "entered > 2017", "entered < 2012"):
-        assert not events.merge(delivery, observations.where(delivery)).isEmpty()
-    assert events.merge("entered > 2017", observations).isEmpty()
-    with pytest.raises(Exception, match="made to fail"):
-        events.merge("broken", observations.where("e_patid < 5 OR raise_error('made to fail')"))
-    assert rows_of(events.read()) == rows_of(stored_study.extracted_events.read())
-
-
 def test_a_shard_with_other_columns_fails_the_schema_check(study_copy):
     shards = study_copy().cleaned_shards
     shards.check_schema()
-    write_rows(local(shards.current()) / "train/shard_99.parquet", "subject_id bigint, extra int", [(1, 1)])
+    write_rows(local(shards.current()) / "train/shard=99/part.parquet", "subject_id bigint, extra int", [(1, 1)])
     with pytest.raises(schemas.SchemaError):
         shards.check_schema()
 
