@@ -1,29 +1,30 @@
-"""Every job whose result SQL can state returns exactly that result."""
+"""Every job whose result SQL can state returns exactly that result, without cross joins or row-wise Python."""
 
 from __future__ import annotations
 
+import re
+import time
+
 import pytest
 
 from cohortloom.__main__ import available_jobs
 from cohortloom.jobs import sql
-from tests.helpers import assert_same_table, assert_scalable_plan
+from tests.helpers import assert_same_table, plans_since
 
 JOBS = available_jobs()
 
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir, start_all):
-    def run(name):
-        result = JOBS[name](spark, data_dir)
-        return result, result.toArrow()
-
-    return start_all(run)
+    began = time.time()
+    yield start_all(lambda name: JOBS[name](spark, data_dir).toArrow())
+    # This sees every query of every job, also those that only write a table.
+    for plan in plans_since(spark, began):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
 
 
 @pytest.mark.parametrize("name", sorted(sql.names() & JOBS.keys()))
 def test_job_returns_what_its_sql_states(results, database, name):
     expected = database.sql(sql.statement(name)).to_arrow_table()
-    result, rows = results[name].result()
     assert expected.num_rows > 0
-    assert_same_table(rows, expected)
-    assert_scalable_plan(result)
+    assert_same_table(results[name].result(), expected)
