@@ -34,13 +34,13 @@ def is_small(table: DataFrame) -> bool:
     No more rows are counted than could fit, however many there are.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    verdicts = _measured.setdefault(table, {})
-    if limit not in verdicts:
+    answers = _measured.setdefault(table, {})
+    if limit not in answers:
         values = " + ".join(_decoded_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
         most_rows = limit // (_ROW_BYTES + _SLOT_BYTES * len(table.schema))
         sizes = table.selectExpr(f"{_ROW_BYTES}L + {values} AS size").limit(most_rows + 1)
-        verdicts[limit] = (sizes.selectExpr("sum(size)").collect()[0][0] or 0) <= limit
-    return verdicts[limit]
+        answers[limit] = (sizes.selectExpr("sum(size)").collect()[0][0] or 0) <= limit
+    return answers[limit]
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
