@@ -96,12 +96,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
     none. Ties go to the language that sorts first. Rows with null or repeated ids are judged like any
     other, further columns are ignored, and an empty table gives an empty result.
     """
-    return documents.select("doc_id", _verdict(model, min_lead).alias("verdict")).select("doc_id", "verdict.*")
+    return documents.select("doc_id", _finding(model, min_lead).alias("finding")).select("doc_id", "finding.*")
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_lead: float = 0.2) -> DataFrame:
     """The rows that `identify_languages` does not reject, with all their columns and without a shuffle."""
-    return documents.where(~_verdict(model, min_lead)["rejected"])
+    return documents.where(~_finding(model, min_lead)["rejected"])
 
 
 def design_code(languages: int) -> np.ndarray:
@@ -115,8 +115,8 @@ def design_code(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _verdict(model: LanguageModel, min_lead: float) -> Column:
-    def judge(texts: pa.Array) -> pa.Array:
+def _finding(model: LanguageModel, min_lead: float) -> Column:
+    def assess(texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         # Column 0 stands for no language, and wins only where no other has any belief.
         belief = np.zeros((len(texts), len(model.languages) + 2))
@@ -127,7 +127,7 @@ def _verdict(model: LanguageModel, min_lead: float) -> Column:
         names = pa.array([UNDETERMINED, *model.languages]).take(belief.argmax(axis=1))
         return as_struct(lang_pred=names, score=best, ambiguous=ambiguous, rejected=ambiguous | ~has_letter)
 
-    return of_text(judge, "lang_pred string, score double, ambiguous boolean, rejected boolean")
+    return of_text(assess, "lang_pred string, score double, ambiguous boolean, rejected boolean")
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -144,18 +144,18 @@ def score_toxicity(
     repeated ids are scored like any other, further columns are ignored, and an empty table gives an
     empty result. A model that has seen no toxic text scores everything next to 0.
     """
-    scored = documents.select("doc_id", _verdict(model, significance).alias("verdict"))
-    predicted = (F.col("verdict.score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", "verdict.score", predicted, "verdict.passages")
+    scored = documents.select("doc_id", _finding(model, significance).alias("finding"))
+    predicted = (F.col("finding.score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", "finding.score", predicted, "finding.passages")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The rows that `score_toxicity` scores below `threshold`, with all their columns and without a shuffle."""
-    return documents.where(_verdict(model, significance=0.0)["score"] < threshold)
+    return documents.where(_finding(model, significance=0.0)["score"] < threshold)
 
 
-def _verdict(model: ToxicityModel, significance: float) -> Column:
-    def judge(texts: pa.Array) -> pa.Array:
+def _finding(model: ToxicityModel, significance: float) -> Column:
+    def assess(texts: pa.Array) -> pa.Array:
         words = find_words(texts, WITHOUT_MARKS)
         segments = model.lexicon.segments(words)
         surprise = model.law.surprise(segments["score"], np.diff(words.bounds)[segments["text"]])
@@ -166,7 +166,7 @@ def _verdict(model: ToxicityModel, significance: float) -> Column:
             passages=_passages(texts, words, segments[significant], p_values[significant]),
         )
 
-    return of_text(judge, f"score double, passages array<{_PASSAGE}>")
+    return of_text(assess, f"score double, passages array<{_PASSAGE}>")
 
 
 def _evidence(owners: np.ndarray, surprise: np.ndarray, n_texts: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 CLASHING_COLUMNS = (
-    "key", "_key", "id", "score", "verdict", "label", "fingerprint", "count", "hash", "words", "size", "item",
+    "key", "_key", "id", "score", "finding", "label", "fingerprint", "count", "hash", "words", "size", "item",
     "length", "offset", "start", "ids", "lines", "root", "rank", "cell", "vector", "digest", "row",
 )
 
