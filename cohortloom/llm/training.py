@@ -9,7 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import WITHOUT_MARKS, find_words, hash_words, ids_and_texts, mix, of_text, with_history
+from cohortloom.llm.batches import (
+    WITHOUT_MARKS,
+    find_words,
+    hash_words,
+    ids_and_texts,
+    mix,
+    of_text,
+    places,
+    with_history,
+)
 from cohortloom.llm.rows import uniform
 from cohortloom.session import ship_with_tasks
 from cohortloom.sources.scratch import materialize
@@ -74,14 +83,16 @@ def _draw_ids(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
-    """A few MinHash values of each text's word shingles."""
+    """A few MinHash values of each text's word shingles. A text of fewer words than a shingle is one shingle."""
     words = find_words(texts, WITHOUT_MARKS)
     hashes = mix(*with_history(hash_words(words.distinct)[words.index], words.bounds, _SKETCH_WORDS))
-    filled = np.flatnonzero(np.diff(words.bounds))
+    lengths = np.diff(words.bounds)
+    is_whole = places(lengths) + 1 >= np.repeat(lengths.clip(max=_SKETCH_WORDS), lengths)
+    filled = np.flatnonzero(lengths)
     smallest = np.zeros((len(texts), _SKETCH_HASHES), np.uint64)
     for slot in range(_SKETCH_HASHES):
         hashes = mix(hashes)
-        smallest[filled, slot] = np.minimum.reduceat(hashes, words.bounds[filled])
+        smallest[filled, slot] = np.minimum.reduceat(np.where(is_whole, hashes, ~np.uint64(0)), words.bounds[filled])
     return pa.array(list(smallest.view(np.int64)), pa.list_(pa.int64()))
 
 
