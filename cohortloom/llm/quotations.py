@@ -5,8 +5,9 @@ normalised and hashed, and the quoted ones are joined to the message that first
 which message a reply answers, even if the quote was trimmed or wrapped anew. The quotes are then removed
 and each conversation is put in reply order.
 
-No step gathers a whole conversation: ranks come from range sorts, and reply chains are climbed by pointer
-jumping, in as many passes as the logarithm of the longest chain.
+A text is parsed once, where it is read, into its own words and the hashes of its passages. Quoted text is
+therefore never shuffled or stored. No step gathers a whole conversation: ranks come from range sorts, and
+reply chains are climbed by pointer jumping, in as many passes as the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ from pyspark.sql import DataFrame
 from cohortloom.functions.sql import named, quote
 from cohortloom.llm.batches import WHOLE_TEXT
 from cohortloom.llm.rows import numbered
+from cohortloom.session import releasing_shuffles
 from cohortloom.sources.scratch import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _MARKS = r"r'^[ \t>]*'"
 _ATTRIBUTION = r"r'(?i)\b(wrote|writes|said):\s*$'"
-_SENTENCE_BREAK = r"r'(?<=[.!?])\s+|\n[ \t>]*\n'"
+_SENTENCE_END = r"r'[.!?](?=\s)|\n(?=[ \t>]*\n)'"
+# The unit separator stands for the end of a sentence in normalised text.
+_STOP = r"\u001f"
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -39,30 +43,20 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     belongs to the first. A message with no such quote has a null level and answers the one before it.
     All quoted lines are removed, traced or not, and so is a line like "Ann wrote:" just above them.
 
-    Repeated rows count once. Messages that share a turn are ordered by role and text, and nulls come
-    first; a null `conv_id` is one conversation. A null text is empty, and a text of any length is read
-    whole. Further columns are ignored, and an empty table gives an empty result.
+    Repeated rows count once. Messages that share a turn are ordered by role and a hash of the text, and
+    nulls come first; a null `conv_id` is one conversation. A null text is empty, and a text of any length
+    is read whole. Further columns are ignored, and an empty table gives an empty result.
     """
     texts = messages.selectExpr("conv_id", "turn", "cast(role AS string) AS role", f"{WHOLE_TEXT} AS text")
-    ordered = numbered(texts.distinct(), "id", "conv_id", "turn", "role", "text")
-    lines = _with_lines(ordered)
-
-    previous = ordered.selectExpr("id + 1 AS id", "struct(conv_id) AS previous_scope")
-    parents = ordered.join(previous, "id", "left").join(_quoted_messages(lines), "id", "left")
-    parent = "coalesce(original, if(previous_scope = struct(conv_id), id - 1, NULL)) AS parent"
-    tree = materialize(parents.selectExpr("id", parent, "quote_level"), "replies")
-
-    # A conversation takes the same range of numbers in both orders, starting at its first message.
-    ranked = numbered(_climb(tree), "rank", "root", "branches", "id")
-    placed = ranked.selectExpr("id", "parent", "quote_level", "depth", "rank - root AS position")
+    with releasing_shuffles(messages.sparkSession):
+        parsed = materialize(_parsed(texts).selectExpr("*", "monotonically_increasing_id() AS source"), "messages")
+        # A conversation takes the same range of numbers in both orders, starting at its first message.
+        ranked = numbered(_climb(_reply_tree(parsed)), "rank", "root", "branches", "id")
+    placed = ranked.selectExpr("id", "source", "parent", "quote_level", "depth", "rank - root AS position")
     answered = placed.selectExpr("id AS parent", "position AS reply_to")
     firsts, replies = placed.where("parent IS NULL"), placed.join(answered, "parent")
-    own_text = r"btrim(array_join(filter(lines, line -> line.level = 0).line, '\n'), ' \t\n') AS text"
-    return (
-        lines.selectExpr("id", "conv_id", "turn", "role", own_text)
-        .join(replies.unionByName(firsts, allowMissingColumns=True), "id")
-        .select("conv_id", "position", "reply_to", "depth", "quote_level", "turn", "role", "text")
-    )
+    threaded = parsed.join(replies.unionByName(firsts, allowMissingColumns=True), "source")
+    return threaded.select("conv_id", "position", "reply_to", "depth", "quote_level", "turn", "role", "text")
 
 
 def format_chats(threaded: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = 128) -> DataFrame:
@@ -92,26 +86,48 @@ def _with_lines(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("*", levelled).selectExpr("* EXCEPT (all_lines)", kept)
 
 
-def _passages(messages: DataFrame) -> DataFrame:
-    """The `hash` and `length` of each line and sentence, in its letters and digits alone, with its quote `level`."""
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message's own `text`, the `digest` of its whole text, and its `passages`.
+
+    These are the lines and sentences of every run of lines of one quote `level`, each with the `digest`
+    and `length` of its letters and digits alone.
+    """
     starts = "filter(sequence(0, size(lines)), i -> NOT (get(lines, i).level <=> get(lines, i - 1).level)) AS starts"
-    block = "array_join(slice(lines, start + 1, get(starts, i + 1) - start).line, '\n')"
-    blocks = f"transform(starts, (start, i) -> struct(get(lines, start).level AS level, {block} AS block))"
-    passages = f"explode(array_union(split(block, '\n'), split(block, {_SENTENCE_BREAK}))) AS passage"
-    normalised = r"explode(array(regexp_replace(lower(passage), r'[^\p{L}\p{N}]+', ''))) AS letters"
-    return (
-        messages.selectExpr("conv_id", "id", "lines", starts)
-        .selectExpr("conv_id", "id", f"inline({blocks})")
-        .selectExpr("conv_id", "id", "level", passages)
-        .selectExpr("conv_id", "id", "level", normalised)
-        .where("letters != ''")
-        .selectExpr("struct(conv_id, xxhash64(letters) AS digest) AS hash", "id", "level", "length(letters) AS length")
+    run = r"array_join(slice(lines, start + 1, starts[i + 1] - start).line, '\n')"
+    # Spaces are most of what has to go, and `replace` removes them much faster than a pattern does.
+    stopped = f"replace(regexp_replace(lower({run}), {_SENTENCE_END}, '$0{_STOP}'), ' ')"
+    letters = rf"regexp_replace({stopped}, r'[^\p{{L}}\p{{N}}\n{_STOP}]+', '') AS letters"
+    level = "lines[start].level AS level"
+    runs = f"transform(slice(starts, 1, size(starts) - 1), (start, i) -> struct({level}, {letters}))"
+    by_line = rf"split(replace(run.letters, '{_STOP}'), '\n')"
+    by_sentence = rf"split(replace(run.letters, '\n'), '{_STOP}')"
+    hashed = "passage -> struct(run.level AS level, xxhash64(passage) AS digest, length(passage) AS length)"
+    passages = f"transform(array_remove(array_union({by_line}, {by_sentence}), ''), {hashed})"
+    return _with_lines(messages).selectExpr("*", starts).selectExpr(
+        "conv_id",
+        "turn",
+        "role",
+        r"btrim(array_join(filter(lines, line -> line.level = 0).line, '\n'), ' \t\n') AS text",
+        "xxhash64(text) AS digest",
+        f"flatten(transform({runs}, run -> {passages})) AS passages",
     )
 
 
+def _reply_tree(parsed: DataFrame) -> DataFrame:
+    """The distinct messages, numbered as `id` in order of their turns, with `source`, `parent` and `quote_level`."""
+    order = ("conv_id", "turn", "role", "digest")
+    ordered = numbered(parsed.groupBy(*order).agg(*named(source="min(source)")), "id", *order)
+    quoted = _quoted_messages(parsed.select("conv_id", "source", "passages").join(ordered["source", "id"], "source"))
+    previous = ordered.selectExpr("id + 1 AS id", "struct(conv_id) AS previous_scope")
+    parents = ordered.join(previous, "id", "left").join(quoted, "id", "left")
+    parent = "coalesce(original, if(previous_scope = struct(conv_id), id - 1, NULL)) AS parent"
+    return materialize(parents.selectExpr("id", "source", parent, "quote_level"), "replies")
+
+
 def _quoted_messages(messages: DataFrame) -> DataFrame:
     """For each `id` that quotes an earlier message, that `original` and the `quote_level`."""
-    passages = materialize(_passages(messages), "passages")
+    passages = messages.selectExpr("conv_id", "id", "inline(passages)")
+    passages = passages.selectExpr("struct(conv_id, digest) AS hash", "id", "level", "length")
     originals = passages.where("level = 0").groupBy("hash").agg(*named(original="min(id)"))
     return (
         passages.where("level > 0")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from cohortloom.llm import jobs
 from cohortloom.llm.quotations import format_chats, thread_messages
-from tests.helpers import rows_of
+from tests.helpers import local, rows_of
 from tests.llm.corpus import prose
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
@@ -84,6 +84,20 @@ def test_odd_rows_are_placed_once_each(cluttered):
     assert format_chats(threaded, "[%s|%s]").where("conv_id = 1").first().text.startswith("[unknown|][a|][b|")
 
 
+def test_quoted_text_is_never_stored_but_tells_messages_apart(cluttered):
+    questions = [(1, 0, "ann", "Tea at 4.30?\n\nOr later"), (1, 1, "bob", "Coffee?")]
+    answers = [(1, 2, "cyd", "> Or\n> later\nYes."), (1, 2, "cyd", "> Coffee?\n> Lost words.\nYes.")]
+    threaded = thread_messages(cluttered(MESSAGES, *questions, *answers, *answers))
+    assert rows_of(threaded, "position", "reply_to", "quote_level", "turn") == [
+        (0, None, None, 0),
+        (1, 0, None, 1),
+        (2, 1, 1, 2),
+        (3, 0, 1, 2),
+    ]
+    stored = str([pq.read_table(local(file)).to_pylist() for file in threaded.inputFiles()])
+    assert "Yes." in stored and "lost" not in stored.lower()
+
+
 def test_conversations_without_quotes_keep_their_turns_and_need_no_python(spark, corpus_dir, executed_plans):
     expected: dict[int, str] = {}
     for conv_id, _, role, text in rows_of(pq.read_table(f"{corpus_dir}/conversations.parquet")):
