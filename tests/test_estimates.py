@@ -10,6 +10,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from cohortloom.__main__ import available_jobs
 from cohortloom.analysis.sketches import estimate_patients
@@ -247,6 +248,26 @@ def test_a_fit_keeps_rare_features_converges_and_takes_its_penalty_from_validati
             assert pull == pytest.approx(penalty * weights[feature], abs=0.02)
 
 
+def test_many_rare_features_do_not_slow_a_fit_down(table, monkeypatch):
+    draw, passes = random.Random(9), []
+    rows = []
+    for n in range(3000):
+        held = {f"f{int(draw.paretovariate(0.4))}" for _ in range(6)}
+        rows.append((int(draw.random() < 0.05 + 0.2 * ("f2" in held)), [f"own {n}", *held]))
+
+    class Counted(LogisticRegression):
+        def fit(self, examples):
+            model = super().fit(examples)
+            if self.getRegParam() == 123 / len(rows):
+                passes.append(model.summary.totalIterations)
+            return model
+
+    monkeypatch.setattr(logistic, "LogisticRegression", Counted)
+    schema = "label int, features array<string>"
+    logistic.fit_weights(table(schema, *rows), table(schema), [123])
+    assert passes[0] <= 12
+
+
 def test_scores_depend_on_neither_the_diagnosis_nor_held_out_labels(spark, table, tmp_path):
     events, subjects = ordered_cohort()
     events += [
