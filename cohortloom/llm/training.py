@@ -20,6 +20,7 @@ from cohortloom.llm.batches import (
     with_history,
 )
 from cohortloom.llm.rows import uniform
+from cohortloom.operators.ranking import running_total
 from cohortloom.session import ship_with_tasks
 from cohortloom.sources.scratch import materialize
 
@@ -28,6 +29,8 @@ ship_with_tasks(__name__)
 MAX_CLASSES = 500
 _SKETCH_HASHES = 3
 _SKETCH_WORDS = 5
+# A class is ranked in this many bands, so that no task sorts all of it.
+_BANDS = 64
 
 
 class SampleBound(NamedTuple):
@@ -51,17 +54,14 @@ def training_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     drawn = drawn.where(F.col("bytes") <= bound.text_bytes // 16).withColumn("sketch", of_text(_sketch, "array<long>"))
     stored = materialize(drawn.withColumn("row", F.monotonically_increasing_id()), "sample")
 
-    chosen = stored.drop("text").repartition("label")
+    distinct = stored.drop("text")
     for slot in range(_SKETCH_HASHES):
         alike = Window.partitionBy("label", F.col("sketch")[slot]).orderBy("digest", "row")
-        chosen = chosen.withColumn("copy", F.row_number().over(alike)).where("copy = 1")
-    of_class = Window.partitionBy("label")
-    chosen = (
-        chosen.withColumn("used", F.sum("bytes").over(of_class.orderBy("digest")))
-        .where(F.col("used") <= bound.text_bytes)
-        .select("row", (F.col("class_size") / F.count("*").over(of_class)).alias("weight"))
-    )
-    return stored.join(F.broadcast(chosen), "row").select("text", "label", "weight")
+        distinct = distinct.withColumn("copy", F.row_number().over(alike)).where("copy = 1")
+    used = running_total(distinct, ["label"], order="digest", band=f"digest DIV {(1 << 64) // _BANDS}", weight="bytes")
+    chosen = materialize(used.where(F.col("running") <= bound.text_bytes).select("row", "label"), "chosen")
+    counted = chosen.join(F.broadcast(chosen.groupBy("label").count()), "label").select("row", "count")
+    return stored.join(F.broadcast(counted), "row").selectExpr("text", "label", "class_size / count AS weight")
 
 
 def _draw_ids(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -72,14 +72,13 @@ def _draw_ids(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     sizes = counted.limit(MAX_CLASSES + 1).toArrow()
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"the labels name more than {MAX_CLASSES} classes")
-    return (
+    thinned = (
         marks.join(F.broadcast(texts.sparkSession.createDataFrame(sizes, counted.schema)), "label")
-        .withColumn("draw", uniform("doc_id"))
-        .where(F.col("draw") * F.col("class_size") < 2 * max_rows)
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id")))
-        .where(F.col("place") <= max_rows)
-        .select("doc_id", "label", "class_size")
+        .withColumn("draw", uniform("doc_id") * F.greatest(F.col("class_size") / (2 * max_rows), F.lit(1)))
+        .where("draw < 1")
     )
+    ranked = running_total(materialize(thinned, "drawn"), ["label"], "draw, doc_id", band=f"floor(draw * {_BANDS})")
+    return ranked.where(F.col("running") <= max_rows).select("doc_id", "label", "class_size")
 
 
 def _sketch(texts: pa.Array) -> pa.Array:

@@ -45,6 +45,15 @@ def test_a_sample_is_bounded_per_class_and_takes_copies_once(documents, table):
     assert 3700 < by_bytes.text.str.len().sum() <= 4000
 
 
+def test_a_sample_is_the_lowest_draws_of_each_class_however_rows_are_dealt(documents, configured):
+    given_rows = documents(*((number, prose(number, 30)) for number in range(600)))
+    labels = given_rows.selectExpr("doc_id", "int(doc_id < 500) AS label", "text", "xxhash64(doc_id) >>> 11 AS draw")
+    lowest = labels.toArrow().to_pandas().sort_values("draw").groupby("label").head(70)
+    with configured({"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sample = training_sample(given_rows.repartition(5), labels, SampleBound(70, 1 << 20))
+        assert rows_of(sample, "label", "text") == in_order(zip(lowest.label, lowest.text))
+
+
 def test_platt_scaling_recovers_a_known_curve():
     random = np.random.default_rng(0)
     scores = random.normal(size=20_000)
