@@ -7,7 +7,7 @@ and each conversation is put in reply order.
 
 A text is parsed once, where it is read, into its own words and the hashes of its passages. Quoted text is
 therefore never shuffled or stored. No step gathers a whole conversation: ranks come from range sorts, and
-reply chains are climbed by pointer jumping, in as many passes as the logarithm of the longest chain.
+the reply order from pointer jumping, in as many passes as the logarithm of the longest conversation.
 """
 
 from __future__ import annotations
@@ -50,9 +50,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     texts = messages.selectExpr("conv_id", "turn", "cast(role AS string) AS role", f"{WHOLE_TEXT} AS text")
     with releasing_shuffles(messages.sparkSession):
         parsed = materialize(_parsed(texts).selectExpr("*", "monotonically_increasing_id() AS source"), "messages")
-        # A conversation takes the same range of numbers in both orders, starting at its first message.
-        ranked = numbered(_climb(_reply_tree(parsed)), "rank", "root", "branches", "id")
-    placed = ranked.selectExpr("id", "source", "parent", "quote_level", "depth", "rank - root AS position")
+        tree = _reply_tree(parsed)
+        placed = materialize(tree.join(_places(_walk(tree)), "id"), "placed")
     answered = placed.selectExpr("id AS parent", "position AS reply_to")
     firsts, replies = placed.where("parent IS NULL"), placed.join(answered, "parent")
     threaded = parsed.join(replies.unionByName(firsts, allowMissingColumns=True), "source")
@@ -140,33 +139,38 @@ def _quoted_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _climb(tree: DataFrame) -> DataFrame:
-    """Add each message's `root`, `depth` and `branches`, by which a conversation sorts into reply order.
+def _walk(tree: DataFrame) -> DataFrame:
+    """The Euler tour of each conversation: it enters a message, goes through its replies in turn, and leaves it.
 
-    `branches` lists only the steps from the root that take another reply than the first, so a long
-    plain chain costs nothing. The later its fork, the sooner a branch comes.
+    The `step` 2 × id enters a message and the next number leaves it. Each step names the `previous` one,
+    and holds what it adds to the `position` and the `depth`.
     """
-    first_replies = tree.where("parent IS NOT NULL").groupBy("parent").agg(*named(id="min(id)", is_first="true"))
-    climbing = tree.join(first_replies.drop("parent"), "id", "left").selectExpr(
-        *tree.columns,
-        "coalesce(parent, id) AS root",
-        "if(parent IS NULL, 0L, 1L) AS depth",
-        "if(parent IS NULL OR is_first, array(), array(-parent, id)) AS branches",
-        "parent IS NULL AS arrived",
-    )
-    finished = []
+    replies = numbered(tree.where("parent IS NOT NULL").select("id", "parent"), "place", "parent", "id")
+    elders = replies.selectExpr("parent", "place + 1 AS place", "id AS elder")
+    youngest = replies.groupBy("parent").agg(*named(youngest="max(id)")).withColumnRenamed("parent", "id")
+    starting = tree.where("parent IS NULL").selectExpr("2 * id", "bigint(NULL)", "0L", "0L")
+    entering = replies.join(elders, ["parent", "place"], "left")
+    entering = entering.selectExpr("2 * id", "coalesce(2 * elder + 1, 2 * parent)", "1L", "1L")
+    leaving = tree.join(youngest, "id", "left")
+    leaving = leaving.selectExpr("2 * id + 1", "coalesce(2 * youngest + 1, 2 * id)", "0L", "-1L")
+    return starting.union(entering).union(leaving).toDF("step", "previous", "position", "depth")
+
+
+def _places(steps: DataFrame) -> DataFrame:
+    """Each message's `id`, `position` and `depth`: the sums over the walk up to the step that enters it.
+
+    Every pass doubles the stretch that a step has summed. No two steps point back to the same one, so the
+    joins have no hot key, and a step stays four numbers however often its conversation forks.
+    """
+    is_entering, finished = "step % 2 = 0", []
     while True:
-        stored = materialize(climbing, "chains")
-        finished.append(stored.where("arrived"))
-        climbing = stored.where("NOT arrived")
-        if climbing.isEmpty():
-            return reduce(DataFrame.union, finished)
-        ancestors = reduce(DataFrame.union, finished, climbing)
-        above = ancestors.selectExpr("id AS root", "struct(root, depth, branches, arrived) AS above")
-        climbing = climbing.join(above, "root").selectExpr(
-            *tree.columns,
-            "above.root AS root",
-            "above.depth + depth AS depth",
-            "concat(above.branches, branches) AS branches",
-            "above.arrived AS arrived",
+        stored = materialize(steps, "steps")
+        finished.append(stored.where("previous IS NULL"))
+        steps = stored.where("previous IS NOT NULL")
+        if steps.where(is_entering).isEmpty():
+            entering = reduce(DataFrame.union, finished).where(is_entering)
+            return entering.selectExpr("step DIV 2 AS id", "position", "depth")
+        earlier = reduce(DataFrame.union, finished, steps).toDF("previous", "further", "passed", "descended")
+        steps = steps.join(earlier, "previous").selectExpr(
+            "step", "further AS previous", "position + passed AS position", "depth + descended AS depth"
         )

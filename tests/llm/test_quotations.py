@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from cohortloom.llm import jobs
 from cohortloom.llm.quotations import format_chats, thread_messages
+from cohortloom.sources.scratch import scratch_folder, scratch_scope
 from tests.helpers import local, rows_of
 from tests.llm.corpus import prose
 
@@ -59,6 +60,17 @@ def test_a_large_random_thread_comes_back_in_depth_first_order(cluttered, config
     assert {message["turn"]: order[message["reply_to"]] for message in listed[1:]} == parents
 
 
+def test_a_thread_that_forks_at_every_step_takes_space_in_proportion_to_its_length(spark):
+    # Each even turn has two replies, and the thread goes on under the second.
+    turns = spark.range(8000).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role")
+    messages = turns.selectExpr("*", r"concat('> Note ', (turn - 1) DIV 2 * 2, '\nNote ', turn) AS text")
+    with scratch_scope(spark):
+        placed = rows_of(thread_messages(messages), "turn", "position", "reply_to", "depth")
+        stored = sum(pq.read_table(file).nbytes for file in local(scratch_folder(spark, "any")).parent.glob("*/part-*"))
+    assert placed[1:] == [(turn, turn, (turn - 1) // 2 * 2, (turn + 1) // 2) for turn in range(1, 8000)]
+    assert 0 < stored < 2000 * len(placed)
+
+
 def test_odd_rows_are_placed_once_each(cluttered):
     long_text = prose(1, 60_000).replace(" a", "\na")
     rows = [
