@@ -5,7 +5,8 @@ centroids is a cell. A query visits cells in order of their summed distance, whi
 one, until it has seen enough entries. Those are ranked by their exact Euclidean distance.
 
 How many entries are enough depends on the data, so each search measures it: some of its queries are
-also answered by brute force, and the depth is set to reach the wanted recall on them.
+also answered by brute force, and the depth is set to reach the wanted recall on them. Equal queries count
+once there, or a crowd of copies, which find each other at once, would set too low a depth for the rest.
 
 For the reranking the cells are laid end to end and cut into blocks of equal size. A full cell spans
 several blocks, and a block that many queries visit is served by several tasks.
@@ -130,7 +131,8 @@ def search(
     counted = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(index.codebooks.first) * len(index.codebooks.second), np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    audited = _sample(asking, asking.count(), audited_queries)
+    different = asking.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
+    audited = _sample(different, different.count(), audited_queries)
     depths = _depths_of_true_neighbours(entries, index.codebooks, sizes, audited, k)
     depth = int(max(np.quantile(depths, target_recall, method="higher"), k + 1))
 

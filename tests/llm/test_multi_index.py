@@ -56,6 +56,14 @@ def test_clustered_vectors_need_few_cells_and_a_crowd_of_copies_is_exact(clutter
     assert [row for row in found if row[0] % 3 == 0] == [row for row in truth if row[0] % 3 == 0]
 
 
+def test_a_crowd_of_equal_queries_does_not_cost_the_others_their_recall(cluttered):
+    points = np.random.default_rng(2).normal(size=(6000, 16))
+    points[2000:] = points[0]
+    embeddings = cluttered(VECTORS, *enumerate(points.tolist()))
+    found = search(build_index(embeddings), embeddings.where("vec_id >= 1700")).neighbours.where("query_id < 2000")
+    assert recall(rows_of(found), nearest_by_brute_force(dict(enumerate(points)), range(1700, 2000), 10)) >= 0.9
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(cluttered):
     usable = {1: [1e8, 0.0], 2: [1e8, 1e-3], 3: [1e8, -1e-3], 4: [1e8, 0.0], 5: [-1.0, 2.0]}
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
