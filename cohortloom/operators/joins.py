@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cohortloom.functions.sql import named
-from cohortloom.sources.scratch import stored
+from cohortloom.sources.scratch import is_scan, stored
 
 BROADCAST_LIMIT_SETTING = "spark.cohortloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -31,14 +31,16 @@ _measured: WeakKeyDictionary[DataFrame, dict[int, bool]] = WeakKeyDictionary()
 def is_small(table: DataFrame) -> bool:
     """Whether the table's own rows, decoded, fit within the broadcast limit.
 
-    No more rows are counted than could fit, however many there are.
+    A stored table is summed where it is read, so that each task sends on one number. Of a table that has
+    yet to be computed, no task makes more rows than could fit.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     answers = _measured.setdefault(table, {})
     if limit not in answers:
         values = " + ".join(_decoded_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-        most_rows = limit // (_ROW_BYTES + _SLOT_BYTES * len(table.schema))
-        sizes = table.selectExpr(f"{_ROW_BYTES}L + {values} AS size").limit(most_rows + 1)
+        sizes = table.selectExpr(f"{_ROW_BYTES}L + {values} AS size")
+        if not is_scan(table):
+            sizes = sizes.limit(limit // (_ROW_BYTES + _SLOT_BYTES * len(table.schema)) + 1)
         answers[limit] = (sizes.selectExpr("sum(size)").collect()[0][0] or 0) <= limit
     return answers[limit]
 

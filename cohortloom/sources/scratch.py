@@ -56,10 +56,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_scan(rows: DataFrame) -> bool:
+    """Whether `rows` come straight from files, one for each row stored."""
+    return all(map(_SCAN_STEP.match, rows._jdf.queryExecution().analyzed().treeString().splitlines()))
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """`rows` in a form that is cheap to read again: as they are if they come straight from files, else materialized."""
-    steps = rows._jdf.queryExecution().analyzed().treeString().splitlines()
-    return rows if all(map(_SCAN_STEP.match, steps)) else materialize(rows, purpose)
+    return rows if is_scan(rows) else materialize(rows, purpose)
 
 
 def _application_folder(spark: SparkSession) -> str:

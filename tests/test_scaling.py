@@ -27,6 +27,13 @@ def test_a_table_is_small_by_its_own_decoded_rows(spark, configured):
         assert not is_small(materialize(three.selectExpr("struct(map(id, array(repeat('x', 40000)))) AS wide"), "wide"))
 
 
+def test_a_stored_table_is_measured_without_sending_its_rows_to_one_task(spark, configured, executed_plans):
+    with configured({BROADCAST_LIMIT_SETTING: "32000"}):
+        assert is_small(materialize(spark.range(0, 1000, 1, 4), "fitting"))
+        assert not is_small(materialize(spark.range(0, 1001, 1, 4), "larger"))
+    assert "Limit" not in "".join(executed_plans())
+
+
 def test_extraction_shuffles_no_events_and_parses_each_date_once(study):
     plan = plan_of(study.events.select("subject_id", "time"))
     assert "Exchange hashpartitioning" not in plan
