@@ -138,7 +138,8 @@ def search(
 
     visit = partial(_visit_cells, index.codebooks, sizes, depth, block_rows)
     spread = asking.repartition(parallelism(spark), "vec_id")
-    probes = spread.mapInArrow(visit, "block long, vec_id long, vector array<double>, cells array<long>")
+    vector_type = dict(asking.dtypes)["vector"]
+    probes = spread.mapInArrow(visit, f"block long, vec_id long, vector {vector_type}, cells array<long>")
     layout = spark.createDataFrame(pa.table({"cell": np.arange(len(sizes)), "size": sizes, "end": np.cumsum(sizes)}))
     block = f"(end - 1 - pmod(xxhash64(vec_id, vector), size)) DIV {block_rows} AS block"
     blocks = entries.join(F.broadcast(layout), "cell").selectExpr(*entries.columns, block)
@@ -146,7 +147,9 @@ def search(
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vectors = embeddings.selectExpr("cast(vec_id AS bigint) AS vec_id", "cast(embedding AS array<double>) AS vector")
+    """Single-precision vectors are stored and shuffled as they are; `_matrix` widens them in the task."""
+    kind = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    vectors = embeddings.selectExpr("cast(vec_id AS bigint) AS vec_id", f"cast(embedding AS array<{kind}>) AS vector")
     finite = "forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) != double('inf'))"
     return vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
@@ -157,7 +160,7 @@ def _sample(vectors: DataFrame, n_rows: int, max_rows: int) -> pa.Table:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:

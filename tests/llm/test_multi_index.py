@@ -72,6 +72,14 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(cluttered):
     assert_same_rows(found, nearest_by_brute_force(usable, usable, 10))
 
 
+def test_single_precision_vectors_are_stored_as_such_and_measured_in_double(cluttered):
+    vectors = dict(enumerate(np.float32([[3e38, 0.1], [-3e38, 0.2], [0.1, 0.3], [0.1, 0.30001]]).tolist()))
+    index = build_index(cluttered("vec_id bigint, embedding array<float>", *vectors.items()))
+    assert dict(index.entries.dtypes)["vector"] == "array<float>"
+    found = rows_of(search(index, cluttered(VECTORS, *vectors.items())).neighbours)
+    assert_same_rows(found, nearest_by_brute_force(vectors, vectors, 10))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [2.0])]])
 def test_without_candidates_there_are_no_neighbours(cluttered, rows):
     embeddings = cluttered(VECTORS, *rows)
