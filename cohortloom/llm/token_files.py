@@ -20,12 +20,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import cut_bytes, ids_and_texts, sliced
 from cohortloom.llm.elias_fano import EliasFano
+from cohortloom.llm.locations import locate
 from cohortloom.llm.tokenizer import ID_TYPE, DocumentEncoder
 from cohortloom.operators.ranking import running_total
 from cohortloom.session import parallelism, ship_with_tasks
@@ -44,7 +44,7 @@ class TokenShard:
     """Random access to one shard, given as its URI without an ending. Only the coded index is held in memory."""
 
     def __init__(self, uri: str) -> None:
-        self._files, self._path = _locate(uri)
+        self._files, self._path = locate(uri)
         with self._files.open_input_file(f"{self._path}.idx") as index:
             magic, id_bytes, self._first_doc_id = struct.unpack(_HEADER, index.read(struct.calcsize(_HEADER)))
             if magic != _MAGIC:
@@ -131,7 +131,7 @@ def _write_shard(
 ) -> pa.RecordBatch:
     """Write batches until the shard is full, and describe it."""
     name = f"shard-{uuid.uuid4().hex}"
-    files, path = _locate(f"{folder}/{name}")
+    files, path = locate(f"{folder}/{name}")
     id_type = np.dtype("<u2") if encoder.largest_id < 1 << 16 else ID_TYPE
     id_runs, bound_runs, n_tokens, n_docs = [], [[0]], 0, 0
     with files.open_output_stream(f"{path}.ids") as file:
@@ -150,10 +150,3 @@ def _write_shard(
         file.write(EliasFano.encode(doc_ids - doc_ids[0]).to_bytes())
     row = dict(shard=name, first_doc_id=doc_ids[0], last_doc_id=doc_ids[-1], n_docs=n_docs, n_tokens=n_tokens)
     return pa.RecordBatch.from_pylist([row])
-
-
-def _locate(uri: str) -> tuple[pafs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
-    return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
