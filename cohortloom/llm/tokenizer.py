@@ -52,14 +52,14 @@ class DocumentEncoder:
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
         self.end_id = end_id
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._cuts_at_words = _keeps_words_apart(json.loads(definition))
+        self._cuts_at_words = keeps_words_apart(json.loads(definition))
         # A worker keeps a broadcast value from task to task, and with it the tokenizer and its memory.
         self._worker_state = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         data, bounds = flat_bytes(texts)
-        is_cut = _word_ends(data) if self._cuts_at_words else np.zeros(len(data) + 1, bool)
+        is_cut = word_ends(data) if self._cuts_at_words else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = cut_bytes(data, cuts).dictionary_encode()
@@ -95,7 +95,7 @@ class DocumentEncoder:
         return state["tokenizer"], state["remembered"]
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def word_ends(data: np.ndarray) -> np.ndarray:
     """Marks the places before which the byte-level split pattern always ends a piece, whatever lies around."""
     letter, visible, stop, gap, word_start = (
         translate(data, table).view(bool) for table in (_LETTER, _VISIBLE, _STOP, _BREAK, _WORD_START)
@@ -106,7 +106,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def _keeps_words_apart(definition: dict) -> bool:
+def keeps_words_apart(definition: dict) -> bool:
     """Whether the tokenizer splits by the byte-level pattern alone, and no cut can touch an added token."""
     splitter = definition.get("pre_tokenizer") or {}
     by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -116,6 +116,6 @@ def _keeps_words_apart(definition: dict) -> bool:
         token["lstrip"]
         or token["rstrip"]
         or token["single_word"]
-        or _word_ends(np.frombuffer(f" {token['content']}".encode(), np.uint8)).any()
+        or word_ends(np.frombuffer(f" {token['content']}".encode(), np.uint8)).any()
         for token in definition["added_tokens"]
     )

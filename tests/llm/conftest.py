@@ -16,12 +16,19 @@ def corpus_dir(sample_dir) -> str:
 
 
 @pytest.fixture(scope="session")
-def tokenizer() -> Tokenizer:
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
+def tokenizer_dir() -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of the vocabulary files")
+    return Path(os.environ["TOKENIZER_DIR"])
 
 
 @pytest.fixture(scope="session")
-def encoder(spark) -> DocumentEncoder:
+def tokenizer(tokenizer_dir) -> Tokenizer:
+    return Tokenizer.from_file(str(tokenizer_dir / DEFAULT_VOCABULARY))
+
+
+@pytest.fixture(scope="session")
+def encoder(spark, tokenizer_dir) -> DocumentEncoder:
     return DocumentEncoder(spark)
 
 
