@@ -1,7 +1,9 @@
 """Each operator applied to its whole table. A job takes a session and the folder of the tables.
 
 The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text),
-`embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role, text), each as `<table>.parquet`.
+`embeddings` (vec_id, embedding), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text),
+each as `<table>.parquet`.
+
 Jobs that learn hold a fixed share of the documents out, so that their results show how well they do.
 """
 
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.llm.alignment import align_tokenizers
 from cohortloom.llm.decontamination import flag_contamination
 from cohortloom.llm.katz import fit_katz
 from cohortloom.llm.language import fit_languages, identify_languages
@@ -20,7 +23,10 @@ from cohortloom.llm.quotations import format_chats, thread_messages
 from cohortloom.llm.simhash import near_duplicate_groups
 from cohortloom.llm.token_files import read_token_files, write_token_files
 from cohortloom.llm.tokenizer import DocumentEncoder
+from cohortloom.llm.tokenizer_pair import TokenizerPair
 from cohortloom.llm.toxicity import fit_toxicity, score_toxicity
+from cohortloom.llm.warc import base32_sha1, read_pages, write_pages
+from cohortloom.llm.whitening import fit_whitening, identity_error, quantise, whiten
 from cohortloom.session import apply_defaults
 from cohortloom.sources.scratch import scratch_folder
 
@@ -106,6 +112,38 @@ def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None
     return _marked(scores, held_out)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's value on each of the 32 leading components, in standard deviations, with the fit's quality."""
+    vectors = quantise(read_table(spark, data_dir, "embeddings"), steps_per_unit=64, offset=1_000_000)
+    fit = fit_whitening(vectors, n_components=32)
+    whitened = whiten(vectors, fit)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.lit(fit.explained)[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives in `folder`, copies as revisits, and list what the archives hold."""
+    folder = folder or scratch_folder(spark, "warc")
+    write_pages(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    pages = read_pages(spark, folder, payload_bytes="bigint(length(payload))", payload_digest=base32_sha1("payload"))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, piece_model_path: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    tokenizers = TokenizerPair(spark, tokenizer_path, piece_model_path)
+    return align_tokenizers(read_table(spark, data_dir, "documents"), tokenizers).documents
+
+
 def _fold(folds: int, number: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == number
 
