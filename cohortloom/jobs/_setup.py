@@ -7,8 +7,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.functions.sql import one_of
+from cohortloom.functions.sql import named, one_of
 from cohortloom.operators import curation
+from cohortloom.plans.inspection import StudyAsStored
 from cohortloom.plans.population import Population
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.plans.study import Study
@@ -35,6 +36,14 @@ def listed_subjects(spark: SparkSession, subject_ids: Sequence[int]) -> DataFram
     return small_table(spark, [(subject,) for subject in subject_ids], "subject_id bigint")
 
 
+def patients_to_review(population: Population, subject_ids: Sequence[int] | None) -> DataFrame:
+    """The given patients, or else all those with tumours at several sites."""
+    if subject_ids is not None:
+        return listed_subjects(population.spark, subject_ids)
+    sites = population.tumours.groupBy("subject_id").agg(*named(several="min(site) != max(site)"))
+    return sites.where("several").select("subject_id")
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
 
@@ -65,3 +74,27 @@ def open_stored_study(
     if does_without and not keep_intermediates:
         return StoredStudy(spark, replace(settings, keep_intermediates=False), study.population)
     return study
+
+
+def find_stored_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None, design: StudyDesign
+) -> StudyAsStored | None:
+    """The study of the design's cancer type in `output_dir`, read-only and with its own settings, if there is one."""
+    try:
+        return StudyAsStored(spark, data_dir, str(output_dir), design.cancer_type) if output_dir else None
+    except LookupError:
+        return None
+
+
+def study_to_read(
+    spark: SparkSession, data_dir: str, output_dir: str | None, design: StudyDesign, stage: str
+) -> StoredStudy:
+    """The study for a job that only looks at it, with the output of `stage` at hand.
+
+    A stored study is taken as it is, whatever the design given: an outdated output is warned about, and a missing
+    one raises `MissingOutputError`. Only a folder that holds no such study has it built.
+    """
+    study = find_stored_study(spark, data_dir, output_dir, design)
+    study = study or open_stored_study(spark, data_dir, output_dir, design)
+    study.require(study.output(stage))
+    return study

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import timelines as audits
 from cohortloom.analysis.cohorts import reconcile_case_sources
-from cohortloom.jobs._setup import DEFAULT_DESIGN, listed_subjects, open_stored_study, open_study
+from cohortloom.jobs._setup import DEFAULT_DESIGN, find_stored_study, listed_subjects, open_study, study_to_read
 from cohortloom.operators import lookups, timelines
 from cohortloom.operators.codelists import with_code_parts
+from cohortloom.operators.joins import of_patients
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
 from cohortloom.sources.outputs import write_report
@@ -62,12 +63,20 @@ def trajectory_audit(
     design: StudyDesign = DEFAULT_DESIGN,
     subject_ids: list[int] | None = None,
 ) -> DataFrame:
-    """For every subject, or those of `subject_ids`, how the window was set and how much of the record it kept."""
+    """For every subject, or those of `subject_ids`, how the window was set and how much of the record it kept.
+
+    Of named patients only their own observations are read, and if the study is stored, no cohort is drawn.
+    """
     study = open_study(spark, data_dir, output_dir, design)
-    windows = study.windows
-    if subject_ids is not None:
-        windows = windows.join(listed_subjects(spark, subject_ids), "subject_id", "left_semi")
-    return audits.trajectory_audit(study.population.events, windows)
+    if subject_ids is None:
+        return audits.trajectory_audit(study.population.events, study.windows)
+    stored, requested = find_stored_study(spark, data_dir, output_dir, design), listed_subjects(spark, subject_ids)
+    if stored and stored.subjects.exists():
+        study, members = stored.plan, stored.require(stored.subjects).read()
+    else:
+        members = study.members
+    events = of_patients(study.population.events, requested)
+    return audits.trajectory_audit(events, study.windows_of(of_patients(members, requested), events))
 
 
 def trace_patient_records(
@@ -81,8 +90,7 @@ def trace_patient_records(
 
     Without ids it takes the patients on whom the case list and the registry disagree, and their controls.
     """
-    study = open_stored_study(spark, data_dir, output_dir, design)
-    study.require(study.shards)
+    study = study_to_read(spark, data_dir, output_dir, design, stage="3c")
     if subject_ids is not None:
         return study.trace(listed_subjects(spark, subject_ids))
     sources = reconcile_case_sources(study.tables["predefined_cases"], study.population.tumours, [design.cancer_type])
@@ -118,10 +126,9 @@ def window_sensitivity(
 def validate_timelines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, design: StudyDesign = DEFAULT_DESIGN
 ) -> DataFrame:
-    """Check the cleaned shards as written, store the faulty subjects, and count them per check."""
-    study = open_stored_study(spark, data_dir, output_dir, design)
-    study.require(study.cleaned_shards)
+    """Check the cleaned shards as written, store the faulty subjects under `reports`, and count them per check."""
+    study = study_to_read(spark, data_dir, output_dir, design, stage="5")
     study.cleaned_shards.check_schema()
     events = with_code_parts(study.cleaned_shards.read())
     faults = audits.timeline_faults(events, study.subjects.read(), design.cancer_type)
-    return audits.count_faults(write_report(faults, study.path("timeline_faults")))
+    return audits.count_faults(write_report(faults, f"{study.settings.reports_dir}/timeline_faults"))

@@ -18,7 +18,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from cohortloom.functions import codes
-from cohortloom.functions.sql import named, quote
+from cohortloom.functions.sql import named, one_of, quote
 from cohortloom.operators.joins import attach
 from cohortloom.operators.ranking import first_per_key, union_all
 from cohortloom.sources.schemas import require_columns
@@ -95,10 +95,10 @@ def map_codes(
     """
     if "medcodeid" not in events.columns:
         events = events.selectExpr("*", f"{codes.medcodeid_of('code')} AS medcodeid")
-    lookup = code_map.selectExpr("*", f"{codes.term_kind('term', lab_terms)} AS term_kind")
-    kind = f"if(tier = {ROLLUP_TIER} AND numeric_value IS NOT NULL, 'MEASUREMENT', term_kind)"
+    lookup = code_map.selectExpr("*", f"{one_of('term', lab_terms)} AS is_lab")
+    kind = f"if(tier = {ROLLUP_TIER} AND numeric_value IS NOT NULL, 'MEASUREMENT', if(is_lab, 'LAB', 'MEDICAL'))"
     return attach(events, lookup, "medcodeid", "left" if keep_unmapped else "inner").selectExpr(
-        "* EXCEPT (medcodeid, code, term_kind, source_code)",
+        "* EXCEPT (medcodeid, code, is_lab, source_code)",
         f"{codes.event_code(kind, 'term', 'source_code')} AS code",
         f"{kind} AS kind",
     )

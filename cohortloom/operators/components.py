@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from cohortloom.functions.sql import named
 from cohortloom.operators.joins import attach
 from cohortloom.session import ship_with_tasks
-from cohortloom.sources.scratch import materialize
+from cohortloom.sources.scratch import Relay, materialize, scratch_scope
 
 ship_with_tasks(__name__)
 
@@ -24,14 +24,16 @@ def connected_components(links: DataFrame, links_per_task: int = 200_000) -> Dat
     `links_per_task` links are unsettled, one task finishes them, which saves the last passes.
     """
     unsettled = materialize(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root"), "links")
-    settled = []
+    settled, passes = [], Relay(links.sparkSession)
     while True:
-        unsettled = materialize(_small_star(_large_star(unsettled)), "links")
-        marked = materialize(_mark_stars(unsettled), "stars")
-        settled.append(marked.where("is_star").select("node", "root"))
+        with scratch_scope(links.sparkSession):
+            marked = passes.pass_on(_mark_stars(materialize(_small_star(_large_star(unsettled)), "links")))
+        stars = marked.where("is_star").select("node", "root")
         unsettled = marked.where("NOT is_star").select("node", "root")
         if unsettled.count() <= links_per_task:
-            return reduce(DataFrame.union, settled, unsettled.coalesce(1).mapInArrow(_union_find, unsettled.schema))
+            finished = unsettled.coalesce(1).mapInArrow(_union_find, unsettled.schema)
+            return reduce(DataFrame.union, [*settled, stars, finished])
+        settled.append(materialize(stars, "stars"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

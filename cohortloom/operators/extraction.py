@@ -11,9 +11,8 @@ from cohortloom.functions.codes import raw_code
 from cohortloom.functions.dates import day_month_year, years_before
 from cohortloom.functions.numbers import within_float_range
 from cohortloom.functions.sql import named
-from cohortloom.operators.joins import attach, is_small, narrow_to
+from cohortloom.operators.joins import as_lookup, attach, is_small, narrow_to
 from cohortloom.operators.ranking import union_all
-from cohortloom.sources.scratch import stored
 
 IN_WINDOW = "(time >= window_start AND time <= window_end)"
 
@@ -80,7 +79,7 @@ def trajectory_bounds(
 
 def cohort_events(events: DataFrame, subjects: DataFrame) -> DataFrame:
     """The events of the given subjects, each with its subject's columns."""
-    subjects = stored(subjects, "subjects")
+    subjects = as_lookup(subjects, "subjects")
     if is_small(subjects):
         return events.join(F.broadcast(subjects), "subject_id")
     return attach(narrow_to(events, subjects), subjects, "subject_id")
@@ -88,7 +87,7 @@ def cohort_events(events: DataFrame, subjects: DataFrame) -> DataFrame:
 
 def of_members_or(rows: DataFrame, subjects: DataFrame, condition: str) -> DataFrame:
     """The rows of the given distinct subjects, and any others that meet the condition, in one pass."""
-    members = stored(subjects.selectExpr("subject_id", "true AS _is_member"), "members")
+    members = as_lookup(subjects.selectExpr("subject_id", "true AS _is_member"), "members")
     marked = attach(narrow_to(rows, members, keeping=condition), members, "subject_id", "left")
     return marked.where(f"_is_member OR {condition}").select(*rows.columns)
 

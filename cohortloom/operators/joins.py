@@ -1,4 +1,4 @@
-"""Joins that broadcast a side only after measuring it.
+"""Joins that broadcast a side only if its size is known to allow it.
 
 Beyond the limit a join is an ordinary shuffle join, in which adaptive execution splits the
 partitions of hot keys (see `cohortloom.session.RUNTIME_DEFAULTS`).
@@ -6,23 +6,25 @@ partitions of hot keys (see `cohortloom.session.RUNTIME_DEFAULTS`).
 
 from __future__ import annotations
 
+from itertools import batched
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from cohortloom.functions.sql import named
+from cohortloom.functions.sql import any_of, named
 from cohortloom.sources.scratch import is_scan, stored
+from cohortloom.sources.sizes import ROW_BYTES, SLOT_BYTES, known_size, measure
 
 BROADCAST_LIMIT_SETTING = "spark.cohortloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
+MAX_PUSHED_IDS = 1000
 
-# What a value takes in one of Spark's rows besides its content, and what a row takes in a hash table.
-_SLOT_BYTES = 8
-_ROW_BYTES = 24
-_MAX_FILTER_WORDS = 1 << 22
-# With this many subjects to a word, a Bloom filter lets two in five other patients through.
+# Parquet tests up to this many values of a list against the statistics one by one, and of more only their range.
+_IDS_PER_LIST = 10
+_WORDS_PER_BLOCK = 16
+_SMALLEST_FILTER_LIMIT = 1 << 20
+# With this many subjects to a word, a Bloom filter lets nearly half of the other patients through.
 _USELESS_FILTER_LOAD = 32
 
 _measured: WeakKeyDictionary[DataFrame, dict[int, bool]] = WeakKeyDictionary()
@@ -31,51 +33,77 @@ _measured: WeakKeyDictionary[DataFrame, dict[int, bool]] = WeakKeyDictionary()
 def is_small(table: DataFrame) -> bool:
     """Whether the table's own rows, decoded, fit within the broadcast limit.
 
-    A stored table is summed where it is read, so that each task sends on one number. Of a table that has
-    yet to be computed, no task makes more rows than could fit.
+    For a table that was measured while it was written, this runs no job. Another stored table is summed where it
+    is read. Of a table that has yet to be computed, no task makes more rows than could fit.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    answers = _measured.setdefault(table, {})
+    limit, answers = _broadcast_limit(table.sparkSession), _measured.setdefault(table, {})
     if limit not in answers:
-        values = " + ".join(_decoded_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-        sizes = table.selectExpr(f"{_ROW_BYTES}L + {values} AS size")
-        if not is_scan(table):
-            sizes = sizes.limit(limit // (_ROW_BYTES + _SLOT_BYTES * len(table.schema)) + 1)
-        answers[limit] = (sizes.selectExpr("sum(size)").collect()[0][0] or 0) <= limit
+        size = known_size(table)
+        if not size or size.bytes > limit and not is_scan(table):
+            most_rows = limit // (ROW_BYTES + SLOT_BYTES * len(table.schema))
+            size = measure(table if is_scan(table) else table.limit(most_rows + 1))
+        answers[limit] = size.bytes <= limit
     return answers[limit]
 
 
+def as_lookup(rows: DataFrame, purpose: str) -> DataFrame:
+    """`rows` in a form that can be both sized and joined without being computed twice."""
+    size = known_size(rows)
+    return rows if size and size.bytes <= _broadcast_limit(rows.sparkSession) else stored(rows, purpose)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join many rows, of which one key may hold a large share, to a lookup with few rows per key.
 
-    The lookup is stored first, so that it is computed only once though it is both measured and joined.
-    That also makes both sides plain shuffles, without which hot keys are not split.
+    A computed lookup is stored first, and measured in passing. That also makes both sides plain shuffles,
+    without which hot keys are not split.
     """
-    lookup = stored(lookup, "lookup")
+    lookup = as_lookup(lookup, "lookup")
     return rows.join(F.broadcast(lookup) if is_small(lookup) else lookup, on, how)
 
 
-def narrow_to(events: DataFrame, subjects: DataFrame, keeping: str | None = None) -> DataFrame:
-    """Drop other patients' events ahead of a shuffle. Some may stay, so an exact step must follow.
+def of_patients(rows: DataFrame, patients: DataFrame, column: str = "subject_id") -> DataFrame:
+    """The rows whose `column` is a `subject_id` of `patients`.
+
+    Up to `MAX_PUSHED_IDS` ids become a predicate of the scan, by which a table that is clustered by patient
+    skips nearly all its row groups. More than that would leave few to skip, and are joined.
+    """
+    ids = as_lookup(patients.select("subject_id"), "patients")
+    listed = [subject for (subject,) in ids.limit(MAX_PUSHED_IDS + 1).collect()]
+    if len(listed) > MAX_PUSHED_IDS:
+        return attach(rows, ids.toDF(column), column, "left_semi").select(*rows.columns)
+    lists = batched(sorted(set(listed) - {None}), _IDS_PER_LIST)
+    return rows.where(any_of(f"{column} IN ({', '.join(f'{subject}L' for subject in some)})" for some in lists))
+
+
+def narrow_to(events: DataFrame, subjects: DataFrame, keeping: str | None = None, key: str = "subject_id") -> DataFrame:
+    """Drop the events whose `key` no subject has, ahead of a shuffle. Some may stay, so an exact step must follow.
 
     Rows that meet the condition `keeping` stay whoever they belong to; the subjects must then be distinct.
 
-    Too many subjects to broadcast are summed up in a Bloom filter with two bits in one word for each. It
-    is sized from their number, up to 32 MB of bits, which let one other patient in sixty through for
-    16 million subjects. Where a filter would no longer pay, nothing is dropped.
+    Too many subjects to broadcast are summed up in a Bloom filter with three bits in one word for each. It is
+    sized from their number, within the broadcast limit or 1 MB, whichever is more. By default it lets under one
+    other patient in 200 through for 16 million subjects. Where a filter would no longer pay, nothing is dropped.
     """
-    ids = stored(subjects.select("subject_id"), "subjects")
+    ids = as_lookup(subjects.select(key), "subjects")
     if is_small(ids):
-        return _passing(events, ids.toDF("_member"), "subject_id = _member", keeping)
-    n_subjects = ids.count()
-    n_words = min(4 * n_subjects, _MAX_FILTER_WORDS)
-    if n_subjects > _USELESS_FILTER_LOAD * n_words:
+        return _passing(events, ids.toDF("_member"), f"{key} = _member", keeping)
+    n_subjects, block_bytes = (known_size(ids) or measure(ids)).rows, ROW_BYTES + SLOT_BYTES * (2 + _WORDS_PER_BLOCK)
+    most_blocks = max(_broadcast_limit(events.sparkSession), _SMALLEST_FILTER_LIMIT) // block_bytes
+    n_blocks = min(4 * n_subjects // _WORDS_PER_BLOCK + 1, most_blocks)
+    if n_subjects > _USELESS_FILTER_LOAD * _WORDS_PER_BLOCK * n_blocks:
         return events
-    hashed = "xxhash64(subject_id)"
-    word = f"pmod({hashed} >> 12, {n_words})"
-    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
-    words = ids.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
-    return _passing(events, words, f"{word} = _word AND (_bits & {bits}) = {bits}", keeping)
+    hashed = f"xxhash64({key})"
+    block, word = f"pmod({hashed} >> 24, {n_blocks})", f"int(pmod({hashed} >> 18, {_WORDS_PER_BLOCK}))"
+    bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
+    words = ", ".join(f"bit_or(if(word = {place}, bits, 0))" for place in range(_WORDS_PER_BLOCK))
+    marks = ids.select(*named(_block=block, word=word, bits=bits))
+    blocks = marks.groupBy("_block").agg(*named(_words=f"array({words})"))
+    return _passing(events, blocks, f"{block} = _block AND (~_words[{word}] & ({bits})) = 0", keeping)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _passing(rows: DataFrame, bounded: DataFrame, condition: str, keeping: str | None) -> DataFrame:
@@ -83,17 +111,3 @@ def _passing(rows: DataFrame, bounded: DataFrame, condition: str, keeping: str |
         return rows.join(F.broadcast(bounded), F.expr(condition), "left_semi")
     marked = rows.join(F.broadcast(bounded), F.expr(condition), "left")
     return marked.where(f"{bounded.columns[0]} IS NOT NULL OR {keeping}").drop(*bounded.columns)
-
-
-def _decoded_bytes(value: str, kind: DataType) -> str:
-    content = "0"
-    if isinstance(kind, StringType | BinaryType):
-        content = f"octet_length({value})"
-    elif isinstance(kind, StructType):
-        content = " + ".join(["0L", *(_decoded_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)])
-    elif isinstance(kind, ArrayType):
-        content = f"aggregate({value}, 0L, (so_far, item) -> so_far + {_decoded_bytes('item', kind.elementType)})"
-    elif isinstance(kind, MapType):
-        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
-        content = " + ".join(_decoded_bytes(f"{side}({value})", ArrayType(item)) for side, item in sides.items())
-    return f"{_SLOT_BYTES} + coalesce({content}, 0)"

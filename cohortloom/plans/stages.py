@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ from cohortloom.analysis import tracing
 from cohortloom.functions.sql import as_rows, named, sum_where
 from cohortloom.operators import cleaning, curation, extraction, timelines
 from cohortloom.operators.codelists import with_code_parts
-from cohortloom.operators.joins import attach
+from cohortloom.operators.joins import attach, of_patients
 from cohortloom.operators.ranking import union_all
 from cohortloom.plans.population import Population
 from cohortloom.plans.study import Study
@@ -104,8 +104,20 @@ class StoredStudy:
         return f"{self.settings.study_dir}/{name}"
 
     def output(self, stage: str) -> StoredTable:
+        if stage not in self._stages:
+            raise LookupError(f"unknown stage {stage!r}; choose from {', '.join(self._stages)}")
         return self._stages[stage].output
 
+    def notes(self) -> dict[str, dict]:
+        """What each finished stage has noted of its settings and inputs, in the order of the stages."""
+        return {name: stage.output.note() for name, stage in self._stages.items() if stage.output.exists()}
+
+    def changed_inputs(self, output: StoredTable) -> list[str]:
+        """The settings, tables and outputs that have changed since an output, or one that it rests on, was made."""
+        finished = (name for name in self._stages_up_to(output) if self.output(name).exists())
+        notes = ((self._note(name), self.output(name).note()) for name in finished)
+        return sorted({key for now, then in notes for key in now if now[key] != then.get(key)})
+
     def run(self, *stages: str, resume: bool = False) -> dict[str, bool]:
         """Run stages or `STAGE_GROUPS` in the order given, by default all; tell which were reused.
 
@@ -198,28 +210,34 @@ class StoredStudy:
         A patient outside the study gets one row with `found` false.
         """
         ids = requested.select("subject_id").distinct()
-        located = materialize(ids.join(self.shards.places(), "subject_id", "left"), "located")
+        located = materialize(ids.join(self.shards.index("subjects"), "subject_id", "left"), "located")
         members = located.where("shard IS NOT NULL")
-        events = attach(self.shards.read_shards(members), members.select("subject_id"), "subject_id", "left_semi")
+        events = of_patients(self.shards.read_shards(members), members)
         return events.selectExpr("subject_id", "true AS found", "* EXCEPT (subject_id, text_value)").unionByName(
             located.where("shard IS NULL").selectExpr("subject_id", "false AS found"), allowMissingColumns=True
         )
 
     def trace(self, requested: DataFrame) -> DataFrame:
         """The fate of each observation of the `subject_id`s in `requested`; see `tracing.trace_records`."""
-        ids, subjects = materialize(requested.select("subject_id").distinct(), "requested"), self.subjects.read()
-        members = materialize(subjects.join(ids, "subject_id", "left_semi"), "members")
-        events = materialize(extraction.cohort_events(self.population.events, ids), "events")
-        bounds = self.plan.bounds_of(with_code_parts(self.shards.read()), subjects)
+        ids = materialize(requested.select("subject_id").distinct(), "requested")
+        members = materialize(of_patients(self.subjects.read(), ids), "members")
+        events = materialize(of_patients(self.population.events, ids), "events")
         return tracing.trace_records(
             ids,
             events,
             self.plan.windows_of(members, events),
             timelines.diagnosis_events(members, self.settings.design.cancer_type),
             self.population.code_map,
-            partial(cleaning.clean_timelines, rules=self.tables["cleaning_rules"], bounds=bounds),
+            self.clean_like_shards,
         )
 
+    def clean_like_shards(self, events: DataFrame) -> DataFrame:
+        """Clean other events by the outlier bounds of the shards: as stage 5 stored them, if it has run on these."""
+        cleaned, version = self.cleaned_shards, version_number(self.shards.current())
+        is_stored = cleaned.exists() and cleaned.note().get("shards") == version and cleaned.has_index("bounds")
+        bounds = cleaned.index("bounds") if is_stored else self._bounds()
+        return cleaning.clean_timelines(events, self.tables["cleaning_rules"], bounds)
+
     def _is_done(self, name: str, note: dict | None = None) -> bool:
         return self.output(name).exists() and self.output(name).note() == (note or self._note(name))
 
@@ -237,9 +255,9 @@ class StoredStudy:
         note = {setting: str(value) for setting, value in design.items() if _AFFECTS_FROM.get(setting, "1") <= name}
         for source in self._stages[name].inputs:
             if isinstance(source, str):
-                note[self.tables.path(source)] = self.tables.fingerprint(source)
+                note[source] = self.tables.manifest(source)
             else:
-                note[source.path.rpartition("/")[2]] = version_number(source.current())
+                note[source.path.rpartition("/")[2]] = version_number(source.current()) if source.exists() else None
         return note
 
     def _expand(self, names: tuple[str, ...]) -> list[str]:
@@ -268,8 +286,7 @@ class StoredStudy:
             self.subjects.write_files(self.plan.subject_table(members, spans), folder)
 
     def _spans_note(self, subjects: str) -> dict:
-        observations = [self.tables.path("observations"), self.tables.fingerprint("observations")]
-        return {"subjects": version_number(subjects), "observations": observations}
+        return {"subjects": version_number(subjects), "observations": self.tables.manifest("observations")}
 
     def _windowed_events(self) -> DataFrame:
         """The subjects' extracted events. Stored spans are used unless observations have arrived since."""
@@ -291,7 +308,7 @@ class StoredStudy:
 
     def _write_sharded(self, output: ShardedTable, events: DataFrame, note: dict | None = None) -> None:
         with output.new_version(note) as folder:
-            places = output.write_places(self.plan.shards_of(self.subjects.read()), folder)
+            places = output.write_index("subjects", self.plan.shards_of(self.subjects.read()), folder)
             output.write_files(attach(events, places, "subject_id"), folder)
 
     def _profile_measurements(self, note: dict) -> None:
@@ -310,4 +327,12 @@ class StoredStudy:
         if "cleaning_rules" not in self.tables:
             logger.warning("no rules at %s: no cleaned shards are written", self.tables.path("cleaning_rules"))
             return
-        self.cleaned_shards.write(self.plan.clean(with_code_parts(self.shards.read()), self.subjects.read()), note)
+        rules = self.tables["cleaning_rules"]
+        with self.cleaned_shards.new_version(note) as folder:
+            bounds = self.cleaned_shards.write_index("bounds", self._bounds(), folder)
+            self.cleaned_shards.rewrite_files(
+                self.shards, lambda events: cleaning.clean_timelines(with_code_parts(events), rules, bounds), folder
+            )
+
+    def _bounds(self) -> DataFrame:
+        return self.plan.bounds_of(with_code_parts(self.shards.read()), self.subjects.read())

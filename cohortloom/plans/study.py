@@ -63,11 +63,16 @@ class Study:
     def cohort(self) -> DataFrame:
         return cohort.build_cohort(self.people.where("is_case = 1"), self.pairs, self.design.cancer_type)
 
+    @cached_property
+    def members(self) -> DataFrame:
+        """The cases with their `cancerdate`, and the controls, once for each case that they serve."""
+        cases = self.indexed(self.people.where("is_case = 1"))
+        return union_all(cases, self.pairs.selectExpr("control_id AS subject_id", "0 AS is_case"))
+
     @cached_property
     def windows(self) -> DataFrame:
         """Every member with `is_case` and their window, whose end is their index day."""
-        cases = self.indexed(self.people.where("is_case = 1"))
-        return self.windows_of(union_all(cases, self.pairs.selectExpr("control_id AS subject_id", "0 AS is_case")))
+        return self.windows_of(self.members)
 
     @cached_property
     def splits(self) -> DataFrame:

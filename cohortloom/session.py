@@ -44,6 +44,18 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
     return spark
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> SparkSession:
+    """A session like `spark` in all but these settings, where None unsets one. Other threads see no change."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        if value is None:
+            session.conf.unset(key)
+        else:
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 MODES = ("predefined", "discovery")
+STUDY_FOLDER_ENDING = "_study"
 # The cancers for which the case list has a column.
 CANCER_TYPES = ("pancreas", "liver", "lung", "colorectal", "stomach")
 
@@ -56,7 +57,7 @@ class StudyDesign:
 
     @property
     def folder_name(self) -> str:
-        return f"{self.cancer_type}_study"
+        return self.cancer_type + STUDY_FOLDER_ENDING
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,11 @@ class StudySettings:
     def study_dir(self) -> str:
         return f"{self.output_dir}/{self.design.folder_name}"
 
+    @property
+    def reports_dir(self) -> str:
+        """Where the jobs that only read the study put their findings."""
+        return f"{self.output_dir}/reports/{self.design.cancer_type}"
+
     @classmethod
     def from_toml(cls, path: str) -> StudySettings:
         """Load settings from a file with the folders at the top and a `[design]` table."""

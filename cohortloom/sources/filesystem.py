@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -31,18 +31,10 @@ class FileSystem:
         """The values for which a write partitioned by `column` made a folder."""
         return [path.rpartition("=")[2] for path in self.glob(f"{folder}/{column}=*")]
 
-    def fingerprint(self, path: str) -> list[int] | None:
-        """What changes when a file, or the files in a folder, are replaced; None if there is nothing."""
-        location = self._path(path)
-        if not self._hadoop.exists(location):
-            return None
-        status = self._hadoop.getFileStatus(location)
-        if status.isFile():
-            return [1, status.getLen(), status.getModificationTime()]
-        # Object stores keep no time for a folder, so that of one of its files stands in.
-        summary, files = self._hadoop.getContentSummary(location), self._hadoop.listFiles(location, True)
-        modified = files.next().getModificationTime() if files.hasNext() else 0
-        return [summary.getFileCount(), summary.getLength(), modified]
+    def size_and_time(self, path: str) -> tuple[int, int] | None:
+        """A file's bytes and the millisecond of its last change; None for a folder."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        return (status.getLen(), status.getModificationTime()) if status.isFile() else None
 
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
@@ -54,15 +46,11 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
-    @contextmanager
-    def working_folder(self, parent: str) -> Iterator[str]:
-        """Make a new folder in `parent`, which readers ignore and which is removed after the block."""
+    def working_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Make a new folder in `parent`, which readers ignore, and give with it the means to remove it again."""
         folder = f"{parent}/_working-{uuid.uuid4().hex}"
         self.make_folder(folder)
-        try:
-            yield folder
-        finally:
-            self._hadoop.delete(self._path(folder), True)
+        return folder, partial(self._hadoop.delete, self._path(folder), True)
 
     def rename(self, source: str, target: str) -> None:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -19,10 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources import schemas
 from cohortloom.sources.filesystem import FileSystem
+from cohortloom.sources.sizes import TableSize, with_size, write_measured
 
 logger = logging.getLogger(__name__)
 
 MARKER = "_FINISHED"
+ROW_GROUP_SETTING = "spark.cohortloom.clusteredRowGroupRows"
+DEFAULT_ROW_GROUP = 100_000
+
+_SIZE_FILE = "_SIZE"
 
 # Standard quoting, and no trimming, so that any text survives a write and a read.
 _CSV_DIALECT = {
@@ -116,20 +121,46 @@ class StoredTable(VersionedFolder):
     def read_files(self, folder: str) -> DataFrame:
         raise NotImplementedError
 
+    def _write_sized(self, rows: DataFrame, folder: str, write: Callable[[DataFrame], None]) -> None:
+        """Write rows that serve as a lookup together with their size, so that no later job has to measure them."""
+        if size := write_measured(rows, write):
+            self.files.write_text(f"{folder}/{_SIZE_FILE}", json.dumps(size))
+
+    def _sized(self, scan: DataFrame, folder: str) -> DataFrame:
+        path = f"{folder}/{_SIZE_FILE}"
+        return with_size(scan, TableSize(*json.loads(self.files.read_text(path))) if self.files.exists(path) else None)
+
 
 class ParquetTable(StoredTable):
-    """Snappy Parquet files, optionally of at most `max_rows` rows or in a folder per `partition_by` value."""
+    """Snappy Parquet files, optionally of at most `max_rows` rows or in a folder per `partition_by` value.
+
+    With `cluster_by`, the rows are sorted across all files into small row groups, so that a filter on the first of
+    those columns skips nearly all of them. The rows are then computed twice, once to sample their ranges.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, max_rows: int = 0, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        max_rows: int = 0,
+        partition_by: str | None = None,
+        cluster_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema)
         self.max_rows = max_rows
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
-        writer = schemas.conform(rows, self.schema).write.option("maxRecordsPerFile", self.max_rows)
-        writer.parquet(folder, partitionBy=self.partition_by, compression="snappy")
+        rows, options = schemas.conform(rows, self.schema), {"maxRecordsPerFile": self.max_rows}
+        if self.cluster_by:
+            # The last key lets the ranges divide even equal rows among tasks.
+            keyed = rows.selectExpr("*", "spark_partition_id() AS _source")
+            ranges = keyed.repartitionByRange(*self.cluster_by, "_source").drop("_source")
+            rows = ranges.sortWithinPartitions(*self.cluster_by)
+            options["parquet.block.row.count.limit"] = self.spark.conf.get(ROW_GROUP_SETTING, str(DEFAULT_ROW_GROUP))
+        rows.write.options(**options).parquet(folder, partitionBy=self.partition_by, compression="snappy")
 
     def read_files(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
@@ -139,11 +170,11 @@ class CsvTable(StoredTable):
     """Headed CSV files in which null is an empty field and the empty string is `""`."""
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
-        schemas.conform(rows, self.schema).write.csv(folder, **_CSV_DIALECT)
+        self._write_sized(schemas.conform(rows, self.schema), folder, lambda own: own.write.csv(folder, **_CSV_DIALECT))
 
     def read_files(self, folder: str) -> DataFrame:
         """Read by the declared schema; another header or a malformed value stops the job."""
-        return self._reader().csv(folder, schema=self.schema, enforceSchema=False, mode="FAILFAST")
+        return self._sized(self._reader().csv(folder, schema=self.schema, enforceSchema=False, mode="FAILFAST"), folder)
 
     def read_leniently(self) -> DataFrame:
         """Read by header name, with nulls for absent columns, since people edit these files."""
@@ -158,9 +189,9 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path`, and return its rows as stored."""
-    return ParquetTable(rows.sparkSession, path, schema_of(rows)).write(rows)
+    return ParquetTable(rows.sparkSession, path, schema_of(rows), cluster_by=cluster_by).write(rows)
 
 
 def write_load(rows: DataFrame, path: str, problems: Sequence[str]) -> DataFrame:

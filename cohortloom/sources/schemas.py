@@ -40,6 +40,11 @@ EVENTS = "subject_id bigint, time date, code string, numeric_value double, numun
 CLEANED_SHARD = "subject_id bigint, time timestamp_ntz, code string, numeric_value float, text_value string"
 SHARD = f"{CLEANED_SHARD}, numunitid bigint"
 DRUG_SHARD = "subject_id bigint, time date, code string, numeric_value double"
+CHARTS = (
+    "subject_id bigint, source string, time date, raw_code string, description string, numeric_value double, "
+    "numunitid bigint, unit_name string, duration bigint"
+)
+OUTLIER_BOUNDS = "identifier string, n bigint, median double, std double, lower_bound double, upper_bound double"
 PROFILE = "identifier string, numunitid bigint, count bigint, min double, max double, mean double, " + ", ".join(
     f"quantile_{percent} double" for percent in range(10, 100, 10)
 )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,9 +11,9 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources.filesystem import FileSystem
+from cohortloom.sources.sizes import steps_of, with_size, write_measured
 
-# A line of a plan that only reads files, or only computes columns.
-_SCAN_STEP = re.compile(r"[ +-]*(Project|Relation) ")
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -40,25 +39,39 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that this thread makes within the block when it ends, as after a stream's batch."""
     parent = _application_folder(spark)
-    with FileSystem(spark, parent).working_folder(parent) as folder:
-        outer = _scope_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scope_folder.reset(outer)
+    folder, remove = FileSystem(spark, parent).working_folder(parent)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into a scratch table. Unlike a cache, it outlives lost executors and cuts the lineage."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Relay:
+    """A series of scratch tables, as in a loop, each of which is removed once its successor is written."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = _scope_folder.get() or _application_folder(spark)
+        self._remove_latest = None
+
+    def pass_on(self, rows: DataFrame) -> DataFrame:
+        folder, remove = FileSystem(rows.sparkSession, self._parent).working_folder(self._parent)
+        table = _write(rows, f"{folder}/rows")
+        if self._remove_latest:
+            self._remove_latest()
+        self._remove_latest = remove
+        return table
 
 
 def is_scan(rows: DataFrame) -> bool:
     """Whether `rows` come straight from files, one for each row stored."""
-    return all(map(_SCAN_STEP.match, rows._jdf.queryExecution().analyzed().treeString().splitlines()))
+    return steps_of(rows) <= {"Relation", "Project"}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -66,6 +79,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows if is_scan(rows) else materialize(rows, purpose)
 
 
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    size = write_measured(rows, lambda observed: observed.write.options(**_WITHOUT_MARKER).parquet(path))
+    return with_size(rows.sparkSession.read.schema(rows.schema).parquet(path), size)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)

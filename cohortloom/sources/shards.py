@@ -5,20 +5,32 @@ A shard's file lies in `train/shard=0`, and likewise under `tuning` and `held_ou
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.codes import TIMELINE_SLOT
-from cohortloom.functions.sql import any_of, named
+from cohortloom.functions.sql import one_of
+from cohortloom.session import with_settings
 from cohortloom.sources import schemas
 from cohortloom.sources.outputs import StoredTable
 from cohortloom.sources.schemas import SPLIT_DIRS
 
-_PLACES = "subject_id bigint, split_dir string, shard int"
-# The underscore keeps readers of the whole folder out of it.
-_PLACES_FOLDER = "_index/subjects"
+_PLACE = ["split_dir", "shard"]
+# The tables that may lie beside a version's shards: each subject's place, and the outlier bounds applied to them.
+_INDEXES = {"subjects": "subject_id bigint, split_dir string, shard int", "bounds": schemas.OUTLIER_BOUNDS}
+_MAX_NAMED_SHARDS = 10_000
+
+_WHOLE_FILES = {
+    # No file is large enough to be split, and none cheap enough to share its task.
+    "spark.sql.files.maxPartitionBytes": str(1 << 60),
+    "spark.sql.files.openCostInBytes": str(1 << 60),
+    "spark.sql.files.maxPartitionNum": None,
+    # A writer that may keep several files open does not sort its rows by their folders first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
 
 
 class ShardedTable(StoredTable):
@@ -26,33 +38,42 @@ class ShardedTable(StoredTable):
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write each file ordered by subject, then birth first, then time."""
-        place = ["split_dir", "shard"]
-        placed = schemas.conform(rows, f"{self.schema}, split_dir string, shard int").repartition(*place)
-        ordered = placed.sortWithinPartitions(*place, "subject_id", F.expr(TIMELINE_SLOT), "code")
-        ordered.write.option("maxRecordsPerFile", 0).parquet(folder, "append", place, compression="snappy")
-        for split_dir in SPLIT_DIRS.values():
-            self.files.make_folder(f"{folder}/split_dir={split_dir}")
-            self.files.rename(f"{folder}/split_dir={split_dir}", f"{folder}/{split_dir}")
+        gathered = self._placed(rows).repartition(*_PLACE)
+        self._publish(gathered.sortWithinPartitions(*_PLACE, "subject_id", F.expr(TIMELINE_SLOT), "code"), folder)
+
+    def rewrite_files(self, source: ShardedTable, change: Callable[[DataFrame], DataFrame], folder: str) -> None:
+        """Write what `change` makes of the shards of `source`. It may drop events and alter their values.
+
+        One task streams each shard, of whatever size, from its file to its new file, so nothing is shuffled or
+        sorted. Only if `change` itself moves rows, as in a join too large to broadcast, are they gathered again.
+        """
+        changed = change(source._scan(with_settings(self.spark, _WHOLE_FILES), source.current()))
+        if _moves_rows(changed):
+            self.write_files(change(source.read()), folder)
+        else:
+            self._publish(self._placed(changed), folder)
 
     def read_files(self, folder: str) -> DataFrame:
-        def of_split(split_dir: str) -> DataFrame:
-            rows = self.spark.read.schema(f"{self.schema}, shard int").parquet(f"{folder}/{split_dir}")
-            return rows.selectExpr(f"'{split_dir}' AS split_dir", "shard", *schemas.column_types(self.schema))
+        return self._scan(self.spark, folder)
 
-        return reduce(DataFrame.union, map(of_split, SPLIT_DIRS.values()))
+    def write_index(self, name: str, rows: DataFrame, folder: str) -> DataFrame:
+        """Store one of the side tables with a version, and return it as stored."""
+        path = self._index_path(name, folder)
+        self._write_sized(schemas.conform(rows, _INDEXES[name]), path, lambda own: own.write.parquet(path))
+        return self.index(name, folder)
 
-    def write_places(self, places: DataFrame, folder: str) -> DataFrame:
-        """Store each subject's `split_dir` and `shard` with a version, and return them as stored."""
-        schemas.conform(places, _PLACES).write.parquet(f"{folder}/{_PLACES_FOLDER}")
-        return self.places(folder)
+    def has_index(self, name: str) -> bool:
+        return self.files.exists(self._index_path(name, self.current()))
 
-    def places(self, folder: str | None = None) -> DataFrame:
-        return self.spark.read.schema(_PLACES).parquet(f"{folder or self.current()}/{_PLACES_FOLDER}")
+    def index(self, name: str, folder: str | None = None) -> DataFrame:
+        path = self._index_path(name, folder or self.current())
+        return self._sized(self.spark.read.schema(_INDEXES[name]).parquet(path), path)
 
     def read_shards(self, shards: DataFrame) -> DataFrame:
-        """Read only the files of the given `split_dir` and `shard` values."""
-        wanted = shards.groupBy("split_dir").agg(*named(numbers="array_join(collect_set(string(shard)), ', ')"))
-        return self.read().where(any_of(f"split_dir = '{row[0]}' AND shard IN ({row[1]})" for row in wanted.collect()))
+        """Read the files of the given `split_dir` and `shard` values; others too only if very many are wanted."""
+        name = "split_dir || '/' || shard"
+        wanted = [row[0] for row in shards.selectExpr(name).distinct().limit(_MAX_NAMED_SHARDS + 1).collect()]
+        return self.read() if len(wanted) > _MAX_NAMED_SHARDS else self.read().where(one_of(name, wanted))
 
     def check_schema(self) -> None:
         """Raise `SchemaError` unless the files, taken together, have exactly the declared columns."""
@@ -65,3 +86,30 @@ class ShardedTable(StoredTable):
             raise schemas.SchemaError(f"the shards in {folder} are unreadable or differ in schema") from error
         if found != list(schemas.column_types(self.schema).items()):
             raise schemas.SchemaError(f"the shards in {folder} have the columns {found}, not {self.schema}")
+
+    def _scan(self, spark: SparkSession, folder: str) -> DataFrame:
+        def of_split(split_dir: str) -> DataFrame:
+            rows = spark.read.schema(f"{self.schema}, shard int").parquet(f"{folder}/{split_dir}")
+            return rows.selectExpr(f"'{split_dir}' AS split_dir", "shard", *schemas.column_types(self.schema))
+
+        return reduce(DataFrame.union, map(of_split, SPLIT_DIRS.values()))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return schemas.conform(rows, f"{self.schema}, split_dir string, shard int")
+
+    def _publish(self, ordered: DataFrame, folder: str) -> None:
+        ordered.write.option("maxRecordsPerFile", 0).parquet(folder, "append", _PLACE, compression="snappy")
+        for split_dir in SPLIT_DIRS.values():
+            self.files.make_folder(f"{folder}/split_dir={split_dir}")
+            self.files.rename(f"{folder}/split_dir={split_dir}", f"{folder}/{split_dir}")
+
+    @staticmethod
+    def _index_path(name: str, folder: str) -> str:
+        # The underscore keeps readers of the whole folder out of it.
+        return f"{folder}/_index/{name}"
+
+
+def _moves_rows(rows: DataFrame) -> bool:
+    """Whether the physical plan has an exchange other than a broadcast."""
+    steps = rows._jdf.queryExecution().executedPlan().treeString().splitlines()
+    return any(step.lstrip(" :+-").startswith("Exchange ") for step in steps)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources import schemas
 from cohortloom.sources.filesystem import FileSystem
+from cohortloom.sources.manifest import Manifest, take_manifest
 from cohortloom.sources.outputs import ParquetTable, VersionedFolder
 from cohortloom.sources.scratch import materialize
 
@@ -38,6 +39,7 @@ class Tables:
     """The input tables in `folder`, each checked against its declared schema on first use.
 
     A `REVISABLE` table that has been revised in the folder `revisions` is read from there instead.
+    A table's files are looked at once, so a job sees one state of them; a later job opens the tables anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str, revisions: str | None = None) -> None:
@@ -46,6 +48,7 @@ class Tables:
         self.revisions = revisions
         self._files = FileSystem(spark, self.folder)
         self._opened: dict[str, DataFrame] = {}
+        self._manifests: dict[str, Manifest | None] = {}
 
     def path(self, name: str) -> str:
         revised = self._revised(name)
@@ -57,17 +60,18 @@ class Tables:
         signed = rows.selectExpr("*", "1 AS sign").union(self.or_empty(name).selectExpr("*", "-1 AS sign"))
         if not signed.groupBy(*rows.columns).sum("sign").where("`sum(sign)` != 0").isEmpty():
             earlier = self._revised(name)
-            note = earlier.note() if earlier else {"given": self._files.fingerprint(self._given_path(name))}
+            note = earlier.note() if earlier else {"given": self._manifest_at(self._given_path(name))}
             ParquetTable(self.spark, f"{self.revisions}/{name}", schemas.INPUTS[name]).write(rows, note)
             self._opened.pop(name, None)
         return self.or_empty(name)
 
     def __contains__(self, name: str) -> bool:
-        return self.fingerprint(name) is not None
-
-    def fingerprint(self, name: str) -> list[int] | None:
         path = self.path(name)
-        return FileSystem(self.spark, path).fingerprint(path)
+        return FileSystem(self.spark, path).exists(path)
+
+    def manifest(self, name: str) -> list[int] | None:
+        """The table's `Manifest` in the form that a note holds it in; None if there is no such table."""
+        return self._manifest_at(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -90,6 +94,11 @@ class Tables:
         arriving = reader.parquet(f"{parent}/{{{last}}}")
         return schemas.conform(arriving, schemas.INPUTS[name], self.path(name))
 
+    def _manifest_at(self, path: str) -> list[int] | None:
+        if path not in self._manifests:
+            self._manifests[path] = take_manifest(self.spark, path)
+        return self._manifests[path] and list(self._manifests[path])
+
     def _given_path(self, name: str) -> str:
         imported = VersionedFolder(self.spark, f"{self.folder}/{name}")
         was_imported = self._files.exists(imported.path) and imported.exists()
@@ -101,7 +110,7 @@ class Tables:
 
     def _read(self, name: str) -> DataFrame:
         revised = self._revised(name)
-        if revised and revised.note().get("given") != self._files.fingerprint(self._given_path(name)):
+        if revised and revised.note().get("given") != self._manifest_at(self._given_path(name)):
             logger.warning("%s has changed since it was revised; the revision in %s still counts", name, revised.path)
         # Given a schema, the reader would fill a missing column with nulls instead of reporting it.
         try:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -65,6 +66,14 @@ def stored_study(spark, data_dir, tmp_path_factory) -> StoredStudy:
     return finished
 
 
+@pytest.fixture
+def study_folders(stored_study, tmp_path) -> tuple[Path, Path]:
+    """Copies of the finished study's tables and outputs, which a test may change."""
+    settings = stored_study.settings
+    tables = shutil.copytree(settings.data_dir, tmp_path / "tables")
+    return tables, shutil.copytree(settings.output_dir, tmp_path / "out")
+
+
 @pytest.fixture(scope="module")
 def start_all(request):
     """Start `work(name)` for each selected test of a module that has a parameter `name`; give the futures.

@@ -5,7 +5,10 @@ from __future__ import annotations
 import csv
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -100,6 +103,36 @@ def plans_since(spark: SparkSession, began: float) -> list[str]:
     return plans
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the totals of the Spark jobs that this thread ran in it."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    totals.update(work_of_group(spark, group))
+
+
+def work_of_group(spark: SparkSession, group: str) -> Counter:
+    """The `jobs` of a job group, and their `rows_read`, `bytes_read` and `rows_shuffled`."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(group)
+    totals = Counter(jobs=len(jobs))
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        totals.update(rows_read=stage.inputRecords(), bytes_read=stage.inputBytes())
+        totals.update(rows_shuffled=stage.shuffleWriteRecords())
+    return totals
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file in and below a folder was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 

@@ -10,9 +10,11 @@ from cohortloom.jobs import sql
 from cohortloom.jobs import study as study_jobs
 from cohortloom.operators import extraction
 from cohortloom.operators.codelists import map_codes
-from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING, is_small, narrow_to
-from cohortloom.sources.scratch import materialize, shared_folder
-from tests.helpers import assert_same_table, local, plan_of
+from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING, attach, is_small, narrow_to
+from cohortloom.sources import sizes
+from cohortloom.sources.scratch import Relay, materialize, scratch_scope, shared_folder
+from cohortloom.sources.sizes import known_size, measure
+from tests.helpers import assert_same_table, local, plan_of, work_done
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -34,6 +36,38 @@ def test_a_stored_table_is_measured_without_sending_its_rows_to_one_task(spark,
     assert "Limit" not in "".join(executed_plans())
 
 
+def test_a_table_is_measured_by_the_job_that_writes_it(spark):
+    columns = "repeat('é', id) AS `a.b`", "array(id, NULL)", "struct(id, array(string(id), NULL))", "map('k', id) AS m"
+    with work_done(spark) as work:
+        stored = materialize(spark.range(0, 100, 1, 3).selectExpr(*columns), "measured")
+        size = known_size(stored)
+    assert work["jobs"] == 1 and size == measure(stored) == (100, [9900, 1600, 3390, 1700])
+    assert known_size(materialize(spark.range(5).where("id < 0").distinct(), "empty")) == (0, [0])
+
+
+def test_a_stored_lookup_is_attached_without_a_job_to_size_it(spark, stored_study):
+    scratch = materialize(spark.range(100).selectExpr("id AS subject_id", "string(id) AS name"), "lookup")
+    picked = scratch.where("subject_id > 3").selectExpr("*", "name = '5' AS flag")
+    with work_done(spark) as work:
+        for lookup in (scratch, picked, stored_study.subjects.read(), stored_study.shards.index("subjects")):
+            assert "BroadcastHashJoin" in plan_of(attach(spark.range(10**9).toDF("subject_id"), lookup, "subject_id"))
+    assert work["jobs"] == 0
+
+
+def test_no_size_is_assumed_of_what_could_have_grown(spark):
+    stored = materialize(spark.range(10).selectExpr("id", "string(id) AS name"), "small")
+    longer, more = stored.selectExpr("repeat(name, 1000) AS name"), stored.selectExpr("explode(sequence(0, id))")
+    assert [known_size(rows) for rows in (longer, more, stored.union(stored), stored.join(stored, "id"))] == [None] * 4
+
+
+def test_a_table_whose_size_was_forgotten_is_measured_again(spark, monkeypatch, configured):
+    monkeypatch.setattr(sizes, "_sizes", type(sizes._sizes)())
+    monkeypatch.setattr(sizes, "_REMEMBERED_TABLES", 0)
+    fitting, larger = (materialize(spark.range(n_rows), "forgotten") for n_rows in (1000, 1001))
+    with configured({BROADCAST_LIMIT_SETTING: "32000"}):
+        assert known_size(fitting) is None and is_small(fitting) and not is_small(larger)
+
+
 def test_extraction_shuffles_no_events_and_parses_each_date_once(study):
     plan = plan_of(study.events.select("subject_id", "time"))
     assert "Exchange hashpartitioning" not in plan
@@ -68,8 +102,12 @@ def test_hot_patients_and_codes_are_split_when_nothing_is_broadcast(spark, study
 
 def test_a_cohort_too_large_to_broadcast_still_keeps_strangers_out_of_the_shuffle(spark, configured):
     everyone = spark.range(-500_000, 500_000).toDF("subject_id")
+    cohort = everyone.where("subject_id % 5 = 0")
     with configured({BROADCAST_LIMIT_SETTING: "0"}):
-        narrowed = narrow_to(everyone, everyone.where("subject_id % 5 = 0"))
+        assert narrow_to(everyone, spark.range(4_000_000).toDF("subject_id")) is everyone
+    with configured({BROADCAST_LIMIT_SETTING: "4000000"}):
+        narrowed = narrow_to(everyone, cohort)
+        assert not is_small(cohort)
     members, strangers = narrowed.selectExpr("count_if(subject_id % 5 = 0)", "count_if(subject_id % 5 != 0)").first()
     assert members == 200_000 and strangers < 1000
 
@@ -90,6 +128,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
         assert local(file).is_relative_to(local(shared_folder(spark)))
 
 
+def test_a_relay_keeps_only_its_latest_table(spark):
+    relay = Relay(spark)
+    first = relay.pass_on(spark.range(3))
+    with scratch_scope(spark):
+        second = relay.pass_on(first.selectExpr("id + 1 AS id"))
+    assert not any(local(file).exists() for file in first.inputFiles())
+    assert sorted(second.collect()) == [(1,), (2,), (3,)]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

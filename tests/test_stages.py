@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import re
 import shutil
+import time
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -15,11 +18,11 @@ from cohortloom.operators.codelists import read_vocabulary, with_code_parts
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.plans.subject_log import SubjectLog
 from cohortloom.settings import StudyDesign, StudySettings
-from cohortloom.sources import schemas
+from cohortloom.sources import manifest, schemas, tables
 from cohortloom.sources.outputs import CsvTable, MissingOutputError, ParquetTable
 from cohortloom.sources.tables import Tables, UnreadableTableError
 from tests.awkward import ODD_TEXTS
-from tests.helpers import in_order, local, read_report, rows_of, write_rows
+from tests.helpers import in_order, local, plans_since, read_report, rows_of, work_done, write_rows
 
 
 @pytest.fixture
@@ -69,8 +72,76 @@ def test_a_shard_of_any_size_is_one_ordered_file(study_copy, configured):
         assert order == sorted(order) and len(order) == size
 
 
+def cleaned_files(study: StoredStudy) -> list[tuple[tuple, list]]:
+    files = local(study.cleaned_shards.current()).glob("[!_]*/*/*.parquet")
+    return sorted((file.parts[-3:-1], pq.ParquetFile(file).read().to_pylist()) for file in files)
+
+
+def test_cleaning_streams_whole_shards_without_a_shuffle_or_a_sort(spark, study_copy, stored_study, configured):
+    study = study_copy()
+    for file in local(study.shards.current()).glob("[!_]*/*/*.parquet"):
+        pq.write_table(pq.ParquetFile(file).read(), file, row_group_size=20)
+        file.with_name(f".{file.name}.crc").unlink()
+    tiny = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.maxRecordsPerFile": "100"}
+    with configured(tiny | {"spark.sql.files.maxPartitionNum": "5"}):
+        began = time.time()
+        study.run("5")
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "3000"
+    (write,) = (plan for plan in plans_since(spark, began) if re.search(r"cleaned_shards/v\d+,", plan))
+    assert not re.search(r"\) (Exchange|Sort)\b", write)
+    assert cleaned_files(study) == cleaned_files(stored_study)
+
+
+def test_cleaning_gathers_the_shards_again_if_its_joins_must_shuffle(study_copy, stored_study, configured):
+    study = study_copy()
+    with configured({"spark.cohortloom.broadcastLimitBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        study.run("5")
+    assert cleaned_files(study) == cleaned_files(stored_study)
+
+
+def test_a_manifest_changes_with_any_one_file_but_not_with_the_folders_place(spark, tmp_path):
+    files = [tmp_path / f"table/{name}.parquet" for name in ("a", "b", "year=2020/c", "year=2021/d")]
+    for file in files:
+        write_rows(file, "id bigint", [(1,)])
+    seen = [manifest.take_manifest(spark, str(tmp_path / "table"))]
+    (tmp_path / "table/_SUCCESS").write_text("ignored by readers")
+    assert seen == [manifest.take_manifest(spark, str(shutil.copytree(tmp_path / "table", tmp_path / "a copy")))]
+    for file in files:
+        os.utime(file, (1, 1))
+        seen.append(manifest.take_manifest(spark, str(tmp_path / "table")))
+    files[0].rename(files[0].with_stem("z"))
+    seen.append(manifest.take_manifest(spark, str(tmp_path / "table")))
+    assert len(set(seen)) == 6 and {taken[:2] for taken in seen} == {(4, 4 * files[1].stat().st_size)}
+    assert manifest.take_manifest(spark, str(tmp_path / "nothing")) is None
+
+
+def test_a_file_replaced_by_one_of_equal_size_reruns_its_stage(spark, study_copy, monkeypatch):
+    study, listed = study_copy("cleaning_rules"), []
+    files = [Path(study.tables.path("cleaning_rules"), f"{number}.parquet") for number in range(3)]
+
+    def write_rule(number: int, factor: float) -> int:
+        rule = (number, "MedicalTerm", "CRP", number, factor, 0.0, 0.0, 9.0)
+        write_rows(files[number], schemas.INPUTS["cleaning_rules"], [rule])
+        return files[number].stat().st_size
+
+    def redone() -> list[str]:
+        listed.clear()
+        job = StoredStudy(spark, study.settings)
+        reused = job.run(resume=True)
+        assert job.is_current(job.cleaned_shards) and len(listed) == len(set(listed)) == 9
+        return [stage for stage in reused if not reused[stage]]
+
+    monkeypatch.setattr(tables, "take_manifest", lambda *where: listed.append(where) or manifest.take_manifest(*where))
+    sizes = [write_rule(number, 2.0) for number in range(3)]
+    assert redone() == ["5"] and redone() == []
+    for number in range(3):
+        assert write_rule(number, 3.0) == sizes[number] and redone() == ["5"]
+
+
 def test_a_study_scans_the_observations_twice(spark, data_dir, tmp_path, executed_plans):
-    StoredStudy(spark, StudySettings(data_dir, str(tmp_path))).run()
+    with work_done(spark) as work:
+        StoredStudy(spark, StudySettings(data_dir, str(tmp_path))).run()
+    assert work["jobs"] < 85
     # An adaptive plan shows each scan twice, as first planned and as run.
     assert "".join(executed_plans()).count("/observations.parquet") == 2 * 2
 
@@ -174,10 +245,10 @@ def test_bad_settings_and_stages_are_refused(stored_study):
 
 def test_a_missing_column_stops_the_job_but_a_missing_log_is_empty(spark, table, tmp_path):
     write_rows(tmp_path / "cancer_registry.parquet", "epatid bigint, site string", [(1, "lung")])
-    tables = Tables(spark, str(tmp_path))
+    given = Tables(spark, str(tmp_path))
     with pytest.raises(schemas.SchemaError, match="cancerdate"):
-        tables["cancer_registry"]
-    assert tables.or_empty("subject_log").isEmpty()
+        given["cancer_registry"]
+    assert given.or_empty("subject_log").isEmpty()
     with pytest.raises(schemas.SchemaError, match="term"):
         read_vocabulary(table("cleansedreadcode string"))
 
