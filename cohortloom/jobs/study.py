@@ -1,24 +1,27 @@
 """The stages of a study as jobs.
 
 Each stores its output and returns it as stored. It first runs the earlier stages, unless
-`output_dir` already holds their outputs for this design and these tables.
+`output_dir` already holds their outputs for this design and these tables. The lookup of
+timelines only reads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.functions.sql import named
 from cohortloom.jobs._setup import (
     DEFAULT_DESIGN,
-    listed_subjects,
     open_stored_study,
     open_study,
     output_folder,
+    patients_to_review,
     study_folder,
+    study_to_read,
 )
 from cohortloom.operators.timelines import with_positions
 from cohortloom.plans.population import Population
@@ -31,6 +34,7 @@ from cohortloom.sources.tables import empty_table
 
 LIVER_DISCOVERY = StudyDesign(cancer_type="liver", mode="discovery")
 
+_MAX_DELTAS = 100
 _MANIFEST = (
     "split_dir string, shard int, n_subjects bigint, n_cases bigint, n_events bigint, n_valued bigint, "
     "first_subject bigint, last_subject bigint"
@@ -139,13 +143,27 @@ def refresh_extracted_events(
     Returns, for each subject whose events changed, how many were added and removed. Earlier days that are
     not stored as the table now has them are brought in line first, so a rerun never doubles or misses a row.
     """
-    study = open_study(spark, data_dir, output_dir, design)
-    subjects = materialize(study.indexed(study.cohort.drop("site")), "subjects")
-    events = RefreshableEvents(spark, f"{study_folder(spark, output_dir, design)}/refreshed_events", subjects, design)
-    observations = study.tables["observations"]
-    is_later = f"coalesce(enterdate >= date'{delivered_from}', false)"
-    events.merge(observations, f"NOT {is_later}")
-    return events.merge(observations, is_later)
+    events, observations = _refreshable_events(spark, data_dir, output_dir, design)
+    earlier, later = _deliveries([delivered_from])
+    events.merge(observations, earlier)
+    return events.merge(observations, later)
+
+
+def extract_events_by_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: StudyDesign = DEFAULT_DESIGN,
+    delivered_from: Sequence[date] = (date(2020, 1, 1), date(2022, 1, 1)),
+) -> DataFrame:
+    """Store the extracted events as one delta for each delivery, and return them as a reader of the deltas sees them.
+
+    A delivery is what was entered from one of the days to the next. The rows equal those of `extract_events`.
+    """
+    events, observations = _refreshable_events(spark, data_dir, output_dir, design)
+    for entered in _deliveries(delivered_from):
+        events.merge(observations, entered)
+    return events.read()
 
 
 def sort_events(
@@ -211,9 +229,23 @@ def subject_timeline_lookup(
     subject_ids: list[int] | None = None,
 ) -> DataFrame:
     """Fetch stored timelines for review: those of `subject_ids`, or of all with tumours at several sites."""
-    study = open_stored_study(spark, data_dir, output_dir, design)
-    study.require(study.shards)
-    if subject_ids is not None:
-        return study.timelines_of(listed_subjects(spark, subject_ids))
-    sites = study.population.tumours.groupBy("subject_id").agg(*named(several="min(site) != max(site)"))
-    return study.timelines_of(sites.where("several"))
+    study = study_to_read(spark, data_dir, output_dir, design, stage="3c")
+    return study.timelines_of(patients_to_review(study.population, subject_ids))
+
+
+def _refreshable_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None, design: StudyDesign
+) -> tuple[RefreshableEvents, DataFrame]:
+    """A study's table of deltas, folded if it has grown long, and the observations that feed it."""
+    study = open_study(spark, data_dir, output_dir, design)
+    subjects = materialize(study.indexed(study.cohort.drop("site")), "subjects")
+    events = RefreshableEvents(spark, f"{study_folder(spark, output_dir, design)}/refreshed_events", subjects, design)
+    events.compact(_MAX_DELTAS)
+    return events, study.tables["observations"]
+
+
+def _deliveries(first_days: Sequence[date]) -> list[str]:
+    """Conditions on `enterdate` that cut all rows at these days, in a form that Parquet can skip row groups by."""
+    days = [f"date'{day}'" for day in sorted(first_days)]
+    middle = (f"enterdate >= {start} AND enterdate < {end}" for start, end in pairwise(days))
+    return [f"enterdate IS NULL OR enterdate < {days[0]}", *middle, f"enterdate >= {days[-1]}"] if days else ["true"]

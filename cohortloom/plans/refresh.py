@@ -1,124 +1,193 @@
-"""Keeping a study's extracted events current as further deliveries of observations arrive."""
+"""Keeping a study's extracted events current as further deliveries of observations arrive.
+
+A delivery adds one version, a delta, and no stored file is ever rewritten:
+
+    events      its distinct rows with their `repeats`; for controls also those outside the window
+    retracted   the `row_id`s of earlier rows that it corrects or withdraws, if there are any
+    windows     the window of each subject that it touches
+    changes     how many windowed events each of them gained and lost
+
+A reader joins the rows that were not retracted to each subject's latest window. A control who is seen again thus
+has their window moved by one small row, and what a delivery writes follows what it holds, not what is stored.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.functions.sql import named, one_of
+from cohortloom.functions.sql import named, sum_where
 from cohortloom.operators import extraction
 from cohortloom.operators.joins import attach
+from cohortloom.operators.ranking import last_per_key, union_all
 from cohortloom.settings import StudyDesign
 from cohortloom.sources import schemas
 from cohortloom.sources.outputs import VersionedFolder, version_number
 from cohortloom.sources.scratch import materialize, scratch_scope
 from cohortloom.sources.tables import empty_table
 
-_STORED = f"{schemas.EVENTS}, entry_day string, kept boolean"
-_LEDGER = "entry_day string, bucket string, enterdate date, n_rows bigint, checksum string"
-_MAX_BUCKETS = 4096
+_CONTENT = [*schemas.column_types(schemas.EVENTS), "enterdate"]
+_ROW_KEY = ["version", "row_id"]
+_PARTS = {
+    "events": f"{schemas.EVENTS}, enterdate date, repeats bigint, version int, row_id bigint",
+    "retracted": "version int, row_id bigint",
+    "windows": "subject_id bigint, is_case int, window_start date, window_end date, version int",
+}
+_CHANGES = "subject_id bigint, is_case int, n_before bigint, n_after bigint, n_added bigint, n_removed bigint"
 
 
-def _checksum(columns: str) -> str:
-    """An aggregate that depends on the rows and their repeats, but not on their order."""
-    return f"string(sum(cast(xxhash64(to_json(struct({columns}))) AS decimal(28))))"
+def _hash(columns: str) -> str:
+    """A number for a row, wide enough to be summed over any table."""
+    return f"cast(xxhash64(to_json(struct({columns}))) AS decimal(19))"
 
 
-class RefreshableEvents(VersionedFolder):
-    """The windowed events of `subjects`, over all the deliveries merged so far.
+class _State(NamedTuple):
+    """A version's note: what it was made for, the versions that hold each part, and the deliveries appended."""
+
+    basis: list
+    events: list[int]
+    retracted: list[int]
+    windows: list[int]
+    deliveries: list[str]
+
 
-    A delivery is known by its content: a ledger holds a checksum of what was entered on each day for each
-    bucket of subjects. A merge rewrites only the buckets in which that differs, and the note of its version
-    says where every bucket lies. A control's window follows their last record, so their events outside it
-    are stored too, under `kept=false`, and no earlier delivery has to be read again.
+class RefreshableEvents(VersionedFolder):
+    """The windowed events of `subjects`, over all the deliveries taken so far.
 
-    What was stored for other subjects or other windows counts for nothing, so all days must then be merged anew.
+    What was stored for other subjects or other windows counts for nothing, so all deliveries must then come anew.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, subjects: DataFrame, design: StudyDesign, bucket_size: int = 1000
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, subjects: DataFrame, design: StudyDesign) -> None:
         super().__init__(spark, path)
-        self.design = design
-        n_subjects, checksum = subjects.selectExpr("count(*)", _checksum("subject_id, is_case, cancerdate")).first()
-        n_buckets = min(math.ceil(n_subjects / bucket_size) or 1, _MAX_BUCKETS)
-        self._bucket = f"string(pmod(xxhash64(subject_id), {n_buckets})) AS bucket"
-        self._basis = [checksum, n_buckets, design.lookback_years, design.control_lag_years]
-        self.subjects = subjects.selectExpr("subject_id", "is_case", "cancerdate", self._bucket)
+        self.subjects = subjects.select("subject_id", "is_case", "cancerdate")
+        self._years = design.lookback_years, design.control_lag_years
+        (checksum,) = self.subjects.selectExpr(f"string(sum({_hash('*')}))").collect()[0]
+        self._basis = [checksum, *self._years]
 
     def read(self) -> DataFrame:
-        """The events inside the present windows."""
-        kept = self._read(self.note()["buckets"]).where("kept").withColumnRenamed("subject_id", "e_patid")
-        return schemas.conform(kept, schemas.EXTRACTED_EVENTS)
+        """The events inside the present windows, with all their repeats."""
+        state = _State(**self.note())
+        kept = attach(self._rows(state), self._windows(state), "subject_id").where(extraction.IN_WINDOW)
+        # Counted off in two steps, so that no array grows with the repeats of one row.
+        thousands = kept.selectExpr("*", "explode(sequence(repeats, 1L, -1000L)) AS remaining")
+        repeated = thousands.selectExpr("*", "subject_id AS e_patid", "explode(sequence(1L, least(remaining, 1000)))")
+        return schemas.conform(repeated, schemas.EXTRACTED_EVENTS)
 
     def merge(self, observations: DataFrame, entered: str = "true") -> DataFrame:
-        """Bring the days on which the condition `entered` holds for `enterdate` in line with `observations`.
+        """Bring the rows for whose `enterdate` the condition `entered` holds in line with `observations`.
 
-        Returns the changes per subject. Days that are stored as they are given change nothing.
+        Only the difference is written, be it new rows, further repeats or rows that are gone. It is worked out for
+        just those subjects whose checksum differs. Returns the changes to each subject's windowed events.
         """
-        buckets, ledger = {}, empty_table(self.spark, _LEDGER)
-        if self.exists() and self.note()["basis"] == self._basis:
-            buckets, ledger = self.note()["buckets"], self.spark.read.parquet(f"{self.current()}/ledger")
-
+        state = self._state()
+        with scratch_scope(self.spark):
+            offered = self._offered(observations.where(entered))
+            if not state.events:
+                return self._add_delta(state, offered)
+            known = self._rows(state).where(entered).selectExpr(*_CONTENT, "repeats AS old", "0L AS new")
+            both = known.union(materialize(offered, "offered"))
+            sums = both.groupBy("subject_id").agg(*named(balance=f"sum((new - old) * {_hash(', '.join(_CONTENT))})"))
+            differing = materialize(sums.where("balance != 0").select("subject_id"), "differing")
+            return self._add_delta(state, extraction.cohort_events(both, differing))
+
+    def append(self, observations: DataFrame, delivery: str) -> DataFrame:
+        """Add a delivery of further rows, unless one of that name was added before. Nothing is compared."""
+        state = self._state()
+        if delivery in state.deliveries:
+            return empty_table(self.spark, _CHANGES)
         with scratch_scope(self.spark):
-            offered = materialize(self._of_subjects(observations.where(entered)), "offered")
-            sums = named(n_rows="count(*)", checksum=_checksum(", ".join(schemas.column_types(schemas.EVENTS))))
-            days = materialize(offered.groupBy("entry_day", "bucket", "enterdate").agg(*sums), "days")
-            differing = days.union(ledger.where(entered)).groupBy(*days.columns).count().where("count = 1")
-            changed = materialize(differing.select("entry_day", "bucket"), "changed")
-            touched = [row.bucket for row in changed.select("bucket").distinct().collect()]
-            before = self._read({bucket: buckets[bucket] for bucket in touched if bucket in buckets})
-            if buckets and not touched:
-                return self._changes(before, before)
-
-            staying = attach(before, changed, changed.columns, "left_anti").drop("kept")
-            arriving = attach(offered, changed, changed.columns, "left_semi").drop("enterdate")
-            placed = self._placed(staying.unionByName(arriving), self.subjects.where(one_of("bucket", touched)))
-            with self.new_version({"basis": self._basis, "buckets": buckets}) as folder:
-                placed.hint("rebalance", "bucket").write.parquet(folder, None, ["bucket", "kept"], "snappy")
-                days.union(ledger.where(f"({entered}) IS NOT TRUE")).write.parquet(f"{folder}/ledger")
-                written = dict.fromkeys(self.files.partition_values(folder, "bucket"), version_number(folder))
-                for bucket in touched:
-                    buckets.pop(bucket, None)
-                buckets.update(written)
-        return self._changes(before, self._read(written))
-
-    def _of_subjects(self, observations: DataFrame) -> DataFrame:
+            listed = state._replace(deliveries=[*state.deliveries, delivery])
+            return self._add_delta(listed, self._offered(observations))
+
+    def compact(self, max_deltas: int = 1) -> None:
+        """Fold the deltas into one if there are more than `max_deltas`, after which they are `superseded`."""
+        state = self._state()
+        if len(state.windows) <= max_deltas:
+            return
+        with scratch_scope(self.spark), self.new_version(note := state._asdict()) as folder:
+            rows = self._rows(state).groupBy(*_CONTENT).agg(*named(repeats="sum(repeats)"))
+            note.update(events=[self._write("events", rows, folder)], retracted=[])
+            note.update(windows=[self._write("windows", self._windows(state), folder)])
+
+    def _state(self) -> _State:
+        is_valid = self.exists() and self.note()["basis"] == self._basis
+        return _State(**self.note()) if is_valid else _State(self._basis, [], [], [], [])
+
+    def _offered(self, observations: DataFrame) -> DataFrame:
         """The subjects' dated events, but for those that can never come into a window."""
         events = extraction.standardize_observations(observations, keep=["enterdate"])
-        start, end = extraction.case_window("cancerdate", self.design.lookback_years).values()
+        start, end = extraction.case_window("cancerdate", self._years[0]).values()
         own = extraction.dated(extraction.cohort_events(events, self.subjects))
-        return own.where(f"is_case = 0 OR time BETWEEN {start} AND {end}").selectExpr(
-            *schemas.column_types(schemas.EVENTS), "coalesce(string(enterdate), '') AS entry_day", "bucket", "enterdate"
-        )
-
-    def _placed(self, events: DataFrame, subjects: DataFrame) -> DataFrame:
-        years = self.design.lookback_years, self.design.control_lag_years
-        windowed = attach(events, extraction.trajectory_bounds(subjects, events, *years), "subject_id")
-        return schemas.conform(windowed.selectExpr("*", f"{extraction.IN_WINDOW} AS kept"), f"{_STORED}, bucket string")
-
-    def _read(self, buckets: Mapping[str, int]) -> DataFrame:
-        folders = [f"{self.version(number)}/bucket={bucket}" for bucket, number in buckets.items()]
-        if not folders:
-            return empty_table(self.spark, f"{_STORED}, bucket string")
-        rows = self.spark.read.schema(_STORED).parquet(*folders, recursiveFileLookup=True)
-        is_kept = "split_part(_metadata.file_path, '/', -2) = 'kept=true' AS kept"
-        return rows.selectExpr("* EXCEPT (kept)", is_kept, self._bucket)
-
-    def _changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        sides = before.selectExpr("*", "true AS is_old").union(after.selectExpr("*", "false AS is_old")).where("kept")
-        repeats = sides.groupBy(*before.columns).agg(*named(old="count_if(is_old)", new="count_if(NOT is_old)"))
-        counts = repeats.groupBy("subject_id").agg(
-            *named(
-                n_before="sum(old)",
-                n_after="sum(new)",
-                n_added="sum(greatest(new - old, 0))",
-                n_removed="sum(greatest(old - new, 0))",
+        wanted = own.where(f"is_case = 0 OR time BETWEEN {start} AND {end}")
+        return wanted.selectExpr(*_CONTENT, "0L AS old", "1L AS new")
+
+    def _add_delta(self, before: _State, rows: DataFrame) -> DataFrame:
+        """Store what differs between the `old` and the `new` repeats of the rows."""
+        counted = rows.groupBy(*_CONTENT).agg(*named(old="sum(old)", repeats="sum(new)"))
+        difference = materialize(counted.where("old != repeats"), "difference")
+        if before.events and difference.isEmpty():
+            return empty_table(self.spark, _CHANGES)
+
+        with self.new_version(note := before._asdict()) as folder:
+            note["events"] = [*before.events, self._write("events", difference.where("repeats > 0"), folder)]
+            # Structs that hold nulls are equal in a join.
+            content = f"struct({', '.join(_CONTENT)}) AS content"
+            corrected = difference.where("old > 0").selectExpr(content)
+            if before.events and not corrected.isEmpty():
+                retracted = attach(self._rows(before).selectExpr(*_ROW_KEY, content), corrected, "content", "left_semi")
+                note["retracted"] = [*before.retracted, self._write("retracted", retracted, folder)]
+            ids = difference.select("subject_id").distinct()
+            touched = materialize(self.subjects.join(ids, "subject_id"), "touched")
+            windows = extraction.trajectory_bounds(touched, self._rows(_State(**note)), *self._years)
+            note["windows"] = [*before.windows, self._write("windows", windows, folder)]
+            self._changes(before, _State(**note)).write.parquet(f"{folder}/changes")
+        return self.spark.read.schema(_CHANGES).parquet(f"{folder}/changes")
+
+    def _changes(self, before: _State, after: _State) -> DataFrame:
+        """For each subject of the latest delta, their events in the old and in the new window."""
+        latest = self._read("windows", after.windows[-1:]).drop("version")
+        earlier = self._windows(before).selectExpr("subject_id", "window_start AS old_start", "window_end AS old_end")
+        stored = self._read("events", after.events)
+        for name, state in (("was_gone", before), ("is_gone", after)):
+            retracted = self._read("retracted", state.retracted).selectExpr("*", f"true AS {name}")
+            stored = attach(stored, retracted, _ROW_KEY, "left") if state.retracted else union_all(stored, retracted)
+        was_kept = f"version < {after.events[-1]} AND was_gone IS NULL AND time BETWEEN old_start AND old_end"
+        is_kept = f"is_gone IS NULL AND {extraction.IN_WINDOW}"
+        return (
+            extraction.cohort_events(stored, latest.join(earlier, "subject_id", "left"))
+            .groupBy("is_case", *schemas.column_types(schemas.EVENTS))
+            .agg(*named(old=sum_where("repeats", was_kept), new=sum_where("repeats", is_kept)))
+            .groupBy("subject_id", "is_case")
+            .agg(
+                *named(n_before="sum(old)", n_after="sum(new)"),
+                *named(n_added="sum(greatest(new - old, 0))", n_removed="sum(greatest(old - new, 0))"),
             )
+            .where("n_added + n_removed > 0")
         )
-        return self.subjects.select("subject_id", "is_case").join(counts.where("n_added + n_removed > 0"), "subject_id")
+
+    def _rows(self, state: _State) -> DataFrame:
+        rows = self._read("events", state.events)
+        if not state.retracted:
+            return rows
+        return attach(rows, self._read("retracted", state.retracted), _ROW_KEY, "left_anti")
+
+    def _windows(self, state: _State) -> DataFrame:
+        windows = self._read("windows", state.windows)
+        return (last_per_key(windows, ["subject_id"], "version") if len(state.windows) > 1 else windows).drop("version")
+
+    def _read(self, part: str, numbers: list[int]) -> DataFrame:
+        if not numbers:
+            return empty_table(self.spark, _PARTS[part])
+        return self.spark.read.schema(_PARTS[part]).parquet(*(f"{self.version(number)}/{part}" for number in numbers))
+
+    def _write(self, part: str, rows: DataFrame, folder: str) -> int:
+        """Write one part of a version, giving new rows their key, and return the version's number."""
+        number = version_number(folder)
+        if "version" not in rows.columns:
+            rows = rows.selectExpr("*", f"{number} AS version", "monotonically_increasing_id() AS row_id")
+        schemas.conform(rows, _PARTS[part]).write.parquet(f"{folder}/{part}")
+        return number
 
     def _needed(self) -> list[str]:
-        return [self.current(), *map(self.version, self.note()["buckets"].values())] if self.exists() else []
+        return [self.current(), *map(self.version, self.note()["events"])] if self.exists() else []

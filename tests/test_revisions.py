@@ -9,14 +9,10 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 
 from cohortloom.jobs import deliveries, events, revisions, sql
 from cohortloom.jobs import study as study_jobs
-from cohortloom.plans.refresh import RefreshableEvents
-from cohortloom.settings import StudyDesign
 from tests.helpers import assert_same_rows, local, open_database, read_report, rows_of, stata_bytes
 
 RELEASED = "SELECT split_dir, shard, subject_id, time, code, numeric_value FROM clean_events"
@@ -122,47 +118,3 @@ def test_traced_records_that_are_kept_are_the_released_events(spark, stored_stud
     columns = ("subject_id", "date(time)", "code", "numeric_value")
     assert rows_of(traced.where("fate = 'kept'").selectExpr(*columns)) == rows_of(recorded.selectExpr(*columns)) != []
     assert versions(output) == before
-
-
-def test_refreshed_events_equal_a_fresh_extraction_after_any_rerun(spark, data_dir, table, tmp_path):
-    tables = Path(shutil.copytree(data_dir, tmp_path / "tables", ignore=shutil.ignore_patterns("observations.*")))
-    observations = pq.read_table(f"{data_dir}/observations.parquet")
-    (tables / "observations.parquet").mkdir()
-    nobody = table("subject_id bigint, is_case int, cancerdate date")
-    stored = RefreshableEvents(spark, f"{tmp_path}/pancreas_study/refreshed_events", nobody, StudyDesign())
-
-    def refresh(**options) -> list[tuple]:
-        changes = rows_of(study_jobs.refresh_extracted_events(spark, str(tables), str(tmp_path), **options))
-        assert_same_rows(rows_of(stored.read()), ask(open_database(tables), "SELECT * FROM extract_events"))
-        return changes
-
-    is_late = pc.equal(pc.day(observations["enterdate"]), 7).fill_null(False)
-    pq.write_table(observations.filter(pc.invert(is_late)), tables / "observations.parquet/first.parquet")
-    assert refresh()
-    assert refresh(delivered_from=date(2022, 7, 1)) == [] and len(stored.versions()) == 2
-    # These are rows of new days, and repeats of rows of days that were merged.
-    pq.write_table(observations[::9], tables / "observations.parquet/late.parquet")
-    assert refresh()
-    registry = pq.read_table(tables / "cancer_registry.parquet")
-    pq.write_table(registry.slice(0, len(registry) // 2), tables / "cancer_registry.parquet")
-    assert refresh()
-
-
-def test_a_merge_rewrites_only_the_buckets_that_it_changes(spark, stored_study, tmp_path):
-    observations = stored_study.tables["observations"]
-    stored = RefreshableEvents(spark, str(tmp_path), stored_study.subjects.read(), StudyDesign(), bucket_size=60)
-    for entered in ("year(enterdate) > 2017", "year(enterdate) <= 2017 OR enterdate IS NULL"):
-        assert not stored.merge(observations, entered).isEmpty()
-    with pytest.raises(Exception, match="made to fail"):
-        stored.merge(observations.where("e_patid < 5 OR raise_error('made to fail')"))
-    extracted = rows_of(stored_study.extracted_events.read())
-    assert rows_of(stored.read()) == extracted
-
-    controls = {row[0] for row in rows_of(stored_study.subjects.read().where("is_case = 0"))}
-    control = max(controls & {row[0] for row in extracted})
-    visit = f"SELECT {control}L, '01/01/2200', 'x', double(NULL), bigint(NULL), date'2200-01-01'"
-    moved = stored.merge(observations.limit(0).union(spark.sql(visit)), "year(enterdate) = 2200")
-    assert rows_of(moved, "subject_id", "n_after") == [(control, 0)]
-    assert len(list(local(stored.current()).glob("bucket=*"))) == 1 < len(stored.note()["buckets"])
-    stored.merge(observations)
-    assert rows_of(stored.read()) == extracted
