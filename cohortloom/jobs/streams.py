@@ -20,12 +20,19 @@ from cohortloom.streaming import drugs, files, observations
 
 
 def stream_ingest_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Load each delivered observation file once, and sum up the stored lines per patient."""
-    deliveries = ArrivingRecords(spark, data_dir, output_dir, files_per_batch).records("source_files")
-    folder = f"{output_folder(spark, output_dir)}/loaded_files"
-    lines = files.FileLoader(spark, folder, deliveries.where("kind = 'observation'")).catch_up()
+    """Load each observation file of `source_files`, or of a `folder`, once, and sum up the lines per patient."""
+    arriving = ArrivingRecords(spark, data_dir, output_dir, files_per_batch)
+    if folder:
+        deliveries = files.watch_folder(spark, folder, files_per_batch)
+    else:
+        deliveries = arriving.records("source_files").where("kind = 'observation'")
+    lines = files.FileLoader(spark, f"{output_folder(spark, output_dir)}/loaded_files", deliveries).catch_up()
     return lines.groupBy(*named(subject_id="source_id")).agg(
         *named(n_rows="count(*)", n_valued="count(value)", first_time="min(time)", last_time="max(time)")
     )

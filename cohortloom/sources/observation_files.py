@@ -28,7 +28,7 @@ _COLUMNS = ("obsdate", "medcodeid", "value", "numunitid")
 
 def parse_files(files: DataFrame, id_columns: Sequence[str] = PATIENT_ID, keep: Sequence[str] = ()) -> DataFrame:
     """Parse a table of whole files, `file_name, text_content`; see `parse_folder`."""
-    return _parse(split_lines(files, _layout(id_columns), keep), keep)
+    return parse_lines(split_lines(files, _layout(id_columns), keep), keep)
 
 
 def parse_folder(spark: SparkSession, path: str, id_columns: Sequence[str] = PATIENT_ID) -> DataFrame:
@@ -37,7 +37,12 @@ def parse_folder(spark: SparkSession, path: str, id_columns: Sequence[str] = PAT
     A file's `outcome` is `loaded`, or `skipped` if its header has none of `id_columns`. A line's is
     `accepted`, or `rejected` with the `reason` and the `line` itself. A bad date only makes `time` null.
     """
-    return _parse(read_lines(spark, path, _layout(id_columns)))
+    return parse_lines(folder_lines(spark, path, id_columns))
+
+
+def folder_lines(spark: SparkSession, path: str | list[str], id_columns: Sequence[str] = PATIENT_ID) -> DataFrame:
+    """The numbered lines of a folder or of some files, read in splits, in the form that `parse_lines` takes."""
+    return read_lines(spark, path, _layout(id_columns))
 
 
 def _layout(id_columns: Sequence[str]) -> dict[str, str]:
@@ -50,7 +55,8 @@ def _layout(id_columns: Sequence[str]) -> dict[str, str]:
     }
 
 
-def _parse(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse `folder_lines`, carrying their columns `keep` along; see `parse_folder`."""
     fields = (
         lines.where("line_no = 1 OR (line != '' AND id_source IS NOT NULL)")
         .selectExpr("*", f"if(line_no = 1, NULL, {tab_fields('line')}) AS fields")

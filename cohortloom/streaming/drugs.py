@@ -9,28 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortloom.analysis.drugs import labs_after_issues
-from cohortloom.operators.drugs import COURSE, merge_intervals, supply_intervals
+from cohortloom.operators.drugs import COURSE, supply_intervals
 from cohortloom.operators.extraction import dated, narrow_to
 from cohortloom.sources.scratch import materialize
-from cohortloom.streaming.runner import MergedTable, StreamJob
-from cohortloom.streaming.tables import BatchTable, bucket_of, quarter_of
+from cohortloom.streaming.runner import RunningAggregate, StreamJob
+from cohortloom.streaming.spells import changed_spells
+from cohortloom.streaming.tables import BatchTable, quarter_of
 
 
 @dataclass
-class SupplySpells(MergedTable):
+class SupplySpells(RunningAggregate):
     """Spells of continuous supply from `prescriptions`. A late issue can join two spells into one."""
 
     prescriptions: DataFrame
 
-    GROUP = COURSE
     KEYS = (*COURSE, "start_date")
-    PARTITION = bucket_of("subject_id")
 
     def rows(self) -> DataFrame:
-        return supply_intervals(self.prescriptions)
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return merge_intervals(rows)
+        return changed_spells(supply_intervals(self.prescriptions))
 
 
 @dataclass

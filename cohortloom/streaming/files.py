@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,17 +18,26 @@ from cohortloom.streaming.runner import StreamJob
 from cohortloom.streaming.tables import BatchTable, bucket_of
 
 _DIGEST_BUCKETS = 64
+# The paths of a batch are handed to its reader as a list.
+_DEFAULT_FILES_PER_BATCH = 10_000
+_PATTERN_MARK = re.compile(r"[\\*?\[\]{}]")
 
 
-def watch_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files that are moved into a folder, as a stream of `file_name, text_content`. Each is read whole."""
-    return spark.readStream.text(path, wholetext=True).selectExpr(FILE_NAME, "value AS text_content")
+def watch_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that are moved into a folder, as a stream of `file_name, path, length`. None is opened yet."""
+    arriving = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary").load(
+        path, "binaryFile", maxFilesPerTrigger=files_per_batch or _DEFAULT_FILES_PER_BATCH
+    )
+    return arriving.selectExpr(FILE_NAME, "path", "length")
 
 
 @dataclass
 class FileLoader(StreamJob):
     """Parses each of the arriving `files` once, even if its text comes again under another name.
 
+    `files` is either a stream of whole files, `file_name, text_content`, or that of `watch_folder`. The files of a
+    folder are read in splits, so one of any size is parsed by many tasks.
+
     A batch's lines, its quarantine and the digests of its files are committed together, so a stop
     can't record a file as seen without its lines.
     """
@@ -42,7 +52,9 @@ class FileLoader(StreamJob):
         return BatchTable(self.spark, f"{self.folder}/lines", schema, partition=partition)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"lines": self.each_batch(self.files.select("file_name", "text_content"), self._load)}
+        if "text_content" in self.files.columns:
+            return {"lines": self.each_batch(self.files.select("file_name", "text_content"), self._load_texts)}
+        return {"lines": self.each_batch(self.files, self._load_paths)}
 
     def read(self) -> DataFrame:
         return schemas.conform(self.table.read(["accepted"]), observation_files.ACCEPTED)
@@ -52,13 +64,26 @@ class FileLoader(StreamJob):
         rows = self.table.read(["rejected", *map(str, range(_DIGEST_BUCKETS))])
         return rows.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
 
-    def _load(self, batch: DataFrame, batch_id: int) -> None:
-        # Only names and digests are shuffled, so the copies of one file never gather in a task.
-        digests = batch.groupBy(*named(digest="sha2(coalesce(text_content, ''), 256)")).agg(
-            *named(file_name="min(file_name)")
-        )
-        digests = materialize(digests, "digests")
-        seen = self.table.read(self.table.partitions_of(digests.selectExpr("*", "1 AS line_no", "'' AS outcome")))
-        unseen = digests.join(seen, "digest", "left_anti")
-        parsed = observation_files.parse_files(attach(batch, unseen, "file_name"), keep=["digest"])
-        self.table.write(parsed, batch_id)
+    def _load_texts(self, batch: DataFrame, batch_id: int) -> None:
+        unseen = self._unseen(batch.selectExpr("file_name", "sha2(coalesce(text_content, ''), 256) AS digest"))
+        self.table.write(observation_files.parse_files(attach(batch, unseen, "file_name"), keep=["digest"]), batch_id)
+
+    def _load_paths(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark lists the files of a batch repeatedly if a name among them looks like a pattern.
+        if paths := sorted({_PATTERN_MARK.sub(r"\\\g<0>", path) for (path,) in batch.select("path").collect()}):
+            lines = observation_files.folder_lines(batch.sparkSession, paths)
+            digests = batch.join(_line_sums(lines), "file_name").selectExpr("file_name", "sha2(length || sums, 256)")
+            new = attach(lines, self._unseen(digests.toDF("file_name", "digest")), "file_name")
+            self.table.write(observation_files.parse_lines(new, keep=["digest"]), batch_id)
+
+    def _unseen(self, digests: DataFrame) -> DataFrame:
+        """The first `file_name` of each `digest` that no earlier batch had. The copies' texts never gather."""
+        firsts = materialize(digests.groupBy("digest").agg(*named(file_name="min(file_name)")), "digests")
+        seen = self.table.read(self.table.partitions_of(firsts.selectExpr("*", "1 AS line_no", "'' AS outcome")))
+        return firsts.join(seen, "digest", "left_anti")
+
+
+def _line_sums(lines: DataFrame) -> DataFrame:
+    """Two `sums` per file over hashes of its numbered lines. They depend on the lines' order, but not on the splits."""
+    sums = (f"sum(cast(xxhash64({seed}, line_no, line) AS decimal(19)))" for seed in (1, 2))
+    return lines.groupBy("file_name").agg(*named(sums=f"concat_ws(' ', '', {', '.join(sums)})"))

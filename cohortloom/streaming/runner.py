@@ -92,14 +92,15 @@ class UpsertingJob(StreamJob):
 
     @cached_property
     def table(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/table", schema_of(self.stream), self.KEYS, self.PARTITION)
+        schema = schema_of(self.stream.drop("deleted"))
+        return BatchTable(self.spark, f"{self.folder}/table", schema, self.KEYS, self.PARTITION)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
 class RunningAggregate(UpsertingJob):
-    """Keeps the aggregation `rows` in the stream's state, and upserts the groups that each batch changes."""
+    """Keeps the aggregation `rows` in the stream's state, and stores what each batch changes or marks `deleted`."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"table": self.each_batch(self.stream, self.table.write).outputMode("update")}

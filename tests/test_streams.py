@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import random
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from cohortloom.jobs import sql, streams
+from cohortloom.operators.drugs import merge_intervals, supply_intervals
 from cohortloom.plans.population import ArrivingRecords
-from cohortloom.sources import schemas
+from cohortloom.sources import observation_files, schemas
 from cohortloom.sources.scratch import scratch_folder
+from cohortloom.streaming.drugs import SupplySpells
 from cohortloom.streaming.files import FileLoader, watch_folder
 from cohortloom.streaming.observations import MonthlyLabQuality, SameDaySurvivors
 from cohortloom.streaming.tables import BatchTable
-from tests.helpers import assert_same_table, local, rows_of, write_rows
+from tests.helpers import assert_same_table, local, rows_of, work_of_group, write_rows
 
 ARRIVING = {
     "stream_ingest_files": ["source_files"],
@@ -28,6 +30,7 @@ ARRIVING = {
     "stream_drug_supply_spells": ["drug_issues"],
     "stream_labs_after_issues": ["observations", "drug_issues"],
 }
+ISSUES = "subject_id bigint, drug string, time date, duration int"
 
 
 def run_with_a_restart(spark, data_dir: str, name: str, folder: Path):
@@ -94,6 +97,74 @@ def test_a_watched_folder_loads_a_text_once_under_any_name(spark, tmp_path):
     ) == [("a", 3, "field_count"), ("c", 1, "no_id_column")]
 
 
+def test_a_large_arrival_is_parsed_by_several_tasks_and_its_copy_by_none(spark, configured, monkeypatch, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    # Made-up deliveries. The second holds the same lines as the first, in another order.
+    lines = [f"{number}\t{number}.5\n" for number in range(5000)]
+    text, reordered = ("".join(["e_patid\tvalue\n", *body]) for body in (lines, lines[::-1]))
+    parse_lines, tasks = observation_files.parse_lines, []
+
+    def parse_and_count_tasks(new, keep):
+        tasks.append(new.selectExpr("spark_partition_id()").distinct().count())
+        return parse_lines(new, keep)
+
+    def deliver(split_bytes: int, files: dict[str, str]) -> list[tuple]:
+        for name, content in files.items():
+            (inbox / name).write_text(content)
+        with configured({"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            job = FileLoader(spark, str(tmp_path / "out"), watch_folder(spark, str(inbox)))
+            return rows_of(job.catch_up(), "file_name", "line_no", "source_id")
+
+    monkeypatch.setattr(observation_files, "parse_lines", parse_and_count_tasks)
+    name = "a [1] {x} 5%+*"
+    expected = [(name, number + 2, number) for number in range(5000)]
+    assert deliver(10_000, {name: text, "b": text}) == deliver(7_000, {"c": text}) == expected
+    assert deliver(10_000, {"d": reordered}) == expected + [("d", line, 4999 - number) for _, line, number in expected]
+    assert tasks == [6, 0, 6]
+
+
+def test_a_folder_is_ingested_like_the_table_of_its_files(spark, data_dir, database, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    delivered = database.sql("SELECT file_name, text_content FROM source_files WHERE kind = 'observation'")
+    for name, text in delivered.fetchall():
+        (inbox / name).write_bytes((text or "").encode())
+    loaded = streams.stream_ingest_files(spark, data_dir, str(tmp_path), files_per_batch=120, folder=str(inbox))
+    assert_same_table(loaded.toArrow(), database.sql(sql.statement("stream_ingest_files")).to_arrow_table())
+
+
+def test_spells_cost_the_same_in_every_batch_and_late_issues_join_them(spark, tmp_path):
+    # Twenty issues per patient lie apart, and then five come late that each bridge a gap.
+    days = [*range(0, 1200, 60), *range(30, 600, 120)]
+    (inbox := tmp_path / "inbox").mkdir()
+    job = SupplySpells(spark, str(tmp_path / "out"), spark.readStream.schema(ISSUES).parquet(str(inbox)))
+    (query,), rows_read = job.start(every="10 milliseconds"), [0]
+    try:
+        for day in days:
+            issues = [(patient, "drug", date(1969, 1, 1) + timedelta(day + patient), 30) for patient in range(1000)]
+            write_rows(tmp_path / "next.parquet", ISSUES, issues)
+            (tmp_path / "next.parquet").rename(inbox / f"{day}.parquet")
+            query.processAllAvailable()
+            rows_read.append(work_of_group(spark, query.runId)["rows_read"] - sum(rows_read))
+    finally:
+        query.stop()
+    # A batch reads its own issues and nothing else. Every eighth also folds the changes of the last eight.
+    assert [rows for batch, rows in enumerate(rows_read) if batch % 8] == [1000] * 22
+    assert rows_read[8::8] == [9000, 9000, 13_000]
+    at_once = rows_of(merge_intervals(supply_intervals(spark.read.parquet(str(inbox)))))
+    assert rows_of(job.read()) == at_once and len(at_once) == 15_000
+
+
+def test_a_course_with_most_issues_reaches_its_state_as_a_few_rows(spark, tmp_path):
+    fields = "if(id % 1000 = 0, id, 7)", "'drug'", "date'2000-01-01' + pmod(hash(id), 200) * 40", "int(id % 27)"
+    issues = spark.range(0, 300_000, 1, 3).selectExpr(*fields).toDF(*schemas.column_types(ISSUES))
+    issues.write.parquet(inbox := str(tmp_path / "inbox"))
+    job = SupplySpells(spark, str(tmp_path / "out"), spark.readStream.schema(ISSUES).parquet(inbox))
+    (query,) = job.start()
+    query.awaitTermination()
+    assert work_of_group(spark, query.runId)["rows_shuffled"] < 1000
+    assert rows_of(job.read()) == rows_of(merge_intervals(supply_intervals(issues)))
+
+
 def test_a_keyed_table_replaces_removes_and_folds_its_changes(spark, table, tmp_path):
     keyed = BatchTable(spark, str(tmp_path), "key int, value string", ["key"], fold_every=2)
     batches = [
