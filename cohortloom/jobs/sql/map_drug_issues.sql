@@ -1,7 +1,3 @@
-WITH products AS (
-    SELECT code, term FROM codelist_entries WHERE list IN ('prodcodes', 'dmdcodes')
-    QUALIFY row_number() OVER (PARTITION BY code ORDER BY list != 'prodcodes', row_no) = 1
-)
 SELECT subject_id, time, 'PRESCRIPTION//' || term || '//' || products.code AS code, split_part(term, '/', 1) AS drug,
     duration
-FROM standardize_drug_issues issues JOIN products ON issues.code = 'prodcodeid//' || products.code
+FROM standardize_drug_issues issues JOIN product_terms products ON issues.code = 'prodcodeid//' || products.code

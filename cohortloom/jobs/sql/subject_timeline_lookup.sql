@@ -1,3 +1,2 @@
 SELECT subject_id, code IS NOT NULL AS found, split_dir, shard, time, code, numeric_value, numunitid
-FROM (SELECT epatid AS subject_id FROM cancer_registry GROUP BY epatid HAVING count(DISTINCT site) > 1)
-LEFT JOIN map_and_shard_events USING (subject_id)
+FROM multi_site_patients LEFT JOIN map_and_shard_events USING (subject_id)
