@@ -1,7 +1,8 @@
 SELECT e_patid AS subject_id, 'observations' AS source, time, medcodeid AS raw_code, description, numeric_value,
     numunitid, label AS unit_name, NULL::BIGINT AS duration
 FROM typed_observations
-LEFT JOIN (SELECT medcodeid, arg_min(term, row_no) AS description FROM medical_dictionary GROUP BY ALL) USING (medcodeid)
+LEFT JOIN (SELECT medcodeid, arg_min(term, row_no) AS description FROM medical_dictionary GROUP BY ALL)
+    USING (medcodeid)
 LEFT JOIN first_lookups ON list_name = 'unit' AND code = numunitid::VARCHAR
 UNION ALL
 SELECT e_patid, 'drug_issues',
