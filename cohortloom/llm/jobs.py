@@ -103,10 +103,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(embeddings), embeddings.where("vec_id % 100 = 0")).neighbours
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None = None, order: int = 2) -> DataFrame:
     """Each document's log10 probability under a Katz model of six sevenths of the documents, stored in `folder`."""
     documents, held_out = read_table(spark, data_dir, "documents"), _fold(7, 2)
-    model = fit_katz(documents.where(~held_out), folder or scratch_folder(spark, "katz"))
+    model = fit_katz(documents.where(~held_out), folder or scratch_folder(spark, "katz"), order)
     train_tokens = F.lit(model.summary.tokens).cast("long").alias("train_tokens")
     scores = model.score(documents).select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
     return _marked(scores, held_out)
