@@ -1,13 +1,13 @@
 """Chats from messages that quote each other, all in Spark SQL.
 
-A line's quote level is the number of `>` marks it starts with. The lines and sentences of each level are
-normalised and hashed, and the quoted ones are joined to the message that first wrote them. That shows
-which message a reply answers, even if the quote was trimmed or wrapped anew. The quotes are then removed
-and each conversation is put in reply order.
-
-A text is parsed once, where it is read, into its own words and the hashes of its passages. Quoted text is
-therefore never shuffled or stored. No step gathers a whole conversation: ranks come from range sorts, and
-the reply order from pointer jumping, in as many passes as the logarithm of the longest conversation.
+A line's quote level is the number of `>` marks it starts with, outside fenced code. The lines and sentences of each
+level are normalised and hashed, and the quoted ones are joined to the message that last wrote them. That shows
+which message a reply answers, even if the quote was trimmed or wrapped anew. The quotes that were traced are then
+removed and each conversation is put in reply order.
+
+A text is parsed where it is read, into its own words and the hashes of its passages, so traced quotes are never
+shuffled or stored. Only messages with an untraced quote are read again. No step gathers a whole conversation: ranks
+come from range sorts, and the reply order from pointer jumping, in as many passes as the logarithm of its length.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from cohortloom.functions.sql import named, quote
 from cohortloom.llm.batches import WHOLE_TEXT
 from cohortloom.llm.rows import numbered
+from cohortloom.operators.joins import attach
 from cohortloom.session import releasing_shuffles
 from cohortloom.sources.scratch import materialize
 
@@ -29,6 +30,10 @@ _ATTRIBUTION = r"r'(?i)\b(wrote|writes|said):\s*$'"
 _SENTENCE_END = r"r'[.!?](?=\s)|\n(?=[ \t>]*\n)'"
 # The unit separator stands for the end of a sentence in normalised text.
 _STOP = r"\u001f"
+_BEFORE_FENCE = r"r'\n(?=[ \t]*(```+[^`\n]*|~~~[^\n]*)(\n|\z))'"
+_MESSAGE = ("conv_id", "turn", "role", "digest")
+# No window runs over the passages of more messages than this, however long their conversation is.
+_BLOCK_MESSAGES = 1 << 16
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -39,9 +44,11 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     the number of steps to the first message.
 
     A message answers the earlier one of its conversation from which it quotes most, at the shallowest
-    `quote_level` that can be traced; ties go to the later one. A passage that several messages wrote
-    belongs to the first. A message with no such quote has a null level and answers the one before it.
-    All quoted lines are removed, traced or not, and so is a line like "Ann wrote:" just above them.
+    `quote_level` that can be traced; ties go to the later one. A passage that several earlier messages wrote
+    belongs to the latest. A message with no such quote has a null level and answers the one before it.
+
+    A quoted line is removed if an earlier message wrote that line, or all the sentences that it is part of. So is
+    a line like "Ann wrote:" above it. Fenced code and all other lines that start with `>` stay as they are.
 
     Repeated rows count once. Messages that share a turn are ordered by role and a hash of the text, and
     nulls come first; a null `conv_id` is one conversation. A null text is empty, and a text of any length
@@ -51,10 +58,11 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     with releasing_shuffles(messages.sparkSession):
         parsed = materialize(_parsed(texts).selectExpr("*", "monotonically_increasing_id() AS source"), "messages")
         tree = _reply_tree(parsed)
-        placed = materialize(tree.join(_places(_walk(tree)), "id"), "placed")
+        placed = materialize(tree.drop("untraced").join(_places(_walk(tree)), "id"), "placed")
+        own = _with_untraced_quotes(parsed, texts, tree.where("size(untraced) > 0").select("source", "untraced"))
     answered = placed.selectExpr("id AS parent", "position AS reply_to")
     firsts, replies = placed.where("parent IS NULL"), placed.join(answered, "parent")
-    threaded = parsed.join(replies.unionByName(firsts, allowMissingColumns=True), "source")
+    threaded = own.join(replies.unionByName(firsts, allowMissingColumns=True), "source")
     return threaded.select("conv_id", "position", "reply_to", "depth", "quote_level", "turn", "role", "text")
 
 
@@ -64,79 +72,148 @@ def format_chats(threaded: DataFrame, template: str = CHAT_TEMPLATE, part_messag
     `template` takes a role, which is "unknown" where null, and a text. A conversation of over
     `part_messages` messages goes on in further parts. `messages` lists each one's position, reply, turn
     and role, and the `length` of its stretch of the text, from which a trainer can mask roles.
+    Further columns are ignored, and an empty table gives no transcripts.
     """
     rendered = f"format_string({quote(template)}, coalesce(role, 'unknown'), text) AS rendered"
     message = "struct(position, reply_to, quote_level, turn, role, length(rendered) AS length) AS message"
     return (
-        threaded.selectExpr("*", rendered, f"position DIV {part_messages} AS part")
+        threaded.select("conv_id", "position", "reply_to", "quote_level", "turn", "role", "text")
+        .selectExpr("*", rendered, f"position DIV {part_messages} AS part")
         .groupBy("conv_id", "part")
         .agg(*named(gathered=f"sort_array(collect_list(struct({message}, rendered)))"))
         .selectExpr("conv_id", "part", "gathered.message AS messages", "array_join(gathered.rendered, '') AS text")
     )
 
 
-def _with_lines(messages: DataFrame) -> DataFrame:
-    """Add `lines`, each with its quote `level`, leaving out those that only introduce a quote."""
-    level = f"length(translate(regexp_extract(line, {_MARKS}, 0), ' \t', ''))"
-    levelled = rf"transform(split(text, r'\r\n?|\n'), line -> struct({level} AS level, line AS line)) AS all_lines"
-    following = r"get(all_lines, i + if(btrim(get(all_lines, i + 1).line, ' \t>') = '', 2, 1))"
-    introduces = f"coalesce({following}.level, 0) > this.level AND this.line RLIKE {_ATTRIBUTION}"
-    kept = f"filter(all_lines, (this, i) -> NOT ({introduces})) AS lines"
-    return messages.selectExpr("*", levelled).selectExpr("* EXCEPT (all_lines)", kept)
-
-
-def _parsed(messages: DataFrame) -> DataFrame:
-    """Each message's own `text`, the `digest` of its whole text, and its `passages`.
+def _with_runs(messages: DataFrame) -> DataFrame:
+    """Add `lines`, each with its quote `level` and whether it only `introduces` a quote, and `runs`.
 
-    These are the lines and sentences of every run of lines of one quote `level`, each with the `digest`
-    and `length` of its letters and digits alone.
+    A run is a stretch of lines of one `level`. Its `letters` are their letters and digits, with line breaks and
+    stops, and without the introductions.
     """
+    parts = rf"split('\n' || replace(replace(text, '\r\n', '\n'), '\r', '\n'), {_BEFORE_FENCE})"
+    level = f"if(n % 2 = 1, 0, length(translate(regexp_extract(line, {_MARKS}, 0), ' \t', '')))"
+    of_part = rf"transform(split(part, '\n'), line -> struct({level} AS level, line AS line))"
+    levelled = f"flatten(transform({parts}, (part, n) -> {of_part})) AS levelled"
+    following = f"get(levelled, i + if({_is_blank('get(levelled, i + 1).line')}, 2, 1))"
+    introduces = f"coalesce({following}.level, 0) > this.level AND this.line RLIKE {_ATTRIBUTION} AS introduces"
+    lines = f"transform(levelled, (this, i) -> struct(this.level AS level, this.line AS line, {introduces})) AS lines"
+
     starts = "filter(sequence(0, size(lines)), i -> NOT (get(lines, i).level <=> get(lines, i - 1).level)) AS starts"
-    run = r"array_join(slice(lines, start + 1, starts[i + 1] - start).line, '\n')"
+    spoken = "transform(slice(lines, start + 1, starts[i + 1] - start), this -> if(this.introduces, '', this.line))"
     # Spaces are most of what has to go, and `replace` removes them much faster than a pattern does.
-    stopped = f"replace(regexp_replace(lower({run}), {_SENTENCE_END}, '$0{_STOP}'), ' ')"
+    stopped = rf"replace(regexp_replace(lower(array_join({spoken}, '\n')), {_SENTENCE_END}, '$0{_STOP}'), ' ')"
     letters = rf"regexp_replace({stopped}, r'[^\p{{L}}\p{{N}}\n{_STOP}]+', '') AS letters"
-    level = "lines[start].level AS level"
-    runs = f"transform(slice(starts, 1, size(starts) - 1), (start, i) -> struct({level}, {letters}))"
-    by_line = rf"split(replace(run.letters, '{_STOP}'), '\n')"
-    by_sentence = rf"split(replace(run.letters, '\n'), '{_STOP}')"
-    hashed = "passage -> struct(run.level AS level, xxhash64(passage) AS digest, length(passage) AS length)"
-    passages = f"transform(array_remove(array_union({by_line}, {by_sentence}), ''), {hashed})"
-    return _with_lines(messages).selectExpr("*", starts).selectExpr(
+    run = f"(start, i) -> struct(lines[start].level AS level, {letters})"
+    runs = f"transform(slice(starts, 1, size(starts) - 1), {run}) AS runs"
+    return reduce(lambda rows, column: rows.selectExpr("*", column), (levelled, lines, starts, runs), messages)
+
+
+def _is_blank(line: str) -> str:
+    return rf"btrim({line}, ' \t>') = ''"
+
+
+def _text_of(lines: str) -> str:
+    return rf"btrim(array_join({lines}.line, '\n'), ' \t\n') AS text"
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message's `text` without any quotes, the `digest` of its whole text, and its `passages`.
+
+    These are the sentences and further lines of every run, each with the `digest` and `length` of its letters.
+    A quoted run without letters has one empty sentence, which no message wrote.
+    """
+
+    def hashed(passages: str, is_sentence: bool) -> str:
+        fields = f"run.level AS level, xxhash64(own) AS digest, length(own) AS length, {is_sentence} AS is_sentence"
+        return f"transform({passages}, own -> struct({fields}))"
+
+    lines = rf"array_remove(split(replace(run.letters, '{_STOP}'), '\n'), '') AS lines"
+    sentences = rf"array_distinct(array_remove(split(replace(run.letters, '\n'), '{_STOP}'), '')) AS sentences"
+    split_runs = f"transform(runs, run -> struct(run.level AS level, {lines}, {sentences}))"
+    whole = hashed("if(run.level > 0 AND size(run.sentences) = 0, array(''), run.sentences)", True)
+    further = hashed("array_except(run.lines, run.sentences)", False)
+    return _with_runs(messages).selectExpr(
         "conv_id",
         "turn",
         "role",
-        r"btrim(array_join(filter(lines, line -> line.level = 0).line, '\n'), ' \t\n') AS text",
+        _text_of("filter(lines, this -> this.level = 0 AND NOT this.introduces)"),
         "xxhash64(text) AS digest",
-        f"flatten(transform({runs}, run -> {passages})) AS passages",
+        f"flatten(transform({split_runs}, run -> concat({whole}, {further}))) AS passages",
     )
 
 
+def _with_untraced_quotes(parsed: DataFrame, texts: DataFrame, untraced: DataFrame) -> DataFrame:
+    """The parsed messages, where those with `untraced` passages have got the lines with those passages back."""
+    if untraced.isEmpty():
+        return parsed
+    key = f"struct({', '.join(_MESSAGE)}) AS message"
+    wanted = parsed.join(untraced, "source").selectExpr(key, "source", "untraced")
+    again = attach(texts.selectExpr("*", "xxhash64(text) AS digest").selectExpr("*", key), wanted, "message")
+
+    is_untraced = rf"array_contains(untraced, xxhash64(translate({{}}, '\n{_STOP}', '')))".format
+    blanked = rf"if({is_untraced('sentence')}, sentence, regexp_replace(sentence, r'[^\n]+', ''))"
+    leftovers = rf"split(array_join(transform(split(run.letters, '{_STOP}'), sentence -> {blanked}), ''), '\n')"
+    lines = rf"split(replace(run.letters, '{_STOP}'), '\n')"
+    unexplained = f"if(line = '', NULL, rest != '' AND {is_untraced('line')})"
+    verdicts = f"transform(runs, run -> zip_with({lines}, {leftovers}, (line, rest) -> run.level = 0 OR {unexplained}))"
+    # A line without letters stays unless all the others of its run go.
+    filled = "transform(array(coalesce(array_max(run), true)), usual -> transform(run, own -> coalesce(own, usual)))[0]"
+    stays = f"flatten(transform({verdicts}, run -> {filled})) AS stays"
+    is_passed_over = f"get(lines, j).introduces OR {_is_blank('get(lines, j).line')}"
+    introduced = f"get(filter(sequence(i + 1, i + 8), j -> NOT ({is_passed_over})), 0)"
+    kept = f"filter(lines, (this, i) -> coalesce(get(stays, if(this.introduces, {introduced}, i)), true))"
+    restored = _with_runs(again).selectExpr("*", stays).selectExpr("source", "conv_id", "turn", "role", _text_of(kept))
+    return parsed.join(untraced, "source", "left_anti").select(*restored.columns).union(restored.distinct())
+
+
 def _reply_tree(parsed: DataFrame) -> DataFrame:
-    """The distinct messages, numbered as `id` in order of their turns, with `source`, `parent` and `quote_level`."""
-    order = ("conv_id", "turn", "role", "digest")
-    ordered = numbered(parsed.groupBy(*order).agg(*named(source="min(source)")), "id", *order)
-    quoted = _quoted_messages(parsed.select("conv_id", "source", "passages").join(ordered["source", "id"], "source"))
+    """The distinct messages, numbered as `id` in order of their turns, with `source`, `parent` and what they quote."""
+    ordered = numbered(parsed.groupBy(*_MESSAGE).agg(*named(source="min(source)")), "id", *_MESSAGE)
+    quoted = _quoted_messages(parsed.select("source", "passages"), ordered.select("conv_id", "source", "id"))
     previous = ordered.selectExpr("id + 1 AS id", "struct(conv_id) AS previous_scope")
     parents = ordered.join(previous, "id", "left").join(quoted, "id", "left")
     parent = "coalesce(original, if(previous_scope = struct(conv_id), id - 1, NULL)) AS parent"
-    return materialize(parents.selectExpr("id", "source", parent, "quote_level"), "replies")
+    return materialize(parents.selectExpr("id", "source", parent, "quote_level", "untraced"), "replies")
 
 
-def _quoted_messages(messages: DataFrame) -> DataFrame:
-    """For each `id` that quotes an earlier message, that `original` and the `quote_level`."""
-    passages = messages.selectExpr("conv_id", "id", "inline(passages)")
-    passages = passages.selectExpr("struct(conv_id, digest) AS hash", "id", "level", "length")
-    originals = passages.where("level = 0").groupBy("hash").agg(*named(original="min(id)"))
-    return (
-        passages.where("level > 0")
-        .join(materialize(originals, "originals"), "hash")
-        .where("original < id")
-        .groupBy("id", "level", "original")
-        .agg(*named(quoted="sum(length)"))
-        .groupBy("id")
-        .agg(*named(quote_level="min(level)", original="max_by(original, struct(-level, quoted, original))"))
+def _quoted_messages(parsed: DataFrame, ordered: DataFrame) -> DataFrame:
+    """For each `id` with quotes: the `original` it answers and the `quote_level`, both null if none is traced.
+
+    If one of its quoted sentences has no writer, `untraced` lists the digests of all its passages that have none.
+    """
+    per_original = _with_writers(parsed, ordered).groupBy("id", "level", "original").agg(
+        *named(quoted="sum(length)", has_sentence="any(is_sentence)"),
+        *named(digests="collect_list(if(original IS NULL, hash.digest, NULL))"),
     )
+    return per_original.groupBy("id").agg(
+        *named(
+            quote_level="min(if(original IS NULL, NULL, level))",
+            original="max_by(original, struct(original IS NOT NULL, -level, quoted, original))",
+            untraced="if(any(original IS NULL AND has_sentence), flatten(collect_list(digests)), NULL)",
+        )
+    )
+
+
+def _with_writers(parsed: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Each quoted passage with its `original`: the latest earlier message of the conversation that wrote it."""
+
+    def passages_of(messages: DataFrame) -> DataFrame:
+        passages = parsed.join(messages, "source").selectExpr("conv_id", "id", "block", "inline(passages)")
+        own = "struct(conv_id, digest) AS hash", "if(level = 0, id, NULL) AS writer"
+        return passages.selectExpr("* EXCEPT (conv_id, digest)", *own)
+
+    def latest(partition: str, order: str) -> str:
+        earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"max(writer) OVER (PARTITION BY {partition} ORDER BY {order} {earlier})"
+
+    blocked = ordered.selectExpr("*", f"id DIV {_BLOCK_MESSAGES} AS block", "struct(conv_id) AS scope")
+    quoted = passages_of(blocked).selectExpr("*", f"{latest('hash, block', 'id')} AS near").where("level > 0")
+    spans = blocked.groupBy("scope").agg(*named(is_divided="min(block) < max(block)"))
+    divided = passages_of(attach(blocked, spans.where("is_divided"), "scope", "left_semi"))
+    blocks = divided.groupBy("hash", "block").agg(*named(writer="max(writer)"))
+    carried = blocks.selectExpr("hash", "block", f"{latest('hash', 'block')} AS far").where("far IS NOT NULL")
+    return attach(quoted, carried, ["hash", "block"], "left").selectExpr("*", "coalesce(near, far) AS original")
 
 
 def _walk(tree: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
-from cohortloom.llm import jobs
+from cohortloom.llm import jobs, quotations
 from cohortloom.llm.quotations import format_chats, thread_messages
 from cohortloom.sources.scratch import scratch_folder, scratch_scope
 from tests.helpers import local, rows_of
@@ -34,13 +36,52 @@ def test_replies_follow_what_they_quote(cluttered):
         (1, 1, 0, 1, 1, 1, "bob", "Monday is bad for me."),
         (1, 2, 1, 2, 1, 3, "ann", "Tuesday, then."),
         (1, 3, 0, 1, 1, 2, "cyd", "Please do."),
-        (1, 4, 3, 2, 2, 4, "dee", "Agreed."),
-        (1, 5, 4, 3, None, 5, "bob", "Before\nand after."),
-        (2, 0, None, 0, None, 0, "eve", "Another conversation."),
+        (1, 4, 3, 2, 2, 4, "dee", "> From a message that was lost.\nAgreed."),
+        (1, 5, 4, 3, None, 5, "bob", "Before\n> A line of some poem.\nand after."),
+        (2, 0, None, 0, None, 0, "eve", "> Please do.\n> Written only later.\nAnother conversation."),
         (2, 1, 0, 1, None, 1, "fay", "Written only later."),
     ]
 
 
+def test_only_what_an_earlier_message_wrote_is_removed(cluttered):
+    own = "Try:\n```python\n>>> 1 + 1\n> Which version?\n```\nAs Knuth said:\n> Beware of bugs.\n>= 3.8 is needed"
+    messages = cluttered(
+        MESSAGES,
+        (1, 0, "ann", "Which version? It fails\nhere every time."),
+        (1, 1, "bob", f"Ann wrote:\n> Which version?\n{own}"),
+        (1, 2, "cyd", "Bob wrote:\n> Ann wrote:\n>> Which version?\n> >>> 1 + 1\n> Not by Bob.\nHm.\n> :-)"),
+        (1, 3, "dee", "> It fails here\n> every time.\n> Mine too. Which version?\nSame."),
+    )
+    assert rows_of(thread_messages(messages), "turn", "text")[1:] == [
+        (1, own),
+        (2, "> Not by Bob.\nHm.\n> :-)"),
+        (3, "> Mine too. Which version?\nSame."),
+    ]
+
+
+@pytest.mark.parametrize("block_messages", [1 << 16, 7])
+def test_random_quotes_are_linked_and_removed_as_by_a_plain_version(cluttered, monkeypatch, block_messages):
+    monkeypatch.setattr(quotations, "_BLOCK_MESSAGES", block_messages)
+    draw, rows, expected = random.Random(9), [], []
+    sentences = [f"{prose(number, number + 1)}." for number in range(25)]
+    for conv_id in range(6):
+        writers: dict[str, int] = {}
+        for turn in range(20):
+            quoted, own = draw.sample(sentences, draw.randrange(4)), draw.sample(sentences, 2)
+            rows.append((conv_id, turn, "user", "\n".join([*(f"> {line}" for line in quoted), *own])))
+            letters = Counter()
+            for line in filter(writers.__contains__, quoted):
+                letters[writers[line]] += sum(map(str.isalpha, line))
+            parent = max(letters, key=lambda writer: (letters[writer], writer), default=turn - 1 if turn else None)
+            text = "\n".join([*(f"> {line}" for line in quoted if line not in writers), *own])
+            expected.append((conv_id, turn, parent, text))
+            writers |= dict.fromkeys(own, turn)
+    found = thread_messages(cluttered(MESSAGES, *rows)).collect()
+    turns = {(row.conv_id, row.position): row.turn for row in found}
+    linked = ((row.conv_id, row.turn, turns.get((row.conv_id, row.reply_to)), row.text) for row in found)
+    assert sorted(linked) == expected
+
+
 def test_a_large_random_thread_comes_back_in_depth_first_order(cluttered, configured):
     draw = random.Random(4)
     bodies = [f"{prose(turn, 12)}. {prose(turn + 1000, 12)}." for turn in range(300)]
