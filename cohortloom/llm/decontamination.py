@@ -13,19 +13,28 @@ long, so the signatures follow the sizes:
 k exceeds the shingles that a containing document may lack of the partition's largest item. Such a
 document must therefore share a known number of the item's k hashes, and the search misses none.
 Candidates are then verified on the shingles themselves.
+
+An item with fewer words than a shingle is a single, narrower shingle, and documents are also cut to each such
+width that the benchmark has. Signatures too many to broadcast are summed up in a Bloom filter, which a document's
+hashes must pass before they are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.sql import any_of, named
 from cohortloom.llm.batches import WHOLE_TEXT
 from cohortloom.llm.rows import DOCUMENT_KEY, filter_by_key
-from cohortloom.operators.joins import attach
+from cohortloom.operators.joins import attach, is_small, narrow_to
 from cohortloom.sources.scratch import materialize
 
-_WORDS = rf"regexp_extract_all(lower({WHOLE_TEXT}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+# The Unicode blocks of scripts without spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3040}-\x{30ff}\x{3400}-\x{9fff}\x{20000}-\x{3ffff}"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+_WORDS = f"regexp_extract_all(lower({WHOLE_TEXT}), r'[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|{_LETTER}', 0)"
 # A candidate shares at least this many hashes with an item's signature, unless the item has fewer.
 _SHARED_HASHES = 3
 
@@ -35,8 +44,8 @@ def find_contamination(
 ) -> DataFrame:
     """Each `doc_id` and `item_id` with a `containment` of `min_containment` or more: `shared` over `item_shingles`.
 
-    Words are runs of letters and digits in lower case, and texts of any length are read whole. A text of
-    fewer words than a shingle is one shingle, so such an item is found only as a whole document. Null and
+    Words are runs of letters and digits in lower case; in a script without spaces, each character is a word. Texts
+    of any length are read whole. An item of fewer words than a shingle is found wherever all of them stand. Null and
     wordless texts match nothing. Repeated rows count once, on either side; rows with a null id, or
     with one id and different texts, are each searched on their own. Further columns are ignored, and if
     either table is empty, so is the result.
@@ -77,12 +86,13 @@ def _matches(documents: DataFrame, benchmark: DataFrame, shingle_words: int, min
     items = benchmark.selectExpr("struct(item_id, xxhash64(text) AS digest) AS item", "text")
     item_shingles = materialize(_ranked_shingles(items, shingle_words), "items")
     texts = documents.select("doc_id", "text")
+    widths = [width for (width,) in item_shingles.selectExpr("size(split(shingle, ' '))").distinct().collect()] or [1]
 
-    candidates = _candidates(texts, _signatures(item_shingles, share), shingle_words, share)
+    candidates = _candidates(texts, materialize(_signatures(item_shingles, share), "signatures"), widths, share)
     candidates = materialize(candidates, "candidates")
     suspects = filter_by_key(texts, candidates, "left_semi").selectExpr(f"{DOCUMENT_KEY} AS key", "text")
     wanted = item_shingles.select("shingle", "item", "item_shingles")
-    held = attach(_shingles(suspects, "key", shingle_words).drop("hash"), wanted, "shingle")
+    held = attach(_shingles(suspects, "key", widths).drop("hash"), wanted, "shingle")
     return (
         held.join(candidates, ["key", "item"], "left_semi")
         .groupBy("key", "item", "item_shingles")
@@ -92,19 +102,24 @@ def _matches(documents: DataFrame, benchmark: DataFrame, shingle_words: int, min
     )
 
 
-def _shingles(texts: DataFrame, key: str, shingle_words: int) -> DataFrame:
-    """A row for each `shingle` of each text, repeats included, with its `hash` and the text's `size` in shingles."""
-    words = ", ".join(f"get(words, place + {step})" for step in range(shingle_words))
+def _shingles(texts: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
+    """A row for each `shingle` of each width, repeats included, with its `hash` and the text's `size` in shingles.
+
+    A shingle that would reach beyond the end of its text stops there.
+    """
+    words = ", ".join(f"get(words, if({step} < width, place + {step}, NULL))" for step in range(max(widths)))
+    each_width = f"explode(array({', '.join(map(str, widths))}))" if len(widths) > 1 else widths[0]
     return (
         texts.selectExpr(key, f"explode(array({_WORDS})) AS words")
-        .selectExpr("*", f"greatest(size(words) - {shingle_words - 1}, least(size(words), 1)) AS size")
+        .selectExpr("*", f"greatest(size(words) - {min(widths) - 1}, least(size(words), 1)) AS size")
         .selectExpr("*", "explode(if(size > 0, sequence(0, size - 1), NULL)) AS place")
+        .selectExpr("*", f"{each_width} AS width")
         .selectExpr(key, "size", f"xxhash64({words}) AS hash", f"concat_ws(' ', {words}) AS shingle")
     )
 
 
 def _ranked_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    distinct = _shingles(items, "item", shingle_words).drop("size").distinct()
+    distinct = _shingles(items, "item", [shingle_words]).drop("size").distinct()
     return distinct.selectExpr(
         "*",
         "row_number() OVER (PARTITION BY item ORDER BY hash, shingle) AS slot",
@@ -119,22 +134,23 @@ def _signatures(item_shingles: DataFrame, share: str) -> DataFrame:
         .selectExpr("*", f"size_class - ceil({share} * size_class) + {_SHARED_HASHES} AS length")
         .where("slot <= length")
         .selectExpr("*", f"item_shingles - ceil({share} * item_shingles) AS may_lack")
-        .selectExpr("*", "int(least(length, item_shingles) - may_lack) AS needed")
+        .selectExpr("* EXCEPT (shingle, length, may_lack)", "int(least(length, item_shingles) - may_lack) AS needed")
     )
 
 
-def _candidates(texts: DataFrame, signatures: DataFrame, shingle_words: int, share: str) -> DataFrame:
+def _candidates(texts: DataFrame, signatures: DataFrame, widths: Sequence[int], share: str) -> DataFrame:
     """The pairs of a document's `key` and an `item` whose signatures share enough hashes."""
     limits = named(ceiling="max(hash)", least_size=f"bigint(ceil({share} * min(item_shingles)))")
     in_signature = {
         size_class: f"(hash <= {ceiling}L AND size >= {least_size})"
         for size_class, ceiling, least_size in signatures.groupBy("size_class").agg(*limits).collect()
     }
-    hashes = _shingles(texts.selectExpr(f"{DOCUMENT_KEY} AS key", "text"), "key", shingle_words)
+    hashes = _shingles(texts.selectExpr(f"{DOCUMENT_KEY} AS key", "text"), "key", widths)
     # Behind a generator the hash is computed once, not again for each condition that is pushed down.
     hashes = hashes.selectExpr("key", "size", "explode(array(hash)) AS hash").where(any_of(in_signature.values()))
+    lookup = signatures.drop("item_shingles")
     return (
-        attach(hashes, signatures.select("hash", "size_class", "item", "slot", "needed"), "hash")
+        attach(hashes if is_small(lookup) else narrow_to(hashes, lookup, key="hash"), lookup, "hash")
         .where(any_of(f"(size_class = {size_class} AND {test})" for size_class, test in in_signature.items()))
         .groupBy("key", "item", "needed")
         .agg(*named(found="count(DISTINCT slot)"))

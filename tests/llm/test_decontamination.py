@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 import re
+import unicodedata
+from functools import cache
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,22 +11,31 @@ import pytest
 from cohortloom.llm import jobs
 from cohortloom.llm.decontamination import drop_contaminated, find_contamination, flag_contamination
 from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.helpers import in_order, rows_of
+from tests.helpers import in_order, rows_of, work_done
 from tests.llm.corpus import ODD_ROWS, prose
 
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, min(len(words), 1)))}
+def words_of(text: str | None) -> list[str]:
+    unspaced = (mark for mark in set(text or "") if unicodedata.name(mark, "").startswith(("CJK", "HIRAGANA")))
+    return re.findall(r"[^\W_]+", (text or "").translate({ord(mark): f" {mark} " for mark in unspaced}))
+
+
+@cache
+def shingles(text: str | None, width: int) -> set[tuple]:
+    words = words_of(text and text.lower())
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def matches_by_brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items)]
-    held = ((doc_id, shingles(text)) for doc_id, text in set(rows))
-    shared = ((doc_id, item_id, len(own & item), len(item)) for doc_id, own in held for item_id, item in wanted)
-    return in_order((*row, row[2] / row[3]) for row in shared if row[3] and 5 * row[2] >= 4 * row[3])
+    matches = []
+    for item_id, item in set(items):
+        if width := min(len(words_of(item)), 5):
+            wanted = shingles(item, width)
+            shared = ((doc_id, len(shingles(text, width) & wanted)) for doc_id, text in set(rows))
+            matches += [(doc_id, item_id, n, len(wanted), n / len(wanted)) for doc_id, n in shared]
+    return in_order(row for row in matches if 5 * row[2] >= 4 * row[3])
 
 
 @pytest.mark.parametrize("broadcast_limit", ["0", "10000000"])
@@ -58,13 +69,36 @@ def test_odd_rows_are_judged_by_their_own_text(documents, cluttered):
     rows = [*ODD_ROWS, (20, hidden), (21, item), (21, item), (None, item)]
     given, benchmark = documents(*rows), cluttered(ITEMS, *items)
     expected = matches_by_brute_force(rows, items)
-    assert [row[:2] for row in expected] == [(None, 1), (4, 4), (8, None), (20, 1), (21, 1)]
+    assert [row[:2] for row in expected if row[1] != 5] == [(None, 1), (4, 4), (8, None), (20, 1), (21, 1)]
+    assert {6, 20} <= {row[0] for row in expected if row[1] == 5}
     assert rows_of(find_contamination(given, benchmark)) == expected
     kept = drop_contaminated(given, benchmark)
     assert kept.columns == given.columns
     assert rows_of(kept, "doc_id", "text") == in_order(row for row in rows if not matches_by_brute_force([row], items))
 
 
+def test_short_and_unspaced_items_are_found_inside_long_texts(documents, cluttered, executed_plans):
+    items = [(1, "Who painted Mona Lisa?"), (2, "世界上最高的山是哪一座？"), (3, "首都は"), (4, prose(1, 20))]
+    rows = [
+        (1, f"{prose(2, 5000)} who painted\nMona Lisa {prose(3, 5000)}"),
+        (2, f"{prose(4, 5000)}请问世界上最高的山是哪一座呢{prose(5, 5000)}"),
+        (3, "Who painted the Mona Lisa? 世界上最深的海是哪一个？"),
+        (4, f"{prose(1, 20)} 日本の首都は"),
+    ]
+    found = rows_of(find_contamination(documents(*rows), cluttered(ITEMS, *items)))
+    assert found == matches_by_brute_force(rows, items)
+    assert [row[:2] for row in found] == [(1, 1), (2, 2), (4, 3), (4, 4)]
+    assert not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", "".join(executed_plans()))
+
+
+def test_without_a_broadcast_few_hashes_of_clean_text_are_shuffled(spark, documents, cluttered, configured):
+    items = cluttered(ITEMS, *((number, prose(number, 20)) for number in range(300)))
+    with configured({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with work_done(spark) as work:
+            assert rows_of(find_contamination(documents((1, prose(1000, 1_000_000))), items)) == []
+    assert work["rows_shuffled"] < 50_000
+
+
 def test_an_empty_table_matches_nothing(documents, cluttered):
     assert rows_of(flag_contamination(documents((1, "some words")), cluttered(ITEMS))) == [(1, False, 0, 0.0)]
     assert rows_of(flag_contamination(documents(), cluttered(ITEMS, (1, "some words")))) == []
