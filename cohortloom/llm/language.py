@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import as_struct, flat_bytes, of_text, sliced, translate
 from cohortloom.llm.training import SampleBound, training_sample
+from cohortloom.operators.joins import attach
 from cohortloom.session import ship_with_tasks
+from cohortloom.sources.scratch import materialize
+from cohortloom.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
@@ -71,19 +74,14 @@ class LanguageModel(NamedTuple):
 def fit_languages(documents: DataFrame, bound: SampleBound = SampleBound(5_000, 16 << 20)) -> LanguageModel:
     """Learn from the `text` and `lang` of a sample of the documents, within `bound` for each language.
 
-    Rows whose id or language is null teach nothing. Only n-gram totals are collected, at most one
-    for each language and hash bucket.
+    Rows whose id or language is null teach nothing. There may be any number of languages: their n-gram counts stay
+    in Spark, and only the model is collected, which has a weight per hash bucket and bit.
     """
     sample = training_sample(documents, documents.selectExpr("doc_id", "cast(lang AS string) AS label"), bound)
-    counted = sample.mapInArrow(_count_ngrams, "label string, bucket int, n long")
-    totals = counted.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    languages = sorted(totals["label"].unique().to_pylist())
-    counts = np.zeros((len(languages), 1 << _BUCKET_BITS), np.float32)
-    rows = pc.index_in(totals["label"], pa.array(languages, pa.string())).to_numpy()
-    counts[rows, totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-
-    codewords = design_code(len(languages))
-    model = LanguageModel(languages, codewords, _bit_weights(counts, codewords), np.ones(codewords.shape))
+    counts = materialize(sample.mapInArrow(_count_ngrams, "label string, bucket int, n long"), "ngrams")
+    totals = dict(sorted(counts.groupBy("label").sum("n").collect()))
+    codewords = design_code(len(totals))
+    model = LanguageModel(list(totals), codewords, _bit_weights(counts, totals, codewords), np.ones(codewords.shape))
     return model._replace(trust=_trust(model, sample)) if codewords.size else model
 
 
@@ -112,7 +110,7 @@ def design_code(languages: int) -> np.ndarray:
     halves = np.tile(np.arange(languages)[:, None] % 2 * 2 - 1, math.ceil(10 * math.log2(languages)))
     random = np.random.default_rng(0)
     codes = (random.permuted(halves, axis=0) for _ in range(200))
-    return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
+    return min(codes, key=lambda code: (code @ code.T.astype(float))[np.triu_indices(languages, 1)].max())
 
 
 def _finding(model: LanguageModel, min_lead: float) -> Column:
@@ -160,15 +158,23 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"label": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
 
 
-def _bit_weights(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
+def _bit_weights(counts: DataFrame, totals: dict[str, int], codewords: np.ndarray) -> np.ndarray:
     """Each bucket's log-likelihood ratio between the two sides of each bit; languages weigh the same."""
-    weights = np.zeros((counts.shape[1], codewords.shape[1]), np.float32)
-    if codewords.size:
-        seen = counts.any(axis=0)
-        shares = counts[:, seen] / counts.sum(axis=1, keepdims=True)
-        shares = (1 - _SMOOTHING) * shares + _SMOOTHING * shares.mean(axis=0) + 1 / counts.sum()
-        for bit, sides in enumerate(codewords.T):
-            weights[seen, bit] = np.log(shares[sides > 0].mean(axis=0) / shares[sides < 0].mean(axis=0))
+    weights = np.zeros((1 << _BUCKET_BITS, codewords.shape[1]), np.float32)
+    if not codewords.size:
+        return weights
+
+    def likelihood(bit: int, side: int) -> str:
+        own = f"sum(if(code[{bit}] = {side}, n / total, 0)) / {np.sum(codewords[:, bit] == side)}"
+        borrowed = f"{_SMOOTHING}D * sum(n / total) / {len(totals)} + 1 / {sum(totals.values())}"
+        return f"({1 - _SMOOTHING}D * {own} + {borrowed})"
+
+    rows = list(zip(totals, totals.values(), codewords.tolist()))
+    languages = small_table(counts.sparkSession, rows, "label string, total bigint, code array<int>")
+    ratios = (F.expr(f"float(ln({likelihood(bit, 1)} / {likelihood(bit, -1)}))") for bit in range(weights.shape[1]))
+    buckets, *columns = attach(counts, languages, "label").groupBy("bucket").agg(*ratios).toArrow().columns
+    for bit, column in enumerate(columns):
+        weights[buckets.to_numpy(), bit] = column.to_numpy()
     return weights
 
 

@@ -20,13 +20,13 @@ from cohortloom.llm.batches import (
     with_history,
 )
 from cohortloom.llm.rows import uniform
-from cohortloom.operators.ranking import running_total
+from cohortloom.operators.joins import attach
+from cohortloom.operators.ranking import first_per_key, running_total
 from cohortloom.session import ship_with_tasks
 from cohortloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-MAX_CLASSES = 500
 _SKETCH_HASHES = 3
 _SKETCH_WORDS = 5
 # A class is ranked in this many bands, so that no task sorts all of it.
@@ -46,13 +46,13 @@ def training_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     `labels` has `doc_id` and `label`. Rows with a null in either are ignored, and of several labels for
     one id the greatest counts. Texts that share a MinHash value are taken once, so that a large group
     of copies cannot pass its own words off as its class's. A text that would use over a sixteenth of
-    the bytes is not drawn.
+    the bytes is not drawn, unless its class has no other; then the shortest is. There may be any number of classes.
     """
     texts = ids_and_texts(documents)
-    drawn = texts.join(F.broadcast(_draw_ids(texts, labels, bound.rows)), "doc_id")
-    drawn = drawn.withColumns({"bytes": F.octet_length("text"), "digest": F.xxhash64("text")})
-    drawn = drawn.where(F.col("bytes") <= bound.text_bytes // 16).withColumn("sketch", of_text(_sketch, "array<long>"))
-    stored = materialize(drawn.withColumn("row", F.monotonically_increasing_id()), "sample")
+    ids = materialize(_draw_ids(texts, labels, bound.rows), "ids")
+    drawn = attach(texts, ids, "doc_id").withColumns({"bytes": F.octet_length("text"), "digest": F.xxhash64("text")})
+    short = drawn.where(F.col("bytes") <= bound.text_bytes // 16).withColumn("sketch", of_text(_sketch, "array<long>"))
+    stored = materialize(short.withColumn("row", F.monotonically_increasing_id()), "sample")
 
     distinct = stored.drop("text")
     for slot in range(_SKETCH_HASHES):
@@ -60,20 +60,22 @@ def training_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
         distinct = distinct.withColumn("copy", F.row_number().over(alike)).where("copy = 1")
     used = running_total(distinct, ["label"], order="digest", band=f"digest DIV {(1 << 64) // _BANDS}", weight="bytes")
     chosen = materialize(used.where(F.col("running") <= bound.text_bytes).select("row", "label"), "chosen")
-    counted = chosen.join(F.broadcast(chosen.groupBy("label").count()), "label").select("row", "count")
-    return stored.join(F.broadcast(counted), "row").selectExpr("text", "label", "class_size / count AS weight")
+    sizes = materialize(chosen.groupBy("label").count(), "sizes")
+    counted = attach(attach(stored, chosen.select("row"), "row"), sizes, "label")
+    sample = counted.selectExpr("text", "label", "class_size / count AS weight")
+    unserved = materialize(attach(ids.select("label"), sizes, "label", "left_anti").distinct(), "classes")
+    if unserved.isEmpty():
+        return sample
+    shortest = first_per_key(attach(drawn, unserved, "label"), ["label"], "struct(bytes, digest)")
+    return sample.union(materialize(shortest.selectExpr("text", "label", "double(class_size) AS weight"), "long"))
 
 
 def _draw_ids(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` labelled ids of each class, with the `class_size`. No text is read."""
     marks = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     marks = marks.join(texts.select("doc_id"), "doc_id", "left_semi")
-    counted = marks.groupBy("label").agg(F.count("*").alias("class_size"))
-    sizes = counted.limit(MAX_CLASSES + 1).toArrow()
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"the labels name more than {MAX_CLASSES} classes")
     thinned = (
-        marks.join(F.broadcast(texts.sparkSession.createDataFrame(sizes, counted.schema)), "label")
+        attach(marks, marks.groupBy("label").agg(F.count("*").alias("class_size")), "label")
         .withColumn("draw", uniform("doc_id") * F.greatest(F.col("class_size") / (2 * max_rows), F.lit(1)))
         .where("draw < 1")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -42,7 +44,8 @@ def test_a_sample_is_bounded_per_class_and_takes_copies_once(documents, table):
     assert sample.groupby("label").size().tolist() == [100, 1]
     assert sample.groupby("label").weight.sum().tolist() == pytest.approx([400, 60])
     by_bytes = training_sample(given_rows, labels, SampleBound(100, 4000)).toArrow().to_pandas()
-    assert 3700 < by_bytes.text.str.len().sum() <= 4000
+    assert 3700 < by_bytes.query("label == 0").text.str.len().sum() <= 4000
+    assert by_bytes.query("label == 1").text.str.len().tolist() == [len(near_copies[0][1])]
 
 
 def test_a_sample_is_the_lowest_draws_of_each_class_however_rows_are_dealt(documents, configured):
@@ -106,6 +109,31 @@ def test_mixed_and_letterless_texts_are_rejected(cluttered, documents):
     assert model.margins(pa.array(texts)) == pytest.approx(np.vstack([model.margins(pa.array([one])) for one in texts]))
 
 
+def test_margins_are_those_of_plain_naive_bayes_over_byte_ngrams(cluttered):
+    def ngrams(text: str) -> Counter:
+        padded = f"   {text}   "
+        grams = (padded[end - length : end] for end in range(4, len(padded) + 1) for length in (2, 3, 4))
+        return Counter(gram for gram in grams if gram.strip())
+
+    training = [(number, prose(number, 80, letters), letters) for number, letters in enumerate(("aab", "abb", "bc"))]
+    model = fit_languages(cluttered("doc_id bigint, text string, lang string", *training))
+    counts, text, expected = [ngrams(text) for _, text, _ in training], prose(9, 30, "abc"), 0
+    for gram in (ngrams(text) & sum(counts, Counter())).keys():
+        shares = np.array([own[gram] / own.total() for own in counts])
+        smoothed = 0.99 * shares + 0.01 * shares.mean() + 1 / sum(map(Counter.total, counts))
+        ratios = [smoothed[sides > 0].mean() / smoothed[sides < 0].mean() for sides in model.codewords.T]
+        expected += ngrams(text)[gram] * np.log(ratios)
+    assert model.margins(pa.array([text]))[0] == pytest.approx(expected / (len(text) + 7), abs=1e-5)
+
+
+def test_hundreds_of_languages_are_learned_also_one_of_long_texts_alone(cluttered):
+    training = [(number, prose(number, 40, "abcdefghijklmnop"), f"{number:03d}") for number in range(600)]
+    training += [(600 + number, prose(number, 2000, ALPHABETS["dd"]), "long") for number in range(2)]
+    given_rows = cluttered("doc_id bigint, text string, lang string", *training)
+    model = fit_languages(given_rows, SampleBound(10, 16_000))
+    assert rows_of(identify_languages(given_rows, model), "doc_id", "lang_pred") == [row[::2] for row in training]
+
+
 def segments_by_brute_force(scores: list[int], offset: int = 0) -> list[tuple]:
     """The best segment, the shortest of equals, and then likewise those on either side of it."""
     spans = [(first, last) for first in range(len(scores)) for last in range(first, len(scores))]
