@@ -50,12 +50,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of at most 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"), DocumentEncoder(spark, tokenizer_path))
+    pieces = cut_documents(read_table(spark, data_dir, "documents"), DocumentEncoder(spark, tokenizer_path))
+    return pack(_with_checksum(pieces)).pieces
 
 
-def packing_plan(documents: DataFrame, encoder: DocumentEncoder) -> DataFrame:
-    """The packed pieces of the documents, with a checksum in place of their ids."""
-    return pack(_with_checksum(cut_documents(documents, encoder))).pieces
+def packed_token_ids(documents: DataFrame, encoder: DocumentEncoder) -> DataFrame:
+    """The packed pieces of the documents with their `ids` and a checksum, as `assemble_sequences` takes them."""
+    return pack(cut_documents(documents, encoder)).pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

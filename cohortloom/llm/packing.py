@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ from cohortloom.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 _STAIRCASES = 20
+_PLACE = ("sequence_id", "offset", "partition_sequences", "lower_bound")
 _PLACEMENT = (
     "piece_key long, length long, sequence_id long, offset long, is_full boolean, "
     "partition long, sequences_before long, sequences long, lower_bound long"
@@ -67,24 +69,27 @@ def cut_documents(documents: DataFrame, encoder: DocumentEncoder, capacity: int
     return ids_and_texts(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 50_000, exchanges: int = 3) -> Packing:
+def pack(
+    pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 50_000, exchanges: int | None = None
+) -> Packing:
     """Give every row a `sequence_id` and an `offset`, so that the `length`s in a sequence fit `capacity`.
 
-    Offsets run from 0 without gaps. Partitions exchange sequences up to `exchanges` times, and stop sooner
-    when that saves none; an exchange never adds one. Every row is placed once, repeated rows too, and
+    A row also gets the `partition_sequences` of the partition that placed it last, and their `lower_bound`.
+    Offsets run from 0 without gaps. Partitions exchange sequences until that saves none, or at most `exchanges`
+    times if given; an exchange never adds one. Every row is placed once, repeated rows too, and
     rows of equal length in the order they were read. Other columns are kept, but for those named like
     the new ones or `piece_key`. A length that is not from 1 to `capacity` is an error.
     """
     fits = F.col("length").between(1, capacity)
     checked = F.when(fits, F.col("length").cast("long")).otherwise(F.raise_error(f"lengths must be 1 to {capacity}"))
-    keyed = pieces.drop("sequence_id", "offset").withColumn("length", checked)
+    keyed = pieces.drop(*_PLACE).withColumn("length", checked)
     stored = materialize(keyed.withColumn("piece_key", F.monotonically_increasing_id()), "pieces")
-    alone = stored.withColumns({"sequence_id": F.col("piece_key"), "offset": F.lit(0).cast("long")})
+    alone = stored.withColumns(dict(zip(_PLACE, map(F.expr, ("piece_key", "0L", "1L", "1L")))))
 
     unsettled = alone.where(F.col("length") < capacity)
     n_unsettled, settled, certificates = unsettled.count(), [], []
     is_open = (F.col("sequences") > F.col("lower_bound")) & ~F.col("is_full")
-    for attempt in range(exchanges + 1):
+    for attempt in count():
         placed = _pack_partitions(unsettled, math.ceil(n_unsettled / partition_pieces) or 1, attempt, capacity)
         partitions = placed.groupBy("partition", "sequences_before", "sequences", "lower_bound")
         summary = partitions.agg(F.count_if(is_open).alias("open"))
@@ -93,17 +98,20 @@ def pack(pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 50_000
         unsettled = placed.where(is_open)
         totals = summary.selectExpr("sum(open)", "count_if(open > 0)", "sum(sequences_before - sequences)")
         n_unsettled, with_gaps, saved = totals.first()
-        if with_gaps < 2 or not saved:
+        if with_gaps < 2 or not saved or attempt == exchanges:
             break
 
-    placements = reduce(DataFrame.union, settled, unsettled).select("piece_key", "sequence_id", "offset")
-    shared = stored.where(F.col("length") < capacity).join(placements, "piece_key")
+    placements = reduce(DataFrame.union, settled, unsettled).withColumnRenamed("sequences", "partition_sequences")
+    shared = stored.where(F.col("length") < capacity).join(placements.select("piece_key", *_PLACE), "piece_key")
     everything = alone.where(F.col("length") == capacity).unionByName(shared)
     return Packing(everything.drop("piece_key"), reduce(DataFrame.union, certificates))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row for each sequence of packed pieces: its `ids`, and the `doc_ids` and `lengths` of its pieces."""
+    """One row for each sequence of packed pieces: its `ids`, and the `doc_ids` and `lengths` of its pieces.
+
+    Further columns are ignored, and an empty table gives no sequences.
+    """
     gathered = F.expr("array_sort(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
     sequences = placed.groupBy("sequence_id").agg(gathered)
     joined = "aggregate(pieces.ids, X'', (so_far, next) -> concat(so_far, next)) AS ids"

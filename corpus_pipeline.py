@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.llm.decontamination import drop_contaminated
-from cohortloom.llm.jobs import for_texts, packing_plan, read_table
+from cohortloom.llm.jobs import for_texts, packed_token_ids, read_table
 from cohortloom.llm.language import drop_unidentified, fit_languages
 from cohortloom.llm.simhash import drop_near_duplicates
 from cohortloom.llm.tokenizer import DocumentEncoder
 from cohortloom.llm.toxicity import drop_toxic, fit_toxicity
-from cohortloom.sources.scratch import materialize
+from cohortloom.sources.scratch import Relay, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of at most 2,048, whatever its id. A null or empty text is one end id."""
-    return packing_plan(docs, DocumentEncoder(for_texts(spark)))
+    """Every row's token ids, placed in sequences of at most 2,048, whatever its id. A null or empty text is one id."""
+    return packed_token_ids(docs, DocumentEncoder(for_texts(spark)))
 
 
 STAGES = [
@@ -58,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's working tables, and the result before it, are removed as soon as its own result is written.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Relay(spark)
+    for _, stage in STAGES:
+        with scratch_scope(spark):
+            docs = results.pass_on(stage(spark, docs, sf_dir))
     return docs

@@ -71,6 +71,9 @@ def test_partitions_with_gaps_exchange_pieces_and_save_sequences(table):
     first, later = certificates[certificates.attempt == 0], certificates[certificates.attempt > 0]
     assert (certificates.lower_bound <= certificates.sequences).all() and (first.lower_bound == first.sequences).any()
     saved = (later.sequences_before - later.sequences).sum()
+    last = certificates[certificates.attempt == certificates.attempt.max()]
+    assert (last.sequences == last.sequences_before).all() or (last.sequences > last.lower_bound).sum() < 2
+    assert packing.pieces.where("lower_bound BETWEEN 1 AND partition_sequences").count() == 1500
     assert saved > 0 and packing.pieces.count() == 1500
     assert count_valid_sequences(packing.pieces, 100) == count_valid_sequences(once.pieces, 100) - saved
 
@@ -95,7 +98,7 @@ def test_odd_rows_end_up_in_sequences_with_all_their_ids(documents, encoder, tok
 
 
 def test_no_documents_give_no_sequences(documents, encoder):
-    assert rows_of(jobs.packing_plan(documents(), encoder)) == []
+    assert rows_of(jobs.packed_token_ids(documents(), encoder)) == []
 
 
 def test_a_piece_that_cannot_fit_is_refused(table):

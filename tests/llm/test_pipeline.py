@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
-from cohortloom.sources.scratch import materialize
-from tests.helpers import rows_of
+from cohortloom.llm.packing import assemble_sequences
+from cohortloom.sources.scratch import materialize, scratch_folder, scratch_scope
+from tests.helpers import in_order, local, rows_of
 from tests.llm.corpus import ODD_ROWS
 
 
@@ -34,6 +38,21 @@ def test_each_stage_drops_what_was_planted_for_it(spark, corpus_dir, documents):
     assert rows_of(packed.where("piece = 0"), "doc_id") == [(None,), (100,), (101,)]
 
 
+def test_every_stage_keeps_exactly_the_odd_rows_that_it_should(spark, corpus_dir, documents):
+    labelled = pd.read_parquet(f"{corpus_dir}/documents.parquet").merge(pd.read_parquet(f"{corpus_dir}/labels.parquet"))
+    items = pd.read_parquet(f"{corpus_dir}/benchmark.parquet").text.tolist()
+    english = labelled.query("lang == 'en' and quality == 1 and toxic == 0 and n_chars > 2000").text.unique()
+    first, second, third, *rest = (text for text in english if not any(item in text for item in items))
+    wordless = [(1, None), (2, ""), (3, " \t\r\n"), (None, None)]
+    distinct = [(6, "\n".join(rest * 5)), (8, first), (8, second), (None, third)]
+    rows = [*wordless, *distinct, (8, first)]
+    expected = [[*distinct, (8, first)], rows, [(1, None), *distinct], rows]
+    for (_, stage), kept in zip(corpus_pipeline.STAGES, expected):
+        assert rows_of(stage(spark, documents(*rows), corpus_dir), "doc_id", "text") == in_order(kept)
+    packed = corpus_pipeline.STAGES[-1][1](spark, documents(*rows), corpus_dir)
+    assert rows_of(packed.where("piece = 0"), "doc_id") == in_order(row[:1] for row in rows)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_rows_and_none(spark, sample_dir, documents, rows):
     for _, stage in corpus_pipeline.STAGES:
@@ -41,9 +60,21 @@ def test_every_stage_takes_odd_rows_and_none(spark, sample_dir, documents, rows)
         assert set(kept) <= {row[:1] for row in rows}
 
 
-def test_a_run_packs_most_clean_documents_and_no_text_twice(spark, corpus_dir):
+def test_a_run_stores_the_ids_of_most_clean_documents_and_of_no_text_twice(spark, corpus_dir, tokenizer):
+    with scratch_scope(spark):
+        packed = corpus_pipeline.run(spark, corpus_dir)
+        pieces = packed.toArrow().to_pandas()
+        sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
+        left_behind = local(scratch_folder(spark, "any")).parent.rglob("*.parquet")
+        assert set(left_behind) == set(map(local, packed.inputFiles()))
     texts = pd.read_parquet(f"{corpus_dir}/documents.parquet")
-    texts["kept"] = texts.doc_id.isin(corpus_pipeline.run(spark, corpus_dir).toArrow()["doc_id"].to_pylist())
+    texts["kept"] = texts.doc_id.isin(pieces.doc_id)
     assert not texts[texts.kept].text.duplicated().any()
     shares = texts.merge(pd.read_parquet(f"{corpus_dir}/labels.parquet")).groupby("toxic").kept.mean()
     assert shares[0] > 0.8 and shares[1] < 0.1
+
+    stored = defaultdict(list)
+    for piece in pieces.sort_values("piece").itertuples():
+        stored[piece.doc_id].extend(np.frombuffer(sequences[piece.sequence_id], "<u4", piece.length, 4 * piece.offset))
+    for row in texts[texts.kept].itertuples():
+        assert stored[row.doc_id] == [*tokenizer.encode(row.text, add_special_tokens=False).ids, 0]
