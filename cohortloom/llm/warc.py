@@ -102,8 +102,9 @@ def read_pages(spark: SparkSession, folder: str, **of_payload: str) -> DataFrame
     stored = materialize(checked.select(*page, "record_type", "record_id", *named(**of_payload)), "responses")
 
     revisits = read_warc(spark, folder, [*own, "refers_to"], "record_type = 'revisit'")
-    revisits = revisits.select(*page, "record_type", F.col("refers_to").alias("record_id"))
-    originals = stored.select("record_id", *named(refers_to="page_id"), *of_payload)
+    revisits = materialize(revisits.select(*page, "record_type", F.col("refers_to").alias("record_id")), "revisits")
+    revisited = attach(stored, revisits.select("record_id").distinct(), "record_id", "left_semi")
+    originals = revisited.select("record_id", *named(refers_to="page_id"), *of_payload)
     everything = stored.unionByName(attach(revisits, originals, "record_id", "left"), allowMissingColumns=True)
     return everything.select("page_id", "url", "record_type", "refers_to", *of_payload)
 
