@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from cohortloom.__main__ import available_jobs
+from cohortloom.settings import CANCER_TYPES
 from cohortloom.sources import schemas
 from tests.helpers import assert_same_rows, rows_of, write_rows
 
@@ -76,6 +77,42 @@ STUDY = {
         *(issued(6, drug, f"2020-01-0{drug}", 10) for drug in range(1, 6)),
     ],
 }
+# Six codes of case 1, one or two for each way in which a code can map or fail to. Patient 6 is outside the study.
+CODES = STUDY | {
+    "codelists": [
+        (1, "first", "x1", "R1", None, None, None),
+        (2, "second", "['x1']", None, "x2, x3", None, None),
+        (3, "First", None, "R1", None, None, None),
+    ],
+    "medical_dictionary": [
+        (1, "x1", None, None, "c1", None),
+        (2, "x2", "R1", "R1", "c2", None),
+        (3, "x3", None, None, "c3", None),
+        (4, "x4", "9abc.00", "9abc", None, None),
+        (5, "x5", None, None, None, None),
+    ],
+    "icd10_map": [
+        (1, "c1", 0, 1, 1, "A000"),
+        (2, "c1", 1, 2, 1, "B000"),
+        (3, "c1", 1, 1, 2, "C259"),
+        (4, "c2", 1, 1, 1, "#NIS"),
+        (5, "c3", 0, 1, 1, "D000"),
+    ],
+    "observations": [
+        *(seen(1, f"x{number}", "2014-01-01") for number in (1, 1, 2, 3, 4, 5, 6)),
+        seen(1, "x1", "2013-12-31"),
+        *(seen(6, code, "2014-12-31") for code in ("x1", "x6")),
+        *(seen(6, code, None) for code in ("x1", "x7", "x7")),
+    ],
+}
+# The results of case 1 lie 90, 89, 58 (out of range) and 0 days before diagnosis, where the lower of two counts.
+LABS = STUDY | {
+    "observations": [
+        *STUDY["observations"],
+        *(crp(1, day, value) for day, value in (("2014-12-31", 8), ("2015-01-01", 3), ("2015-02-01", 2000))),
+        *(crp(subject, "2015-03-31", value) for subject, value in ((1, 9), (1, 1), (2, 5))),
+    ]
+}
 START = date(2020, 1, 1)
 
 # For each job: its tables, which of its rows to look at, and what they must be.
@@ -211,13 +248,148 @@ EXAMPLES = {
         "true",
         [("drug1", "CRP", 2, 4.0, 8.0)],
     ),
+    "match_feasibility": (STUDY, "true", [(1, 1, 1, 2, 3, 3), (4, 0, 1, 1, 1, 1)]),
+    "cohort_attrition": (
+        STUDY | {"subject_log": [(6,), (99,)]},
+        "true",
+        [
+            *(("patients", 6), ("available", 5), ("cases", 2), ("pool", 3), ("matched_cases", 2)),
+            *(("fully_matched_cases", 0), ("controls", 3), ("cohort", 5), ("logged", 7)),
+        ],
+    ),
+    "case_source_reconciliation": (
+        {
+            "cancer_registry": [
+                *STUDY["cancer_registry"],
+                *((1, "pancreas", datetime(2015, 3, 1)), (1, "liver", None), (2, "Pancreas", None)),
+                (3, "pancreas", None),
+            ],
+            "predefined_cases": [
+                *STUDY["predefined_cases"],
+                *((subject + 5, subject, None, "01JAN2020", None, None, None, None, 1) for subject in (2, 3, 4)),
+            ],
+        },
+        "true",
+        [
+            (1, "liver", None, None, None, "registry_only"),
+            (1, "pancreas", date(2015, 3, 31), date(2015, 3, 1), 30, "date_differs"),
+            (2, "pancreas", START, None, None, "list_only"),
+            (3, "pancreas", START, None, None, "undated"),
+            (4, "pancreas", date(2018, 6, 30), date(2018, 6, 30), 0, "agree"),
+        ],
+    ),
+    # Patient 1 qualifies twice, and control 3 would suit case 7 too. The lung tumour is a day too early.
+    "successive_studies": (
+        {
+            "patients": [*STUDY["patients"], patient(7, 1, 1, 1956), patient(8, 1, 1, 1956)],
+            "cancer_registry": [
+                *STUDY["cancer_registry"],
+                *((subject, "liver", datetime(2011, 1, 1)) for subject in (1, 7)),
+                (8, "lung", datetime(2010, 12, 31, 23)),
+            ],
+        },
+        "true",
+        [*((subject, "pancreas", int(subject in (1, 4))) for subject in range(1, 6)), (6, "liver", 0), (7, "liver", 1)],
+    ),
+    "label_events": (
+        STUDY
+        | {
+            "lookups": [
+                *((1, "term_label", "a", "General"), (2, "lab_label", "a", "Lab"), (3, "lab_label", "b", "  ")),
+                *((4, "term_label", "b", " Padded "), (5, "term_label", "b", "Later"), (6, "term_label", "E", "No")),
+            ]
+        },
+        "subject_id = 4",
+        [
+            (4, datetime(1960, 1, 1), "MEDS_BIRTH", None, "MEDS_BIRTH", "term"),
+            (4, datetime(2016, 6, 29), "MEDICAL//a//a", None, "Lab", "lab_label"),
+            (4, datetime(2018, 3, 31), "MEDICAL//e//e", None, "e", "term"),
+            (4, datetime(2018, 6, 30), "MEDICAL//b//b", None, " Padded ", "term_label"),
+            (4, datetime(2018, 6, 30), "MEDICAL//pancreas_cancer//", None, "pancreas_cancer", "term"),
+        ],
+    ),
+    "distinct_raw_codes": (STUDY, "true", [("a", 7), ("b", 5), ("c", 3), ("e", 2), ("unknown", 3)]),
+    "mapping_coverage": (
+        CODES,
+        "true",
+        [
+            *((bucket, 1, 1 / 6) for bucket in ("medcodes", "readcodelist", "medcodes2", "read_code_only")),
+            ("unmapped", 2, 1 / 3),
+        ],
+    ),
+    "icd10_crosswalk_funnel": (
+        CODES,
+        "true",
+        [("checked", 6, 8), ("with_concept", 3, 5), ("with_map_row", 2, 4), ("meaningful", 1, 3)],
+    ),
+    "icd10_category_counts": (CODES, "true", [("C25", 2013, 1, 1, 1), ("C25", 2014, 3, 2, 1)]),
+    "unmapped_code_ranking": (
+        CODES,
+        "true",
+        [
+            *(("excluded_prefix", 1, "x4", 1, 1), ("no_read_code", 1, "x5", 1, 1)),
+            *(("not_in_dictionary", 1, "x6", 2, 2), ("not_in_dictionary", 2, "x7", 2, 1)),
+        ],
+    ),
+    "codelist_conflicts": (
+        CODES,
+        "true",
+        [("x1", ["first", "second"], "first", 5), ("x2", ["First", "first", "second"], "first", 1)],
+    ),
+    # The two units are equally common, so the smaller is the target.
+    "review_lab_units": (
+        {
+            "observations": [
+                seen(1, "CRP", None, value, unit)
+                for unit, values in ((1, (10, 20, 2000)), (2, (1, 3, 4)), (None, (0,)))
+                for value in values
+            ]
+        },
+        "true",
+        [
+            ("CRP", None, 1, 0, 0, 1, 0.0, 1, None),
+            ("CRP", 1, 3, 2, 1, 0, 20.0, 1, 1.0),
+            ("CRP", 2, 3, 0, 0, 3, 3.0, 1, 20 / 3),
+        ],
+    ),
+    "lab_trends_before_index": (
+        LABS,
+        "true",
+        [("CRP", 0, 0, 1, 1, 5.0, 5.0), ("CRP", 1, 0, 2, 1, 2.0, 2.0), ("CRP", 1, 1, 1, 1, 8.0, 8.0)],
+    ),
+    # The values 8, 3 and 1 fall on the days 0, 1 and 90.
+    "subject_lab_summary": (
+        LABS,
+        "true",
+        [
+            (1, "CRP", 3, 8.0, 1.0, date(2015, 3, 31), 4.0, (93 - 91 * 4) / (8101 - 91**2 / 3) * 365.25),
+            (2, "CRP", 1, 5.0, 5.0, date(2015, 3, 31), 5.0, None),
+        ],
+    ),
+    # Gaps of 10, 10, 10, 10 and 160 days put the threshold at 91, so the last issue starts an episode of 60 days.
+    "episode_events": (
+        {
+            "drug_issues": [
+                *(issued(1, 1, str(START + timedelta(days)), 28) for days in range(0, 50, 10)),
+                issued(1, 1, str(START + timedelta(200)), None),
+            ]
+        },
+        "true",
+        [
+            (1, START + timedelta(days), f"{edge}_PRESCRIPTION//drug1")
+            for edge, days in (("START", 0), ("END", 68), ("START", 200), ("END", 260))
+        ],
+    ),
 }
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, schema in schemas.INPUTS.items():
-        flags = ", pancreas int" if name == "predefined_cases" else ""
-        write_rows(folder / f"{name}.parquet", schema + flags, (SHARED | tables).get(name, []))
+        rows = (SHARED | tables).get(name, [])
+        if name == "predefined_cases":
+            schema += "".join(f", {cancer_type} int" for cancer_type in CANCER_TYPES)
+            rows = [row + (0,) * (len(CANCER_TYPES) - 1) for row in rows]
+        write_rows(folder / f"{name}.parquet", schema, rows)
     return str(folder)
 
 
