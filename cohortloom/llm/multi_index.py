@@ -9,7 +9,8 @@ also answered by brute force, and the depth is set to reach the wanted recall on
 once there, or a crowd of copies, which find each other at once, would set too low a depth for the rest.
 
 For the reranking the cells are laid end to end and cut into blocks of equal size. A full cell spans
-several blocks, and a block that many queries visit is served by several tasks.
+several blocks, and a block that many queries visit is served by several tasks. A query brings along only its
+reach, the summed distance of the last cell that the heap gave it, against which a block tests its own cells.
 """
 
 from __future__ import annotations
@@ -53,6 +54,10 @@ class Codebooks(NamedTuple):
         first, second = (distances.argmin(axis=1) for distances in self.distances(vectors))
         return first * len(self.second) + second
 
+    def summed_distances(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        (first, second), (rows, columns) = self.distances(vectors), np.divmod(cells, len(self.second))
+        return first[:, rows] + second[:, columns]
+
     def nearest_cells(self, vector: np.ndarray) -> Iterator[int]:
         """All cells by rising summed distance: the multi-sequence algorithm."""
         first, second = (
@@ -77,11 +82,15 @@ class MultiIndex(NamedTuple):
 
 
 class SearchResult(NamedTuple):
-    """The `neighbours`, the entries that a query visits at least (`depth`), and the `recall` measured at that depth."""
+    """The `neighbours`, the entries that a query visits at least (`depth`), and the `recall` at that depth.
+
+    `recall` is that of the queries which set the depth, and `held_out_recall` that of as many others, if there are any.
+    """
 
     neighbours: DataFrame
     depth: int
     recall: float
+    held_out_recall: float
 
 
 def build_index(embeddings: DataFrame, sample_rows: int = 20_000) -> MultiIndex:
@@ -132,18 +141,21 @@ def search(
     sizes = np.zeros(len(index.codebooks.first) * len(index.codebooks.second), np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     different = asking.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
-    audited = _sample(different, different.count(), audited_queries)
+    audited = _sample(different, different.count(), 2 * audited_queries)
     depths = _depths_of_true_neighbours(entries, index.codebooks, sizes, audited, k)
-    depth = int(max(np.quantile(depths, target_recall, method="higher"), k + 1))
+    tuning, held_out = (np.hstack(own or depths or [0]) for own in (depths[:audited_queries], depths[audited_queries:]))
+    depth = int(max(np.quantile(tuning, target_recall, method="higher"), k + 1))
 
     visit = partial(_visit_cells, index.codebooks, sizes, depth, block_rows)
     spread = asking.repartition(parallelism(spark), "vec_id")
     vector_type = dict(asking.dtypes)["vector"]
-    probes = spread.mapInArrow(visit, f"block long, vec_id long, vector {vector_type}, cells array<long>")
+    probes = spread.mapInArrow(visit, f"vec_id long, vector {vector_type}, reach double, blocks array<long>")
+    probes = materialize(probes, "probes").selectExpr("* EXCEPT (blocks)", "explode(blocks) AS block")
     layout = spark.createDataFrame(pa.table({"cell": np.arange(len(sizes)), "size": sizes, "end": np.cumsum(sizes)}))
     block = f"(end - 1 - pmod(xxhash64(vec_id, vector), size)) DIV {block_rows} AS block"
     blocks = entries.join(F.broadcast(layout), "cell").selectExpr(*entries.columns, block)
-    return SearchResult(_rerank(materialize(probes, "probes"), blocks, k), depth, float(np.mean(depths <= depth)))
+    recalls = (float(np.mean(needed <= depth)) for needed in (tuning, held_out))
+    return SearchResult(_rerank(index.codebooks, probes, blocks, k), depth, *recalls)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -186,8 +198,8 @@ def _k_means(points: np.ndarray, size: int) -> np.ndarray:
 
 def _depths_of_true_neighbours(
     entries: DataFrame, codebooks: Codebooks, sizes: np.ndarray, audited: pa.Table, k: int
-) -> np.ndarray:
-    """For each true neighbour of the audited queries, the least depth at which its cell is visited."""
+) -> list[list[int]]:
+    """For each audited query that has true neighbours, the least depths at which their cells are visited."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,34 +209,36 @@ def _depths_of_true_neighbours(
     depths = []
     if len(audited):
         truth = _top(entries.mapInArrow(scan, _FOUND), k).groupBy("query_id").agg(F.collect_list("cell"))
-        vectors = dict(zip(audited["vec_id"].to_pylist(), _matrix(audited["vector"])))
-        for query_id, cells in truth.collect():
-            summed = np.add.outer(*(half[0] for half in codebooks.distances(vectors[query_id][None]))).ravel()
-            depths += [sizes[summed <= summed[cell]].sum() - sizes[cell] + 1 for cell in cells]
-    return np.array(depths or [0])
+        cells = dict(truth.collect())
+        for query_id, vector in zip(audited["vec_id"].to_pylist(), _matrix(audited["vector"])):
+            summed = np.add.outer(*(half[0] for half in codebooks.distances(vector[None]))).ravel()
+            depths.append([sizes[summed <= summed[cell]].sum() - sizes[cell] + 1 for cell in cells.get(query_id, [])])
+    return list(filter(None, depths))
 
 
 def _visit_cells(
     codebooks: Codebooks, sizes: np.ndarray, depth: int, block_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each query, a row for each block that holds cells it visits."""
+    """Each query with its `reach`, and the `blocks` that hold the cells it visits."""
     counts, ends = sizes.tolist(), np.cumsum(sizes).tolist()
-    for batch in batches:
-        for row, vector in enumerate(_matrix(batch["vector"])):
-            visited: dict[int, list[int]] = {}
-            seen = 0
-            for cell in filter(counts.__getitem__, codebooks.nearest_cells(vector)):
-                for block in range((ends[cell] - counts[cell]) // block_rows, (ends[cell] - 1) // block_rows + 1):
-                    visited.setdefault(block, []).append(cell)
-                seen += counts[cell]
-                if seen >= depth:
-                    break
-            query = batch.take(np.full(len(visited), row))
-            blocks, cells = pa.array(list(visited)), pa.array(list(visited.values()))
-            yield pa.record_batch(dict(block=blocks, vec_id=query["vec_id"], vector=query["vector"], cells=cells))
-
-
-def _rerank(probes: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+
+    def visit(vector: np.ndarray) -> tuple[float, list[int]]:
+        blocks, seen = set(), 0
+        for cell in filter(counts.__getitem__, codebooks.nearest_cells(vector)):
+            blocks.update(range((ends[cell] - counts[cell]) // block_rows, (ends[cell] - 1) // block_rows + 1))
+            seen += counts[cell]
+            if seen >= depth:
+                break
+        reach = codebooks.summed_distances(vector[None], np.array([cell])).item()
+        # Worked out again among other queries, the same distance may be rounded differently.
+        return reach + 1e-12 * (reach + vector @ vector), sorted(blocks)
+
+    for batch in filter(len, batches):
+        reaches, blocks = map(pa.array, zip(*map(visit, _matrix(batch["vector"]))))
+        yield batch.append_column("reach", reaches).append_column("blocks", blocks)
+
+
+def _rerank(codebooks: Codebooks, probes: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     demand = probes.groupBy("block").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("lanes"))
     demand = materialize(demand, "demand")
     asking = attach(probes, demand, "block").selectExpr("*", "pmod(xxhash64(vec_id), lanes) AS lane")
@@ -233,12 +247,10 @@ def _rerank(probes: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     def rank_block(queries: pa.Table, rows: pa.Table) -> pa.Table:
         estimates = np.full((len(queries), len(rows)), np.inf)
         if estimates.size:
-            query_vectors, vectors, cells = _matrix(queries["vector"]), _matrix(rows["vector"]), rows["cell"].to_numpy()
-            visited = pc.list_flatten(queries["cells"]).to_numpy()
-            visitors = np.repeat(np.arange(len(queries)), pc.list_value_length(queries["cells"]).to_numpy())
-            for cell in np.unique(visited):
-                left, right = visitors[visited == cell], np.flatnonzero(cells == cell)
-                estimates[np.ix_(left, right)] = _squared_distances(query_vectors[left], vectors[right])
+            asked = _matrix(queries["vector"])
+            summed = codebooks.summed_distances(asked, rows["cell"].to_numpy())
+            is_visited = summed <= queries["reach"].to_numpy()[:, None]
+            estimates = np.where(is_visited, _squared_distances(asked, _matrix(rows["vector"])), np.inf)
         return _nearest(queries, rows, estimates, k)
 
     together = asking.drop("lanes").groupBy("block", "lane").cogroup(offered.drop("lanes").groupBy("block", "lane"))

@@ -53,6 +53,7 @@ def test_clustered_vectors_need_few_cells_and_a_crowd_of_copies_is_exact(clutter
     found, truth = rows_of(result.neighbours), nearest_by_brute_force(dict(enumerate(points)), range(0, 6000, 2), 5)
     assert index.entries.count() == 6000 and result.depth < 600
     assert result.recall >= 0.95 and recall(found, truth) >= 0.9
+    assert result.held_out_recall >= 0.9
     assert [row for row in found if row[0] % 3 == 0] == [row for row in truth if row[0] % 3 == 0]
 
 
