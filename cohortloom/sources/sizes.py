@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 SLOT_BYTES = 8
 ROW_BYTES = 24
 
-_STEP_NAME = re.compile(r"^[ :+-]*(\w+)", re.MULTILINE)
+_STEP_NAME = re.compile(r"^[ :+-]*(\S+)", re.MULTILINE)
 _REMEMBERED_TABLES = 4096
 _METRICS_WAIT_SECONDS = 30
 
