@@ -110,8 +110,10 @@ def read_pages(spark: SparkSession, folder: str, **of_payload: str) -> DataFrame
 
 
 def with_warc_source(spark: SparkSession) -> SparkSession:
-    """The session, ready to read and write the format `warc`."""
+    """The session, ready to read and write the format `warc` from this thread."""
     apply_defaults(spark, {_PUSHDOWN_SETTING: "true"})
+    # Spark looks for a Python source in the thread's active session, of which a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
     if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(WarcSource.name()):
         spark.dataSource.register(WarcSource)
     return spark

@@ -7,6 +7,7 @@ import hashlib
 import io
 import random
 from base64 import b32encode
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -67,7 +68,8 @@ def test_the_sample_pages_come_back_with_their_digests(spark, corpus_dir):
         payload = (html or "").encode()
         link = ("response", None) if first.setdefault(payload, page_id) == page_id else ("revisit", first[payload])
         expected.append((page_id, len(payload), b32encode(hashlib.sha1(payload).digest()).decode(), *link))
-    assert rows_of(jobs.archived_pages(spark, corpus_dir)) == expected
+    with ThreadPoolExecutor(1) as another_thread:
+        assert another_thread.submit(lambda: rows_of(jobs.archived_pages(spark, corpus_dir))).result() == expected
 
 
 @pytest.mark.parametrize("compression, broadcast_bytes", [("3", "1000000"), ("none", "0")])
