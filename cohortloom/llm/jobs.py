@@ -30,8 +30,11 @@ from cohortloom.llm.whitening import fit_whitening, identity_error, quantise, wh
 from cohortloom.session import apply_defaults
 from cohortloom.sources.scratch import scratch_folder
 
-# Python workers hold a whole Arrow batch at a time, and rows of text are large.
-_TEXT_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20)}
+# Python workers and the Parquet reader each hold a whole batch at a time, and rows of text are large.
+_TEXT_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 def for_texts(spark: SparkSession) -> SparkSession:
@@ -104,7 +107,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(embeddings), embeddings.where("vec_id % 100 = 0")).neighbours
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None = None, order: int = 2) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None = None, order: int = 3) -> DataFrame:
     """Each document's log10 probability under a Katz model of six sevenths of the documents, stored in `folder`."""
     documents, held_out = read_table(spark, data_dir, "documents"), _fold(7, 2)
     model = fit_katz(documents.where(~held_out), folder or scratch_folder(spark, "katz"), order)

@@ -9,7 +9,8 @@ word. A history whose counts are all too high to free anything counts as seen on
 is impossible after it. No n-gram is pruned.
 
 A model is a folder of Parquet tables: `vocabulary`; `ngrams`, partitioned by order, with a row of packed
-counts for each shard; and `contexts`, partitioned by order, with each history's total and backoff weight.
+counts for each shard; and `contexts`, partitioned by order, with the total and backoff weight of every history
+that depends on more than one shard. The weights of the others follow exactly from their shard's counts.
 To be scored, each token travels once to the shard that can answer for it at every order. Only the
 commonest words, a bounded number, are sent to all tasks. The others are joined with the vocabulary.
 """
@@ -19,7 +20,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,13 +31,16 @@ from pyspark.sql import functions as F
 from cohortloom.functions.sql import named
 from cohortloom.llm import ngram_shards as shards
 from cohortloom.llm.batches import ids_and_texts
-from cohortloom.llm.ngram_shards import CONTEXTS, KEY_FLAG, NGRAMS, TOKENS, Discounts, Lanes, Layout, history_columns
+from cohortloom.llm.ngram_shards import CONTEXTS, NGRAMS, TOKENS, Discounts, Lanes, Layout
 from cohortloom.llm.parcels import delivered, send
+from cohortloom.operators.joins import attach
+from cohortloom.operators.ranking import union_all
 from cohortloom.session import releasing_shuffles
 from cohortloom.sources.filesystem import FileSystem
 from cohortloom.sources.scratch import materialize
 
 _NGRAMS_SCHEMA = "shard long, tokens long, spectrum array<long>, parcel binary, n long"
+_SUMS = "history long, shorter long, is_spread boolean, shard long, key long, seen long, freed double, kept double"
 _SHARDS_PER_FILE = 16
 _BUSIEST_SHARDS = 4096
 # A task scores up to this many times the tokens that a shard is built from.
@@ -73,9 +77,9 @@ def good_turing(spectrum: Sequence[int]) -> Discounts:
 def fit_katz(
     documents: DataFrame,
     folder: str,
-    order: int = 2,
+    order: int = 3,
     max_discounted: int = 5,
-    shard_tokens: int = 1 << 21,
+    shard_tokens: int = 1 << 20,
     common_words: int = 1 << 19,
 ) -> KatzModel:
     """Count all n-grams of all rows up to `order` (2 or more), and store the model in a new `folder`.
@@ -83,13 +87,14 @@ def fit_katz(
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end after each text.
     A null text is empty, and every row counts, whatever its id. Counts up to `max_discounted` are
     discounted. `shard_tokens` and `common_words` only divide the work; they change no probability.
+    Further columns are ignored, and an empty table gives a model that knows only the unknown word.
     """
     if order < 2:
         raise ValueError("a backoff model needs an order of 2 or more")
     spark, texts = documents.sparkSession, ids_and_texts(documents).select("text")
     with releasing_shuffles(spark):
-        words = texts.mapInArrow(shards.count_words, "word string, count long")
-        words.groupBy("word").agg(*named(count="sum(count)")).write.parquet(f"{folder}/vocabulary")
+        words = texts.mapInArrow(shards.count_words, "key long, count long")
+        words.groupBy("key").agg(*named(count="sum(count)")).write.parquet(f"{folder}/vocabulary")
         # N tokens have fewer than sqrt(2 N) different counts.
         by_count = spark.read.parquet(f"{folder}/vocabulary").groupBy(F.col("count").alias("times")).count()
         times, n_words = (column.to_numpy() for column in by_count.toArrow().sort_by([("times", "descending")]).columns)
@@ -121,46 +126,52 @@ class KatzModel:
         self.word_total = self.summary.tokens + (freed == 0)
         self.unknown_probability = (freed or 1) / self.word_total
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, waves: int = 2) -> DataFrame:
         """For each `doc_id`: `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
 
         `score` is the model's log10 probability of the whole text, however long. `base_score` is that under
         single words with one added to each count, to compare with. A null or empty text is its end token
         alone. Rows that share an id, repeated rows too, are texts of one document, and their figures add
         up. Rows without an id are left out, further columns are ignored, and an empty table gives no rows.
+
+        The shards take their turns in `waves`. Each wave reads the texts again, but needs only its share of disk.
         """
         texts = ids_and_texts(documents).where("doc_id IS NOT NULL")
         growth = texts.count() / max(self.summary.documents, 1)
         destinations = math.ceil(self.layout.shards * growth) or 1
         score_tokens = partial(shards.score_tokens, self.layout, self.discounts, self.word_total, destinations)
-        scored = send(delivered(self._tokens_and_tables(texts, growth)), score_tokens, TOKENS, destinations)
-        schema = "doc_id long, key long, tokens long, waiting long, log_counts double, score double"
-        with releasing_shuffles(self.spark):
-            sums = materialize(delivered(scored).mapInArrow(shards.document_sums, schema), "sums")
+        schema, parts = "doc_id long, key long, tokens long, waiting double, log_counts double, score double", []
+        for first in range(min(waves, self.layout.shards)):
+            arrived = self._tokens_and_tables(texts, growth, range(first, self.layout.shards, waves))
+            scored = delivered(send(arrived, score_tokens, TOKENS, destinations), destinations)
+            with releasing_shuffles(self.spark):
+                parts.append(materialize(scored.mapInArrow(shards.document_sums, schema), "sums"))
+        sums = union_all(*parts)
 
         known = f"{self.word_discounts.kept_sql('count')} / {self.word_total}"
+        unknown = f"if(key < 0, 1D, {self.unknown_probability!r}D)"
         base_total = self.summary.tokens + self.summary.words + 1
         totals = named(
             n_tokens="sum(tokens)",
             n_known="sum(if(key = 0 OR count IS NOT NULL, tokens, 0))",
             base_score=f"sum(log_counts + tokens * (log10(coalesce(count, 0) + 1) - log10({base_total})))",
-            score=f"sum(score + waiting * log10(coalesce({known}, {self.unknown_probability!r}D)))",
+            score=f"sum(score + waiting * log10(coalesce({known}, backoff, {unknown})))",
         )
-        return self.with_word_counts(sums, ["doc_id"]).groupBy("doc_id").agg(*totals)
+        weights = self.contexts().where("is_spread").selectExpr("history AS key", "backoff")
+        return _looked_up(sums, union_all(self.vocabulary, weights), "doc_id").groupBy("doc_id").agg(*totals)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        """Each `word` with its `count` and `key`."""
-        key = f"shiftrightunsigned(xxhash64(word), 2) | {KEY_FLAG} AS key"
-        return self.spark.read.parquet(f"{self.folder}/vocabulary").selectExpr("*", key)
+        """Each word's `key` and `count`."""
+        return self.spark.read.parquet(f"{self.folder}/vocabulary")
 
     @cached_property
     def ngrams(self) -> DataFrame:
         return self.spark.read.schema(_NGRAMS_SCHEMA).parquet(f"{self.folder}/ngrams")
 
-    def contexts(self, order: int) -> DataFrame:
-        """The histories of the n-grams of an order, with their `total`, `unseen` share and `backoff` weight."""
-        return self.spark.read.parquet(f"{self.folder}/contexts/n={order}")
+    def contexts(self) -> DataFrame:
+        """Each stored `history` with its order `n`, its `shards`, `total`, `unseen` share and `backoff` weight."""
+        return self.spark.read.parquet(f"{self.folder}/contexts")
 
     @cached_property
     def layout(self) -> Layout:
@@ -168,9 +179,7 @@ class KatzModel:
         ranked = common.sort_by([("count", "descending"), ("key", "ascending")])
         keys, counts = ranked["key"].to_numpy(), ranked["count"].to_numpy()
         n_shards = math.ceil(self.summary.tokens / self.summary.shard_tokens) or 1
-        # No word puts more than an eighth of a shard's tokens into one shard.
-        spreads = np.minimum(-(-8 * counts // self.summary.shard_tokens), n_shards)
-        return Layout(self.summary.order, n_shards, keys, counts, spreads[spreads > 1])
+        return Layout(self.summary.order, n_shards, self.summary.shard_tokens, keys, counts)
 
     @cached_property
     def discounts(self) -> list[Discounts]:
@@ -180,14 +189,8 @@ class KatzModel:
         spectra = ([ngrams for n, _, ngrams in sorted(counted) if n == order] for order in orders)
         return [self.word_discounts, *map(good_turing, spectra)]
 
-    def with_word_counts(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Add the `count` of the word that `key` names. Rows with the key 0 name none, and are spread evenly."""
-        lookup = F.when(F.col("key") == 0, F.shiftrightunsigned(F.xxhash64(*spread_by), 2)).otherwise(F.col("key"))
-        counts = self.vocabulary.selectExpr("key AS lookup", "count")
-        return rows.withColumn("lookup", lookup).join(counts, "lookup", "left")
-
-    def _tokens_and_tables(self, texts: DataFrame, growth: float) -> DataFrame:
-        """Parcels for each lane of each shard: its tables, and the tokens to look up in them.
+    def _tokens_and_tables(self, texts: DataFrame, growth: float, wave: range) -> DataFrame:
+        """Delivered parcels for each lane of each shard of a wave: its tables, and the tokens to look up in them.
 
         A shard that was busy in training, as with a very frequent pair of words, gets several lanes.
         Tokens stream through their task, so a wrong guess costs time but no memory.
@@ -198,46 +201,55 @@ class KatzModel:
         busy = pd.Series(busiest["lanes"].to_numpy(), busiest["shard"].to_numpy())
         lanes = Lanes(busy, min(busy, default=1))
 
-        tables = [self.ngrams.selectExpr("shard AS address", f"int({NGRAMS} + n) AS kind", "parcel")]
-        for order in range(2, layout.order + 1):
-            weights = self.contexts(order).select(*history_columns(order), "total", "backoff")
-            tables.append(send(weights, partial(shards.deal_contexts, layout), CONTEXTS + order, layout.shards))
+        in_wave = f"shard % {wave.step} = {wave.start}"
+        counts = self.ngrams.where(f"n = {layout.order} AND {in_wave}")
+        weights = self.contexts().selectExpr("explode(shards) AS shard", "history", "total", "unseen", "backoff")
         widths = F.broadcast(self.spark.createDataFrame(busiest, volumes.schema).withColumnRenamed("shard", "address"))
         copies = (
-            reduce(DataFrame.union, tables)
+            counts.selectExpr("shard AS address", f"{NGRAMS} AS kind", "parcel")
+            .union(send(weights.where(in_wave), shards.deal_contexts, CONTEXTS, layout.shards))
             .join(widths, "address", "left")
             .selectExpr("*", f"explode(sequence(0, coalesce(lanes, {lanes.usual}) - 1)) AS lane")
             .selectExpr(f"address + {layout.shards} * lane AS address", "kind", "parcel")
         )
-        addresses = layout.shards * max(busy, default=1)
-        return copies.union(send(texts, partial(shards.deal_tokens, layout, lanes), TOKENS, addresses))
+        addresses, tasks = layout.shards * max(busy, default=1), len(wave) * lanes.usual + sum(busy - lanes.usual)
+        tokens = send(texts, partial(shards.deal_tokens, layout, lanes, wave), TOKENS, addresses)
+        return delivered(copies.union(tokens), tasks)
+
+
+def _looked_up(rows: DataFrame, table: DataFrame, spread_by: str) -> DataFrame:
+    """Add what `table` has for each `key`. Rows with the key 0 ask for nothing, and are spread evenly."""
+    lookup = F.when(F.col("key") == 0, F.shiftrightunsigned(F.xxhash64(spread_by), 2)).otherwise(F.col("key"))
+    return rows.withColumn("lookup", lookup).join(table.withColumnRenamed("key", "lookup"), "lookup", "left")
 
 
 def _write_ngrams(model: KatzModel, texts: DataFrame, max_discounted: int) -> None:
-    counted = send(texts, partial(shards.count_ngrams, model.layout), NGRAMS, model.layout.shards)
-    merged = delivered(counted).mapInArrow(partial(shards.merge_counts, model.layout, max_discounted), _NGRAMS_SCHEMA)
+    layout = model.layout
+    counted = delivered(send(texts, partial(shards.count_ngrams, layout), NGRAMS, layout.shards), layout.shards)
+    merged = counted.mapInArrow(partial(shards.merge_counts, layout, max_discounted), _NGRAMS_SCHEMA)
     merged.write.option("maxRecordsPerFile", _SHARDS_PER_FILE).parquet(f"{model.folder}/ngrams", partitionBy="n")
 
 
 def _backoff_weights(model: KatzModel, order: int) -> DataFrame:
     """The weight of each history: its own unseen share over the share that the shorter history has for those words."""
-    history = history_columns(order)
-    schema = ", ".join([*(f"{name} long" for name in history), "key long, seen long, freed double, kept double"])
-    stored = model.ngrams.where(F.col("n") == order).select("parcel")
-    sums = stored.mapInArrow(partial(shards.sum_contexts, model.layout, model.discounts, order), schema)
+    stored = model.ngrams.where(f"n = {order} AND (n = 2 OR shard < {model.layout.spread_shards()})")
+    sum_contexts = partial(shards.sum_contexts, model.layout, model.discounts, order)
+    sums = stored.select("shard", "parcel").mapInArrow(sum_contexts, _SUMS)
     if order == 2:
         kept = F.expr(f"coalesce({model.word_discounts.kept_sql('count')}, kept)")
-        sums = model.with_word_counts(sums, history).withColumn("kept", kept)
-    contexts = sums.groupBy(*history).agg(
+        sums = _looked_up(sums, model.vocabulary, "history").withColumn("kept", kept)
+    contexts = sums.groupBy("history", "shorter", "is_spread").agg(
         *named(total="double(sum(seen) + int(sum(freed) = 0))", freed="if(sum(freed) = 0, 1, sum(freed))"),
-        *named(kept="sum(kept)"),
+        # A single word lies in all its shards, while a longer history lies in few of them.
+        *named(kept="sum(kept)", shards="sequence(min(shard), max(shard))" if order == 2 else "collect_list(shard)"),
     )
     if order == 2:
         shorter = {"shorter_total": F.lit(model.word_total), "shorter_unseen": F.lit(model.unknown_probability)}
         contexts = contexts.withColumns(shorter)
     else:
-        renamed = named(shorter_total="total", shorter_unseen="unseen")
-        contexts = contexts.join(model.contexts(order - 1).select(*history[:-1], *renamed), history[:-1])
+        renamed = named(shorter="history", shorter_total="total", shorter_unseen="unseen")
+        contexts = attach(contexts, model.contexts().where(f"n = {order - 1} AND is_spread").select(renamed), "shorter")
     # What remains is never less than the shorter history's unseen share, though rounding could make it so.
     remaining = "greatest(1 - kept / shorter_total, shorter_unseen)"
-    return contexts.selectExpr(*history, "total", "freed / total AS unseen", f"freed / total / {remaining} AS backoff")
+    figures = "total", "freed / total AS unseen", f"freed / total / {remaining} AS backoff"
+    return contexts.selectExpr("history", "is_spread", "shards", *figures)

@@ -6,7 +6,9 @@ An n-gram is a column of word codes: the predicted word first, then its history
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -14,31 +16,18 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from cohortloom.llm.batches import (
-    AT_WHITE_SPACE,
-    find_words,
-    hash_words,
-    mix,
-    places,
-    release_memory,
-    sliced,
-    with_history,
-)
+
+from cohortloom.llm.batches import mix, sliced, with_history
 from cohortloom.llm.parcels import Batches, opened, pack, unpack
+from cohortloom.llm.word_keys import word_keys
 from cohortloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# No word is empty, so the empty word can stand for the end of a text, and in a history for its start.
-BOUNDARY = ""
-# A word's key is 62 bits of its hash, below this bit.
-KEY_FLAG = 1 << 62
-# The kinds of parcels, in the order in which a shard needs them. A table's kind is raised by its order.
-NGRAMS, CONTEXTS, TOKENS = 0, 100, 200
+# The kinds of parcels, in the order in which a shard needs them.
+NGRAMS, CONTEXTS, TOKENS = range(3)
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 class Discounts(NamedTuple):
@@ -49,44 +38,66 @@ class Discounts(NamedTuple):
     def of(self, counts: np.ndarray) -> np.ndarray:
         return np.array([0.0, *self.freed, 0.0]).take(counts, mode="clip")
 
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        return counts - self.of(counts)
+
     def kept_sql(self, count: str) -> str:
         cases = " ".join(f"WHEN {seen} THEN {freed!r}D" for seen, freed in enumerate(self.freed, 1))
         return f"({count} - CASE {count} {cases} ELSE 0D END)"
 
 
-class Layout(NamedTuple):
+@dataclass
+class Layout:
     """How words are coded and n-grams are dealt to shards.
 
     A common word's code is its rank, which compresses well, and every task knows its count. Any other
     word's code is its key. N-grams go to the shard of the word before the predicted one, so that one shard
-    can answer for a token at every order. Those after a frequent word are spread over `spreads` shards.
+    can answer for a token at every order. The common words are laid end to end by their counts and cut into
+    shards of about `shard_tokens`. One that fills several is spread over them by the predicted word.
     """
 
     order: int
     shards: int
+    shard_tokens: int
     common_keys: np.ndarray
     common_counts: np.ndarray
-    spreads: np.ndarray
 
     def counts_of(self, codes: np.ndarray) -> np.ndarray:
         """The count of each common word, and 0 for the others."""
         return np.append(self.common_counts, 0).take(codes, mode="clip")
 
-    def spreads_of(self, codes: np.ndarray) -> np.ndarray:
-        return np.append(self.spreads, 1).take(codes, mode="clip")
-
-    def shards_of(self, grams: np.ndarray) -> np.ndarray:
-        return (_scatter(grams[1]) + grams[0] % self.spreads_of(grams[1])) % self.shards
-
-    def ngrams(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """For each slice of texts: its rows, their numbers of tokens, and the n-gram that ends at each token."""
-        ranks = pd.Index(self.common_keys)
+    def is_spread(self, codes: np.ndarray) -> np.ndarray:
+        return codes < len(self._spreads)
+
+    def spread_shards(self) -> int:
+        """The number of shards, from the first on, in which a spread word can lie."""
+        return int(self.common_counts[: len(self._spreads)].sum()) // self.shard_tokens + 2
+
+    def shards_of(self, grams: np.ndarray, first_shards: np.ndarray) -> np.ndarray:
+        word, before = grams[:2]
+        shards, spread = first_shards.take(before, mode="clip"), np.flatnonzero(self.is_spread(before))
+        rare = np.flatnonzero(before >= len(self.common_keys))
+        shards[spread] += word[spread] % self._spreads[before[spread]]
+        shards[rare] += before[rare] % max(self.shards - first_shards[-1], 1)
+        return np.minimum(shards, self.shards - 1)
+
+    def ngrams(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each slice of texts: its rows, their numbers of tokens, and each token's n-gram and shard."""
+        ranks, counts = pd.Index(self.common_keys), np.append(self.common_counts, 0)
+        pieces = counts // np.pad(self._spreads, (0, len(counts) - len(self._spreads)), constant_values=1)
+        first_shards = (np.cumsum(counts) - counts + pieces // 2) // self.shard_tokens
         for batch in sliced(batches, _SLICE_BYTES):
-            distinct, index, bounds = _tokens(batch["text"])
-            keys = (hash_words(distinct) >> 2).view(np.int64) | KEY_FLAG
+            keys, bounds = word_keys(batch["text"])
             found = ranks.get_indexer(keys)
             codes = np.where(found < 0, keys, found)
-            yield batch, np.diff(bounds), with_history(codes[index], bounds, self.order, padding=codes[-1])
+            # In a history, the end of a text stands for its start.
+            grams = with_history(codes, bounds, self.order, padding=codes[-1])
+            yield batch, np.diff(bounds), grams, self.shards_of(grams, first_shards)
+
+    @cached_property
+    def _spreads(self) -> np.ndarray:
+        spreads = np.rint(self.common_counts / self.shard_tokens).astype(np.int64)
+        return spreads[spreads > 1]
 
 
 class Lanes(NamedTuple):
@@ -97,105 +108,144 @@ class Lanes(NamedTuple):
 
 
 class Lookup:
-    """Values by n-gram."""
+    """Values by `gram_keys`, with NaN for any other key."""
 
-    def __init__(self, grams: np.ndarray, values: np.ndarray, missing: Sequence[float]) -> None:
-        self._rows = pd.Index(mix(*grams))
-        self._values = np.column_stack([values, missing])
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self._rows, self._values = pd.Index(keys), np.append(values, np.nan)
 
-    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
-        return self._values.take(self._rows.get_indexer(mix(*grams)), axis=1)
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        return self._values[self._rows.get_indexer(keys)]
 
 
 class Shard:
-    """The counts and backoff weights of one shard, for the orders from 2 up."""
-
-    def __init__(self, tables: dict[int, list[np.ndarray]], discounts: Sequence[Discounts]) -> None:
-        self._discounts, self._counts, self._contexts = discounts, {}, {}
-        for order in range(2, len(discounts) + 1):
-            ngrams = np.hstack([np.zeros((order + 2, 0), np.int64), *tables.pop(NGRAMS + order, [])])
-            contexts = np.hstack([np.zeros((order + 2, 0), np.int64), *tables.pop(CONTEXTS + order, [])])
-            self._counts[order] = Lookup(ngrams[:order], ngrams[order : order + 1], missing=[0])
-            self._contexts[order] = Lookup(contexts[1:order], contexts[order:].view(np.float64), missing=[1, 1])
-
-    def log_probabilities(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Katz's recursion: each token's log10 probability, and whether its word's own is still to be added."""
+    """The log10 probabilities and backoff weights of one shard, for the orders from 2 up.
+
+    `counted` holds its n-grams of the highest order and their counts. `contexts` has the key, total, unseen share
+    and backoff weight of each history that depends on other shards; those of the rest follow from the counts.
+    """
+
+    def __init__(self, layout: Layout, discounts: Sequence[Discounts], counted: np.ndarray, contexts: np.ndarray):
+        self._layout, self._discounts, self._seen, self._backoffs = layout, discounts, {}, {}
+        self._add_order(counted, pd.Index(contexts[0]), contexts[1:].view(np.float64))
+
+    def log_probabilities(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Katz's recursion. Gives each token's score so far, and what is still to be added to some of them.
+
+        That is the places of the tokens that need their word's own probability, and the places and keys of
+        histories whose backoff weight, if they have one, lies in another shard.
+        """
         order, count = grams.shape
         if order == 1:
-            return np.zeros(count), np.ones(count, bool)
-        (counts,), (totals, backoffs) = self._counts[order][grams], self._contexts[order][grams[1:]]
-        unseen = counts == 0
-        scores = np.log10(np.where(unseen, backoffs, (counts - self._discounts[order - 1].of(counts)) / totals))
-        shorter, needs_word = self.log_probabilities(grams[:-1].compress(unseen, axis=1))
-        scores[unseen] += shorter
-        unseen[np.flatnonzero(unseen)] = needs_word
-        return scores, unseen
+            return np.zeros(count), np.arange(count), np.zeros((2, 0), np.int64)
+        scores = self._seen[order][gram_keys(grams)]
+        unseen = np.flatnonzero(np.isnan(scores))
+        grams = grams[:, unseen]
+        histories = gram_keys(grams[1:])
+        backoffs = self._backoffs[order][histories]
+        shorter, needs_word, (places, keys) = self.log_probabilities(grams[:-1])
+        scores[unseen] = np.nan_to_num(backoffs) + shorter
+        absent = np.isnan(backoffs) & self._layout.is_spread(grams[1])
+        return scores, unseen[needs_word], np.hstack([[unseen[places], keys], [unseen[absent], histories[absent]]])
+
+    def _add_order(self, counted: np.ndarray, given: pd.Index, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Set up the tables of an order and all lower ones. Gives each n-gram's probability and unseen share."""
+        order, counts = len(counted) - 1, counted[-1]
+        owners, histories = pd.factorize(gram_keys(counted[1:-1]))
+        remaining = np.ones(len(histories))
+        if order > 2:
+            forms, shorter = _grouped(counted[:-2], counts)
+            probabilities, unseen = self._add_order(shorter, given, figures)
+            remaining[owners] = unseen[forms]
+            # What remains is never less than the shorter history's unseen share, though rounding could make it so.
+            remaining = np.maximum(1 - np.bincount(owners, probabilities[forms]), remaining)
+        freed = np.bincount(owners, self._discounts[order - 1].of(counts))
+        totals = np.bincount(owners, counts) + (freed == 0.0)
+        unseen = np.where(freed == 0, 1, freed) / totals
+        backoffs, rows = unseen / remaining, given.get_indexer(histories)
+        totals[rows >= 0], unseen[rows >= 0], backoffs[rows >= 0] = figures[:, rows[rows >= 0]]
+        probabilities = self._discounts[order - 1].kept(counts) / totals[owners]
+        self._seen[order] = Lookup(gram_keys(counted[:-1]), np.log10(probabilities))
+        self._backoffs[order] = Lookup(histories, np.log10(backoffs))
+        return probabilities, unseen[owners]
+
+
+def gram_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
+    """A negative 63-bit key for each n-gram or history: a linear hash of its codes, with odd random factors."""
+    factors = (mix(np.arange(len(grams) + 1)) | 1).view(np.int64)
+    return sum((codes * factor for codes, factor in zip(grams, factors)), factors[-1]) | np.int64(-1 << 63)
 
 
 def count_words(batches: Batches) -> Batches:
-    for batch in sliced(batches, _SLICE_BYTES):
-        distinct, index, _ = _tokens(batch["text"])
-        yield pa.record_batch({"word": distinct.cast(pa.string()), "count": np.bincount(index)})
+    keys = (word_keys(batch["text"])[0] for batch in sliced(batches, _SLICE_BYTES))
+    for several in batched(keys, 8):
+        index, distinct = pd.factorize(np.concatenate(several), size_hint=1 << 16)
+        yield pa.record_batch({"key": distinct, "count": np.bincount(index)})
 
 
 def count_ngrams(layout: Layout, batches: Batches) -> Iterator[np.ndarray]:
     """Records of a shard, an n-gram of the highest order and its count in a slice of texts."""
-    for _, _, grams in layout.ngrams(batches):
-        counted = _add_up(np.vstack([grams, np.ones(grams.shape[1], np.int64)]))
-        yield np.vstack([layout.shards_of(counted), counted])
+    for _, _, grams, shards in layout.ngrams(batches):
+        yield _grouped([shards, *grams], np.ones_like(shards))[1]
 
 
 def merge_counts(layout: Layout, max_discounted: int, batches: Batches) -> Batches:
-    """A row for each shard and order, whose parcel holds n-grams, their counts and those of their shorter forms."""
+    """A row for each shard and order, whose parcel holds its n-grams and their counts."""
     for shard, deliveries in groupby(opened(batches), key=itemgetter(0)):
-        counted = np.zeros((layout.order + 1, 0), np.int64)
-        for several in batched(deliveries, 2):
-            counted = _add_up(counted, *(records[1:] for _, _, records in several))
-        counted = counted.take(np.argsort(counted[1]), axis=1)
+        counted = _added_up((records[1:] for _, _, records in deliveries), layout.shard_tokens)
+        # In order of their histories, the n-grams compress better.
+        counted = counted.take(np.argsort((counted[1] << 24) + np.minimum(counted[-2], 1 << 23)), axis=1)
         for order in range(layout.order, 1, -1):
-            shorter, shorter_counts = None, np.zeros(counted.shape[1], np.int64)
-            if order > 2:
-                shorter = _add_up(np.delete(counted, -2, axis=0))
-                shorter_counts = Lookup(shorter[:-1], shorter[-1:], missing=[0])[counted[:-2]]
+            if order < layout.order:
+                _, counted = _grouped(counted[:-2], counted[-1])
             spectrum = np.bincount(counted[-1].clip(max=max_discounted + 2), minlength=max_discounted + 3)[1:-1]
-            parcel = pack(np.vstack([counted, shorter_counts]))
-            row = dict(shard=shard, tokens=counted[-1].sum(), spectrum=spectrum, parcel=parcel, n=order)
+            row = dict(shard=shard, tokens=counted[-1].sum(), spectrum=spectrum, parcel=pack(counted), n=order)
             yield pa.RecordBatch.from_pylist([row])
-            counted = shorter
 
 
 def sum_contexts(layout: Layout, discounts: Sequence[Discounts], order: int, batches: Batches) -> Batches:
-    """For each history in a shard: its `seen` tokens, what they `freed`, and what their shorter forms `kept`.
+    """For each history that depends on other shards: its tokens `seen`, `freed`, and `kept` by their shorter forms.
 
-    Where that takes the count of a word which is not common, there is a row of its own with the word's `key`.
+    That is every single word, as its shorter forms are in the vocabulary, and every history that ends in a spread
+    word. Where the count of a word that is not common is needed, there is a row of its own with the word's `key`.
     """
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            word, *history, counts, shorter_counts = unpack(parcel.as_py())
-            if order == 2:
-                shorter_counts = layout.counts_of(word)
-            keys = dict(zip(history_columns(order), history)) | {"key": np.where(shorter_counts == 0, word, 0)}
-            kept = shorter_counts - discounts[order - 2].of(shorter_counts)
-            sums = {"seen": counts, "freed": discounts[order - 1].of(counts), "kept": kept}
-            yield from _sum_by(keys, sums).to_batches()
-
-
-def deal_contexts(layout: Layout, batches: Batches) -> Iterator[np.ndarray]:
-    """Records of a shard, a history, its total and its backoff weight, for each shard that has the history."""
+    for shard, parcel in (row for batch in batches for row in zip(batch["shard"], batch["parcel"])):
+        counted = unpack(parcel.as_py())
+        if order == 2:
+            shorter_counts = layout.counts_of(counted[0])
+        else:
+            counted = counted.compress(layout.is_spread(counted[1]), axis=1)
+            forms, shorter = _grouped(counted[:-2], counted[-1])
+            shorter_counts = shorter[-1][forms]
+        word, *history, counts = counted
+        owners, (keys, *history, seen) = _grouped([np.where(shorter_counts == 0, word, 0), *history], counts)
+        columns = {
+            "history": gram_keys(history),
+            "shorter": np.broadcast_to(gram_keys(history[:-1]), len(seen)),
+            "is_spread": layout.is_spread(history[0]),
+            "shard": pa.repeat(shard, len(seen)),
+            "key": keys,
+            "seen": seen,
+            "freed": np.bincount(owners, discounts[order - 1].of(counts)).astype(float),
+            "kept": np.bincount(owners, discounts[order - 2].kept(shorter_counts)).astype(float),
+        }
+        yield pa.record_batch(columns)
+
+
+def deal_contexts(batches: Batches) -> Iterator[np.ndarray]:
+    """Rows of a shard, a history's key and its figures as records."""
     for several in batched(batches, 32):
-        records = np.vstack([column.to_numpy().view(np.int64) for column in pa.Table.from_batches(several).columns])
-        spreads = layout.spreads_of(records[0])
-        records = np.repeat(records, spreads, axis=1)
-        yield np.vstack([layout.shards_of(np.vstack([places(spreads), records[0]])), records])
+        yield np.vstack([column.to_numpy().view(np.int64) for column in pa.Table.from_batches(several).columns])
 
 
-def deal_tokens(layout: Layout, lanes: Lanes, batches: Batches) -> Iterator[np.ndarray]:
-    """Records of a lane of a shard, a document and an n-gram, one for each token."""
-    for batch, lengths, grams in layout.ngrams(batches):
-        doc_ids, shards = batch["doc_id"].to_numpy(), layout.shards_of(grams)
-        widths = np.append(lanes.busy.to_numpy(), lanes.usual)[lanes.busy.index.get_indexer(shards)]
-        lane = np.repeat(_scatter(doc_ids), lengths) % widths
-        yield np.vstack([shards + layout.shards * lane, np.repeat(doc_ids, lengths), grams])
+def deal_tokens(layout: Layout, lanes: Lanes, wave: range, batches: Batches) -> Iterator[np.ndarray]:
+    """Records of a lane of a shard, a document and an n-gram, one for each token whose shard is in the wave."""
+    for batch, lengths, grams, shards in layout.ngrams(batches):
+        chosen = np.flatnonzero(shards % wave.step == wave.start)
+        doc_ids, shards = np.repeat(batch["doc_id"].to_numpy(), lengths)[chosen], shards[chosen]
+        if lanes.busy.max() > 1:
+            widths = np.append(lanes.busy.to_numpy(), lanes.usual)[lanes.busy.index.get_indexer(shards)]
+            shards += layout.shards * (_scatter(doc_ids) % widths)
+        yield np.vstack([shards, doc_ids, grams.take(chosen, axis=1)])
 
 
 def score_tokens(
@@ -208,54 +258,67 @@ def score_tokens(
             if kind != TOKENS:
                 tables[kind].append(records)
                 continue
-            shard = shard or Shard(tables, discounts)
+            if not shard:
+                contexts = np.hstack([np.zeros((5, 0), np.int64), *tables.pop(CONTEXTS, [])])[1:]
+                no_ngrams = [np.zeros((layout.order + 1, 0), np.int64)]
+                shard = Shard(layout, discounts, tables.pop(NGRAMS, no_ngrams)[0], contexts)
             doc_ids, words = records[1], records[2]
-            scores, needs_word = shard.log_probabilities(records[2:])
+            scores, needs_word, (places, histories) = shard.log_probabilities(records[2:])
             counts = layout.counts_of(words)
-            settled = needs_word & (counts > 0)
-            scores[settled] += np.log10((counts[settled] - discounts[0].of(counts[settled])) / word_total)
-            keys = {"doc_id": doc_ids, "key": np.where(counts > 0, 0, words)}
-            tallies = {"tokens": np.ones_like(words), "waiting": (needs_word & ~settled).astype(np.int64)}
-            summed = _sum_by(keys, tallies | {"log_counts": np.log10(counts + 1), "score": scores})
-            columns = [column.to_numpy().view(np.int64) for column in summed.columns]
-            yield np.vstack([_scatter(columns[0]) % destinations, *columns])
+            settled, is_rare = needs_word[counts[needs_word] > 0], counts == 0
+            scores[settled] += np.log10(discounts[0].kept(counts[settled]) / word_total)
+            is_waiting = np.bincount(needs_word, minlength=len(words))
+
+            firsts = np.flatnonzero(np.concatenate([[True], doc_ids[1:] != doc_ids[:-1]]))
+            sums = (np.add.reduceat(own, firsts).view(np.int64) for own in (~is_rare, np.log10(counts + 1), scores))
+            n_common, log_counts, score = sums
+            for fields in (
+                (doc_ids[firsts], 0, n_common, 0, log_counts, score),
+                (doc_ids[is_rare], words[is_rare], 1, is_waiting[is_rare], 0, 0),
+                (doc_ids[places], histories, 0, 1, 0, 0),
+            ):
+                yield np.vstack(np.broadcast_arrays(_scatter(fields[0]) % destinations, *fields))
 
 
 def document_sums(batches: Batches) -> Batches:
-    """Sums by `doc_id` and `key`, which is 0 for all common words together.
+    """Sums by `doc_id` and `key`, which names a word that is not common, a history, or with 0 all common words.
 
-    They are the `tokens`, those `waiting` for their word's probability, the `log_counts` of the common
-    words raised by one, and the `score` so far.
+    They are the `tokens`, those `waiting` for the word's probability or the history's backoff weight, the
+    `log_counts` of the common words raised by one, and the `score` so far.
     """
     for _, _, (_, doc_ids, keys, tokens, waiting, log_counts, scores) in opened(batches):
-        sums = {"log_counts": log_counts.view(np.float64), "score": scores.view(np.float64)}
-        yield from _sum_by({"doc_id": doc_ids, "key": keys}, {"tokens": tokens, "waiting": waiting} | sums).to_batches()
-
-
-def history_columns(order: int) -> list[str]:
-    return [f"back_{steps}" for steps in range(1, order)]
-
-
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, of which the last is the end; each token's place among them; and the texts' bounds."""
-    words = find_words(pc.ascii_lower(texts), AT_WHITE_SPACE)
-    distinct = pa.concat_arrays([words.distinct, pa.array([BOUNDARY], words.distinct.type)])
-    index = np.insert(words.index, words.bounds[1:], len(words.distinct))
-    return distinct, index, words.bounds + np.arange(len(words.bounds))
+        owners, (doc_ids, keys, tokens) = _grouped([doc_ids, keys], tokens)
+        sums = {"waiting": waiting, "log_counts": log_counts.view(np.float64), "score": scores.view(np.float64)}
+        summed = {name: np.bincount(owners, values) for name, values in sums.items()}
+        yield pa.record_batch({"doc_id": doc_ids, "key": keys, "tokens": tokens, **summed})
 
 
 def _scatter(values: np.ndarray) -> np.ndarray:
     return (mix(values) >> 16).view(np.int64)
 
 
-def _sum_by(keys: dict[str, np.ndarray], amounts: dict[str, np.ndarray]) -> pa.Table:
-    groups = pa.table(keys | amounts).group_by(list(keys), use_threads=False)
-    return groups.aggregate([(name, "sum") for name in amounts]).rename_columns([*keys, *amounts])
+def _grouped(grams: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each column's place among the distinct ones, and those with the sum of their counts as a last row."""
+    groups, keys = pd.factorize(gram_keys(grams))
+    members, counted = np.empty(len(keys), np.intp), np.zeros((len(grams) + 1, len(keys)), np.int64)
+    members[groups] = np.arange(len(groups))
+    for codes, distinct in zip(grams, counted):
+        codes.take(members, out=distinct, mode="clip")
+    np.add.at(counted[-1], groups, counts)
+    return groups, counted
+
+
+def _added_up(parts: Iterable[np.ndarray], at_once: int) -> np.ndarray:
+    """The distinct n-grams of a stream of counted ones, of which no more than about `at_once` wait at a time."""
+    waiting = []
+    for part in parts:
+        waiting.append(part)
+        if sum(own.shape[1] for own in waiting[1:]) > at_once:
+            waiting = [_merged(waiting)]
+    return _merged(waiting)
 
 
-def _add_up(*counted: np.ndarray) -> np.ndarray:
-    """One column for each distinct n-gram, with the sum of the counts in the last row."""
-    *grams, counts = map(pa.chunked_array, zip(*counted))
-    summed = _sum_by({str(place): words for place, words in enumerate(grams)}, {"count": counts})
-    release_memory()
-    return np.vstack([column.to_numpy() for column in summed.columns])
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    joined = np.hstack(parts)
+    parts.clear()
+    return _grouped(joined[:-1], joined[-1])[1]

@@ -28,25 +28,46 @@ Producer = Callable[[Batches], Iterable[np.ndarray]]
 
 FAN_OUT = 1024
 _RECORDS_AT_ONCE = 1 << 18
+_WIDTH_SAMPLE = 256
+_PLACE_BYTES = 4
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress a matrix. Like bytes of like fields lie together, where small numbers leave long runs of zeros."""
-    fields, count = records.shape
-    planes = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(fields, count, 8).transpose(0, 2, 1)
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    parts = [bytes([fields])]
-    for plane in np.ascontiguousarray(planes).reshape(fields * 8, count):
-        parts += [compressor.compress(plane), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, compressor.flush()])
+    """Compress a matrix. Like bytes of a field lie together, as many as most of its numbers need.
+
+    The places and the further bytes of the few wider numbers follow them.
+    """
+    compressor, header, parts = zstandard.ZstdCompressor(level=1).compressobj(), list(records.shape), []
+    for field in np.ascontiguousarray(records, "<i8").view("<u8"):
+        sample = np.sort(field[:: len(field) // _WIDTH_SAMPLE + 1])
+        width = (int(sample[: len(sample) - len(sample) // 8].max(initial=0)).bit_length() + 7) // 8
+        wider = np.flatnonzero(field > (1 << 8 * width) - 1)
+        header += [width, len(wider)]
+        planes = list(_planes(field)[:width])
+        if len(wider):
+            planes += [*_planes(np.diff(wider, prepend=0))[:_PLACE_BYTES], *_planes(field[wider])[width:]]
+        for plane in planes:
+            parts += [compressor.compress(plane.copy()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([np.array(header, "<u4").tobytes(), *parts, compressor.flush()])
 
 
 def unpack(parcel: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(parcel[0], 8, -1)
-    records = np.empty((parcel[0], planes.shape[2], 8), np.uint8)
-    for byte in range(8):
-        records[:, :, byte] = planes[:, byte]
-    return records.view("<i8")[:, :, 0]
+    records = np.zeros(np.frombuffer(parcel, "<u4", 2), "<i8")
+    header = np.frombuffer(parcel, "<u4", 2 + 2 * len(records))
+    stream = zstandard.ZstdDecompressor().stream_reader(memoryview(parcel)[header.nbytes :])
+
+    def read_into(planes: np.ndarray) -> None:
+        for plane in planes:
+            plane[:] = np.frombuffer(stream.read(len(plane)), np.uint8)
+
+    for field, (width, n_wider) in zip(records, header[2:].reshape(-1, 2).tolist()):
+        read_into(_planes(field)[:width])
+        if n_wider:
+            steps, further = np.zeros((2, n_wider), "<i8")
+            read_into(_planes(steps)[:_PLACE_BYTES])
+            read_into(_planes(further)[width:])
+            field[np.cumsum(steps)] |= further
+    return records
 
 
 def send(rows: DataFrame, produce: Producer, kind: int, destinations: int) -> DataFrame:
@@ -57,43 +78,54 @@ def send(rows: DataFrame, produce: Producer, kind: int, destinations: int) -> Da
     parcels = rows.mapInArrow(partial(_wrap, produce, kind, stride), schema)
     while stride > 1:
         # An address still stands for many destinations, so it is spread over as many tasks.
-        spread = delivered(parcels, F.pmod(F.xxhash64("parcel"), F.lit(stride)))
+        spread = delivered(parcels, destinations, F.pmod(F.xxhash64("parcel"), F.lit(stride)))
         stride //= FAN_OUT
         parcels = spread.mapInArrow(partial(_wrap, _passed_on, kind, stride), schema)
     return parcels
 
 
-def delivered(parcels: DataFrame, *salt: Column) -> DataFrame:
+def delivered(parcels: DataFrame, tasks: int, *salt: Column) -> DataFrame:
     """Bring each address's parcels together, by rising kind and in an order that a repeated task finds again."""
-    return parcels.repartition("address", *salt).sortWithinPartitions("address", "kind", F.xxhash64("parcel"))
+    return parcels.repartition(tasks, "address", *salt).sortWithinPartitions("address", "kind", F.xxhash64("parcel"))
 
 
 def opened(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
     """The address, kind and records of delivered parcels, joined into matrices of bounded size."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for (address, kind), parcels in groupby(rows, key=lambda row: row[:2]):
-        waiting, count = [], 0
-        for *_, parcel in parcels:
-            if count >= _RECORDS_AT_ONCE:
-                yield address, kind, np.hstack(waiting)
-                waiting, count = [], 0
-            waiting.append(unpack(parcel))
-            count += waiting[-1].shape[1]
-        yield address, kind, np.hstack(waiting)
+        for records in _joined(unpack(parcel) for *_, parcel in parcels):
+            yield address, kind, records
         release_memory()
 
 
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """A view of 64-bit numbers whose rows are their bytes, the lowest first."""
+    return numbers.view(np.uint8).reshape(-1, 8).T
+
+
+def _joined(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The records in matrices that are not empty, and not small unless they are the last."""
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        count += part.shape[1]
+        if count >= _RECORDS_AT_ONCE:
+            joined, waiting, count = np.hstack(waiting) if len(waiting) > 1 else part, [], 0
+            yield joined
+    if count:
+        yield np.hstack(waiting)
+
+
 def _passed_on(batches: Batches) -> Iterator[np.ndarray]:
     return (records for _, _, records in opened(batches))
 
 
 def _wrap(produce: Producer, kind: int, stride: int, batches: Batches) -> Batches:
-    for records in produce(batches):
-        if records.size:
-            addresses = records[0] // stride
-            # Narrow numbers sort in linear time.
-            order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
-            firsts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
-            parcels = [pack(records.take(order[start:end], axis=1)) for start, end in pairwise([*firsts, len(order)])]
-            kinds = np.full(len(firsts), kind, np.int32)
-            yield pa.record_batch({"address": addresses[order[firsts]], "kind": kinds, "parcel": parcels})
+    for records in _joined(produce(batches)):
+        addresses = records[0] // stride
+        # Narrow numbers sort in linear time.
+        order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
+        firsts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
+        parcels = [pack(records.take(order[start:end], axis=1)) for start, end in pairwise([*firsts, len(order)])]
+        kinds = np.full(len(firsts), kind, np.int32)
+        yield pa.record_batch({"address": addresses[order[firsts]], "kind": kinds, "parcel": parcels})

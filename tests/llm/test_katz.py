@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cohortloom.llm import jobs, parcels
 from cohortloom.llm.katz import KatzModel, fit_katz, good_turing
+from cohortloom.llm.word_keys import word_keys
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS
 
@@ -79,7 +81,17 @@ def test_discounts_follow_good_turing_and_free_the_share_of_singletons():
 
 def test_parcels_keep_any_numbers():
     records = np.array([[0, 1, 2], [-(2**63), 2**63 - 1, -1]])
-    assert (parcels.unpack(parcels.pack(records)) == records).all()
+    mostly_narrow = np.arange(3000).reshape(3, -1) << np.where(np.arange(1000) % 50, 0, 52)
+    for matrix in (records, records[:, :0], mostly_narrow, mostly_narrow >> 40):
+        assert np.array_equal(parcels.unpack(parcels.pack(matrix)), matrix)
+
+
+def test_words_have_equal_keys_only_if_they_are_equal():
+    texts = ["", "A a\x00 a\x00\x00 É é", "\x0babcdefgh abcdefghi\x0cABCDEFGHI", "x" * 16 + "y" * 8, "x" * 8 + "y" * 16]
+    texts.append(" ".join(texts[::-1]))
+    (keys, bounds), tokens = word_keys(pa.array(texts)), [token for text in texts for token in tokens_of(text)]
+    assert [keys.tolist().index(key) for key in keys] == list(map(tokens.index, tokens))
+    assert np.diff(bounds).tolist() == [1, 6, 4, 2, 2, 11]
 
 
 @pytest.mark.parametrize("order", [2, 4])
@@ -100,7 +112,7 @@ def test_many_shards_and_hops_give_the_plain_models_scores(spark, documents, tmp
 def test_the_sample_corpus_is_scored_better_than_by_single_words(spark, sample_dir):
     rows = rows_of(pq.read_table(sample_dir / "sf0.001/documents.parquet", columns=["doc_id", "text"]))
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in rows}
-    plain = PlainKatz([text for doc_id, text in rows if not held_out[doc_id]], 2)
+    plain = PlainKatz([text for doc_id, text in rows if not held_out[doc_id]], 3)
     scored = jobs.language_model_scores(spark, str(sample_dir / "sf0.001"))
     found = rows_of(scored, "doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score", "score")
     trained = plain.after[()].total()
@@ -109,7 +121,7 @@ def test_the_sample_corpus_is_scored_better_than_by_single_words(spark, sample_d
 
 
 def test_odd_rows_add_up_by_id(documents, tmp_path):
-    plain, expected = PlainKatz([text for _, text in ODD_ROWS], 2), defaultdict(lambda: np.zeros(4))
+    plain, expected = PlainKatz([text for _, text in ODD_ROWS], 3), defaultdict(lambda: np.zeros(4))
     for doc_id, text in ODD_ROWS:
         expected[doc_id] += plain.figures(text)
     model = fit_katz(documents(*ODD_ROWS), str(tmp_path / "model"))
