@@ -150,8 +150,11 @@ class RefreshableEvents(VersionedFolder):
         earlier = self._windows(before).selectExpr("subject_id", "window_start AS old_start", "window_end AS old_end")
         stored = self._read("events", after.events)
         for name, state in (("was_gone", before), ("is_gone", after)):
-            retracted = self._read("retracted", state.retracted).selectExpr("*", f"true AS {name}")
-            stored = attach(stored, retracted, _ROW_KEY, "left") if state.retracted else union_all(stored, retracted)
+            if state.retracted:
+                retracted = self._read("retracted", state.retracted).selectExpr("*", f"true AS {name}")
+                stored = attach(stored, retracted, _ROW_KEY, "left")
+            else:
+                stored = stored.selectExpr("*", f"boolean(NULL) AS {name}")
         was_kept = f"version < {after.events[-1]} AND was_gone IS NULL AND time BETWEEN old_start AND old_end"
         is_kept = f"is_gone IS NULL AND {extraction.IN_WINDOW}"
         return (
