@@ -121,7 +121,9 @@ def work_of_group(spark: SparkSession, group: str) -> Counter:
     context.listenerBus().waitUntilEmpty()
     jobs = tracker.getJobIdsForGroup(group)
     totals = Counter(jobs=len(jobs))
-    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+    # Spark forgets skipped stages first.
+    known = map(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds})
+    for number in (info.stageId for info in known if info and info.numCompletedTasks):
         stage = context.statusStore().lastStageAttempt(number)
         totals.update(rows_read=stage.inputRecords(), bytes_read=stage.inputBytes())
         totals.update(rows_shuffled=stage.shuffleWriteRecords())
