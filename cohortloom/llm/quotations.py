@@ -156,10 +156,10 @@ def _with_untraced_quotes(parsed: DataFrame, texts: DataFrame, untraced: DataFra
     leftovers = rf"split(array_join(transform(split(run.letters, '{_STOP}'), sentence -> {blanked}), ''), '\n')"
     lines = rf"split(replace(run.letters, '{_STOP}'), '\n')"
     unexplained = f"if(line = '', NULL, rest != '' AND {is_untraced('line')})"
-    verdicts = f"transform(runs, run -> zip_with({lines}, {leftovers}, (line, rest) -> run.level = 0 OR {unexplained}))"
+    findings = f"transform(runs, run -> zip_with({lines}, {leftovers}, (line, rest) -> run.level = 0 OR {unexplained}))"
     # A line without letters stays unless all the others of its run go.
     filled = "transform(array(coalesce(array_max(run), true)), usual -> transform(run, own -> coalesce(own, usual)))[0]"
-    stays = f"flatten(transform({verdicts}, run -> {filled})) AS stays"
+    stays = f"flatten(transform({findings}, run -> {filled})) AS stays"
     is_passed_over = f"get(lines, j).introduces OR {_is_blank('get(lines, j).line')}"
     introduced = f"get(filter(sequence(i + 1, i + 8), j -> NOT ({is_passed_over})), 0)"
     kept = f"filter(lines, (this, i) -> coalesce(get(stays, if(this.introduces, {introduced}, i)), true))"
