@@ -79,7 +79,7 @@ def fit_katz(
     folder: str,
     order: int = 3,
     max_discounted: int = 5,
-    shard_tokens: int = 1 << 20,
+    shard_tokens: int = 600_000,
     common_words: int = 1 << 19,
 ) -> KatzModel:
     """Count all n-grams of all rows up to `order` (2 or more), and store the model in a new `folder`.
@@ -126,7 +126,7 @@ class KatzModel:
         self.word_total = self.summary.tokens + (freed == 0)
         self.unknown_probability = (freed or 1) / self.word_total
 
-    def score(self, documents: DataFrame, waves: int = 2) -> DataFrame:
+    def score(self, documents: DataFrame, waves: int = 3) -> DataFrame:
         """For each `doc_id`: `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
 
         `score` is the model's log10 probability of the whole text, however long. `base_score` is that under

@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 
 from cohortloom.llm.batches import mix, sliced, with_history
-from cohortloom.llm.parcels import Batches, opened, pack, unpack
+from cohortloom.llm.parcels import Batches, drained, opened, pack, unpack
 from cohortloom.llm.word_keys import word_keys
 from cohortloom.session import ship_with_tasks
 
@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 # The kinds of parcels, in the order in which a shard needs them.
 NGRAMS, CONTEXTS, TOKENS = range(3)
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 19
 
 
 class Discounts(NamedTuple):
@@ -108,13 +108,16 @@ class Lanes(NamedTuple):
 
 
 class Lookup:
-    """Values by `gram_keys`, with NaN for any other key."""
+    """Values by `gram_keys`, with NaN for any other key. Sorted arrays take a third of the memory of a hash table."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        self._rows, self._values = pd.Index(keys), np.append(values, np.nan)
+        order = np.argsort(keys)
+        self._keys, self._values = np.append(keys[order], 0), np.append(values[order], np.nan)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._values[self._rows.get_indexer(keys)]
+        order, rows = np.argsort(keys), np.empty(len(keys), np.intp)
+        rows[order] = np.searchsorted(self._keys, keys[order])
+        return np.where(self._keys[rows] == keys, self._values[rows], np.nan)
 
 
 class Shard:
@@ -150,11 +153,13 @@ class Shard:
     def _add_order(self, counted: np.ndarray, given: pd.Index, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Set up the tables of an order and all lower ones. Gives each n-gram's probability and unseen share."""
         order, counts = len(counted) - 1, counted[-1]
-        owners, histories = pd.factorize(gram_keys(counted[1:-1]))
-        remaining = np.ones(len(histories))
         if order > 2:
             forms, shorter = _grouped(counted[:-2], counts)
             probabilities, unseen = self._add_order(shorter, given, figures)
+            del shorter
+        owners, histories = pd.factorize(gram_keys(counted[1:-1]))
+        remaining = np.ones(len(histories))
+        if order > 2:
             remaining[owners] = unseen[forms]
             # What remains is never less than the shorter history's unseen share, though rounding could make it so.
             remaining = np.maximum(1 - np.bincount(owners, probabilities[forms]), remaining)
@@ -177,7 +182,7 @@ def gram_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
 
 def count_words(batches: Batches) -> Batches:
     keys = (word_keys(batch["text"])[0] for batch in sliced(batches, _SLICE_BYTES))
-    for several in batched(keys, 8):
+    for several in batched(keys, 16):
         index, distinct = pd.factorize(np.concatenate(several), size_hint=1 << 16)
         yield pa.record_batch({"key": distinct, "count": np.bincount(index)})
 
@@ -233,7 +238,7 @@ def sum_contexts(layout: Layout, discounts: Sequence[Discounts], order: int, bat
 
 def deal_contexts(batches: Batches) -> Iterator[np.ndarray]:
     """Rows of a shard, a history's key and its figures as records."""
-    for several in batched(batches, 32):
+    for several in batched(batches, 8):
         yield np.vstack([column.to_numpy().view(np.int64) for column in pa.Table.from_batches(several).columns])
 
 
@@ -319,6 +324,5 @@ def _added_up(parts: Iterable[np.ndarray], at_once: int) -> np.ndarray:
 
 
 def _merged(parts: list[np.ndarray]) -> np.ndarray:
-    joined = np.hstack(parts)
-    parts.clear()
+    joined = drained(parts)
     return _grouped(joined[:-1], joined[-1])[1]

@@ -27,7 +27,8 @@ Batches = Iterator[pa.RecordBatch]
 Producer = Callable[[Batches], Iterable[np.ndarray]]
 
 FAN_OUT = 1024
-_RECORDS_AT_ONCE = 1 << 18
+_RECORDS_SENT_AT_ONCE = 1 << 18
+_RECORDS_OPENED_AT_ONCE = 1 << 16
 _WIDTH_SAMPLE = 256
 _PLACE_BYTES = 4
 
@@ -93,27 +94,34 @@ def opened(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
     """The address, kind and records of delivered parcels, joined into matrices of bounded size."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for (address, kind), parcels in groupby(rows, key=lambda row: row[:2]):
-        for records in _joined(unpack(parcel) for *_, parcel in parcels):
+        for records in _joined((unpack(parcel) for *_, parcel in parcels), _RECORDS_OPENED_AT_ONCE):
             yield address, kind, records
         release_memory()
 
 
+def drained(parts: list[np.ndarray]) -> np.ndarray:
+    """The records of a list as one matrix. The list is emptied, so that they are not held twice."""
+    joined = np.hstack(parts) if len(parts) > 1 else parts[0]
+    parts.clear()
+    return joined
+
+
 def _planes(numbers: np.ndarray) -> np.ndarray:
     """A view of 64-bit numbers whose rows are their bytes, the lowest first."""
     return numbers.view(np.uint8).reshape(-1, 8).T
 
 
-def _joined(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _joined(parts: Iterable[np.ndarray], at_least: int) -> Iterator[np.ndarray]:
     """The records in matrices that are not empty, and not small unless they are the last."""
     waiting, count = [], 0
     for part in parts:
         waiting.append(part)
         count += part.shape[1]
-        if count >= _RECORDS_AT_ONCE:
-            joined, waiting, count = np.hstack(waiting) if len(waiting) > 1 else part, [], 0
-            yield joined
+        if count >= at_least:
+            yield drained(waiting)
+            count = 0
     if count:
-        yield np.hstack(waiting)
+        yield drained(waiting)
 
 
 def _passed_on(batches: Batches) -> Iterator[np.ndarray]:
@@ -121,11 +129,13 @@ def _passed_on(batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _wrap(produce: Producer, kind: int, stride: int, batches: Batches) -> Batches:
-    for records in _joined(produce(batches)):
+    def wrapped(records: np.ndarray) -> pa.RecordBatch:
         addresses = records[0] // stride
         # Narrow numbers sort in linear time.
         order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max())), kind="stable")
         firsts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
         parcels = [pack(records.take(order[start:end], axis=1)) for start, end in pairwise([*firsts, len(order)])]
         kinds = np.full(len(firsts), kind, np.int32)
-        yield pa.record_batch({"address": addresses[order[firsts]], "kind": kinds, "parcel": parcels})
+        return pa.record_batch({"address": addresses[order[firsts]], "kind": kinds, "parcel": parcels})
+
+    return map(wrapped, _joined(produce(batches), _RECORDS_SENT_AT_ONCE))
