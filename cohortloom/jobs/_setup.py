@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.sql import named, one_of
 from cohortloom.operators import curation
-from cohortloom.plans.inspection import StudyAsStored
+from cohortloom.plans.inspection import StudyAsStored, UnknownStudyError
 from cohortloom.plans.population import Population
 from cohortloom.plans.stages import StoredStudy
 from cohortloom.plans.study import Study
@@ -82,7 +82,7 @@ def find_stored_study(
     """The study of the design's cancer type in `output_dir`, read-only and with its own settings, if there is one."""
     try:
         return StudyAsStored(spark, data_dir, str(output_dir), design.cancer_type) if output_dir else None
-    except LookupError:
+    except UnknownStudyError:
         return None
 
 

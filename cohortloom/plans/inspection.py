@@ -25,10 +25,14 @@ logger = logging.getLogger(__name__)
 _STATUS = "study string, stage string, mode string, controls_per_case int, status string, changed_inputs string"
 
 
+class UnknownStudyError(LookupError):
+    """A folder holds no finished stage of a study."""
+
+
 class StudyAsStored(StoredStudy):
     """The study of a cancer type in `output_dir`, with the settings that its outputs were made with.
 
-    It runs no stage, whatever has changed since. If no stage has ever finished, opening it raises `LookupError`.
+    It runs no stage, whatever has changed since. If no stage has ever finished, opening it raises an error.
     """
 
     def __init__(
@@ -36,7 +40,7 @@ class StudyAsStored(StoredStudy):
     ) -> None:
         found = StoredStudy(spark, StudySettings(data_dir, output_dir, StudyDesign(name)), population)
         if not (notes := found.notes()):
-            raise LookupError(f"there is no study {name!r} in {output_dir}")
+            raise UnknownStudyError(f"there is no study {name!r} in {output_dir}")
         keep_intermediates = "3c" not in notes or "sorted_events" in notes["3c"]
         settings = StudySettings(data_dir, output_dir, _noted_design(name, notes), keep_intermediates)
         super().__init__(spark, settings, found.population)
@@ -91,7 +95,7 @@ def stored_studies(spark: SparkSession, data_dir: str, output_dir: str) -> list[
     for name in (folder.rpartition("/")[2].removesuffix(STUDY_FOLDER_ENDING) for folder in folders):
         try:
             studies.append(StudyAsStored(spark, data_dir, output_dir, name, population))
-        except (LookupError, ValueError) as error:
+        except (UnknownStudyError, ValueError) as error:
             logger.warning("passing over %s%s: %s", name, STUDY_FOLDER_ENDING, error)
     return studies
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
@@ -49,10 +50,12 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> Sp
     session = spark.newSession()
     inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     for key, value in {**inherited, **settings}.items():
-        if value is None:
-            session.conf.unset(key)
-        else:
-            session.conf.set(key, value)
+        # What a session may not set belongs to the application, and so holds for both.
+        with suppress(AnalysisException):
+            if value is None:
+                session.conf.unset(key)
+            else:
+                session.conf.set(key, value)
     return session
 
 

@@ -11,6 +11,7 @@ from cohortloom.jobs import study as study_jobs
 from cohortloom.operators import extraction
 from cohortloom.operators.codelists import map_codes
 from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING, attach, is_small, narrow_to
+from cohortloom.session import build_session, with_settings
 from cohortloom.sources import sizes
 from cohortloom.sources.scratch import Relay, materialize, scratch_scope, shared_folder
 from cohortloom.sources.sizes import known_size, measure
@@ -137,6 +138,15 @@ def test_a_relay_keeps_only_its_latest_table(spark):
     assert sorted(second.collect()) == [(1,), (2,), (3,)]
 
 
+def test_a_session_with_other_settings_inherits_the_rest(spark, configured):
+    build_session(conf={"spark.executor.memory": "3g"})
+    with configured({BROADCAST_LIMIT_SETTING: "7", "spark.sql.files.maxPartitionNum": "5"}):
+        other = with_settings(spark, {"spark.sql.files.maxPartitionNum": None, "spark.sql.shuffle.partitions": "9"})
+        keys = (BROADCAST_LIMIT_SETTING, "spark.sql.files.maxPartitionNum", "spark.sql.shuffle.partitions")
+        assert [other.conf.get(key, None) for key in keys] == ["7", None, "9"]
+        assert [spark.conf.get(key) for key in keys] == ["7", "5", "4"]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
