@@ -5,9 +5,9 @@ level are normalised and hashed, and the quoted ones are joined to the message t
 which message a reply answers, even if the quote was trimmed or wrapped anew. The quotes that were traced are then
 removed and each conversation is put in reply order.
 
-A text is parsed where it is read, into its own words and the hashes of its passages, so traced quotes are never
-shuffled or stored. Only messages with an untraced quote are read again. No step gathers a whole conversation: ranks
-come from range sorts, and the reply order from pointer jumping, in as many passes as the logarithm of its length.
+Conversations are measured first. Those of a bounded size are shuffled once and threaded by windows, with nothing
+stored. No step gathers a longer one: its texts are parsed where they are read, so that traced quotes are never shuffled
+or stored, ranks come from range sorts, and the reply order from pointer jumping. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -21,17 +21,22 @@ from cohortloom.llm.batches import WHOLE_TEXT
 from cohortloom.llm.rows import numbered
 from cohortloom.operators.joins import attach
 from cohortloom.session import releasing_shuffles
-from cohortloom.sources.scratch import materialize
+from cohortloom.sources.scratch import Relay, materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
 _MARKS = r"r'^[ \t>]*'"
 _ATTRIBUTION = r"r'(?i)\b(wrote|writes|said):\s*$'"
-_SENTENCE_END = r"r'[.!?](?=\s)|\n(?=[ \t>]*\n)'"
+_SENTENCE_END = r"r'[.!?\n](?:(?<!\n)(?=\s)|(?<=\n)(?=[ \t>]*\n))'"
 # The unit separator stands for the end of a sentence in normalised text.
 _STOP = r"\u001f"
+# Matching what stays along with what goes spares the search a fresh attempt at every letter.
+_KEPT_THEN_DROPPED = rf"r'(\p{{L}}*[\p{{N}}\n{_STOP}]*)[^\p{{L}}\p{{N}}\n{_STOP}]*'"
 _BEFORE_FENCE = r"r'\n(?=[ \t]*(```+[^`\n]*|~~~[^\n]*)(\n|\z))'"
 _MESSAGE = ("conv_id", "turn", "role", "digest")
+# The largest conversation that is threaded in one task. Each of its quotes is compared with all earlier passages.
+_SHORT_MESSAGES = 128
+_SHORT_BYTES = 128 << 10
 # No window runs over the passages of more messages than this, however long their conversation is.
 _BLOCK_MESSAGES = 1 << 16
 
@@ -55,15 +60,14 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     is read whole. Further columns are ignored, and an empty table gives an empty result.
     """
     texts = messages.selectExpr("conv_id", "turn", "cast(role AS string) AS role", f"{WHOLE_TEXT} AS text")
+    texts = texts.selectExpr("*", "xxhash64(text) AS digest", "struct(conv_id) AS scope")
+    is_long = f"count(*) > {_SHORT_MESSAGES} OR sum(octet_length(text)) > {_SHORT_BYTES}"
     with releasing_shuffles(messages.sparkSession):
-        parsed = materialize(_parsed(texts).selectExpr("*", "monotonically_increasing_id() AS source"), "messages")
-        tree = _reply_tree(parsed)
-        placed = materialize(tree.drop("untraced").join(_places(_walk(tree)), "id"), "placed")
-        own = _with_untraced_quotes(parsed, texts, tree.where("size(untraced) > 0").select("source", "untraced"))
-    answered = placed.selectExpr("id AS parent", "position AS reply_to")
-    firsts, replies = placed.where("parent IS NULL"), placed.join(answered, "parent")
-    threaded = own.join(replies.unionByName(firsts, allowMissingColumns=True), "source")
-    return threaded.select("conv_id", "position", "reply_to", "depth", "quote_level", "turn", "role", "text")
+        long = materialize(texts.groupBy("scope").agg(*named(is_long=is_long)).where("is_long"), "long")
+    if long.isEmpty():
+        return _thread_short(texts)
+    short = _thread_short(attach(texts, long, "scope", "left_anti"))
+    return short.unionByName(_thread_long(attach(texts, long, "scope", "left_semi")))
 
 
 def format_chats(threaded: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = 128) -> DataFrame:
@@ -85,13 +89,80 @@ def format_chats(threaded: DataFrame, template: str = CHAT_TEMPLATE, part_messag
     )
 
 
+def _thread_short(texts: DataFrame) -> DataFrame:
+    """Thread conversations of a bounded size. All windows share one shuffle, and hold one conversation at a time.
+
+    A message's `path` lists its ancestors from the first message down, so that paths sort in reply order.
+    """
+    by_turn, by_path = "PARTITION BY conv_id ORDER BY turn, role, digest", "PARTITION BY conv_id ORDER BY path"
+    is_first = f"rank() OVER ({by_turn}) = row_number() OVER ({by_turn}) AS is_first"
+    distinct = texts.selectExpr("*", f"dense_rank() OVER ({by_turn}) - 1 AS id", is_first).where("is_first")
+    written = "collect_list(filter(passages, own -> own.level = 0).digest)"
+    earlier = f"{written} OVER ({by_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier"
+    linked = _with_parent(_parsed(distinct, "id", "text AS whole").selectExpr("*", earlier))
+
+    # The first message has no parent, so that of message n is the nth in the list.
+    parents = f"collect_list(parent) OVER ({by_turn}) AS parents"
+    step_up = "(below, any) -> if(below[0] = 0, below, array_prepend(below, element_at(parents, below[0])))"
+    linked = _with_columns(linked, parents, f"aggregate(parents, array(id), {step_up}) AS path")
+    doubtful = linked.selectExpr("* EXCEPT (text)", "text AS unquoted", "if(untraced IS NULL, '', whole) AS text")
+    return _with_restored(doubtful).select(
+        "conv_id",
+        *named(
+            position=f"row_number() OVER ({by_path}) - 1L",
+            reply_to=f"array_position(collect_list(id) OVER ({by_path}), parent) - 1",
+            depth="size(path) - 1L",
+        ),
+        "quote_level",
+        "turn",
+        "role",
+        *named(text="if(untraced IS NULL, unquoted, restored)"),
+    )
+
+
+def _with_parent(messages: DataFrame) -> DataFrame:
+    """Add the `parent`, `quote_level` and `untraced` passages, given the digests that each `earlier` message wrote."""
+    original = "array_max(transform(earlier, (written, i) -> if(array_contains(written, own.digest), i, NULL)))"
+    fields = ", ".join(f"own.{field} AS {field}" for field in ("level", "digest", "length", "is_sentence"))
+    letters = "aggregate(nearest, 0L, (total, own) -> total + if(own.original = writer, own.length, 0))"
+    shares = f"transform(array_distinct(nearest.original), writer -> struct({letters} AS letters, writer AS writer))"
+    lost = "filter(quoted, own -> own.original IS NULL)"
+    return _with_columns(
+        messages,
+        f"transform(filter(passages, own -> own.level > 0), own -> struct({fields}, {original} AS original)) AS quoted",
+        "array_min(filter(quoted, own -> own.original IS NOT NULL).level) AS quote_level",
+        "filter(quoted, own -> own.original IS NOT NULL AND own.level = quote_level) AS nearest",
+        f"coalesce(array_max({shares}).writer, nullif(id, 0) - 1) AS parent",
+        f"if(array_contains({lost}.is_sentence, true), {lost}.digest, NULL) AS untraced",
+    )
+
+
+def _thread_long(texts: DataFrame) -> DataFrame:
+    """Thread conversations of any size, in as many passes as the logarithm of the longest."""
+    with releasing_shuffles(texts.sparkSession):
+        parsed = materialize(_parsed(texts, "monotonically_increasing_id() AS source"), "messages")
+        tree = _reply_tree(parsed)
+        placed = materialize(tree.drop("untraced").join(_places(_walk(tree)), "id"), "placed")
+        own = _with_untraced_quotes(parsed, texts, tree.where("size(untraced) > 0").select("source", "untraced"))
+    answered = placed.selectExpr("id AS parent", "position AS reply_to")
+    firsts, replies = placed.where("parent IS NULL"), placed.join(answered, "parent")
+    threaded = own.join(replies.unionByName(firsts, allowMissingColumns=True), "source")
+    return threaded.select("conv_id", "position", "reply_to", "depth", "quote_level", "turn", "role", "text")
+
+
+def _with_columns(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add columns, each of which may use those before it."""
+    return reduce(lambda so_far, column: so_far.selectExpr("*", column), columns, rows)
+
+
 def _with_runs(messages: DataFrame) -> DataFrame:
     """Add `lines`, each with its quote `level` and whether it only `introduces` a quote, and `runs`.
 
     A run is a stretch of lines of one `level`. Its `letters` are their letters and digits, with line breaks and
     stops, and without the introductions.
     """
-    parts = rf"split('\n' || replace(replace(text, '\r\n', '\n'), '\r', '\n'), {_BEFORE_FENCE})"
+    unified = r"'\n' || if(contains(text, '\r'), replace(replace(text, '\r\n', '\n'), '\r', '\n'), text)"
+    parts = f"if(contains(text, '```') OR contains(text, '~~~'), split({unified}, {_BEFORE_FENCE}), array({unified}))"
     level = f"if(n % 2 = 1, 0, length(translate(regexp_extract(line, {_MARKS}, 0), ' \t', '')))"
     of_part = rf"transform(split(part, '\n'), line -> struct({level} AS level, line AS line))"
     levelled = f"flatten(transform({parts}, (part, n) -> {of_part})) AS levelled"
@@ -103,10 +174,10 @@ def _with_runs(messages: DataFrame) -> DataFrame:
     spoken = "transform(slice(lines, start + 1, starts[i + 1] - start), this -> if(this.introduces, '', this.line))"
     # Spaces are most of what has to go, and `replace` removes them much faster than a pattern does.
     stopped = rf"replace(regexp_replace(lower(array_join({spoken}, '\n')), {_SENTENCE_END}, '$0{_STOP}'), ' ')"
-    letters = rf"regexp_replace({stopped}, r'[^\p{{L}}\p{{N}}\n{_STOP}]+', '') AS letters"
+    letters = f"regexp_replace({stopped}, {_KEPT_THEN_DROPPED}, '$1') AS letters"
     run = f"(start, i) -> struct(lines[start].level AS level, {letters})"
     runs = f"transform(slice(starts, 1, size(starts) - 1), {run}) AS runs"
-    return reduce(lambda rows, column: rows.selectExpr("*", column), (levelled, lines, starts, runs), messages)
+    return _with_columns(messages, levelled, lines, starts, runs)
 
 
 def _is_blank(line: str) -> str:
@@ -114,11 +185,11 @@ def _is_blank(line: str) -> str:
 
 
 def _text_of(lines: str) -> str:
-    return rf"btrim(array_join({lines}.line, '\n'), ' \t\n') AS text"
+    return rf"btrim(array_join({lines}.line, '\n'), ' \t\n')"
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """Each message's `text` without any quotes, the `digest` of its whole text, and its `passages`.
+def _parsed(messages: DataFrame, *columns: str) -> DataFrame:
+    """Each message with the given `columns`, its `text` without any quotes, and its `passages`.
 
     These are the sentences and further lines of every run, each with the `digest` and `length` of its letters.
     A quoted run without letters has one empty sentence, which no message wrote.
@@ -134,11 +205,9 @@ def _parsed(messages: DataFrame) -> DataFrame:
     whole = hashed("if(run.level > 0 AND size(run.sentences) = 0, array(''), run.sentences)", True)
     further = hashed("array_except(run.lines, run.sentences)", False)
     return _with_runs(messages).selectExpr(
-        "conv_id",
-        "turn",
-        "role",
-        _text_of("filter(lines, this -> this.level = 0 AND NOT this.introduces)"),
-        "xxhash64(text) AS digest",
+        *_MESSAGE,
+        *columns,
+        f"{_text_of('filter(lines, this -> this.level = 0 AND NOT this.introduces)')} AS text",
         f"flatten(transform({split_runs}, run -> concat({whole}, {further}))) AS passages",
     )
 
@@ -149,8 +218,13 @@ def _with_untraced_quotes(parsed: DataFrame, texts: DataFrame, untraced: DataFra
         return parsed
     key = f"struct({', '.join(_MESSAGE)}) AS message"
     wanted = parsed.join(untraced, "source").selectExpr(key, "source", "untraced")
-    again = attach(texts.selectExpr("*", "xxhash64(text) AS digest").selectExpr("*", key), wanted, "message")
+    again = _with_restored(attach(texts.selectExpr("*", key), wanted, "message"))
+    restored = again.selectExpr("source", "conv_id", "turn", "role", "restored AS text")
+    return parsed.join(untraced, "source", "left_anti").select(*restored.columns).union(restored.distinct())
 
+
+def _with_restored(messages: DataFrame) -> DataFrame:
+    """Add `restored`: the whole `text` less those quoted lines that hold no `untraced` passage."""
     is_untraced = rf"array_contains(untraced, xxhash64(translate({{}}, '\n{_STOP}', '')))".format
     blanked = rf"if({is_untraced('sentence')}, sentence, regexp_replace(sentence, r'[^\n]+', ''))"
     leftovers = rf"split(array_join(transform(split(run.letters, '{_STOP}'), sentence -> {blanked}), ''), '\n')"
@@ -163,8 +237,7 @@ def _with_untraced_quotes(parsed: DataFrame, texts: DataFrame, untraced: DataFra
     is_passed_over = f"get(lines, j).introduces OR {_is_blank('get(lines, j).line')}"
     introduced = f"get(filter(sequence(i + 1, i + 8), j -> NOT ({is_passed_over})), 0)"
     kept = f"filter(lines, (this, i) -> coalesce(get(stays, if(this.introduces, {introduced}, i)), true))"
-    restored = _with_runs(again).selectExpr("*", stays).selectExpr("source", "conv_id", "turn", "role", _text_of(kept))
-    return parsed.join(untraced, "source", "left_anti").select(*restored.columns).union(restored.distinct())
+    return _with_columns(_with_runs(messages), stays, f"{_text_of(kept)} AS restored")
 
 
 def _reply_tree(parsed: DataFrame) -> DataFrame:
@@ -239,15 +312,13 @@ def _places(steps: DataFrame) -> DataFrame:
     Every pass doubles the stretch that a step has summed. No two steps point back to the same one, so the
     joins have no hot key, and a step stays four numbers however often its conversation forks.
     """
-    is_entering, finished = "step % 2 = 0", []
+    relay = Relay(steps.sparkSession)
     while True:
-        stored = materialize(steps, "steps")
-        finished.append(stored.where("previous IS NULL"))
-        steps = stored.where("previous IS NOT NULL")
-        if steps.where(is_entering).isEmpty():
-            entering = reduce(DataFrame.union, finished).where(is_entering)
+        steps = relay.pass_on(steps)
+        entering = steps.where("step % 2 = 0")
+        if entering.where("previous IS NOT NULL").isEmpty():
             return entering.selectExpr("step DIV 2 AS id", "position", "depth")
-        earlier = reduce(DataFrame.union, finished, steps).toDF("previous", "further", "passed", "descended")
-        steps = steps.join(earlier, "previous").selectExpr(
+        jumped = steps.join(steps.toDF("previous", "further", "passed", "descended"), "previous").selectExpr(
             "step", "further AS previous", "position + passed AS position", "depth + descended AS depth"
         )
+        steps = steps.where("previous IS NULL").union(jumped)

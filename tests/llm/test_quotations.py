@@ -19,7 +19,14 @@ from tests.llm.corpus import prose
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 
 
-def test_replies_follow_what_they_quote(cluttered):
+@pytest.fixture(params=["short", "long"])
+def either_way(request, monkeypatch):
+    """Run a test as it is, and again with every conversation counted as long."""
+    if request.param == "long":
+        monkeypatch.setattr(quotations, "_SHORT_MESSAGES", 0)
+
+
+def test_replies_follow_what_they_quote(cluttered, either_way):
     messages = cluttered(
         MESSAGES,
         (1, 0, "ann", "Shall we meet on Monday at the harbour? I can bring the maps."),
@@ -43,7 +50,7 @@ def test_replies_follow_what_they_quote(cluttered):
     ]
 
 
-def test_only_what_an_earlier_message_wrote_is_removed(cluttered):
+def test_only_what_an_earlier_message_wrote_is_removed(cluttered, either_way):
     own = "Try:\n```python\n>>> 1 + 1\n> Which version?\n```\nAs Knuth said:\n> Beware of bugs.\n>= 3.8 is needed"
     messages = cluttered(
         MESSAGES,
@@ -59,8 +66,9 @@ def test_only_what_an_earlier_message_wrote_is_removed(cluttered):
     ]
 
 
-@pytest.mark.parametrize("block_messages", [1 << 16, 7])
-def test_random_quotes_are_linked_and_removed_as_by_a_plain_version(cluttered, monkeypatch, block_messages):
+@pytest.mark.parametrize(("short", "block_messages"), [(128, 1 << 16), (0, 1 << 16), (0, 7)])
+def test_random_quotes_are_linked_and_removed_as_by_a_plain_version(cluttered, monkeypatch, short, block_messages):
+    monkeypatch.setattr(quotations, "_SHORT_MESSAGES", short)
     monkeypatch.setattr(quotations, "_BLOCK_MESSAGES", block_messages)
     draw, rows, expected = random.Random(9), [], []
     sentences = [f"{prose(number, number + 1)}." for number in range(25)]
@@ -82,7 +90,9 @@ def test_random_quotes_are_linked_and_removed_as_by_a_plain_version(cluttered, m
     assert sorted(linked) == expected
 
 
-def test_a_large_random_thread_comes_back_in_depth_first_order(cluttered, configured):
+@pytest.mark.parametrize("short", [128, 300])
+def test_a_large_random_thread_comes_back_in_depth_first_order(cluttered, configured, monkeypatch, short):
+    monkeypatch.setattr(quotations, "_SHORT_MESSAGES", short)
     draw = random.Random(4)
     bodies = [f"{prose(turn, 12)}. {prose(turn + 1000, 12)}." for turn in range(300)]
     parents = {turn: max(turn - draw.choice([1, 1, 1, 2, 5, 40]), 0) for turn in range(1, 300)}
@@ -107,7 +117,7 @@ def test_a_thread_that_forks_at_every_step_takes_space_in_proportion_to_its_leng
     messages = turns.selectExpr("*", r"concat('> Note ', (turn - 1) DIV 2 * 2, '\nNote ', turn) AS text")
     with scratch_scope(spark):
         placed = rows_of(thread_messages(messages), "turn", "position", "reply_to", "depth")
-        stored = sum(pq.read_table(file).nbytes for file in local(scratch_folder(spark, "any")).parent.glob("*/part-*"))
+        stored = sum(pq.read_table(file).nbytes for file in local(scratch_folder(spark, "any")).parent.rglob("part-*"))
     assert placed[1:] == [(turn, turn, (turn - 1) // 2 * 2, (turn + 1) // 2) for turn in range(1, 8000)]
     assert 0 < stored < 2000 * len(placed)
 
@@ -137,7 +147,8 @@ def test_odd_rows_are_placed_once_each(cluttered):
     assert format_chats(threaded, "[%s|%s]").where("conv_id = 1").first().text.startswith("[unknown|][a|][b|")
 
 
-def test_quoted_text_is_never_stored_but_tells_messages_apart(cluttered):
+def test_quoted_text_is_never_stored_but_tells_messages_apart(cluttered, monkeypatch):
+    monkeypatch.setattr(quotations, "_SHORT_MESSAGES", 0)
     questions = [(1, 0, "ann", "Tea at 4.30?\n\nOr later"), (1, 1, "bob", "Coffee?")]
     answers = [(1, 2, "cyd", "> Or\n> later\nYes."), (1, 2, "cyd", "> Coffee?\n> Lost words.\nYes.")]
     threaded = thread_messages(cluttered(MESSAGES, *questions, *answers, *answers))
@@ -151,6 +162,29 @@ def test_quoted_text_is_never_stored_but_tells_messages_apart(cluttered):
     assert "Yes." in stored and "lost" not in stored.lower()
 
 
+def test_short_and_long_conversations_are_threaded_alike(cluttered, monkeypatch):
+    draw = random.Random(2)
+    lines = ["", "```", "Ann wrote:", ":-)", "One. Two", *(f"{prose(number, 3)}." for number in range(6))]
+
+    def text() -> str | None:
+        marked = (draw.choice(["", "", "> ", ">> "]) + draw.choice(lines) for _ in range(draw.randrange(7)))
+        return "\n".join(marked) or None
+
+    conversations, turns = [None, *range(15)], [None, *range(12)]
+    rows = [(draw.choice(conversations), draw.choice(turns), draw.choice([None, "a"]), text()) for _ in range(250)]
+    messages = cluttered(MESSAGES, *rows, *rows[:30])
+    by_windows = thread_messages(messages)
+    monkeypatch.setattr(quotations, "_SHORT_MESSAGES", 0)
+    by_joins = thread_messages(messages)
+    assert by_windows.dtypes == by_joins.dtypes
+    assert rows_of(by_windows) == rows_of(by_joins)
+
+
+def test_short_conversations_are_shuffled_once(spark, corpus_dir):
+    plan = jobs.chat_transcripts(spark, corpus_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_conversations_without_quotes_keep_their_turns_and_need_no_python(spark, corpus_dir, executed_plans):
     expected: dict[int, str] = {}
     for conv_id, _, role, text in rows_of(pq.read_table(f"{corpus_dir}/conversations.parquet")):
