@@ -179,6 +179,75 @@ def test_every_toxic_passage_is_found_however_far_into_a_text(documents, clutter
     assert rows_of(drop_toxic(documents(*rows), model), "doc_id", "text") == in_order(ODD_ROWS)
 
 
+def test_toxicity_scores_are_those_of_a_plain_version(documents, cluttered):
+    def text(number: int) -> str:
+        insults = [f"xyz{(number + place) % 7}{number % 3}" for place in range(3)]
+        middle = insults if number % 3 == 0 else insults[:1] if number % 20 == 1 else []
+        return " ".join([prose(number, 10 + number % 9), *middle, prose(number + 500, 8)])
+
+    texts, labels = [text(number) for number in range(90)], np.array([int(number % 3 == 0) for number in range(60)])
+    counts = [Counter(), Counter()]
+    for own, label in zip(texts, labels):
+        counts[label].update({token for word in own.split() for token in (word, f"{word[:4]}-")})
+    priors = [0.1 * count.total() / min(map(Counter.total, counts)) for count in counts]
+
+    def segment_scores(own: str, own_label: int | None) -> list[float]:
+        def log_odds(token: str) -> float:
+            clean, toxic = ((counts[label][token] - int(label == own_label)) / priors[label] for label in (0, 1))
+            return np.log1p(toxic) - np.log1p(clean)
+
+        scores = [max(log_odds(word), log_odds(f"{word[:4]}-")) - 2.5 for word in own.split()]
+        return [score for *_, score in segments_by_brute_force(scores)]
+
+    clean_texts = [own for own, label in zip(texts, labels) if label == 0]
+    by_chance = [1.0, *(score for own in clean_texts for score in segment_scores(own, 0))]
+    rate = len(by_chance) / (sum(len(own.split()) for own in clean_texts) + 1)
+
+    def evidence(own: str, own_label: int | None = None) -> float:
+        expected = rate * len(own.split()) * np.exp(-np.array(segment_scores(own, own_label)) / np.mean(by_chance))
+        return np.sqrt(-np.log(-np.expm1(-expected)).sum())
+
+    probability = fit_sigmoid(np.array(list(map(evidence, texts, labels))), labels, np.ones(len(labels)))
+    given_rows = documents(*enumerate(texts))
+    model = fit_toxicity(given_rows, cluttered(LABELS, *((n, None, int(label)) for n, label in enumerate(labels))))
+    scores = [score for _, score in rows_of(score_toxicity(given_rows, model), "doc_id", "score")]
+    assert scores == pytest.approx(probability(np.array(list(map(evidence, texts)))).tolist(), abs=1e-6)
+    assert min(scores) < 0.1 and max(scores) > 0.9
+
+
+def test_quality_margins_are_those_of_a_plain_version(documents, cluttered):
+    def text(number: int) -> str:
+        words = prose(number, 15 + number % 10, "abc" if number % 2 else "bcd").split()
+        shouts_every = 9 if number % 2 else 4
+        return " ".join(word.upper() if place % shouts_every == 3 else word for place, word in enumerate(words))
+
+    def ngrams(own: str) -> set:
+        words = own.split()
+        pairs = list(zip([None, *words], words))
+        shapes = [None] * 3 + [(word.isupper(), word == previous) for previous, word in pairs]
+        runs = (tuple(shapes[end - length : end]) for end in range(4, len(shapes) + 1) for length in range(1, 5))
+        return {*words, *pairs, *runs}
+
+    texts, labels = [text(number) for number in range(60)], np.arange(40) % 2
+    held = list(map(ngrams, texts))
+    known = set().union(*held[:40])
+    indicators = np.array([[gram in own for gram in known] for own in held])
+    counts = np.array([indicators[:40][labels == label].sum(axis=0) for label in (0, 1)])
+    poor, good = np.log1p(counts * counts.sum(axis=1).min() / counts.sum(axis=1, keepdims=True))
+    features = indicators * (good - poor)
+    features /= np.linalg.norm(features, axis=1, keepdims=True)
+    # The same dual problem, solved by projected gradient ascent.
+    signed_kernel, duals = (features @ features[:40].T + 1) * (2 * labels - 1), np.zeros(40)
+    for _ in range(20_000):
+        duals = np.clip(duals + (1 - (2 * labels - 1) * (signed_kernel[:40] @ duals)) / 80, 0, 1)
+
+    given_rows = documents(*enumerate(texts))
+    model = fit_quality(given_rows, cluttered(LABELS, *((n, int(label), None) for n, label in enumerate(labels))))
+    scores = np.array([score for _, score in rows_of(score_quality(given_rows, model), "doc_id", "score")])
+    margins = (np.log(scores / (1 - scores)) - model.probability.intercept) / model.probability.slope
+    assert margins == pytest.approx(signed_kernel @ duals, abs=0.1)
+
+
 def test_coordinate_descent_reaches_the_least_hinge_loss():
     random = np.random.default_rng(0)
     points = random.normal(size=(60, 3))
