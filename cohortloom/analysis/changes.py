@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.sql import named
+from cohortloom.operators.joins import attach
 from cohortloom.operators.ranking import join_firsts, union_all
 
 _FOLLOWED = ("cancerdate", "site", "split")
@@ -40,3 +41,25 @@ def subject_changes(before: DataFrame, after: DataFrame, events: DataFrame) -> D
         *(f"{side}.{name} AS {side}_{name}" for name in _FOLLOWED for side in ("old", "new")),
         "coalesce(n_events, 0) AS n_events",
     )
+
+
+def row_changes(states: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per `stage` and subject whose rows differ before and after: `n_removed`, `n_added` and `n_left`.
+
+    Each repeat counts, and nulls are equal. Checksums find the subjects, so that only their rows are shuffled.
+    """
+
+    def side(stage: str, rows: DataFrame, sign: int) -> DataFrame:
+        columns = named(stage=f"'{stage}'", content="to_json(struct(*))", sign=str(sign))
+        return rows.withColumnRenamed("e_patid", "subject_id").select("subject_id", *columns)
+
+    key = ["stage", "subject_id"]
+    both = union_all(*(side(stage, rows, sign) for stage, pair in states.items() for rows, sign in zip(pair, (-1, 1))))
+    sums = both.groupBy(*key).agg(*named(balance="sum(sign * cast(xxhash64(content) AS decimal(19)))"))
+    return (
+        attach(both, sums.where("balance != 0").select(*key), key, "left_semi")
+        .groupBy(*key, "content")
+        .agg(*named(gain="sum(sign)", kept="count_if(sign = 1)"))
+        .groupBy(*key)
+        .agg(*named(n_removed="sum(greatest(-gain, 0))", n_added="sum(greatest(gain, 0))", n_left="sum(kept)"))
+    )

@@ -1,19 +1,33 @@
-"""Jobs that bring a finished study up to date with later deliveries.
+"""Jobs that bring a finished study up to date with later deliveries and opt-outs.
 
-Each merges the deliveries into a copy of an input table in `output_dir`, which all later work there uses in
-place of the original, and redoes only the stages that depend on it.
+Deliveries are merged into a copy of an input table in `output_dir`, which all later work there uses in
+place of the original. Only the stages that depend on it are redone.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import changes
 from cohortloom.jobs import deliveries
-from cohortloom.jobs._setup import DEFAULT_DESIGN, merge_codelist_sheets, open_stored_study, output_folder
+from cohortloom.jobs._setup import (
+    DEFAULT_DESIGN,
+    listed_subjects,
+    merge_codelist_sheets,
+    open_stored_study,
+    output_folder,
+)
+from cohortloom.plans import withdrawal
+from cohortloom.plans.inspection import StudyAsStored
+from cohortloom.plans.stages import StoredStudy
 from cohortloom.settings import StudyDesign
 from cohortloom.sources import schemas
 
+logger = logging.getLogger(__name__)
+
 
 def apply_curation_to_study(
     spark: SparkSession,
@@ -61,3 +75,34 @@ def apply_registry_update(
     updated = open_stored_study(spark, data_dir, output_dir, design)
     events = updated.release()
     return changes.subject_changes(before, updated.subjects.read(), events)
+
+
+def withdraw_patients(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    design: StudyDesign = DEFAULT_DESIGN,
+    subject_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Take patients who opted out from the study in `output_dir`, and count each subject's changed rows per stage.
+
+    The study keeps the settings that it was stored with. Its earlier versions are not deleted: a warning names the
+    folders that must be removed to complete the erasure.
+
+    Without `output_dir` this is a trial on a fresh study, by default with all who have several rows in `patients`.
+    """
+    if not output_dir:
+        study = open_stored_study(spark, data_dir, None, design, keep_intermediates=True)
+        study.run()
+    elif subject_ids is None:
+        raise ValueError(f"name the subject_ids to withdraw from the study in {output_dir}")
+    else:
+        found = StudyAsStored(spark, data_dir, str(output_dir), design.cancer_type)
+        study = StoredStudy(spark, found.settings, found.population)
+    repeated = study.tables["patients"].groupBy("e_patid").count().where("count > 1").toDF("subject_id", "count")
+    receipt = withdrawal.withdraw(study, repeated if subject_ids is None else listed_subjects(spark, subject_ids))
+    if earlier := withdrawal.folders_to_erase(study):
+        logger.warning("withdrawn patients' rows remain until these folders are deleted: %s", ", ".join(earlier))
+    if others := withdrawal.folders_of_other_jobs(study):
+        logger.warning("these outputs of other jobs may hold withdrawn patients too: %s", ", ".join(others))
+    return receipt

@@ -10,6 +10,8 @@
 | 4a    | `measurement_profile`                                         |
 | 4b    | `rules_template`                                              |
 | 5     | `cleaned_shards`                                              |
+
+Patients listed in `withdrawn` keep their place in the draw, the splits and the shards, but no stage stores their rows.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analysis import tracing
 from cohortloom.functions.sql import as_rows, named, sum_where
-from cohortloom.operators import cleaning, curation, extraction, timelines
+from cohortloom.operators import cleaning, curation, extraction, splits, timelines
 from cohortloom.operators.codelists import with_code_parts
 from cohortloom.operators.joins import attach, of_patients
 from cohortloom.operators.ranking import union_all
@@ -86,6 +88,7 @@ class StoredStudy:
         self.cleaned_shards = ShardedTable(spark, self.path("cleaned_shards"), schemas.CLEANED_SHARD)
         self.full_history = ParquetTable(spark, self.path("full_history"), schemas.FULL_HISTORY, max_rows=100_000)
         self.drug_shards = ShardedTable(spark, self.path("drug_shards"), schemas.DRUG_SHARD)
+        self.withdrawn = ParquetTable(spark, self.path("withdrawn"), "subject_id bigint")
 
         people = ("patients", "cancer_registry", "predefined_cases")
         events = self.sorted_events if settings.keep_intermediates else "observations"
@@ -156,14 +159,25 @@ class StoredStudy:
             raise MissingOutputError(f"there are no rules to clean the shards in {self.settings.study_dir} by")
         return self.cleaned_shards.read()
 
+    def remaining(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `subject_id`, or else `e_patid`, has not been withdrawn."""
+        if not self.withdrawn.exists():
+            return rows
+        key = "subject_id" if "subject_id" in rows.columns else "e_patid"
+        return attach(rows, self.withdrawn.read().toDF(key), key, "left_anti").select(*rows.columns)
+
+    def withdrawal_note(self) -> dict:
+        """The part of an output's note that names the list of withdrawn patients, if there is one."""
+        return {"withdrawn": version_number(self.withdrawn.current())} if self.withdrawn.exists() else {}
+
     def extract_full_history(self) -> DataFrame:
         """Store the subjects' whole records up to diagnosis, for studies that want no window."""
         history = extraction.censor_at_index(self.population.events, self.subjects.read())
-        return self.full_history.write(history.withColumnRenamed("subject_id", "e_patid"))
+        return self.full_history.write(history.withColumnRenamed("subject_id", "e_patid"), self.withdrawal_note())
 
     def build_drug_shards(self) -> DataFrame:
         """Store whole-history timelines that include the starts and ends of drug episodes."""
-        self._write_sharded(self.drug_shards, self.plan.drug_timelines_of(self.subjects.read()))
+        self._write_sharded(self.drug_shards, self.plan.drug_timelines_of(self.subjects.read()), self.withdrawal_note())
         return self.drug_shards.read()
 
     def manifest(self) -> DataFrame:
@@ -258,7 +272,7 @@ class StoredStudy:
                 note[source] = self.tables.manifest(source)
             else:
                 note[source.path.rpartition("/")[2]] = version_number(source.current()) if source.exists() else None
-        return note
+        return note | self.withdrawal_note()
 
     def _expand(self, names: tuple[str, ...]) -> list[str]:
         stages = [stage for name in names for stage in STAGE_GROUPS.get(name, [name])]
@@ -274,19 +288,33 @@ class StoredStudy:
         # A fresh plan sees the log as it is now. The cohort only counts as finished once its members are logged.
         members = Study(self.population, design, self.log).cohort
         with self.cohort.new_version(note) as folder:
-            self.cohort.write_files(members, folder)
+            self.cohort.write_files(self.remaining(members), folder)
             if self.log.versions() != logged:
                 raise RuntimeError("another study was logged while this cohort was drawn; run stage 1 again")
             self.log.merge(design.cancer_type, self.cohort.read_files(folder), self.tables.or_empty("subject_log"))
 
     def _build_subjects(self, note: dict) -> None:
-        members = self.cohort.read()
+        members = self.remaining(self.cohort.read())
         with self.subjects.new_version(note) as folder:
             spans = self.record_spans.write(self.plan.record_spans(members), self._spans_note(folder))
-            self.subjects.write_files(self.plan.subject_table(members, spans), folder)
+            self.subjects.write_files(self.remaining(self.plan.subject_table(self._as_drawn(members), spans)), folder)
+
+    def _as_drawn(self, members: DataFrame) -> DataFrame:
+        """The members and those withdrawn from among them, who are drawn again since only their ids are stored."""
+        if not self.withdrawn.exists():
+            return members
+        absent = attach(self.plan.cohort, self.withdrawn.read(), "subject_id", "left_semi")
+        return materialize(union_all(*(rows.select("subject_id", "is_case") for rows in (members, absent))), "drawn")
+
+    def _shard_places(self) -> DataFrame:
+        members = self.remaining(self.subjects.read())
+        if self.withdrawn.exists():
+            members = materialize(splits.stratified_split(self._as_drawn(members), seed=self.plan.design.seed), "split")
+        return self.remaining(self.plan.shards_of(members))
 
     def _spans_note(self, subjects: str) -> dict:
-        return {"subjects": version_number(subjects), "observations": self.tables.manifest("observations")}
+        note = {"subjects": version_number(subjects), "observations": self.tables.manifest("observations")}
+        return note | self.withdrawal_note()
 
     def _windowed_events(self) -> DataFrame:
         """The subjects' extracted events. Stored spans are used unless observations have arrived since."""
@@ -306,9 +334,9 @@ class StoredStudy:
         events = self.sorted_events.read() if self.settings.keep_intermediates else self._windowed_events()
         self._write_sharded(self.shards, self.plan.timelines_of(events, self.subjects.read()), note)
 
-    def _write_sharded(self, output: ShardedTable, events: DataFrame, note: dict | None = None) -> None:
+    def _write_sharded(self, output: ShardedTable, events: DataFrame, note: dict) -> None:
         with output.new_version(note) as folder:
-            places = output.write_index("subjects", self.plan.shards_of(self.subjects.read()), folder)
+            places = output.write_index("subjects", self._shard_places(), folder)
             output.write_files(attach(events, places, "subject_id"), folder)
 
     def _profile_measurements(self, note: dict) -> None:
