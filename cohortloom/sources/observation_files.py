@@ -40,9 +40,11 @@ def parse_folder(spark: SparkSession, path: str, id_columns: Sequence[str] = PAT
     return parse_lines(folder_lines(spark, path, id_columns))
 
 
-def folder_lines(spark: SparkSession, path: str | list[str], id_columns: Sequence[str] = PATIENT_ID) -> DataFrame:
+def folder_lines(
+    spark: SparkSession, path: str | list[str], id_columns: Sequence[str] = PATIENT_ID, open_once: bool = False
+) -> DataFrame:
     """The numbered lines of a folder or of some files, read in splits, in the form that `parse_lines` takes."""
-    return read_lines(spark, path, _layout(id_columns))
+    return read_lines(spark, path, _layout(id_columns), open_once=open_once)
 
 
 def _layout(id_columns: Sequence[str]) -> dict[str, str]:

@@ -20,6 +20,8 @@ from cohortloom.streaming.tables import BatchTable, bucket_of
 _DIGEST_BUCKETS = 64
 # The paths of a batch are handed to its reader as a list.
 _DEFAULT_FILES_PER_BATCH = 10_000
+# Below this mean size, storing the lines of a batch's files costs less than opening the files again.
+_SMALL_FILE_BYTES = 32 << 10
 _PATTERN_MARK = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -69,9 +71,12 @@ class FileLoader(StreamJob):
         self.table.write(observation_files.parse_files(attach(batch, unseen, "file_name"), keep=["digest"]), batch_id)
 
     def _load_paths(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark lists the files of a batch repeatedly if a name among them looks like a pattern.
-        if paths := sorted({_PATTERN_MARK.sub(r"\\\g<0>", path) for (path,) in batch.select("path").collect()}):
-            lines = observation_files.folder_lines(batch.sparkSession, paths)
+        batch = batch.coalesce(self.spark.sparkContext.defaultParallelism)
+        if lengths := dict(batch.select("path", "length").collect()):
+            # Spark lists the files of a batch repeatedly if a name among them looks like a pattern.
+            paths = sorted(_PATTERN_MARK.sub(r"\\\g<0>", path) for path in lengths)
+            are_small = sum(lengths.values()) < _SMALL_FILE_BYTES * len(lengths)
+            lines = observation_files.folder_lines(batch.sparkSession, paths, open_once=are_small)
             digests = batch.join(_line_sums(lines), "file_name").selectExpr("file_name", "sha2(length || sums, 256)")
             new = attach(lines, self._unseen(digests.toDF("file_name", "digest")), "file_name")
             self.table.write(observation_files.parse_lines(new, keep=["digest"]), batch_id)
@@ -79,8 +84,8 @@ class FileLoader(StreamJob):
     def _unseen(self, digests: DataFrame) -> DataFrame:
         """The first `file_name` of each `digest` that no earlier batch had. The copies' texts never gather."""
         firsts = materialize(digests.groupBy("digest").agg(*named(file_name="min(file_name)")), "digests")
-        seen = self.table.read(self.table.partitions_of(firsts.selectExpr("*", "1 AS line_no", "'' AS outcome")))
-        return firsts.join(seen, "digest", "left_anti")
+        buckets = self.table.partitions_of(firsts.selectExpr("*", "1 AS line_no", "'' AS outcome"))
+        return firsts.join(self.table.read(buckets, matching=firsts.select("digest")), "digest", "left_anti")
 
 
 def _line_sums(lines: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
 
 
 def work_of_group(spark: SparkSession, group: str) -> Counter:
-    """The `jobs` of a job group, and their `rows_read`, `bytes_read` and `rows_shuffled`."""
+    """The `jobs` of a job group, their `tasks`, and the rows and bytes that they read and shuffled."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     jobs = tracker.getJobIdsForGroup(group)
@@ -126,7 +126,8 @@ def work_of_group(spark: SparkSession, group: str) -> Counter:
     for number in (info.stageId for info in known if info and info.numCompletedTasks):
         stage = context.statusStore().lastStageAttempt(number)
         totals.update(rows_read=stage.inputRecords(), bytes_read=stage.inputBytes())
-        totals.update(rows_shuffled=stage.shuffleWriteRecords())
+        totals.update(rows_shuffled=stage.shuffleWriteRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+        totals.update(tasks=stage.numCompleteTasks())
     return totals
 
 

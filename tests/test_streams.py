@@ -204,3 +204,16 @@ def test_a_long_stream_touches_only_its_batches_partitions_and_keeps_no_scratch(
     assert set(scratch.iterdir()) == earlier_scratch
     untouched.write_bytes(content)
     assert rows_of(job.read(), "numeric_value") == [(75.0,), (76.0,), (100.0,)]
+
+
+def test_small_arrivals_share_their_tasks_and_are_opened_once(spark, executed_plans, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    # Made-up deliveries, of which all but three are copies.
+    for number in range(600):
+        (inbox / f"{number:03d}").write_text(f"e_patid\n{number % 3}\n")
+    job = FileLoader(spark, str(tmp_path / "out"), watch_folder(spark, str(inbox)))
+    (query,) = job.start()
+    query.awaitTermination()
+    assert work_of_group(spark, query.runId)["tasks"] < 600
+    assert sum("Scan text" in plan for plan in executed_plans()) == 1
+    assert rows_of(job.read(), "file_name", "source_id") == [("000", 0), ("001", 1), ("002", 2)]
