@@ -293,3 +293,17 @@ def test_a_model_with_nothing_to_learn_gives_a_constant_score(table):
     for training, score in ((examples, 2.5 / 3), (examples.limit(0), 0.5)):
         scored = logistic.predict(examples, logistic.fit_weights(training, examples), ["id"])
         assert dict(rows_of(scored)) == pytest.approx({1: score, 2: score})
+
+
+def test_a_wide_model_reaches_the_optimum_without_collecting_gradients(table, monkeypatch):
+    draw, schema = random.Random(8), "label int, features array<string>"
+    rows = [(n % 2, [f"own {n}", *(f"f{k}" for k in range(6) if draw.random() < 0.3 + n % 2 / 3)]) for n in range(80)]
+    rows.append((0, []))
+    monkeypatch.setattr(logistic, "_MOST_COLLECTED_FEATURES", 50)
+    monkeypatch.setattr(logistic, "LogisticRegression", None)
+    weights = dict(rows_of(logistic.fit_weights(table(schema, *rows), table(schema, *rows), [30.0, 3.0])))
+    errors = [label - 1 / (1 + np.exp(-sum(map(weights.get, [*held, logistic.INTERCEPT])))) for label, held in rows]
+    assert len(weights) == 87 and sum(errors) == pytest.approx(0, abs=0.002)
+    for feature in weights.keys() - {logistic.INTERCEPT}:
+        pull = sum(error for error, (_, held) in zip(errors, rows) if feature in held)
+        assert pull == pytest.approx(3.0 * weights[feature], abs=0.002)
