@@ -1,13 +1,13 @@
-"""Spells of drug supply as keyed state: each course's spells wait in Spark's state store for its next issue.
+"""Spells of drug supply as keyed state: they wait in Spark's state store for their course's next issue.
 
-A batch fetches the state of just the courses that it has issues for, so what it reads does not grow with the
-history. A course's state is bounded by the calendar, since its spells lie more than the grace period apart.
-Here a spell or interval is a row of three integers: its first day, its last day and its number of issues.
+Every key of the state costs a call to Python, so the patients of a drug share a fixed number of buckets. A batch
+fetches just the buckets that it has issues for, and however large it is, makes no more calls than there are buckets.
+A course's part of a bucket is bounded by the calendar, since its spells lie more than the grace period apart.
+Here a spell or interval is a row of integers: whose it is, its first day, its last day and its number of issues.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,13 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortloom.operators.drugs import COURSE, GRACE_DAYS
+from cohortloom.functions.chunks import chunks
+from cohortloom.operators.drugs import GRACE_DAYS
 from cohortloom.session import ship_with_tasks
+from cohortloom.streaming.tables import bucket_of
 
 ship_with_tasks(__name__)
 
-_COURSES = "subject_id bigint, drug string"
-_COLUMNS = pd.Index([*COURSE, "changes"])
+# Stored state is found by this number, so a stream cannot carry on under another.
+_BUCKETS_PER_DRUG = 512
+_NO_SUBJECT = -1
+_KEY = ["drug", "bucket"]
+_KEY_SCHEMA = "drug string, bucket bigint"
+_SPELL = ["subject_id", "first", "last", "n_issues"]
 
 
 def changed_spells(intervals: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
@@ -32,56 +38,76 @@ def changed_spells(intervals: DataFrame, grace_days: int = GRACE_DAYS) -> DataFr
     A task first merges the intervals that it has read, so a course with a third of all issues reaches its state as
     a few rows. No state expires, because an issue counts however late it comes.
     """
-    numbers = intervals.selectExpr(*COURSE, "unix_date(start_date) AS first", "unix_date(end_date) AS last", "n_issues")
-    reduced = numbers.mapInArrow(partial(_reduce, grace_days), f"{_COURSES}, intervals binary")
-    changes = reduced.groupBy(*COURSE).applyInPandasWithState(
+    numbers = intervals.selectExpr(
+        "drug",
+        f"if(subject_id IS NULL, {_NO_SUBJECT}, {bucket_of('bigint(subject_id)', _BUCKETS_PER_DRUG)}) AS bucket",
+        "coalesce(subject_id, 0L) AS subject_id",
+        "unix_date(start_date) AS first",
+        "unix_date(end_date) AS last",
+        "n_issues",
+    )
+    reduced = numbers.mapInArrow(partial(_reduce, grace_days), f"{_KEY_SCHEMA}, intervals binary")
+    changes = reduced.groupBy(*_KEY).applyInPandasWithState(
         partial(_update, grace_days),
-        outputStructType=f"{_COURSES}, changes string",
+        outputStructType=", ".join([_KEY_SCHEMA, *(f"{name} bigint" for name in _SPELL)]),
         stateStructType="spells binary",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return changes.selectExpr(*COURSE, "explode(from_json(changes, 'array<array<bigint>>')) AS spell").selectExpr(
-        *COURSE,
-        "date_from_unix_date(int(spell[0])) AS start_date",
-        "date_from_unix_date(int(spell[1])) AS end_date",
-        "spell[2] AS n_issues",
-        "spell[2] = 0 AS deleted",
+    return changes.selectExpr(
+        f"if(bucket = {_NO_SUBJECT}, NULL, subject_id) AS subject_id",
+        "drug",
+        "date_from_unix_date(int(first)) AS start_date",
+        "date_from_unix_date(int(last)) AS end_date",
+        "n_issues",
+        "n_issues = 0 AS deleted",
     )
 
 
 def merge_spells(intervals: np.ndarray, grace_days: int) -> np.ndarray:
-    """Join the intervals that overlap or lie at most `grace_days` apart."""
-    first, last, n_issues = intervals[np.argsort(intervals[:, 0])].T
-    opens = np.flatnonzero(np.concatenate([[True], first[1:] - np.maximum.accumulate(last)[:-1] > grace_days]))
-    return np.column_stack([first[opens], np.maximum.reduceat(last, opens), np.add.reduceat(n_issues, opens)])
+    """Join the intervals of one owner that overlap or lie at most `grace_days` apart, in order of owner and day.
+
+    An owner is told by all the columns before the last three.
+    """
+    rows = intervals[np.lexsort(intervals.T[-3::-1])]
+    first, last, n_issues = rows.T[-3:]
+    # Each owner gets a stretch of the number line to itself, so that one pass merges them all.
+    apart = np.append(0, np.cumsum((rows[1:, :-3] != rows[:-1, :-3]).any(axis=1))) << 34
+    gaps = (first + apart)[1:] - np.maximum.accumulate(last + apart)[:-1]
+    opens = np.flatnonzero(np.append(True, gaps > grace_days))
+    return np.column_stack([rows[opens, :-2], np.maximum.reduceat(last, opens), np.add.reduceat(n_issues, opens)])
 
 
 def _reduce(grace_days: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        rows = batch.to_pandas()
-        courses = rows.groupby(list(COURSE), sort=False, dropna=False).ngroup().to_numpy()
-        # Each course gets a stretch of the number line to itself, so that one pass merges them all.
-        apart = np.array([1 << 34, 1 << 34, 0])
-        spells = merge_spells(rows[["first", "last", "n_issues"]].to_numpy() + np.outer(courses, apart), grace_days)
-        owners = (spells[:, 0] + (1 << 33)) >> 34
-        spells -= np.outer(owners, apart)
-        parts = [part.tobytes() for part in np.split(spells, np.flatnonzero(np.diff(owners)) + 1)]
-        keys = batch.select(list(COURSE)).take(np.unique(courses, return_index=True)[1])
-        yield keys.append_column("intervals", pa.array(parts, pa.binary()))
-
-
-def _update(grace_days: int, course: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    for chunk in chunks(batches):
+        rows = chunk.to_pandas()
+        keys = rows.groupby(_KEY, sort=False, dropna=False).ngroup().to_numpy()
+        spells = merge_spells(np.column_stack([keys, rows[_SPELL].to_numpy(np.int64)]), grace_days)
+        parts = [part.tobytes() for part in np.split(spells[:, 1:], np.flatnonzero(np.diff(spells[:, 0])) + 1)]
+        owners = chunk.select(_KEY).take(np.unique(keys, return_index=True)[1])
+        yield from owners.append_column("intervals", pa.array(parts, pa.binary())).to_batches()
+
+
+def _update(grace_days: int, key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     spells = before = _unpacked(state.get[0] if state.exists else b"")
     for part in parts:
         spells = merge_spells(np.vstack([spells, _unpacked(b"".join(part["intervals"].array))]), grace_days)
     state.update((spells.tobytes(),))
+    changes = _changes(before, spells) if len(before) else spells
+    yield pd.DataFrame(dict(zip([*_KEY, *_SPELL], [*key, *changes.T])), copy=False)
+
 
-    old, new = ({first: rest for first, *rest in side.tolist()} for side in (before, spells))
-    changed = [(first, *new[first]) for first in new if new[first] != old.get(first)]
-    absorbed = [(first, first, 0) for first in old.keys() - new.keys()]
-    yield pd.DataFrame(np.array([[*course, json.dumps(changed + absorbed)]], object), columns=_COLUMNS, dtype=object)
+def _changes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The spells that are new or altered, and with no issues those that were absorbed."""
+    both = np.vstack([before, after])
+    # The sort is stable, so a spell as it was comes right before the same spell as it is.
+    order = np.lexsort((both[:, 1], both[:, 0]))
+    rows = both[order]
+    agrees = rows[1:] == rows[:-1]
+    is_replaced, is_unaltered = np.append(agrees[:, :2].all(axis=1), False), np.append(False, agrees.all(axis=1))
+    rows[order < len(before), -1] = 0
+    return rows[~is_replaced & ~is_unaltered]
 
 
 def _unpacked(spells: bytes) -> np.ndarray:
-    return np.frombuffer(spells, np.int64).reshape(-1, 3)
+    return np.frombuffer(spells, np.int64).reshape(-1, len(_SPELL))

@@ -217,3 +217,19 @@ def test_small_arrivals_share_their_tasks_and_are_opened_once(spark, executed_pl
     assert work_of_group(spark, query.runId)["tasks"] < 600
     assert sum("Scan text" in plan for plan in executed_plans()) == 1
     assert rows_of(job.read(), "file_name", "source_id") == [("000", 0), ("001", 1), ("002", 2)]
+
+
+def test_many_courses_share_few_keys_of_the_state_and_stay_apart(spark, tmp_path):
+    def deliver(n_patients: int, day: str) -> int:
+        fields = "nullif(id, 0) + 9007199254740992", "'drug'", f"date'2000-01-01' + {day}", "30"
+        issues = spark.range(n_patients).selectExpr(*fields).toDF(*schemas.column_types(ISSUES))
+        issues.write.parquet(str(inbox), "append")
+        (query,) = job.start()
+        query.awaitTermination()
+        assert rows_of(job.read()) == rows_of(merge_intervals(supply_intervals(spark.read.parquet(str(inbox)))))
+        return query.lastProgress["stateOperators"][0]["numRowsUpdated"]
+
+    (inbox := tmp_path / "inbox").mkdir()
+    job = SupplySpells(spark, str(tmp_path / "out"), spark.readStream.schema(ISSUES).parquet(str(inbox)))
+    assert 0 < deliver(10_000, "0") <= 512
+    assert 0 < deliver(3000, "int(id % 120 - 60)") <= 512
