@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions import codes
 from cohortloom.functions.sql import named, quote
+from cohortloom.operators.gathering import gather_counted
 from cohortloom.operators.ranking import union_all
 
 SAME_DAY_KEY = ("subject_id", "time", "kind", "term")
@@ -77,8 +78,14 @@ def dedupe_same_day(events: DataFrame) -> DataFrame:
 
     A valued event beats a valueless one; then the smallest code, value and unit win.
     """
-    best = events.groupBy(*SAME_DAY_KEY).agg(*named(best=f"min(struct({_PREFERENCE}))"))
-    return best.selectExpr(*SAME_DAY_KEY, *_SURVIVOR)
+    # Grouped by term first, the survivors leave in runs of equal text, which keeps a later shuffle small.
+    groups = _same_day_readings(events).groupBy("term", "subject_id", "time", "kind")
+    return groups.agg(*named(best=f"min(struct({_PREFERENCE}))")).selectExpr(*SAME_DAY_KEY, *_SURVIVOR)
+
+
+def _same_day_readings(events: DataFrame) -> DataFrame:
+    """The events with the `n_rows` that each stands for, partitioned by subject, day, kind and term."""
+    return gather_counted(events.select(*SAME_DAY_KEY, "numeric_value", "numunitid", "code"), SAME_DAY_KEY, "code")
 
 
 def same_day_groups(events: DataFrame) -> DataFrame:

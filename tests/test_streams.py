@@ -19,7 +19,7 @@ from cohortloom.streaming.drugs import SupplySpells
 from cohortloom.streaming.files import FileLoader, watch_folder
 from cohortloom.streaming.observations import MonthlyLabQuality, SameDaySurvivors
 from cohortloom.streaming.tables import BatchTable
-from tests.helpers import assert_same_table, local, rows_of, work_of_group, write_rows
+from tests.helpers import assert_same_table, local, plan_of, rows_of, work_done, work_of_group, write_rows
 
 ARRIVING = {
     "stream_ingest_files": ["source_files"],
@@ -233,3 +233,15 @@ def test_many_courses_share_few_keys_of_the_state_and_stay_apart(spark, tmp_path
     job = SupplySpells(spark, str(tmp_path / "out"), spark.readStream.schema(ISSUES).parquet(str(inbox)))
     assert 0 < deliver(10_000, "0") <= 512
     assert 0 < deliver(3000, "int(id % 120 - 60)") <= 512
+
+
+def test_a_day_with_a_great_many_copies_is_reduced_in_chunks_and_not_sorted_before_its_shuffle(spark):
+    events = spark.range(0, 200_000, 1, 4).selectExpr(
+        "7L AS subject_id", "date(NULL) AS time", "'LAB' AS kind", "'CRP' AS term", "'LAB//CRP//' || id % 2 AS code",
+        "double(nullif(id % 3, 0)) AS numeric_value", "nullif(id % 5, 0) AS numunitid",
+    )
+    survivors = SameDaySurvivors(spark, "unused", events).combine(events)
+    assert "Sort" not in plan_of(survivors).rpartition("Exchange")[2]
+    with work_done(spark) as work:
+        assert rows_of(survivors) == [(7, None, "LAB", "CRP", "LAB//CRP//0", 1.0, 1)]
+    assert work["rows_shuffled"] == 4 * 30
