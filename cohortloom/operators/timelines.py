@@ -90,12 +90,13 @@ def _same_day_readings(events: DataFrame) -> DataFrame:
 
 def same_day_groups(events: DataFrame) -> DataFrame:
     """The survivors of `dedupe_same_day` with the `n_rows` and distinct `n_values` they stand for."""
-    per_value = events.groupBy(*SAME_DAY_KEY, "numeric_value").agg(
-        *named(best=f"min(struct({_PREFERENCE}))", n_rows="count(*)")
-    )
+    # One sort serves both the window and the grouping.
+    previous = f"lag(numeric_value) OVER (PARTITION BY {', '.join(SAME_DAY_KEY)} ORDER BY numeric_value NULLS FIRST)"
     return (
-        per_value.groupBy(*SAME_DAY_KEY)
-        .agg(*named(best="min(best)", n_rows="sum(n_rows)", n_values="count(numeric_value)"))
+        _same_day_readings(events)
+        .selectExpr("*", f"numeric_value IS DISTINCT FROM {previous} AS is_new_value")
+        .groupBy(*SAME_DAY_KEY)
+        .agg(*named(best=f"min(struct({_PREFERENCE}))", n_rows="sum(n_rows)", n_values="count_if(is_new_value)"))
         .selectExpr(*SAME_DAY_KEY, *_SURVIVOR, "n_rows", "n_values")
     )
 

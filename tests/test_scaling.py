@@ -11,11 +11,12 @@ from cohortloom.jobs import study as study_jobs
 from cohortloom.operators import extraction
 from cohortloom.operators.codelists import map_codes
 from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING, attach, is_small, narrow_to
+from cohortloom.operators.timelines import same_day_groups
 from cohortloom.session import build_session, with_settings
 from cohortloom.sources import sizes
 from cohortloom.sources.scratch import Relay, materialize, scratch_scope, shared_folder
 from cohortloom.sources.sizes import known_size, measure
-from tests.helpers import assert_same_table, local, plan_of, work_done
+from tests.helpers import assert_same_table, local, plan_of, rows_of, work_done
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -153,3 +154,13 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_same_day_groups_take_one_shuffle_and_one_sort(table):
+    day = (1, None, "LAB", "CRP")
+    readings = [("a", None, 1), ("b", 2.0, None), ("b", 2.0, 4), ("b", 2.0, 4), ("c", 0.0, 1), ("c", -0.0, 1)]
+    schema = "subject_id bigint, time date, kind string, term string, code string, numeric_value double, numunitid int"
+    groups = same_day_groups(table(schema, *(day + reading for reading in readings), (2, *day[1:], "a", None, None)))
+    plan = plan_of(groups)
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+    assert rows_of(groups) == [(*day, "b", 2.0, 4, 6, 2), (2, *day[1:], "a", None, None, 1, 0)]
