@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from cohortloom.functions.dates import day_month_year
 from cohortloom.functions.numbers import within_float_range
 from cohortloom.functions.sql import named, one_of, sum_where
+from cohortloom.operators.gathering import gather_counted
 from cohortloom.operators.joins import attach
+from cohortloom.operators.ranking import union_all
 from cohortloom.sources.lines import tab_fields
 from cohortloom.sources.scratch import materialize
 from cohortloom.sources.sheets import sheet_records
@@ -76,33 +78,34 @@ def audit_records(records: DataFrame, patient_kinds: Iterable[str]) -> DataFrame
 
 
 def practice_data_quality(observations: DataFrame, patients: DataFrame, code_map: DataFrame) -> DataFrame:
-    """Per practice, the observations with each kind of flaw. Unknown patients count under a null practice."""
+    """Per practice, the observations with each kind of flaw. Unknown patients count under a null practice.
+
+    Flaws of a single row are summed where it is read. Only the search for repeats shuffles the observations.
+    """
+    identity = ("e_patid", "obsdate", "value", "numunitid", "medcodeid")
+    is_first = f"row_number() OVER (PARTITION BY {', '.join(identity)} ORDER BY n_rows) = 1"
+    repeats = (
+        gather_counted(observations.select(*identity), ["e_patid", "obsdate", "medcodeid"], "medcodeid")
+        .selectExpr("e_patid", f"n_rows - int({is_first}) AS n_repeats")
+        .where("n_repeats > 0")
+    )
     delay = "datediff(enterdate, time)"
-    distinct_rows = (
-        observations.selectExpr("*", f"{day_month_year('obsdate')} AS time")
-        .groupBy("e_patid", "obsdate", "medcodeid", "value", "numunitid")
-        .agg(
-            *named(
-                year="year(max(time))",
-                n_rows="count(*)",
-                n_future=f"count_if({delay} < 0)",
-                n_late=f"count_if({delay} > {LATE_AFTER_DAYS})",
-            )
-        )
+    conditions = {
+        "n_rows": "true",
+        "n_future": f"{delay} < 0",
+        "n_late": f"{delay} > {LATE_AFTER_DAYS}",
+        "n_unitless": f"numunitid IS NULL AND {within_float_range('value')} IS NOT NULL",
+        "n_unmapped": "tier IS NULL",
+    }
+    flagged = (
+        attach(observations, code_map.select("medcodeid", "tier"), "medcodeid", "left")
+        .selectExpr("*", f"{day_month_year('obsdate')} AS time")
+        .select("e_patid", *named(year="year(time)", **conditions))
     )
     patient_years = (
-        attach(distinct_rows, code_map.select("medcodeid", "tier"), "medcodeid", "left")
+        union_all(flagged, repeats)
         .groupBy(*named(subject_id="e_patid"), "year")
-        .agg(
-            *named(
-                n_rows="sum(n_rows)",
-                n_future="sum(n_future)",
-                n_late="sum(n_late)",
-                n_unitless=sum_where("n_rows", f"numunitid IS NULL AND {within_float_range('value')} IS NOT NULL"),
-                n_unmapped=sum_where("n_rows", "tier IS NULL"),
-                n_repeats="sum(n_rows - 1)",
-            )
-        )
+        .agg(*named(**{name: f"count_if({name})" for name in conditions}, n_repeats=sum_where("n_repeats")))
     )
     return (
         patient_years.join(patients.select("subject_id", "e_pracid", "yob"), "subject_id", "left")

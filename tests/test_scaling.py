@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from cohortloom.analysis.quality import practice_data_quality
 from cohortloom.jobs import sql
 from cohortloom.jobs import study as study_jobs
 from cohortloom.operators import extraction
@@ -164,3 +165,17 @@ def test_same_day_groups_take_one_shuffle_and_one_sort(table):
     plan = plan_of(groups)
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
     assert rows_of(groups) == [(*day, "b", 2.0, 4, 6, 2), (2, *day[1:], "a", None, None, 1, 0)]
+
+
+def test_practice_quality_shuffles_the_observations_once(spark, table, configured):
+    observations = spark.range(0, 42_000, 1, 2).selectExpr(
+        "id % 40000 DIV 20 AS e_patid", "'01/02/2020' AS obsdate", "string(id % 20) AS medcodeid",
+        "double(NULL) AS value", "bigint(NULL) AS numunitid", "date'2020-02-01' + if(id < 40000, 0, 31) AS enterdate",
+    )
+    patients = table("subject_id bigint, e_pracid bigint, yob int", (0, 5, 2021))
+    code_map = table("medcodeid string, tier int", ("3", 1))
+    with configured({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        with work_done(spark) as work:
+            scores = rows_of(practice_data_quality(observations, patients, code_map))
+    assert scores == [(None, 41_960, 0, 0, 0, 1980, 0, 39_862, 1980), (5, 40, 0, 40, 0, 20, 0, 38, 20)]
+    assert work["rows_shuffled"] < 50_000
