@@ -46,18 +46,23 @@ def subject_changes(before: DataFrame, after: DataFrame, events: DataFrame) -> D
 def row_changes(states: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Per `stage` and subject whose rows differ before and after: `n_removed`, `n_added` and `n_left`.
 
-    Each repeat counts, and nulls are equal. Checksums find the subjects, so that only their rows are shuffled.
+    Each repeat counts, and nulls are equal. Checksums find the subjects, so that only their rows are turned into
+    text and shuffled.
     """
 
     def side(stage: str, rows: DataFrame, sign: int) -> DataFrame:
-        columns = named(stage=f"'{stage}'", content="to_json(struct(*))", sign=str(sign))
-        return rows.withColumnRenamed("e_patid", "subject_id").select("subject_id", *columns)
+        rows = rows.withColumnRenamed("e_patid", "subject_id")
+        # The hash passes over nulls, so it is also told where they are.
+        hashed = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
+        columns = named(stage=f"'{stage}'", content="to_json(struct(*))", digest=f"xxhash64({hashed})", sign=str(sign))
+        return rows.select("subject_id", *columns)
 
     key = ["stage", "subject_id"]
     both = union_all(*(side(stage, rows, sign) for stage, pair in states.items() for rows, sign in zip(pair, (-1, 1))))
-    sums = both.groupBy(*key).agg(*named(balance="sum(sign * cast(xxhash64(content) AS decimal(19)))"))
+    halves = named(high="sum(sign * (digest >> 32))", low="sum(sign * (shiftleft(digest, 32) >> 32))")
+    sums = both.groupBy(*key).agg(*halves)
     return (
-        attach(both, sums.where("balance != 0").select(*key), key, "left_semi")
+        attach(both, sums.where("high != 0 OR low != 0").select(*key), key, "left_semi")
         .groupBy(*key, "content")
         .agg(*named(gain="sum(sign)", kept="count_if(sign = 1)"))
         .groupBy(*key)

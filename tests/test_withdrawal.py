@@ -75,3 +75,10 @@ def test_changed_rows_count_each_repeat_and_take_nulls_as_equal(table):
     before = table(schema, (1, None, 1), (1, None, 1), (2, None, 5), (3, None, None), (4, 1, 1))
     after = table(schema, (1, None, 1), (2, 5, None), (3, None, None))
     assert rows_of(row_changes({"x": (before, after)})) == [("x", 1, 1, 0, 1), ("x", 2, 1, 1, 1), ("x", 4, 1, 0, 0)]
+
+
+def test_changed_subjects_are_found_without_turning_rows_into_text(spark, executed_plans):
+    before = spark.range(1000).selectExpr("id AS subject_id", "id AS a")
+    changes = row_changes({"x": (before, before.where("a != 7"))})
+    assert not any("ToJson" in plan or "to_json" in plan for plan in executed_plans())
+    assert rows_of(changes) == [("x", 7, 1, 0, 0)]
