@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.jobs._setup import DEFAULT_DESIGN, output_folder, patients_to_review, study_to_read
-from cohortloom.plans.charts import PatientCharts, chart_entries
+from cohortloom.plans.charts import PatientCharts
 from cohortloom.plans.inspection import StudyAsStored, inspect_studies
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
@@ -34,7 +34,7 @@ def show_stored_rows(
 
 def build_patient_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every patient's observations, prescriptions and tumours with their descriptions, clustered by patient."""
-    return _charts(spark, output_dir).write(chart_entries(Population(spark, data_dir, output_dir)))
+    return _charts(spark, output_dir).build(Population(spark, data_dir, output_dir))
 
 
 def fetch_patient_charts(
@@ -65,5 +65,5 @@ def _charts(spark: SparkSession, output_dir: str | None) -> PatientCharts:
 def _stored_charts(population: Population, output_dir: str | None) -> PatientCharts:
     charts = _charts(population.spark, output_dir)
     if not charts.exists():
-        charts.write(chart_entries(population))
+        charts.build(population)
     return charts

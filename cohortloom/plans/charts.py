@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.analysis.timelines import trajectory_audit
-from cohortloom.functions.dates import day_month_year
 from cohortloom.operators.codelists import dictionary_field
-from cohortloom.operators.extraction import trajectory_bounds
-from cohortloom.operators.joins import attach, of_patients
+from cohortloom.operators.extraction import standardize_observations, trajectory_bounds
+from cohortloom.operators.joins import attach, is_small, of_patients
 from cohortloom.operators.lookups import lookup_list
 from cohortloom.operators.ranking import union_all
 from cohortloom.plans.population import Population
 from cohortloom.settings import StudyDesign
 from cohortloom.sources import schemas
-from cohortloom.sources.outputs import ParquetTable
+from cohortloom.sources.outputs import ParquetTable, in_ranges
 from cohortloom.sources.scratch import materialize
 
 
@@ -24,32 +23,54 @@ def chart_entries(population: Population) -> DataFrame:
 
     Nothing is dropped, be it repeated, undated or unknown. Each code has one description at most, so repeats in the
     code tables multiply no row.
+
+    The entries are partitioned by ranges of patients. If the code tables can be broadcast, the records are dealt out
+    while they are raw, so each is parsed and described once, and no description is shuffled.
     """
     tables = population.tables
     terms = dictionary_field(tables["medical_dictionary"], "term", "description")
-    units = lookup_list(tables["lookups"], "unit").toDF("unit", "unit_name")
-    described = attach(population.events, terms, "medcodeid", "left").selectExpr("*", "string(numunitid) AS unit")
-    observed = attach(described, units, "unit", "left").withColumnRenamed("medcodeid", "raw_code")
+    products = population.product_map.selectExpr("code AS medcodeid", "term AS description")
+    descriptions = materialize(_by_origin(terms, products), "descriptions")
+    units = materialize(lookup_list(tables["lookups"], "unit").toDF("unit", "unit_name"), "units")
+    joins_in_place = is_small(descriptions) and is_small(units)
 
-    issues = tables["drug_issues"].selectExpr(
-        "e_patid AS subject_id", f"{day_month_year('issuedate')} AS time", "prodcodeid AS raw_code", "duration"
+    # Issues and tumours travel in the columns of an observation.
+    records = _by_origin(
+        tables["observations"].select("e_patid", "obsdate", "medcodeid", "value", "numunitid"),
+        tables["drug_issues"].selectExpr("e_patid", "issuedate AS obsdate", "prodcodeid AS medcodeid", "duration"),
+        population.tumours.selectExpr("subject_id AS e_patid", "cancerdate", "site AS medcodeid"),
+    )
+    records = in_ranges(records, ["e_patid"]) if joins_in_place else records
+    events = standardize_observations(records, keep=["origin", "duration", "cancerdate"])
+    described = attach(events, descriptions, ["origin", "medcodeid"], "left").selectExpr(
+        "* EXCEPT (time)",
+        "coalesce(cancerdate, time) AS time",
+        "elt(origin, 'observations', 'drug_issues', 'cancer_registry') AS source",
+        "medcodeid AS raw_code",
+        "string(numunitid) AS unit",
     )
-    products = population.product_map.selectExpr("code AS raw_code", "term AS description")
-    sources = {
-        "observations": observed,
-        "drug_issues": attach(issues, products, "raw_code", "left"),
-        "cancer_registry": population.tumours.selectExpr("subject_id", "cancerdate AS time", "site AS raw_code"),
-    }
-    entries = union_all(*(rows.selectExpr("*", f"'{name}' AS source") for name, rows in sources.items()))
-    return schemas.conform(entries, schemas.CHARTS)
+    entries = schemas.conform(attach(described, units, "unit", "left"), schemas.CHARTS)
+    return entries if joins_in_place else in_ranges(entries, ["subject_id"])
+
+
+def _by_origin(*tables: DataFrame) -> DataFrame:
+    """The rows of several tables, with the number of their table, from 1, as `origin`."""
+    return union_all(*(rows.selectExpr("*", f"{number} AS origin") for number, rows in enumerate(tables, 1)))
 
 
 class PatientCharts(ParquetTable):
-    """The `chart_entries`, clustered by patient. The methods take tables of `subject_id`s, and only read."""
+    """The `chart_entries`, clustered by patient. The lookups take tables of `subject_id`s, and only read."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schemas.CHARTS, cluster_by=("subject_id", "time"))
 
+    def build(self, population: Population) -> DataFrame:
+        """Replace the charts by those of a population, and return their rows as stored."""
+        entries = chart_entries(population)
+        with self.new_version() as folder:
+            self._write_ranges(entries, folder)
+        return self.read_files(folder)
+
     def fetch(self, requested: DataFrame) -> DataFrame:
         """The patients' entries in order of patient and time, undated ones last.
 

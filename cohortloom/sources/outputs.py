@@ -153,12 +153,14 @@ class ParquetTable(StoredTable):
         self.cluster_by = cluster_by
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
-        rows, options = schemas.conform(rows, self.schema), {"maxRecordsPerFile": self.max_rows}
+        rows = schemas.conform(rows, self.schema)
+        self._write_ranges(in_ranges(rows, self.cluster_by) if self.cluster_by else rows, folder)
+
+    def _write_ranges(self, rows: DataFrame, folder: str) -> None:
+        """Write rows that already lie in the tasks where they belong."""
+        options = {"maxRecordsPerFile": self.max_rows}
         if self.cluster_by:
-            # The last key lets the ranges divide even equal rows among tasks.
-            keyed = rows.selectExpr("*", "spark_partition_id() AS _source")
-            ranges = keyed.repartitionByRange(*self.cluster_by, "_source").drop("_source")
-            rows = ranges.sortWithinPartitions(*self.cluster_by)
+            rows = rows.sortWithinPartitions(*self.cluster_by)
             options["parquet.block.row.count.limit"] = self.spark.conf.get(ROW_GROUP_SETTING, str(DEFAULT_ROW_GROUP))
         rows.write.options(**options).parquet(folder, partitionBy=self.partition_by, compression="snappy")
 
@@ -185,6 +187,13 @@ class CsvTable(StoredTable):
         return self.spark.read.options(**_CSV_DIALECT, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex)
 
 
+def in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows partitioned by ranges of `columns`. They are computed twice, once to sample the ranges."""
+    # The last key lets the ranges divide even equal rows among tasks.
+    keyed = rows.selectExpr("*", "spark_partition_id() AS _source")
+    return keyed.repartitionByRange(*columns, "_source").drop("_source")
+
+
 def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
