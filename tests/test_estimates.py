@@ -18,7 +18,7 @@ from cohortloom.jobs import sql
 from cohortloom.models import logistic, risk
 from cohortloom.operators.codelists import with_code_parts
 from tests import brute_force
-from tests.helpers import read_report, rows_of
+from tests.helpers import plan_of, read_report, rows_of
 
 TIMELINES = "subject_id bigint, time date, code string, numeric_value double"
 SUBJECTS = "subject_id bigint, split string, is_case int, gender int"
@@ -307,3 +307,11 @@ def test_a_wide_model_reaches_the_optimum_without_collecting_gradients(table, mo
     for feature in weights.keys() - {logistic.INTERCEPT}:
         pull = sum(error for error, (_, held) in zip(errors, rows) if feature in held)
         assert pull == pytest.approx(3.0 * weights[feature], abs=0.002)
+
+
+def test_absent_features_are_dropped_before_they_are_gathered(spark, table, tmp_path):
+    findings = table("subject_id bigint, term string, days_back int, level string", (1, "a", 400, None))
+    subjects = table(f"{SUBJECTS}, born date, last_day date", *((n, "test", 0, 1, None, None) for n in (1, 2)))
+    examples = risk.CaseClassifier(spark, str(tmp_path), "lung").examples(findings, subjects)
+    assert "isnotnull(feature" in plan_of(examples)
+    assert rows_of(examples, "subject_id", "features") == [(1, ["a", "gender 1"]), (2, ["gender 1"])]
