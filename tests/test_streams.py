@@ -231,8 +231,9 @@ def test_many_courses_share_few_keys_of_the_state_and_stay_apart(spark, tmp_path
 
     (inbox := tmp_path / "inbox").mkdir()
     job = SupplySpells(spark, str(tmp_path / "out"), spark.readStream.schema(ISSUES).parquet(str(inbox)))
-    assert 0 < deliver(10_000, "0") <= 512
-    assert 0 < deliver(3000, "int(id % 120 - 60)") <= 512
+    # The 512 buckets, and the key of issues without a patient.
+    assert deliver(10_000, "0") == 513
+    assert deliver(9000, "int(id % 120 - 60)") == 513
 
 
 def test_a_day_with_a_great_many_copies_is_reduced_in_chunks_and_not_sorted_before_its_shuffle(spark):
