@@ -86,5 +86,6 @@ class PatientCharts(ParquetTable):
         """The `trajectory_audit` of those patients who are in the subject table, from it and their charts alone."""
         members = materialize(of_patients(subjects, requested), "members")
         events = of_patients(self.read(), members).where("source = 'observations'").select("subject_id", "time")
+        events = materialize(events, "events")
         windows = trajectory_bounds(members, events, design.lookback_years, design.control_lag_years)
         return trajectory_audit(events, materialize(windows, "windows"))

@@ -9,6 +9,7 @@ import pytest
 from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortloom.plans.charts import PatientCharts, chart_entries
 from cohortloom.plans.population import Population
+from cohortloom.settings import StudyDesign
 from cohortloom.sources import schemas
 from tests.helpers import plan_of, rows_of, write_rows
 
@@ -42,3 +43,11 @@ def test_records_are_shuffled_raw_if_the_code_tables_can_be_broadcast(spark, pop
         (1, "drug_issues", date(2020, 2, 4), "11", "a drug", None, None, None, -3),
         (1, "observations", date(2020, 2, 3), "11", "a test", 1.5, 4, "mg", None),
     ]
+
+
+def test_trajectories_scan_the_charts_once(spark, population, table, executed_plans, tmp_path):
+    charts = PatientCharts(spark, str(tmp_path / "charts"))
+    charts.build(population)
+    subjects = table("subject_id bigint, is_case int, cancerdate date", (1, 0, None))
+    assert rows_of(charts.trajectories(subjects, subjects, StudyDesign()))[0][0] == 1
+    assert sum("EqualTo(source,observations)" in plan for plan in executed_plans()) == 1
