@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from cohortloom.functions.sql import named
 from cohortloom.operators import cleaning, codelists, cohort, drugs, extraction, matching, splits, subjects, timelines
-from cohortloom.operators.joins import attach
+from cohortloom.operators.joins import as_lookup, attach, narrow_to
 from cohortloom.operators.ranking import join_firsts, union_all
 from cohortloom.plans.population import Population
 from cohortloom.plans.subject_log import SubjectLog
@@ -130,10 +130,11 @@ class Study:
             case_list = self.tables["predefined_cases"]
         else:
             case_list = empty_table(self.population.spark, schemas.INPUTS["predefined_cases"])
+        members = as_lookup(members.select("subject_id", "is_case"), "members")
         facts = self.indexed(
-            splits.stratified_split(members.select("subject_id", "is_case"), seed=self.design.seed),
-            subjects.demographics(self.tables["patients"]),
-            subjects.listed_details(case_list),
+            splits.stratified_split(members, seed=self.design.seed),
+            narrow_to(subjects.demographics(self.tables["patients"]), members),
+            narrow_to(subjects.listed_details(case_list), members),
             subjects.ethnicity_evidence(spans.withColumnRenamed("first_time", "time"), lookups),
         )
         resolved = subjects.resolve_ethnicity(facts, self.design.trust_hospital_unknown)

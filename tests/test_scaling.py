@@ -13,11 +13,13 @@ from cohortloom.operators import extraction
 from cohortloom.operators.codelists import map_codes
 from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING, attach, is_small, narrow_to
 from cohortloom.operators.timelines import same_day_groups
+from cohortloom.plans.population import Population
+from cohortloom.plans.study import Study
 from cohortloom.session import build_session, with_settings
-from cohortloom.sources import sizes
+from cohortloom.sources import schemas, sizes
 from cohortloom.sources.scratch import Relay, materialize, scratch_scope, shared_folder
 from cohortloom.sources.sizes import known_size, measure
-from tests.helpers import assert_same_table, local, plan_of, rows_of, work_done
+from tests.helpers import assert_same_table, local, plan_of, rows_of, work_done, write_rows
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -179,3 +181,15 @@ def test_practice_quality_shuffles_the_observations_once(spark, table, configure
             scores = rows_of(practice_data_quality(observations, patients, code_map))
     assert scores == [(None, 41_960, 0, 0, 0, 1980, 0, 39_862, 1980), (5, 40, 0, 40, 0, 20, 0, 38, 20)]
     assert work["rows_shuffled"] < 50_000
+
+
+def test_the_subject_table_shuffles_no_patients_outside_the_cohort(spark, table, tmp_path):
+    # Made-up patients, each listed twice with another practice.
+    patients = [(row, row % 10_000, row // 10_000, 1, 1950, None, None) for row in range(20_000)]
+    for name in ("patients", "cancer_registry", "predefined_cases", "lookups"):
+        write_rows(tmp_path / f"{name}.parquet", schemas.INPUTS[name], patients if name == "patients" else [])
+    members = table("subject_id bigint, is_case int", (7, 1), (8, 0), (-1, 0))
+    with work_done(spark) as work:
+        subjects = Study(Population(spark, str(tmp_path))).subject_table(members, table(schemas.RECORD_SPANS))
+        assert rows_of(subjects, "subject_id", "is_case", "e_pracid") == [(-1, 0, None), (7, 1, 0), (8, 0, 0)]
+    assert work["rows_shuffled"] < 100
