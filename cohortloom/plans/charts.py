@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from cohortloom.sources import schemas
 from cohortloom.sources.outputs import ParquetTable, in_ranges
 from cohortloom.sources.scratch import materialize
 
+_CALENDAR_START, _CALENDAR_END = date(1900, 1, 1), date(2100, 1, 1)
+
 
 def chart_entries(population: Population) -> DataFrame:
     """A row for every observation, prescription and tumour, with the name of its table as `source`.
@@ -25,13 +29,13 @@ def chart_entries(population: Population) -> DataFrame:
     code tables multiply no row.
 
     The entries are partitioned by ranges of patients. If the code tables can be broadcast, the records are dealt out
-    while they are raw, so each is parsed and described once, and no description is shuffled.
+    and sorted while they are raw, so each is dated and described once, and no description is shuffled or sorted.
     """
     tables = population.tables
     terms = dictionary_field(tables["medical_dictionary"], "term", "description")
     products = population.product_map.selectExpr("code AS medcodeid", "term AS description")
     descriptions = materialize(_by_origin(terms, products), "descriptions")
-    units = materialize(lookup_list(tables["lookups"], "unit").toDF("unit", "unit_name"), "units")
+    units = materialize(_unit_names(tables["lookups"]), "units")
     joins_in_place = is_small(descriptions) and is_small(units)
 
     # Issues and tumours travel in the columns of an observation.
@@ -40,16 +44,16 @@ def chart_entries(population: Population) -> DataFrame:
         tables["drug_issues"].selectExpr("e_patid", "issuedate AS obsdate", "prodcodeid AS medcodeid", "duration"),
         population.tumours.selectExpr("subject_id AS e_patid", "cancerdate", "site AS medcodeid"),
     )
-    records = in_ranges(records, ["e_patid"]) if joins_in_place else records
-    events = standardize_observations(records, keep=["origin", "duration", "cancerdate"])
+    records = _by_patient(records) if joins_in_place else records
+    records = records.join(F.broadcast(_calendar(population.spark)), "obsdate", "left")
+    events = standardize_observations(records, keep=["origin", "duration", "cancerdate", "day"])
     described = attach(events, descriptions, ["origin", "medcodeid"], "left").selectExpr(
         "* EXCEPT (time)",
-        "coalesce(cancerdate, time) AS time",
+        "coalesce(cancerdate, day, time) AS time",
         "elt(origin, 'observations', 'drug_issues', 'cancer_registry') AS source",
         "medcodeid AS raw_code",
-        "string(numunitid) AS unit",
     )
-    entries = schemas.conform(attach(described, units, "unit", "left"), schemas.CHARTS)
+    entries = schemas.conform(attach(described, units, "numunitid", "left"), schemas.CHARTS)
     return entries if joins_in_place else in_ranges(entries, ["subject_id"])
 
 
@@ -58,11 +62,31 @@ def _by_origin(*tables: DataFrame) -> DataFrame:
     return union_all(*(rows.selectExpr("*", f"{number} AS origin") for number, rows in enumerate(tables, 1)))
 
 
+def _by_patient(records: DataFrame) -> DataFrame:
+    """The records in order of patient, which broadcast joins keep. A single numeric key is sorted by radix."""
+    ordered = in_ranges(records, ["e_patid"]).sortWithinPartitions("e_patid")
+    # The optimizer drops a sort that a join follows, unless a step between them depends on the task.
+    return ordered.where("spark_partition_id() >= 0")
+
+
+def _calendar(spark: SparkSession) -> DataFrame:
+    """The `day` of each usual `obsdate`. Looking a date up is cheaper than parsing it, which only other texts need."""
+    numbers = spark.range((_CALENDAR_END - _CALENDAR_START).days, numPartitions=1)
+    days = numbers.selectExpr(f"date'{_CALENDAR_START}' + int(id) AS day")
+    return days.selectExpr("array_join(reverse(split(string(day), '-')), '/') AS obsdate", "day")
+
+
+def _unit_names(lookups: DataFrame) -> DataFrame:
+    """The `unit_name` of each `numunitid`. Only a number's plain text names it: `4` does, and `04` does not."""
+    units = lookup_list(lookups, "unit").selectExpr("*", "try_cast(code AS bigint) AS numunitid")
+    return units.where("code = string(numunitid)").selectExpr("numunitid", "label AS unit_name")
+
+
 class PatientCharts(ParquetTable):
     """The `chart_entries`, clustered by patient. The lookups take tables of `subject_id`s, and only read."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.CHARTS, cluster_by=("subject_id", "time"))
+        super().__init__(spark, path, schemas.CHARTS, cluster_by=("subject_id",))
 
     def build(self, population: Population) -> DataFrame:
         """Replace the charts by those of a population, and return their rows as stored."""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
+from cohortloom.operators.extraction import standardize_observations
 from cohortloom.operators.joins import BROADCAST_LIMIT_SETTING
 from cohortloom.plans.charts import PatientCharts, chart_entries
 from cohortloom.plans.population import Population
@@ -51,3 +54,33 @@ def test_trajectories_scan_the_charts_once(spark, population, table, executed_pl
     subjects = table("subject_id bigint, is_case int, cancerdate date", (1, 0, None))
     assert rows_of(charts.trajectories(subjects, subjects, StudyDesign()))[0][0] == 1
     assert sum("EqualTo(source,observations)" in plan for plan in executed_plans()) == 1
+
+
+def test_charts_are_sorted_once_by_patient_before_they_are_described(spark, population, executed_plans, tmp_path):
+    records = [(number * 37 % 101, "03/02/2020", "11", None, 4, None) for number in range(500)]
+    write_rows(tmp_path / "observations.parquet", schemas.INPUTS["observations"], records)
+    assert PatientCharts(spark, str(tmp_path / "charts")).build(population).count() == 502
+
+    (plan,) = (plan for plan in executed_plans() if "rangepartitioning" in plan)
+    sorts = [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) Sort\b", step)]
+    assert sorts and all(step.count(" ASC ") == 1 and "description" not in step for step in sorts)
+    files = [pq.read_table(file)["subject_id"].to_pylist() for file in sorted(tmp_path.glob("charts/v*/*.parquet"))]
+    assert sum(files, []) == sorted([1, 1, *(record[0] for record in records)])
+
+
+def test_charts_date_any_text_as_the_parser_does(population, tmp_path):
+    years = ("0000", "0999", "1899", "1900", "2000", "2023", "2099", "2100")
+    texts = [f"{day:02d}/{month:02d}/{year}" for day in range(33) for month in range(14) for year in years]
+    texts += ["1/2/2020", "2020-02-01", " 01/02/2020", "01/02/2020 ", "", None]
+    records = [(number, text, None, None, None, None) for number, text in enumerate(texts)]
+    write_rows(tmp_path / "observations.parquet", schemas.INPUTS["observations"], records)
+    charted = chart_entries(population).where("source = 'observations'")
+    parsed = standardize_observations(population.tables["observations"])
+    assert rows_of(charted, "subject_id", "time") == rows_of(parsed, "subject_id", "time")
+
+
+def test_only_the_plain_text_of_its_number_names_a_unit(population, tmp_path):
+    codes = ["04", " 4", "+4", "4.0", "four", None, "4", "4"]
+    units = [(number, "unit", code, f"unit {number}") for number, code in enumerate(codes)]
+    write_rows(tmp_path / "lookups.parquet", schemas.INPUTS["lookups"], units)
+    assert rows_of(chart_entries(population), "unit_name") == [(None,), (None,), ("unit 6",)]
